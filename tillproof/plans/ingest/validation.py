@@ -16,7 +16,7 @@ from tillproof.functions.numbers import percent
 from tillproof.functions.text import is_blank, is_true
 from tillproof.functions.times import mixed_format_day
 from tillproof.operators.projection import evaluate_once
-from tillproof.operators.summaries import stack
+from tillproof.operators.summaries import listed, stack, union_all
 from tillproof.settings import DEFAULTS, FileFeed, Settings
 from tillproof.sources.csv_files import with_csv_records
 from tillproof.sources.json_files import with_json_elements
@@ -135,11 +135,12 @@ def check_rows(verdicts: DataFrame) -> DataFrame:
 
 def feed_verdicts(verdicts: DataFrame) -> DataFrame:
     """:func:`file_verdicts` summed per feed and overall."""
+    counted = verdicts.select(F.explode(F.array("feed", F.lit("all"))).alias("feed"), "passed")
+    overall_row = listed(verdicts.sparkSession, F.lit(["all"]), "feed")
     failed = F.count_if(~F.col("passed"))
-    feeds = verdicts.rollup("feed").agg(
-        F.count("*").alias("files"), failed.alias("failed_files"), (failed == 0).alias("passed")
+    return union_all([counted, overall_row]).groupBy("feed").agg(
+        F.count("passed").alias("files"), failed.alias("failed_files"), (failed == 0).alias("passed")
     )
-    return feeds.withColumn("feed", F.coalesce("feed", F.lit("all")))
 
 
 def _inspect(spark: SparkSession, data: Data, feed: FileFeed) -> DataFrame:
@@ -226,10 +227,10 @@ def _swipes(files: DataFrame, feed: FileFeed) -> DataFrame:
 
 def _json_lists(files: DataFrame) -> DataFrame:
     """Files with their array's ``elements``; none for a file that is no array."""
-    listed = with_json_elements(files).withColumns(
+    lists = with_json_elements(files).withColumns(
         {"is_list": F.col("elements").isNotNull(), "elements": F.coalesce("elements", F.array())}
     )
-    return listed.withColumns({"records": F.size("elements").cast("bigint"), "has_records": F.size("elements") > 0})
+    return lists.withColumns({"records": F.size("elements").cast("bigint"), "has_records": F.size("elements") > 0})
 
 
 def _count_elements(condition: Callable[[Column], Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def stream_table(spark: SparkSession, data: str, name: str, settings: Settings) -> DataFrame:
@@ -121,11 +123,12 @@ def _stream_parquet(spark: SparkSession, data: str, name: str, schema: StructTyp
 @contextmanager
 def _options_unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's options when it starts, so they needn't stay set."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in options if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, options[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
