@@ -22,8 +22,8 @@ def table(spark, tmp_path):
 @pytest.fixture
 def rows(spark):
     def make(**values):
-        listed = ", ".join(f"(nullif('{key}', 'none'), {value})" for key, value in values.items())
-        return spark.sql(f"SELECT * FROM VALUES {listed} AS rows(key, value)")
+        listed = ", ".join(f"('{key}', {value})" for key, value in values.items())
+        return spark.sql(f"SELECT nullif(key, 'none') AS key, value FROM VALUES {listed} AS rows(key, value)")
 
     return make
 
