@@ -12,6 +12,7 @@ import pytest
 from tests import awkward
 from tests.support import Stopped, rows_of, write_tables
 from tillproof.jobs import JOBS
+from tillproof.operators import joins
 from tillproof.session import build_session
 from tillproof.storage.filesystem import Location
 
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Jobs this small end before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # No result may depend on the session's zone, so it is one with an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -71,6 +74,17 @@ def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Make joins go the way they would on large tables: no lookup is broadcast, and hot keys are sliced."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def stop_at_write(monkeypatch):
     """Make the n-th next attempt to publish a table fail, as if the process were killed just before."""

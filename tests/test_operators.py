@@ -2,8 +2,10 @@
 
 import math
 import random
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 import pyarrow as pa
@@ -72,6 +74,17 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert components(texts, links) == components(texts, (p for p in combinations(texts, 2) if edit_distance(*p) == 1))
 
 
+@pytest.mark.parametrize("length", [48, 49, 96, 97, 130])
+def test_one_edit_is_found_anywhere_in_a_long_text_but_two_are_not(spark, length):
+    text = "".join(random.Random(length).choices("abcdefg😀", k=length))
+    edited = {text[:at] + new + text[at + gone :] for at in range(length + 1) for new, gone in (("", 1), ("x", 1), ("y", 0))}
+    texts = sorted({text, *edited, f"z{text[1:-1]}z", text[:47] + "zz" + text[49:]})
+    named = {value if len(value.encode()) < 64 else sha256(value.encode()).hexdigest(): value for value in texts}
+    links = [(named[row["a"]], named[row["b"]]) for row in rows_of(one_edit_links(frame(spark, text=texts), "text"))]
+    assert all(one_edit_apart(*link) for link in links)
+    assert components(texts, links)[text] == {text, *edited}
+
+
 @pytest.mark.parametrize("limit", [0, 1, 3])
 def test_nearest_names_finds_what_all_pairs_would(spark, limit):
     texts, names = words(4, 400, "abc😀", 12), words(5, 25, "abc😀", 12)
@@ -151,11 +164,23 @@ def test_a_key_may_be_empty_but_neither_null_nor_repeated(spark):
             require_key(frame(spark, a=values), "a")
 
 
-def test_nothing_is_broadcast_beyond_its_limit(spark, folders, monkeypatch):
+def test_ids_are_not_broadcast_beyond_their_limit(spark, folders, monkeypatch):
     master = spark.read.parquet(f"{folders['awkward']}/locations.parquet")
-    assert joins.broadcast_if_small(master) is not master
     assert joins.broadcast_if_few(master) is not master
     monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 100)
+    assert joins.broadcast_if_few(master) is not master
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
-    assert joins.broadcast_if_small(master) is master
     assert joins.broadcast_if_few(master) is master
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, nothing_is_small, unmerged_partitions, how):
+    keys = [[None, "hot", "hot", "hot", str(number % 700)][number % 5] for number in range(3000)]
+    names = {"hot": "Hot", "unused": "Unused"} | {str(number): f"No. {number}" for number in range(400)}
+    rows, lookup = frame(spark, key=keys).repartition(30), frame(spark, key=list(names), name=list(names.values()))
+
+    joined = rows_of(joins.join_lookup(rows, lookup, "key", how=how).withColumn("task", F.spark_partition_id()))
+    expected = Counter((key, names.get(key)) for key in keys if how == "left" or key in names)
+    assert Counter((row["key"], row["name"]) for row in joined) == expected
+    hot_rows = Counter(row["task"] for row in joined if row["key"] == "hot")
+    assert len(hot_rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))

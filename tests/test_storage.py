@@ -67,7 +67,7 @@ def test_stopped_write_changes_nothing(table, rows, stop_at_write, write):
     stop_at_write(1)
     with pytest.raises(Stopped):
         getattr(table, write)(rows(a=2), ["key"] if write == "upsert" else rows(file=2))
-    assert column_of(table.read(), "value") == column_of(table.ledger(), "value") == [1]
+    assert column_of(table.read(), "value") == column_of(table.ledger("value int"), "value") == [1]
 
 
 def test_rows_that_fail_their_audit_are_not_published(table, rows):

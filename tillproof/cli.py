@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     hall = add("load-reports", _load_reports)
     hall.add_argument("--by-name", action="store_true", help="ignore titles, keep blank lines and append")
     hall.add_argument("--replace", action="store_true", help="with --by-name: replace the table instead")
+    hall.add_argument("--skip-lines", type=int, help="lines above the header, if not as in the settings")
     for name, command in (("run-models", _run_models), ("test-models", _test_models)):
         add(name, command).add_argument("--project", help="TOML file of models; by default the order models")
     add("daily", _daily)
@@ -114,6 +115,9 @@ def _load(spark: SparkSession, options: Options, settings: Settings) -> bool:
 
 def _load_reports(spark: SparkSession, options: Options, settings: Settings) -> bool:
     """Load the dining hall reports into the raw dataset."""
+    if options.skip_lines is not None:
+        feed = dataclasses.replace(settings.feeds["swipes"], header_line=options.skip_lines + 1)
+        settings = dataclasses.replace(settings, feeds={**settings.feeds, feed.name: feed})
     if options.by_name:
         loads.load_hall_reports_by_name(spark, options.data, options.warehouse, settings, options.replace)
     else:

@@ -17,7 +17,8 @@ from tillproof.functions.numbers import money, number, whole_number, without_cur
 from tillproof.functions.text import is_blank, is_filled, is_true, venue_key
 from tillproof.functions.times import epoch_instant, instant, iso_day, mixed_format_day, utc_day
 from tillproof.operators.deduplicate import latest_rows
-from tillproof.operators.joins import broadcast_if_small, flag_matches
+from tillproof.operators.joins import flag_matches, join_lookup
+from tillproof.operators.json_fields import with_document
 from tillproof.operators.projection import evaluate_once, spread_if_small
 from tillproof.operators.summaries import listed, stack
 from tillproof.settings import Settings
@@ -62,8 +63,8 @@ def with_payload_fields(events: DataFrame) -> DataFrame:
     """
     if PAYLOAD_FIELDS.keys() <= set(events.columns):
         return events
-    parsed = evaluate_once(spread_if_small(events), _document=json_values.parse_json("payload"))
-    fields = {name: json_values.scalar_at("_document", path) for name, path in PAYLOAD_FIELDS.items()}
+    parsed = with_document(spread_if_small(events), "payload", "_document", keep_spelling=False)
+    fields = {name: json_values.scalar_at("_document", path, "payload") for name, path in PAYLOAD_FIELDS.items()}
     return parsed.withColumns(fields).drop("_document")
 
 
@@ -100,7 +101,7 @@ def with_location_id(orders: DataFrame, locations: DataFrame) -> DataFrame:
     by_key = locations.select("location_id", spellings).groupBy("_venue_key")
     lookup = by_key.agg(F.min("location_id").alias("location_id"))
     keyed = orders.withColumn("_venue_key", venue_key("venue"))
-    return keyed.join(broadcast_if_small(lookup), "_venue_key", "left").drop("_venue_key")
+    return join_lookup(keyed, lookup, "_venue_key").drop("_venue_key")
 
 
 def _swipe_line_id() -> Column:

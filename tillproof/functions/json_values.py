@@ -1,13 +1,15 @@
 """Strict, lossless access to JSON text through Spark's variant type.
 
 Spark's JSON functions ignore whatever follows the first value and respell numbers ('12.0' turns
-into '12'), which would hide exactly the faults a profile looks for. :func:`parse_json` closes both
-gaps with a Unicode noncharacter, a code point that is reserved for a program's own use: it marks
-the end of the text, and it prefixes such numbers, which travel through the parser as strings.
+into '12'), which would hide exactly the faults a profile looks for. Both gaps are closed with a
+Unicode noncharacter, a code point that is reserved for a program's own use: it marks the end of the
+text, and it prefixes the numbers that travel through the parser as strings.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,18 +20,24 @@ _MARK = "\ufdd0"
 _EXACT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"
 _ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_MAY_RESPELL = rf"[:,\[]\s*+(?=[-0-9])(?!{_EXACT_INTEGER})"
 _NEXT_RESPELLED = rf'\G((?:[^"0-9-]++|{_STRING}|{_EXACT_INTEGER})*+)({_ANY_NUMBER})(?=\s*+[,\]}}])'
 
+# Spark's names for the variant types that are no numbers, and what JSON calls them.
+_TYPE_NAMES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def parse_framed(text: ColumnOrName, keep_spelling: bool = True) -> Column:
+    """The text, parsed as the first element of an array that ends in the mark.
+
+    Keeping the spelling of numbers costs about as much again as the parse itself.
+    """
+    framed = F.concat(F.lit("["), as_column(text), F.lit(f",{json.dumps(_MARK)}]"))
+    return F.try_parse_json(F.regexp_replace(framed, _NEXT_RESPELLED, f'$1"{_MARK}$2"') if keep_spelling else framed)
 
-def parse_json(text: ColumnOrName, keep_spelling: bool = True) -> Column:
-    """The text as a variant for the other functions here, or null unless all of it is valid JSON."""
-    framed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_MARK}"]'))
-    if keep_spelling:
-        marked = F.regexp_replace(framed, _NEXT_RESPELLED, f'$1"{_MARK}$2"')
-        framed = F.when(framed.rlike(_MAY_RESPELL), marked).otherwise(framed)
-    parsed = F.try_parse_json(framed)
-    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _MARK, member(parsed, "$[0]"))
+
+def document(framed: ColumnOrName) -> Column:
+    """The variant inside :func:`parse_framed`, or null unless all of the text was valid JSON."""
+    return F.when(F.try_variant_get(framed, "$[1]", "string") == _MARK, member(framed, "$[0]"))
 
 
 def key_path(*keys: str) -> str:
@@ -62,47 +70,57 @@ def text_at(value: ColumnOrName, path: str) -> Column:
     return _unmarked(F.try_variant_get(value, path, "string"))
 
 
-def scalar_at(value: ColumnOrName, path: str) -> Column:
-    """Like :func:`text_at`, but null for an object or array."""
+def integer_at(value: ColumnOrName, path: str) -> Column:
+    """A JSON number with neither point nor exponent as a bigint, if parsed with ``keep_spelling``."""
     text = F.try_variant_get(value, path, "string")
-    is_nested = (text.startswith("{") | text.startswith("[")) & (_type_at(value, path) != "STRING")
-    return F.when(~is_nested, _unmarked(text))
+    return F.when((_type_at(value, path) == "BIGINT") | text.startswith(_MARK), _unmarked(text)).try_cast("bigint")
 
 
-def string_at(value: ColumnOrName, path: str) -> Column:
-    """The text of a JSON string. Null for every other type."""
-    text = F.try_variant_get(value, path, "string")
-    return F.when((_type_at(value, path) == "STRING") & ~text.startswith(_MARK), text)
+def json_at(value: ColumnOrName, path: str) -> Column:
+    """The value at ``path`` as compact JSON text. Null if absent or JSON null."""
+    found = member(value, path)
+    return F.when(~is_true(F.is_variant_null(found)), _unmarked(F.to_json(found)))
 
 
-def number_at(value: ColumnOrName, path: str) -> Column:
-    """The spelling of a JSON number. Null for every other type, quoted numbers included."""
-    text = F.try_variant_get(value, path, "string")
-    return F.when((_type_at(value, path) == "BIGINT") | text.startswith(_MARK), _unmarked(text))
+def scalar_at(value: ColumnOrName, path: str, source: ColumnOrName) -> Column:
+    """Like :func:`text_at` but null for an object or array, if parsed without ``keep_spelling``.
 
+    The rare number that the parser may have respelled is looked up again in the ``source`` text.
+    """
+    found = member(value, path)
+    text, kind = found.try_cast("string"), F.schema_of_variant(found)
+    is_as_written = kind.isin("STRING", "BOOLEAN") | ((kind == "BIGINT") & (text != "0"))
+    spelling = F.get_json_object(F.regexp_replace(source, _NEXT_RESPELLED, '$1"$2"'), path)
+    return F.when(is_as_written, text).when(_is_number(kind), spelling)
 
-def integer_at(value: ColumnOrName, path: str) -> Column:
-    """A JSON number with neither point nor exponent, as a bigint."""
-    return number_at(value, path).try_cast("bigint")
 
+def string_at(value: ColumnOrName, path: str) -> Column:
+    """The text of a JSON string and null for other types, if parsed without ``keep_spelling``."""
+    return F.when(_type_at(value, path) == "STRING", F.try_variant_get(value, path, "string"))
 
-def json_at(value: ColumnOrName, path: str) -> Column:
-    """The value at ``path`` as compact JSON text. Null if absent or JSON null."""
-    found = member(value, path)
-    return F.when(~is_true(F.is_variant_null(found)), _unmarked(F.to_json(found)))
+
+def number_at(value: ColumnOrName, path: str) -> Column:
+    """A JSON number as a double and null for other types, if parsed without ``keep_spelling``."""
+    return F.when(_is_number(_type_at(value, path)), F.try_variant_get(value, path, "double"))
 
 
 def json_type(value: ColumnOrName) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null', if parsed without ``keep_spelling``."""
-    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    other_names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    return F.coalesce(*(F.when(name == known, label) for known, label in other_names.items()), F.lit("number"))
+    names = F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
 def _type_at(value: ColumnOrName, path: str) -> Column:
     return F.schema_of_variant(member(value, path))
 
 
+def _is_number(kind: Column) -> Column:
+    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+
+
 def _unmarked(text: Column) -> Column:
-    restored = F.regexp_replace(text, f'"?{_MARK}([-+.0-9eE]+)"?', "$1")
-    return F.when(text.contains(_MARK), restored).otherwise(text)
+    def restore(marked: Column) -> Column:
+        restored = F.regexp_replace(marked, f'"?{_MARK}([-+.0-9eE]+)"?', "$1")
+        return F.when(marked.contains(_MARK), restored).otherwise(marked)
+
+    return F.transform(F.array(text), restore)[0]

@@ -16,12 +16,15 @@ MONEY_SUM = "decimal(28,2)"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _WHOLE_NUMBER = r"^ *+[+-]?+0*[0-9]{1,12} *+\z"
 _SIZE_LIMIT = 1e12
+# Nearly all amounts look like this, and then need no further test.
+_PLAIN_NUMBER = r"^[0-9]{1,11}+(?:\.[0-9]{0,4}+)?+\z"
 
 
 def number(text: ColumnOrName) -> Column:
     """Decimal or scientific notation below 10^12 in size, as a double. Outer spaces are allowed."""
-    value = _unlimited_number(as_column(text))
-    return F.when(F.abs(value) < _SIZE_LIMIT, value)
+    text = as_column(text)
+    value = _unlimited_number(text)
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(F.abs(value) < _SIZE_LIMIT, value)
 
 
 def whole_number(text: ColumnOrName) -> Column:
@@ -34,8 +37,9 @@ def money(text: ColumnOrName) -> Column:
     """A :func:`number` rounded to the cent from its digits, halves away from zero."""
     text = as_column(text)
     size = F.abs(_unlimited_number(text))
-    # Rescaling '1e-999999999' would stall the task, so sizes that round to zero skip the cast.
-    return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < _SIZE_LIMIT, text.try_cast(MONEY))
+    # Rescaling '1e-999999999' would stall the task, so sizes that round to zero are read as '0'.
+    digits = F.when(text.rlike(_PLAIN_NUMBER), text).when(size < 0.001, "0").when(size < _SIZE_LIMIT, text)
+    return digits.try_cast(MONEY)
 
 
 def without_currency_marks(text: ColumnOrName) -> Column:

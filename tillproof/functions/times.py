@@ -16,11 +16,13 @@ _MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
 
-_YEAR = "(?!0000)[0-9]{4}"
-_ISO_DAY = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
-_MONTH_FIRST_DAY = rf"^[0-9]{{2}}([/-])[0-9]{{2}}\1{_YEAR}\z"
-_CLOCK = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_ZONE = r"(?:Z|[+-][0-9]{2}:[0-5][0-9])"
+# The patterns check only the form, and the cast whether there is such a day or time. They run on
+# every row, and digits that are written out match faster than counted ones.
+_YEAR = r"(?!0000)\d\d\d\d"
+_ISO_DAY = rf"^{_YEAR}-\d\d-\d\d"
+_MONTH_FIRST_DAY = rf"^\d\d(?:/\d\d/|-\d\d-){_YEAR}\z"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
 

@@ -8,16 +8,27 @@ from collections.abc import Callable
 from fractions import Fraction
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillproof.operators.joins import join_lookup
 from tillproof.operators.summaries import union_all
 from tillproof.storage.scratch import materialize
 
-_STATE = (
-    "key string, low bigint, high bigint, total bigint, rounds int, "
-    "settled boolean, kept bigint, mean double, stddev double"
+_STATE = pa.schema(
+    {
+        "key": pa.string(),
+        "total": pa.int64(),
+        "rounds": pa.int32(),
+        "low": pa.int64(),
+        "high": pa.int64(),
+        "settled": pa.bool_(),
+        "kept": pa.int64(),
+        "mean": pa.float64(),
+        "stddev": pa.float64(),
+    }
 )
 
 
@@ -40,7 +51,8 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: int = 3, max_cells
     passes = []
     while not passes or not unsettled.isEmpty():
         cells = _cells(counts, unsettled, max_cells)
-        passes.append(materialize(cells.groupBy("key").applyInPandas(_cell_clipper(sigmas), _STATE)))
+        clipped = cells.groupBy("key").applyInArrow(_cell_clipper(sigmas), from_arrow_schema(_STATE))
+        passes.append(materialize(clipped))
         unsettled = passes[-1].where(~F.col("settled")).select("key", "low", "high", "total", "rounds")
     return union_all(passes).where("settled").select(
         F.col("key").alias(key),
@@ -55,7 +67,8 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: int = 3, max_cells
 
 
 def _cells(counts: DataFrame, ranges: DataFrame, max_cells: int) -> DataFrame:
-    remaining = counts.join(ranges, "key").where(F.col("value").between(F.col("low"), F.col("high")))
+    ranged = join_lookup(counts, ranges, "key", how="inner")
+    remaining = ranged.where(F.col("value").between(F.col("low"), F.col("high")))
     cell = F.expr(f"(value - low) div ((high - low) div {max_cells} + 1)")
     value = F.col("value").cast("decimal(19,0)")
     return remaining.groupBy("key", "total", "rounds", cell.alias("cell")).agg(
@@ -67,13 +80,13 @@ def _cells(counts: DataFrame, ranges: DataFrame, max_cells: int) -> DataFrame:
     )
 
 
-def _cell_clipper(sigmas: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def clip(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("cell")
-        least, greatest = cells["least"].tolist(), cells["greatest"].tolist()
+def _cell_clipper(sigmas: int) -> Callable[[pa.Table], pa.Table]:
+    def clip(group: pa.Table) -> pa.Table:
+        cells = group.sort_by("cell").to_pydict()
+        least, greatest = cells["least"], cells["greatest"]
         running = [[0, *accumulate(map(int, cells[name]))] for name in ("size", "sum", "squares")]
-        key, total, rounds = (cells[name].iat[0] for name in ("key", "total", "rounds"))
-        first, end = 0, len(cells)
+        key, total, rounds = (cells[name][0] for name in ("key", "total", "rounds"))
+        first, end = 0, group.num_rows
         while True:
             size, summed, squares = (column[end] - column[first] for column in running)
             scatter = size * squares - summed**2
@@ -87,6 +100,7 @@ def _cell_clipper(sigmas: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 first, end = bisect_left(greatest, low), bisect_right(least, high)
             if settled or least[first] < low or greatest[end - 1] > high:
                 stddev = math.sqrt(Fraction(scatter, size * (size - 1))) if size > 1 else None
-                return pd.DataFrame([(key, low, high, total, rounds, settled, size, summed / size, stddev)])
+                state = (key, total, rounds, low, high, settled, size, summed / size, stddev)
+                return pa.table([[value] for value in state], schema=_STATE)
 
     return clip

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.operators.joins import join_lookup
 from tillproof.storage.scratch import materialize
 
 
@@ -32,13 +33,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_lookup(edges, least, "root").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_lookup(edges, _least_neighbours(edges), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -26,6 +26,8 @@ def forecast_counts(history: DataFrame, key: str, learn: tuple[date, date], pred
     and outages hit all keys alike, so they are left out of the totals and cancel in the shares. A
     key's weekday share is drawn towards its overall share until it has enough rows of its own.
     """
+    if learn[0] > learn[1]:
+        raise ValueError("there is no day to learn from")
     learned = history.where(F.col("day").between(*learn))
     totals = dict(learned.groupBy("day").agg(F.sum("count")).collect())
     days = [learn[0] + timedelta(days=offset) for offset in range((learn[1] - learn[0]).days + 1)]

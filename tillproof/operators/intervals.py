@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.text import is_true
 from tillproof.functions.times import period_number
+from tillproof.operators.joins import join_lookup
 
 _MICROS = 10**6
 
@@ -34,12 +35,14 @@ def without_arrival(
 
     none = F.lit(None).cast("bigint")
     as_first_period = F.struct("period", "last", none.alias("next_first"))
-    as_second_period = F.struct((F.col("period") - 1).alias("period"), none.alias("last"), F.col("first").alias("next_first"))
+    as_second_period = F.struct(
+        (F.col("period") - 1).alias("period"), none.alias("last"), F.col("first").alias("next_first")
+    )
     bounds = summary.select(key, F.inline(F.array(as_first_period, as_second_period)))
     bounds = bounds.groupBy(key, "period").agg(F.max("last").alias("last"), F.min("next_first").alias("next_first"))
 
     has_arrival = is_true((F.col("last") >= opens) | (F.col("next_first") <= closes))
-    return keyed.join(bounds, [key, "period"], "left").where(~has_arrival).select(*rows.columns)
+    return join_lookup(keyed, bounds, key, "period").where(~has_arrival).select(*rows.columns)
 
 
 def _period(micros: Column, seconds: int) -> Column:

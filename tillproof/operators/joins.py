@@ -1,7 +1,4 @@
-"""Joins that broadcast a side only once its size is known.
-
-Beyond the limits here the join is shuffled, and adaptive execution splits its hot keys.
-"""
+"""Joins that broadcast a side only once its size is known, and split hot keys otherwise."""
 
 from __future__ import annotations
 
@@ -17,16 +14,28 @@ from tillproof.storage.filesystem import input_bytes
 MAX_BROADCAST_FILE_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
 
+# A key with more rows than this is joined in several slices.
+ROWS_PER_SLICE = 100_000
+# The largest keys are sliced, so any other holds less than one in this many rows.
+_SLICED_KEYS = 10_000
+
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a table, or a lookup derived from it, if its files are small."""
-    size = input_bytes(lookup, max_files=64)
-    return F.broadcast(lookup) if size is not None and size <= MAX_BROADCAST_FILE_BYTES else lookup
+def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join rows, of which one key may hold any share, to a lookup with one row per key.
+
+    The lookup is broadcast if the files it comes from are small. Beyond that the join is salted:
+    adaptive execution can't split a hot key when the other side is an aggregate on the same key.
+    """
+    if _has_small_files(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(lookup, list(keys), how)
+    return _salted_join(rows, lookup, keys, how)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Broadcast narrow, fixed-width rows if they are few. Counting them runs a job."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
+    """Broadcast narrow, fixed-width rows if they are few. Unless their files are small, a job counts them."""
+    return F.broadcast(ids) if _has_small_files(ids) or ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
 def same_keys(left_alias: str, right_alias: str, keys: Sequence[str]) -> Column:
@@ -40,9 +49,8 @@ def flag_matches(rows: DataFrame, column: str, master: DataFrame, master_column:
 
     A value that the master holds twice doesn't multiply rows.
     """
-    values = broadcast_if_small(master.select(F.col(master_column).alias("_master_value")).distinct())
-    joined = rows.join(values, F.col(column) == F.col("_master_value"), "left")
-    return joined.withColumn(flag, F.col("_master_value").isNotNull()).drop("_master_value")
+    values = master.select(F.col(master_column).alias(column)).distinct().withColumn(flag, F.lit(True))
+    return join_lookup(rows, values, column).withColumn(flag, F.col(flag).isNotNull())
 
 
 def master_check(rows: DataFrame, column: str, master: DataFrame, master_column: str) -> DataFrame:
@@ -52,3 +60,24 @@ def master_check(rows: DataFrame, column: str, master: DataFrame, master_column:
     """
     counts = rows.groupBy(column).agg(F.count("*").alias("rows"))
     return flag_matches(counts, column, master, master_column, "matched")
+
+
+def _has_small_files(rows: DataFrame) -> bool:
+    size = input_bytes(rows, max_files=64)
+    return size is not None and size <= MAX_BROADCAST_FILE_BYTES
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Deal a hot key's rows into slices by their partition, and copy its lookup row to each slice."""
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    sizes = rows.groupBy(digest.alias("_digest")).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+    hot_keys = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), "_digest").limit(_SLICED_KEYS)
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), digest == F.col("_digest"), "left")
+        return marked.withColumn("_slice", slice_number).drop("_digest", "_slices")
+
+    dealt = sliced(rows, F.spark_partition_id() % slices)
+    copied = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")

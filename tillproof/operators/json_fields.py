@@ -1,4 +1,4 @@
-"""The fields that occur in a column of JSON text."""
+"""Parsing a column of JSON text, and finding the fields that occur in it."""
 
 from __future__ import annotations
 
@@ -13,13 +13,19 @@ from tillproof.storage.scratch import materialize
 _SHAPE = ["shape", "documents", "first_seen", "last_seen"]
 
 
+def with_document(rows: DataFrame, text: str, name: str, keep_spelling: bool = True) -> DataFrame:
+    """Add the text as the variant ``name``, from one parse. It is null unless all of the text is valid JSON."""
+    framed = rows.withColumn(name, json_values.parse_framed(text, keep_spelling))
+    return evaluate_once(framed, **{name: json_values.document(name)})
+
+
 def field_inventory(rows: DataFrame, text: str, seen: Column) -> DataFrame:
     """Each ``field_path`` and ``json_type`` in the objects, at any depth but not inside arrays.
 
     Returns how many ``documents`` have it, and the least and greatest ``seen`` value among them.
     Documents are first reduced to one example per shape, and only those are walked, level by level.
     """
-    parsed = evaluate_once(spread_if_small(rows), _document=json_values.parse_json(text, keep_spelling=False))
+    parsed = with_document(spread_if_small(rows), text, "_document", keep_spelling=False)
     shapes = parsed.groupBy(F.sha2(F.schema_of_variant("_document"), 256).alias("shape")).agg(
         F.count("*").alias("documents"),
         F.min(seen).alias("first_seen"),

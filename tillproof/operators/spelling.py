@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillproof.functions.text import fingerprint
-from tillproof.operators.joins import broadcast_if_small
+
+_STRETCH = 48
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
@@ -17,19 +18,32 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     substitution; they are linked to the least of them rather than to each other, which connects
     the same texts. Such a group holds at most one text per code point of the alphabet.
     """
-    text, position = F.col(column), F.col("position")
-    positions = texts.where(F.length(text) > 0).select(
-        text, fingerprint(text).alias("a"), F.explode(F.sequence(F.lit(1), F.length(text))).alias("position")
-    )
-    shortened = positions.select(
-        "a", position, fingerprint(F.overlay(text, F.lit(""), position, F.lit(1))).alias("shortened")
+    longer = _stretches(texts, column, _STRETCH + 1).where(F.col("stretch") != "")
+    positions = F.explode(F.sequence(F.lit(1), F.least(F.length("stretch"), F.lit(_STRETCH))))
+    shortened = longer.withColumn("position", positions).withColumn(
+        "stretch", F.overlay("stretch", F.lit(""), "position", 1)
     )
-    whole = texts.select(fingerprint(text).alias("whole"))
-    matched = shortened.join(whole, F.col("shortened") == F.col("whole"), "left")
-    matched = matched.withColumn("least", F.min("a").over(Window.partitionBy("shortened", "position")))
+    same_text = ["start", "rest", "stretch"]
+    matched = shortened.join(_stretches(texts, column, _STRETCH).withColumnRenamed("a", "whole"), same_text, "left")
+    matched = matched.withColumn("least", F.min("a").over(Window.partitionBy(*same_text, "position")))
     return matched.select("a", F.explode(F.array("least", "whole")).alias("b")).where(F.col("a") != F.col("b"))
 
 
+def _stretches(texts: DataFrame, column: str, width: int) -> DataFrame:
+    """Each text as a ``stretch`` at every ``start``, with a fingerprint of all the ``rest``.
+
+    Edits are tried on the stretch alone, so a long text is not copied once per code point.
+    """
+    text = F.col(column)
+    starts = F.explode(F.sequence(F.lit(1), F.length(text) + 1, F.lit(_STRETCH))).alias("start")
+    return texts.select(text, fingerprint(text).alias("a")).select("*", starts).select(
+        "a",
+        "start",
+        fingerprint(F.overlay(text, F.lit(""), "start", width)).alias("rest"),
+        text.substr(F.col("start"), F.lit(width)).alias("stretch"),
+    )
+
+
 def nearest_names(texts: DataFrame, names: DataFrame, max_distance: int) -> DataFrame:
     """For each ``text``, the ``id`` of the nearest ``name`` within an edit ``distance``, if any.
 
@@ -60,7 +74,7 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_distance: int) -> Data
         "id", "name", "length", "piece_no", F.col("name").substr(start + F.col("shift") + 1, width).alias("piece")
     )
 
-    candidates = probes.join(broadcast_if_small(index), ["length", "piece_no", "piece"])
+    candidates = probes.join(index, ["length", "piece_no", "piece"])
     best = F.min(F.struct(F.levenshtein("text", "name").alias("distance"), "id")).alias("best")
     nearest = candidates.groupBy("text").agg(best).select("text", "best.id", "best.distance")
     return nearest.where(F.col("distance") <= max_distance)

@@ -35,15 +35,15 @@ def missing_files(files: Mapping[str, DataFrame], settings: Settings) -> DataFra
     """:func:`missing_file_report` for the given feeds' files, and the sites that occur in them."""
     named = stack({feed: landed.select("site_id", "file_name") for feed, landed in files.items()}, "feed")
     day = F.col("day")
-    in_window = day.between(settings.load_start, settings.load_end)
+    in_window = day.between(*settings.load_window)
     # A site's sets hold at most the days of the window.
     sites = named.withColumn("day", file_day("file_name")).groupBy("site_id").agg(
         *(F.collect_set(F.when(in_window & (F.col("feed") == feed), day)).alias(feed) for feed in files)
     )
-    window = days_between(settings.load_start, settings.load_end)
+    window = days_between(*settings.load_window)
     gaps = unpivot_structs(sites, "feed", {feed: {"days": F.array_except(window, feed)} for feed in files}, "site_id")
     required = [feed for feed in files if settings.feeds[feed].required]
-    is_needed = F.col("feed").isin(required) & (F.col("file_day") == settings.load_end)
+    is_needed = F.col("feed").isin(required) & (F.col("file_day") == settings.yesterday)
     return gaps.select("*", F.explode("days").alias("file_day")).select(
         "site_id",
         "feed",

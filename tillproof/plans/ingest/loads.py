@@ -17,6 +17,7 @@ from tillproof.plans.ingest.raw_tables import (
     files_to_load,
     load_feed,
     not_yet_loaded,
+    read_ledger,
     store_files,
     warn_of_missing_days,
 )
@@ -41,10 +42,10 @@ def load_standard_feeds(
     written; missing days of the other feeds only draw a warning.
     """
     store, feeds = Warehouse(spark, warehouse), [settings.feeds[name] for name in STANDARD_FEEDS]
-    in_window = file_day("file_name").between(settings.load_start, settings.load_end)
+    in_window = file_day("file_name").between(*settings.load_window)
     landed = {feed.name: read_landed_files(spark, data, feed.files) for feed in feeds}
     chosen = {feed.name: files_to_load(landed[feed.name].where(in_window), feed) for feed in feeds}
-    warn_of_missing_days({feed.name: landed[feed.name] for feed in feeds if not feed.cumulative}, settings)
+    warn_of_missing_days(landed, settings)
 
     def load(feed: FileFeed) -> DataFrame:
         ledger = load_feed(store, feed, chosen[feed.name]).select("file_id", "status", "rows_loaded")
@@ -168,7 +169,7 @@ def store_masters(spark: SparkSession, data: Data, warehouse: Warehouse) -> dict
 def load_report(spark: SparkSession, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The status and number of rows of every file behind the warehouse's raw tables."""
     store = Warehouse(spark, warehouse)
-    ledgers = {name: store.table(RAW, feed.table).ledger() for name, feed in settings.feeds.items()}
+    ledgers = {name: read_ledger(store, feed) for name, feed in settings.feeds.items()}
     ledgers = {name: ledger for name, ledger in ledgers.items() if ledger is not None}
     if not ledgers:
         raise MissingInput(f"nothing has been loaded into {warehouse}")

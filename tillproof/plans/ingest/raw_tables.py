@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # Files of these statuses can't be read. They are kept, with their content, in the quarantine.
 SET_ASIDE = ("rejected", "skipped")
 
+_LEDGER = "file_id bigint, site_id bigint, file_name string, status string, rows_loaded bigint"
+
 
 def raw_table(spark: SparkSession, data: Data, warehouse: Warehouse, name: str) -> StoredTable:
     """A raw table of the warehouse. If it is absent, it starts as the rows that ``data`` holds."""
@@ -61,9 +63,14 @@ def load_feed(warehouse: Warehouse, feed: FileFeed, files: DataFrame) -> DataFra
     return store_files(warehouse, feed, parsed.withColumn("status", status), replace=feed.cumulative)
 
 
+def read_ledger(warehouse: Warehouse, feed: FileFeed) -> DataFrame | None:
+    """The status and rows of each file behind the feed's raw table; None before its first load."""
+    return warehouse.table(RAW, feed.table).ledger(_LEDGER)
+
+
 def not_yet_loaded(warehouse: Warehouse, feed: FileFeed, files: DataFrame) -> DataFrame:
     """The files that the raw table's ledger lacks."""
-    ledger = warehouse.table(RAW, feed.table).ledger()
+    ledger = read_ledger(warehouse, feed)
     return files if ledger is None else files.join(broadcast_if_few(ledger.select("file_id")), "file_id", "left_anti")
 
 
@@ -83,16 +90,21 @@ def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace
         if any(status in SET_ASIDE for status, _, _ in outcome):
             set_aside = batch.where(is_set_aside).select(*LANDED_FILES.names, "status")
             warehouse.table(QUARANTINE, feed.files).upsert(set_aside, ["file_id"])
-        if replace or outcome or table.ledger() is None:
+        if replace or outcome or read_ledger(warehouse, feed) is None:
             write = table.replace if replace else table.append
             write(record_rows(batch).to(with_lineage(feed.table)), ledger)
     finally:
         batch.unpersist()
-    return table.ledger()
+    return read_ledger(warehouse, feed)
 
 
 def warn_of_missing_days(files: Mapping[str, DataFrame], settings: Settings) -> None:
-    """Log how many sites lack a file for each feed and day of the load window."""
-    gaps = missing_files(files, settings).groupBy("feed", "file_day").count()
+    """Log how many sites lack a file for each feed and day of the load window.
+
+    A cumulative feed needs only its last day.
+    """
+    daily_feeds = [name for name in files if not settings.feeds[name].cumulative]
+    is_needed = F.col("feed").isin(daily_feeds) | (F.col("file_day") == settings.yesterday)
+    gaps = missing_files(files, settings).where(is_needed).groupBy("feed", "file_day").count()
     for feed, day, sites in sorted(gaps.collect()):
         log.warning("%s: no file for %s from %d sites", feed, day, sites)

@@ -196,7 +196,7 @@ def _payments(files: DataFrame, feed: FileFeed) -> DataFrame:
     amount_path = key_path(feed.columns["payload"], "object", "amount")
 
     def is_in_cents(element: Column) -> Column:
-        return is_true(json_values.number_at(element, amount_path).try_cast("double") > _MOST_DOLLARS)
+        return is_true(json_values.number_at(element, amount_path) > _MOST_DOLLARS)
 
     def event_type(element: Column) -> Column:
         return F.coalesce(json_values.text_at(element, type_path), F.lit("unknown"))
@@ -227,7 +227,7 @@ def _swipes(files: DataFrame, feed: FileFeed) -> DataFrame:
 
 def _json_lists(files: DataFrame) -> DataFrame:
     """Files with their array's ``elements``; none for a file that is no array."""
-    lists = with_json_elements(files).withColumns(
+    lists = with_json_elements(files, keep_spelling=False).withColumns(
         {"is_list": F.col("elements").isNotNull(), "elements": F.coalesce("elements", F.array())}
     )
     return lists.withColumns({"records": F.size("elements").cast("bigint"), "has_records": F.size("elements") > 0})

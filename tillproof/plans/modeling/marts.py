@@ -22,7 +22,7 @@ from tillproof.functions.text import blank_to_null, is_filled, is_true
 from tillproof.functions.times import instant, local_day, week_start
 from tillproof.operators.columns import distinct_sketch
 from tillproof.operators.deduplicate import latest_rows
-from tillproof.operators.joins import broadcast_if_small
+from tillproof.operators.joins import join_lookup
 from tillproof.operators.projection import evaluate_once
 from tillproof.operators.summaries import stack
 from tillproof.settings import DEFAULTS, Settings
@@ -39,15 +39,17 @@ def location_daily_revenue(
     locations = read_table(spark, data, "locations")
     orders = with_location_id(latest_orders(ORDERS.read(spark, data)), locations)
     kiosk_day = local_day(instant("txn_time"), settings.time_zone)
+
+    def readable(rows: DataFrame, place: str, day: Column, amount: Column) -> DataFrame:
+        parsed = evaluate_once(rows, business_day=day, amount=amount).dropna(subset=["business_day", "amount"])
+        return parsed.select("business_day", "amount", F.col(place).alias("place"))
+
     sales = {
-        ORDERS.name: evaluate_once(orders, business_day=ORDERS.day(), amount=order_money(), place=F.col("location_id")),
-        KIOSK.name: evaluate_once(
-            latest_sales(KIOSK.read(spark, data)), business_day=kiosk_day, amount=money("total"), place=F.col("kiosk_id")
-        ),
+        ORDERS.name: readable(orders, "location_id", ORDERS.day(), order_money()),
+        KIOSK.name: readable(latest_sales(KIOSK.read(spark, data)), "kiosk_id", kiosk_day, money("total")),
     }
-    readable = stack(sales, "feed").select("feed", "business_day", "amount", "place").dropna(subset=["business_day", "amount"])
-    places = broadcast_if_small(locations.select("location_id", "building", "profit_center"))
-    placed = readable.join(places, F.col("place") == F.col("location_id"), "left")
+    places = locations.select(F.col("location_id").alias("place"), "location_id", "building", "profit_center")
+    placed = join_lookup(stack(sales, "feed"), places, "place")
     revenue = placed.groupBy("feed", "business_day", "location_id", "building", "profit_center").agg(
         F.count("*").alias("transactions"), F.sum("amount").alias("revenue")
     )
@@ -63,13 +65,13 @@ def plan_allowance_use(spark: SparkSession, data: Data, settings: Settings = DEF
     meals = orders.where(
         is_filled("customer_id")
         & is_filled("meal_plan_id")
-        & F.col("day").between(settings.season_start, settings.season_end)
+        & F.col("day").between(*settings.season)
+    )
+    weeks = meals.groupBy("customer_id", F.col("meal_plan_id").alias("plan_id"), _week_of_day(settings)).agg(
+        F.count("*").alias("meals")
     )
-    weeks = meals.groupBy(
-        "customer_id", F.col("meal_plan_id").alias("plan_id"), week_start("day", settings.week_start_day).alias("week_start")
-    ).agg(F.count("*").alias("meals"))
     semester = Window.partitionBy("customer_id", "plan_id", F.year("week_start")).orderBy("week_start")
-    listed = weeks.join(broadcast_if_small(read_table(spark, data, "meal_plans")), "plan_id")
+    listed = join_lookup(weeks, read_table(spark, data, "meal_plans"), "plan_id", how="inner")
     listed = listed.withColumn("meals_to_date", F.sum("meals").over(semester))
 
     def by_plan_type(weekly: str, per_semester: str) -> Column:
@@ -95,7 +97,7 @@ def plan_tender_violations(spark: SparkSession, data: Data) -> DataFrame:
     refusing = locations.where(~F.col("accepts_meal_plan")).select("location_id", "location_name")
     orders = with_location_id(latest_orders(ORDERS.read(spark, data)), locations)
     on_plan = is_filled("meal_plan_id")
-    counted = orders.join(broadcast_if_small(refusing), "location_id").groupBy("location_id", "location_name").agg(
+    counted = join_lookup(orders, refusing, "location_id", how="inner").groupBy("location_id", "location_name").agg(
         F.count_if(on_plan).alias("violations"),
         F.count_distinct(F.when(on_plan, blank_to_null("customer_id"))).alias("customers"),
         F.sum(F.when(on_plan, order_money())).alias("amount"),
@@ -108,13 +110,13 @@ def plan_swipes_by_fiscal_week(spark: SparkSession, data: Data, settings: Settin
     """Dining hall swipes per plan and fiscal week, and how many weekly allowances they amount to."""
     lines = latest_rows(SWIPES.read(spark, data), ["site_id", "report_date", "plan_id"], load_order(SWIPES.table))
     counts = evaluate_once(lines, day=SWIPES.day(), count=SWIPES.value()).dropna(subset=["day", "count"])
-    weeks = counts.groupBy(week_start("day", settings.week_start_day).alias("week_start"), "plan_id").agg(
+    weeks = counts.groupBy(_week_of_day(settings), "plan_id").agg(
         F.sum("count").alias("total_swipes"),
         F.count_distinct("site_id").alias("sites"),
         F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday(day))"))).alias("days"),
     )
     has_weekly_limit = (F.col("plan_type") == "weekly") & (F.col("meals_per_week") > 0)
-    return weeks.join(broadcast_if_small(read_table(spark, data, "meal_plans")), "plan_id").select(
+    return join_lookup(weeks, read_table(spark, data, "meal_plans"), "plan_id", how="inner").select(
         "week_start",
         "plan_id",
         "plan_type",
@@ -138,9 +140,10 @@ def approx_weekly_key_counts(
     stored = table.read() if table.exists() else None
     if stored is not None:
         last_load = stored.agg(F.max(F.unix_micros("last_loaded_at"))).first()[0]
-        orders = orders if last_load is None else orders.where(F.col("loaded_at") > F.timestamp_micros(F.lit(last_load)))
-    dated = evaluate_once(orders, day=ORDERS.day()).where(F.col("day").between(settings.season_start, settings.season_end))
-    weeks = dated.groupBy(week_start("day", settings.week_start_day).alias("week_start")).agg(
+        if last_load is not None:
+            orders = orders.where(F.col("loaded_at") > F.timestamp_micros(F.lit(last_load)))
+    in_season = F.col("day").between(*settings.season)
+    weeks = evaluate_once(orders, day=ORDERS.day()).where(in_season).groupBy(_week_of_day(settings)).agg(
         F.count("*").alias("row_count"),
         distinct_sketch(blank_to_null("order_id")).alias("orders"),
         distinct_sketch(blank_to_null("customer_id")).alias("customers"),
@@ -174,3 +177,7 @@ def estimate_key_counts(spark: SparkSession, warehouse: str, first_week: date, l
     return weeks.where(F.col("week_start").between(first_week, last_week)).agg(
         *(F.hll_sketch_estimate(F.hll_union_agg(key)).alias(key) for key in ("orders", "customers"))
     )
+
+
+def _week_of_day(settings: Settings) -> Column:
+    return week_start("day", settings.week_start_day).alias("week_start")

@@ -28,7 +28,7 @@ from tillproof.functions.numbers import from_cents, money
 from tillproof.functions.text import blank_to_null, is_blank, is_filled, mentions_total
 from tillproof.functions.times import epoch_instant, instant, local_day, local_hour, week_start
 from tillproof.operators.deduplicate import latest_rows
-from tillproof.operators.joins import broadcast_if_small
+from tillproof.operators.joins import join_lookup
 from tillproof.operators.key_tests import require_key
 from tillproof.session import run_concurrently
 from tillproof.settings import DEFAULTS, Settings
@@ -68,8 +68,10 @@ def stage_kiosk(
 ) -> DataFrame:
     """The latest row of each kiosk sale, typed, with local time and empty venue names filled in."""
     raw = KIOSK.read(spark, data)
-    locations = broadcast_if_small(read_table(spark, data, "locations").select("location_id", "location_name"))
-    sales = latest_sales(raw).join(locations, F.col("kiosk_id") == F.col("location_id"), "left")
+    kiosks = read_table(spark, data, "locations").select(
+        F.col("location_id").alias("kiosk_id"), "location_id", "location_name"
+    )
+    sales = join_lookup(latest_sales(raw), kiosks, "kiosk_id")
     staged = sales.withColumn("sold_at", instant("txn_time")).select(
         "transaction_id",
         "sold_at",
@@ -111,16 +113,16 @@ def stage_swipes(spark: SparkSession, data: Data, warehouse: str | None = None)
     usable = raw.where(reason.isNull()).withColumn("plan", F.trim("plan_id"))
     lines = latest_rows(usable, ["site_id", "report_date", "plan"], load_order(SWIPES.table))
     plans = read_table(spark, data, "meal_plans").select(
-        F.col("plan_id").alias("plan"), F.col("plan_name").alias("listed_name"), "plan_type", F.lit(True).alias("listed")
+        F.col("plan_id").alias("plan"), F.struct("plan_name", "plan_type").alias("listed")
     )
     in_master = F.col("listed").isNotNull()
-    staged = lines.join(broadcast_if_small(plans), "plan", "left").select(
+    staged = join_lookup(lines, plans, "plan").select(
         "site_id",
         SWIPES.day().alias("swipe_day"),
         F.col("plan").alias("plan_id"),
         SWIPES.value().alias("swipes"),
-        F.when(in_master, F.col("listed_name")).otherwise(F.col("plan_name")).alias("plan_name"),
-        "plan_type",
+        F.when(in_master, F.col("listed.plan_name")).otherwise(F.col("plan_name")).alias("plan_name"),
+        "listed.plan_type",
         in_master.alias("in_master"),
         "copies",
     )

@@ -12,6 +12,7 @@ from tillproof.functions.numbers import percent
 from tillproof.functions.text import is_filled
 from tillproof.functions.times import instant
 from tillproof.operators.columns import estimate_cardinalities, profile_columns, profile_shapes
+from tillproof.operators.joins import join_lookup
 from tillproof.operators.summaries import stack, union_all, unpivot_structs
 from tillproof.sources.schemas import RAW_TABLES, TABLES
 from tillproof.sources.tables import Data, MissingInput, has_table, read_as_stored, read_table
@@ -75,8 +76,8 @@ def unreadable_value_audit(spark: SparkSession, data: Data) -> DataFrame:
     )
     counts = materialize(values.groupBy("field", "raw_value").agg(F.count("*").alias("occurrences")))
     filled = counts.groupBy("field").agg(F.sum("occurrences").alias("filled"))
-    unreadable = counts.dropna(subset="raw_value").join(filled, "field")
-    return unreadable.select("field", "raw_value", "occurrences", percent("occurrences", "filled").alias("pct_of_filled"))
+    unreadable = join_lookup(counts.dropna(subset="raw_value"), filled, "field")
+    return unreadable.withColumn("pct_of_filled", percent("occurrences", "filled")).drop("filled")
 
 
 def _per_raw_table(spark: SparkSession, data: Data, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -118,7 +118,7 @@ def kiosk_fiscal_weeks(spark: SparkSession, data: Data, settings: Settings = DEF
 def kiosk_silent_periods(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Long stretches of the season between two sales of a kiosk, which point to outages or lost files."""
     sales = with_sale_time(KIOSK.read(spark, data).where(is_filled("kiosk_id")))
-    in_season = sales.where(utc_day("sold_at").between(settings.season_start, settings.season_end))
+    in_season = sales.where(utc_day("sold_at").between(*settings.season))
     return silences(in_season, "kiosk_id", "sold_at", settings.silence_hours)
 
 

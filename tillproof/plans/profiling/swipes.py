@@ -56,7 +56,7 @@ def plan_master_check(spark: SparkSession, data: Data) -> DataFrame:
 
 def swipe_date_completeness(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Which days of the load window have swipe data, and from how many sites."""
-    first, last = settings.load_start, settings.load_end
+    first, last = settings.load_window
     # ISO dates sort as text, and a filter on the text reaches the scan.
     swipes = SWIPES.read(spark, data).where(F.col("report_date").between(first.isoformat(), last.isoformat()))
     reported = swipes.groupBy(SWIPES.day().alias("expected_day")).agg(F.count_distinct("site_id").alias("sites"))
@@ -73,10 +73,10 @@ def swipe_date_completeness(spark: SparkSession, data: Data, settings: Settings
 def site_report_gaps(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's runs of days without a report since its first of the season, to request them again."""
     reports = SWIPES.read(spark, data).select("site_id", SWIPES.day().alias("day"))
-    gaps = missing_day_runs(reports, "site_id", "day", settings.season_start, settings.season_end)
+    gaps = missing_day_runs(reports, "site_id", "day", *settings.season)
     return gaps.withColumns(
         {
             "missing_days": F.date_diff("gap_end", "gap_start") + 1,
-            "still_open": F.col("gap_end") == settings.season_end,
+            "still_open": F.col("gap_end") == settings.yesterday,
         }
     )

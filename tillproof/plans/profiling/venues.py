@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillproof.feeds import ORDERS
 from tillproof.functions.text import fingerprint, is_filled, venue_key
 from tillproof.operators.components import component_roots
-from tillproof.operators.joins import broadcast_if_small, flag_matches, master_check
+from tillproof.operators.joins import flag_matches, join_lookup, master_check
 from tillproof.operators.spelling import nearest_names, one_edit_links
 from tillproof.sources.tables import Data, read_table
 from tillproof.storage.scratch import materialize
@@ -26,7 +26,7 @@ def venue_name_variants(spark: SparkSession, data: Data) -> DataFrame:
     """Each venue spelling beside its normalised key, and how many ``variants`` share that key."""
     spellings = _spellings(spark, data)
     keys = spellings.groupBy("venue_key").agg(F.count("*").alias("variants"))
-    return spellings.join(keys, "venue_key", "left").select(
+    return join_lookup(spellings, keys, "venue_key").select(
         "venue", "venue_key", "order_count", F.coalesce("variants", F.lit(1)).alias("variants")
     )
 
@@ -47,10 +47,9 @@ def venue_alias_suggestions(
     names = locations.where(is_filled("location_name")).select(
         F.col("location_id").alias("id"), venue_key("location_name").alias("name")
     )
-    nearest = nearest_names(spellings.select(F.col("venue_key").alias("text")), names, max_distance)
-    matched = unknown.join(broadcast_if_small(codes), "venue_key", "left").join(
-        nearest.withColumnRenamed("text", "venue_key"), "venue_key", "left"
-    )
+    nearest = nearest_names(unknown.select(F.col("venue_key").alias("text")), names, max_distance)
+    coded = join_lookup(unknown, codes, "venue_key")
+    matched = join_lookup(coded, nearest.withColumnRenamed("text", "venue_key"), "venue_key")
     is_code = F.col("code").isNotNull()
     proposals = matched.select(
         "venue",
@@ -70,13 +69,13 @@ def venue_spelling_clusters(spark: SparkSession, data: Data, min_length: int = 1
     spellings = _spellings(spark, data).where(is_filled("venue")).withColumn("node", fingerprint("venue_key"))
     long_keys = spellings.where(F.length("venue_key") >= min_length).select("venue_key").distinct()
     roots = component_roots(one_edit_links(long_keys, "venue_key"))
-    members = spellings.join(roots, "node", "left").withColumn("family", F.coalesce("root", "node"))
+    members = join_lookup(spellings, roots, "node").withColumn("family", F.coalesce("root", "node"))
     families = members.groupBy("family").agg(
         F.min(F.struct(-F.col("order_count"), "venue")).venue.alias("standard_venue"),
         F.count("*").alias("family_size"),
         F.sum("order_count").alias("family_orders"),
     )
-    return members.join(families, "family").select(
+    return join_lookup(members, families, "family").select(
         "venue", "order_count", "standard_venue", "family_size", "family_orders"
     )
 

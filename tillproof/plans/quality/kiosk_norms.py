@@ -41,13 +41,13 @@ def kiosk_normal_amount_ranges(spark: SparkSession, data: Data) -> DataFrame:
 def kiosk_volume_forecast(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each kiosk's daily count in the load window from the season before it, and flag misses."""
     sales = evaluate_once(KIOSK.read(spark, data).where(is_filled("kiosk_id")), day=KIOSK.day())
-    in_season = sales.where(F.col("day").between(settings.season_start, settings.load_end))
+    in_season = sales.where(F.col("day").between(*settings.season))
     daily = materialize(in_season.groupBy("kiosk_id", "day").count())
-    learn = (settings.season_start, settings.load_start - timedelta(days=1))
-    forecast = forecast_counts(daily, "kiosk_id", learn, predict=(settings.load_start, settings.load_end))
+    learn = (settings.season_start, settings.load_window.first - timedelta(days=1))
+    forecast = forecast_counts(daily, "kiosk_id", learn, predict=settings.load_window)
 
     actual, expected = F.coalesce("count", F.lit(0)), F.col("expected")
-    outcome = daily.where(F.col("day") >= settings.load_start)
+    outcome = daily.where(F.col("day") >= settings.load_window.first)
     return forecast.join(outcome, ["kiosk_id", "day"], "left").select(
         "kiosk_id",
         F.col("day").alias("forecast_day"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillproof.feeds import ORDERS, is_plausible, latest_orders, order_money, with_location_id
 from tillproof.functions.text import blank_to_null, is_true
 from tillproof.functions.times import utc_day
+from tillproof.operators.joins import join_lookup
 from tillproof.operators.summaries import row_count
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data, read_table
@@ -51,7 +52,7 @@ def suspect_order_scores(
             order_money().alias("amount"),
         )
     )
-    scored = _with_date_surprise(_with_plan_surprise(_with_amount_surprise(orders), orders), orders)
+    scored = _with_surprises(_with_peers(_with_venue_norm(orders)), row_count(orders))
 
     surprises = {reason: F.round(f"{reason}_surprise", 3) for reason in ("amount", "plan", "date")}
     score = F.greatest(*surprises.values())
@@ -71,56 +72,65 @@ def suspect_order_scores(
     )
 
 
-def _with_amount_surprise(orders: DataFrame) -> DataFrame:
-    """Amounts are compared by their logarithm and against medians, which errors hardly move."""
+def _with_venue_norm(orders: DataFrame) -> DataFrame:
+    """Add each order's ``size``, its venue's ``centre`` and ``spread``, and its ``residual`` if that is ordinary.
+
+    Amounts are compared by their logarithm and against medians, which errors hardly move.
+    """
     amount = F.col("amount").cast("double")
     size = F.when(amount.isNotNull(), F.log(F.greatest(amount, F.lit(0.01))))
     sized = orders.withColumns({"size": size, "venue": F.coalesce("location_id", F.lit(""))})
 
     # Sizes in steps of 1% take a few thousand values, so exact quartiles need little memory.
-    quartiles = F.percentile(F.when(amount > 0, F.round("size", 2)), [0.25, 0.5, 0.75])
-    low, middle, high = sized.agg(quartiles).first()[0] or (0.0, 0.0, 0.0)
-    venues = sized.groupBy("venue").agg(quartiles.alias("q"), F.count_if(amount > 0).alias("n"))
+    steps = materialize(sized.where(amount > 0).groupBy("venue", (F.rint(size * 100) / 100).alias("step")).count())
+    quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
+    low, middle, high = steps.agg(quartiles).first()[0] or (0.0, 0.0, 0.0)
+    venues = steps.groupBy("venue").agg(quartiles.alias("quartiles"), F.sum("count").alias("venue_orders"))
 
     def pooled(own: Column, overall: float) -> Column:
-        weighted = F.coalesce(own * F.col("n"), F.lit(0.0)) + overall * _VENUE_PRIOR_ORDERS
-        return weighted / (F.col("n") + _VENUE_PRIOR_ORDERS)
+        weight = F.col("venue_orders") / (F.col("venue_orders") + _VENUE_PRIOR_ORDERS)
+        return overall + F.coalesce(weight * (own - overall), F.lit(0.0))
 
-    spread = pooled(F.get("q", 2) - F.get("q", 0), high - low) / _IQR_PER_DEVIATION
-    venues = venues.select(
-        "venue", pooled(F.get("q", 1), middle).alias("centre"), F.greatest(spread, F.lit(_LEAST_SPREAD)).alias("spread")
-    )
+    own_low, own_middle, own_high = (F.get("quartiles", index) for index in range(3))
+    spread = F.greatest(pooled(own_high - own_low, high - low) / _IQR_PER_DEVIATION, F.lit(_LEAST_SPREAD))
+    normed = join_lookup(sized, venues, "venue").withColumns({"centre": pooled(own_middle, middle), "spread": spread})
     residual = F.col("size") - F.col("centre")
-    rows = sized.join(materialize(venues), "venue").withColumn(
-        "ordinary_residual", F.when(F.abs(residual) <= 3 * F.col("spread"), residual)
+    return normed.withColumn("residual", F.when(F.abs(residual) <= 3 * F.col("spread"), residual))
+
+
+def _with_peers(orders: DataFrame) -> DataFrame:
+    """Add the totals of the orders with the ``same_`` day, plan, delay, customer and habit (customer and plan)."""
+    totals = F.struct(F.count("*").alias("orders"), F.count("residual").alias("n"), F.sum("residual").alias("sum"))
+    keys = ["order_day", "plan", "load_delay"]
+    shared = materialize(orders.groupingSets([[key] for key in keys], *keys).agg(totals.alias("totals")))
+    habits = materialize(orders.groupBy("customer_id", "plan").agg(totals.alias("same_habit")))
+    sums = (F.sum(f"same_habit.{name}").alias(name) for name in ("orders", "n", "sum"))
+    customers = habits.groupBy("customer_id").agg(F.struct(*sums).alias("same_customer"))
+
+    joined = join_lookup(orders, join_lookup(habits, customers, "customer_id"), "customer_id", "plan")
+    for key in keys:
+        joined = join_lookup(joined, shared.dropna(subset=key).select(key, F.col("totals").alias(f"same_{key}")), key)
+    return joined
+
+
+def _with_surprises(orders: DataFrame, all_orders: Column) -> DataFrame:
+    """Add the three surprises. An order must not vouch for itself, so it is taken out of its peers' totals."""
+    own = F.col("residual")
+
+    def effect(peers: str, prior_orders: int) -> Column:
+        others = F.col(f"{peers}.n") - own.isNotNull().cast("int")
+        return F.coalesce((F.col(f"{peers}.sum") - F.coalesce(own, F.lit(0.0))) / (others + prior_orders), F.lit(0.0))
+
+    effects = effect("same_order_day", _DAY_PRIOR_ORDERS) + effect("same_customer", _CUSTOMER_PRIOR_ORDERS)
+    deviations = (F.col("size") - F.col("expected_size")) / F.col("spread")
+    # A customer's habit starts from the plans of all orders, and sharpens with each of their own.
+    plan_share = F.col("same_plan.orders") / all_orders
+    plan_chance = F.coalesce((F.col("same_habit.orders") - 1 + plan_share) / F.col("same_customer.orders"), plan_share)
+    return orders.withColumn("expected_size", F.col("centre") + effects).withColumns(
+        {
+            "amount_surprise": deviations**2 / (2 * math.log(10)),
+            "plan_surprise": F.abs(F.log10(plan_chance)),
+            # A wrong year, or a swapped day and month, shows as a load delay that few orders share.
+            "date_surprise": F.abs(F.log10(F.col("same_load_delay.orders") / all_orders)),
+        }
     )
-
-    expected, joined = F.col("centre"), rows
-    own = F.col("ordinary_residual")
-    for key, prior_orders in (("order_day", _DAY_PRIOR_ORDERS), ("customer_id", _CUSTOMER_PRIOR_ORDERS)):
-        effects = rows.groupBy(key).agg(F.sum(own).alias(f"{key}_sum"), F.count(own).alias(f"{key}_n"))
-        joined = joined.join(effects, key, "left")
-        # An order must not vouch for itself, so its own residual is taken out again.
-        others = F.col(f"{key}_sum") - F.coalesce(own, F.lit(0.0))
-        effect = others / (F.col(f"{key}_n") - own.isNotNull().cast("int") + prior_orders)
-        expected = expected + F.coalesce(effect, F.lit(0.0))
-    deviations = (F.col("size") - expected) / F.col("spread")
-    return joined.withColumns({"expected_size": expected, "amount_surprise": deviations**2 / (2 * math.log(10))})
-
-
-def _with_plan_surprise(scored: DataFrame, orders: DataFrame) -> DataFrame:
-    """A customer's habit starts from the plans of all orders, and sharpens with each of their own."""
-    overall = orders.groupBy("plan").agg(F.count("*").alias("plan_orders"))
-    habits = orders.groupBy("customer_id", "plan").agg(F.count("*").alias("same_plan"))
-    customers = habits.groupBy("customer_id").agg(F.sum("same_plan").alias("customer_orders"))
-    joined = scored.join(customers, "customer_id", "left").join(habits, ["customer_id", "plan"], "left")
-    share = F.col("plan_orders") / row_count(orders)
-    chance = F.coalesce((F.col("same_plan") - 1 + share) / F.col("customer_orders"), share)
-    return joined.join(overall, "plan").withColumn("plan_surprise", F.abs(F.log10(chance)))
-
-
-def _with_date_surprise(scored: DataFrame, orders: DataFrame) -> DataFrame:
-    """A wrong year, or a swapped day and month, shows as a load delay that few orders share."""
-    delays = orders.groupBy("load_delay").agg(F.count("*").alias("same_delay"))
-    chance = F.col("same_delay") / row_count(orders)
-    return scored.join(delays, "load_delay", "left").withColumn("date_surprise", F.abs(F.log10(chance)))

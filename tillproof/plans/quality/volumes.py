@@ -44,7 +44,7 @@ def daily_volume_by_feed(spark: SparkSession, data: Data) -> DataFrame:
 
 def daily_volume_anomalies(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Every feed and day of the season with its z-score, flagging those far from the feed's mean."""
-    season = F.explode(days_between(settings.season_start, settings.season_end)).alias("volume_day")
+    season = F.explode(days_between(*settings.season)).alias("volume_day")
     calendar = feed_names(spark).select("feed", season)
     counts = calendar.join(_daily_counts(spark, data, FEEDS), ["feed", "volume_day"], "left").fillna(0)
     count, feed = F.col("daily_count"), Window.partitionBy("feed")

@@ -5,9 +5,17 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from importlib import resources
 from pathlib import Path
+from typing import NamedTuple
+
+
+class DayRange(NamedTuple):
+    """The days from ``first`` to ``last``, both included."""
+
+    first: date
+    last: date
 
 
 @dataclass(frozen=True)
@@ -41,9 +49,7 @@ class Settings:
     today: date
     time_zone: str
     season_start: date
-    season_end: date
-    load_start: date
-    load_end: date
+    load_days: int
     week_start_day: str
     week_start_hour: int
     earliest_day: date
@@ -60,8 +66,21 @@ class Settings:
     feeds: Mapping[str, FileFeed]
 
     def __post_init__(self) -> None:
-        if self.season_start > self.season_end or self.load_start > self.load_end:
-            raise ValueError("the season and the load window must not end before they start")
+        if self.load_days < 1 or self.season_start >= self.today:
+            raise ValueError("the season and the load window must each hold a day before today")
+
+    @property
+    def yesterday(self) -> date:
+        return self.today - timedelta(days=1)
+
+    @property
+    def season(self) -> DayRange:
+        return DayRange(self.season_start, self.yesterday)
+
+    @property
+    def load_window(self) -> DayRange:
+        """The days whose files the current load expects."""
+        return DayRange(self.today - timedelta(days=self.load_days), self.yesterday)
 
 
 def load_settings(path: str | None = None) -> Settings:

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillproof.functions import json_values
+from tillproof.operators.json_fields import with_document
 from tillproof.operators.projection import evaluate_once
 from tillproof.settings import FileFeed
 from tillproof.sources.schemas import RAW_TABLES
 
 
-def with_json_elements(files: DataFrame) -> DataFrame:
+def with_json_elements(files: DataFrame, keep_spelling: bool = True) -> DataFrame:
     """Add each file's ``document`` (null unless it is valid JSON) and, for an array, its ``elements``."""
-    parsed = evaluate_once(files, document=json_values.parse_json("content"))
+    parsed = with_document(files, "content", "document", keep_spelling)
     return evaluate_once(parsed, elements=json_values.elements("document"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillproof.operators.joins import same_keys
+from tillproof.operators.joins import join_lookup
 from tillproof.storage.filesystem import Location
 
 # After this many upserts the table is rewritten, so that reading it stays cheap.
@@ -67,10 +67,10 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return self._rows(manifest)
 
-    def ledger(self) -> DataFrame | None:
+    def ledger(self, schema: str) -> DataFrame | None:
         """The ledgers of all writes since the table was last replaced, if any carried one."""
         _, manifest = self._current()
-        return self.spark.read.parquet(*manifest.ledgers) if manifest and manifest.ledgers else None
+        return self.spark.read.schema(schema).parquet(*manifest.ledgers) if manifest and manifest.ledgers else None
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from existing Parquet data without copying it. Absent columns are null."""
@@ -117,11 +117,13 @@ class StoredTable:
         layers = [reader.parquet(*paths) for paths in manifest.layers]
         if len(layers) == 1:
             return layers[0]
-        layers = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
-        newest = reduce(DataFrame.union, layers[1:]).groupBy(*manifest.keys).agg(F.max("_layer").alias("_newest"))
-        hidden = same_keys("rows", "newest", manifest.keys) & (F.col("_layer") < F.col("_newest"))
-        older = reduce(DataFrame.union, layers[:-1]).alias("rows")
-        return older.join(newest.alias("newest"), hidden, "left_anti").union(layers[-1]).drop("_layer")
+        # Structs are equal even where their fields are null.
+        key = F.struct(*manifest.keys)
+        keyed = [rows.withColumns({"_key": key, "_layer": F.lit(number)}) for number, rows in enumerate(layers)]
+        newest = reduce(DataFrame.union, keyed[1:]).groupBy("_key").agg(F.max("_layer").alias("_newest"))
+        older = join_lookup(reduce(DataFrame.union, keyed[:-1]), newest, "_key")
+        is_current = F.col("_layer") >= F.coalesce("_newest", F.lit(0))
+        return older.where(is_current).drop("_key", "_layer", "_newest").unionByName(layers[-1])
 
     def _write(self, rows: DataFrame | None) -> list[str]:
         if rows is None:

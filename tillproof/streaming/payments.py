@@ -39,9 +39,8 @@ def stream_payment_status(
     """
     events = _usable_events(spark, data, settings, PAYMENT_STAGES)
     # A failure is counted twice over, as an event and as a failed attempt, each once per event id.
-    counters = F.when(F.col("event_type") == PAYMENT_FAILED, F.lit(["events", "failed_attempts"])).otherwise(
-        F.lit(["events"])
-    )
+    names = ["events", "failed_attempts"]
+    counters = F.when(F.col("event_type") == PAYMENT_FAILED, F.lit(names)).otherwise(F.lit(names[:1]))
     seen = sightings(
         events.withColumn("counter", F.explode(counters)),
         ["order_id", "event_id", "counter"],
@@ -53,7 +52,7 @@ def stream_payment_status(
         "order_id",
         *_latest_event(F.col("progress")),
         "first_event_at",
-        *((F.col("is_new") & (F.col("counter") == name)).cast("int").alias(name) for name in ("events", "failed_attempts")),
+        *((F.col("is_new") & (F.col("counter") == name)).cast("int").alias(name) for name in names),
         "was_paid",
     )
 
@@ -101,7 +100,8 @@ def stream_unmatched_payments(
             if arrivals.tag() != tag:
                 arrivals.append(loaded, tag=tag)
             paid = rows.dropna(subset="event_id").select(*payments.columns).distinct()
-            listed = unsettled(paid, arrivals.read())
+            # Narrowed to the batch's orders, the stored arrivals are scanned but not shuffled.
+            listed = unsettled(paid, arrivals.read().join(paid.select("order_id"), "order_id", "left_semi"))
             if unmatched.exists():
                 listed = listed.union(unsettled(unmatched.read(), loaded)).distinct()
             unmatched.replace(listed)
