@@ -11,6 +11,7 @@ from pathlib import PurePath
 from tests import by_hand
 from tests.by_hand import ORDER_COLUMNS, JsonNumber, at, csv_table, file_day, grouped, json_records, scalar
 from tests.support import read_rows
+from tillproof.settings import DEFAULTS
 
 FILE_TABLES = {"orders": "order_files", "kiosk": "kiosk_files", "payments": "payment_files", "swipes": "hall_reports"}
 
@@ -169,6 +170,31 @@ def order_snapshot_changes(data):
                 }
 
 
+def landed_schema_drift(data):
+    found = []
+    for feed in DEFAULTS.feeds.values():
+        declared = set(feed.columns.values())
+        for file in read_rows(data, feed.files):
+            if feed.format == "csv":
+                own = set(csv_table(file["content"], skip=feed.header_line - 1)[0])
+            else:
+                own = {key for record in json_records(file["content"]) or [] for key in record}
+            drifts = {"unexpected": own - declared, "absent": declared - own}
+            for drift, fields in (drifts if own & declared else {"unrecognized": [None] if own else []}).items():
+                found += [((feed.name, drift, field), file) for field in fields]
+    for (feed, drift, field), pairs in grouped(found, lambda pair: pair[0]).items():
+        days = [file_day(file) for _, file in pairs if file_day(file)]
+        yield {
+            "feed": feed,
+            "drift": drift,
+            "field": field,
+            "files": len(pairs),
+            "sites": len({file["site_id"] for _, file in pairs}),
+            "first_day": min(days, default=None),
+            "last_day": max(days, default=None),
+        }
+
+
 def validate_order_files(data):
     for file in read_rows(data, "order_files"):
         header, records = csv_table(file["content"])

@@ -36,6 +36,25 @@ def column_profile(data):
             }
 
 
+def inferred_column_types(data, min_fit_pct=95):
+    readers = {
+        "bigint": by_hand.whole_number,
+        "decimal": lambda value: by_hand.number(by_hand.order_total(value)),
+        "date": by_hand.order_day,
+        "timestamp": by_hand.instant,
+        "string": str,
+    }
+    for table, schema in RAW_TABLES.items():
+        for name in schema.names:
+            values = [row[name] for row in read_rows(data, table) if row[name] and isinstance(row[name], str)]
+            for data_type, read in readers.items():
+                misfits = sum(read(value) is None for value in values)
+                if values and 100 * (len(values) - misfits) >= min_fit_pct * len(values):
+                    column = {"table_name": table, "column_name": name, "filled_count": len(values)}
+                    yield column | {"inferred_type": data_type, "misfits": misfits}
+                    break
+
+
 def payload_field_inventory(data):
     type_names = {dict: "object", list: "array", str: "string", JsonNumber: "number", bool: "boolean", type(None): "null"}
 

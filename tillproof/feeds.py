@@ -25,7 +25,13 @@ from tillproof.settings import Settings
 from tillproof.sources.schemas import RAW_TABLES
 from tillproof.sources.tables import Data, read_table
 
+# The event types of a card payment, in the order in which they occur.
+PAYMENT_CREATED = "payment_intent.created"
+PAYMENT_FAILED = "payment_intent.payment_failed"
 PAYMENT_SUCCEEDED = "payment_intent.succeeded"
+PAYMENT_CHARGED = "charge.succeeded"
+PAYMENT_REFUNDED = "charge.refunded"
+PAYMENT_STAGES = (PAYMENT_CREATED, PAYMENT_FAILED, PAYMENT_SUCCEEDED, PAYMENT_CHARGED, PAYMENT_REFUNDED)
 
 PAYLOAD_FIELDS = {
     "amount_text": "$.object.amount",
@@ -68,10 +74,10 @@ def with_payload_fields(events: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("_document")
 
 
-def read_payments(spark: SparkSession, data: Data, event_type: str | None = None) -> DataFrame:
-    """Payment events with their payload fields; only those of one type on request."""
+def read_payments(spark: SparkSession, data: Data, *event_types: str) -> DataFrame:
+    """Payment events with their payload fields; only those of the given types, if any are given."""
     events = read_table(spark, data, "payment_events")
-    return with_payload_fields(events.where(F.col("event_type") == event_type) if event_type else events)
+    return with_payload_fields(events.where(F.col("event_type").isin(*event_types)) if event_types else events)
 
 
 def with_sale_time(sales: DataFrame) -> DataFrame:

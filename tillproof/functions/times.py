@@ -106,6 +106,11 @@ def local_hour(moment: ColumnOrName, zone: str) -> Column:
     return utc_hour(F.from_utc_timestamp(moment, zone))
 
 
+def local_midnight(day: ColumnOrName, zone: str) -> Column:
+    """The instant at which a date begins on the clock of ``zone``."""
+    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY), zone)
+
+
 def week_start(day: ColumnOrName, first_weekday: str) -> Column:
     """The ``first_weekday`` on or before a date."""
     return F.next_day(F.date_sub(day, 7), first_weekday)

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from tillproof.plans.calling import Job
-from tillproof.plans.ingest import audits, loads, merges, validation
+from tillproof.plans.ingest import audits, deliveries, editions, loads, merges, validation
 from tillproof.plans.modeling import marts, models, staging
 from tillproof.plans.profiling import catalogue, kiosk, masters, orders, payments, swipes, venues
-from tillproof.plans.quality import kiosk_norms, metrics, reconciliation, scorecard, suspects, volumes
+from tillproof.plans.quality import (
+    drift,
+    kiosk_norms,
+    metrics,
+    payment_checks,
+    reconciliation,
+    repeats,
+    scorecard,
+    suspects,
+    volumes,
+)
 from tillproof.plans.routines import daily, refresh, report
 from tillproof.streaming import kiosk as kiosk_streams
 from tillproof.streaming import payments as payment_streams
@@ -16,6 +26,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         audits.missing_file_report,
         audits.order_snapshot_changes,
         audits.hall_report_total_check,
+        deliveries.file_arrival_delays,
+        deliveries.resent_files,
+        deliveries.landed_schema_drift,
+        editions.master_edition_changes,
         loads.load_standard_feeds,
         loads.load_order_snapshot,
         loads.load_kiosk_files,
@@ -40,6 +54,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         catalogue.unreadable_value_audit,
         catalogue.value_format_profile,
         catalogue.approx_column_cardinality,
+        catalogue.missing_value_patterns,
+        catalogue.inferred_column_types,
         kiosk.profile_kiosk,
         kiosk.kiosk_daily_activity,
         kiosk.kiosk_venue_share,
@@ -88,6 +104,11 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         reconciliation.order_payment_reconciliation,
         reconciliation.daily_revenue_gap,
         reconciliation.cross_feed_totals,
+        payment_checks.payment_sequence_faults,
+        payment_checks.order_payment_conflicts,
+        repeats.reload_corrections,
+        repeats.kiosk_double_charges,
+        drift.weekly_amount_drift,
         scorecard.quality_scorecard,
         scorecard.issue_register,
         scorecard.quality_dashboard_daily,

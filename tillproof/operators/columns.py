@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
-from tillproof.functions.numbers import percent, rounded_percent
-from tillproof.functions.text import fingerprint, value_shape
+from tillproof.functions.numbers import number, percent, rounded_percent, whole_number, without_currency_marks
+from tillproof.functions.text import fingerprint, is_blank, is_filled, value_shape
+from tillproof.functions.times import instant, mixed_format_day
 from tillproof.operators.summaries import row_count, sum_or_zero, unpivot_structs
 
 # 2^14 buckets give a standard error of 0.8% in at most 16 KB.
@@ -74,6 +75,51 @@ def profile_shapes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return shapes.select("column_name", "shape", "row_count", pct_of_rows, "example")
 
 
+def blank_patterns(rows: DataFrame) -> DataFrame:
+    """Each combination of ``blank_columns`` that occurs in a row, with its count and share."""
+
+    def is_missing(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        return is_blank(value) if isinstance(field.dataType, StringType) else value.isNull()
+
+    flags = [is_missing(field).alias(f"_{position}") for position, field in enumerate(rows.schema)]
+    names = [F.when(F.col(f"_{position}"), name) for position, name in enumerate(rows.columns)]
+    return rows.groupBy(*flags).count().select(
+        F.array_compact(F.array(*names)).alias("blank_columns"),
+        F.col("count").alias("row_count"),
+        percent("count", row_count(rows)).alias("pct_of_rows"),
+    )
+
+
+def infer_types(rows: DataFrame, min_fit_pct: float) -> DataFrame:
+    """For each text column with values, the narrowest type that at least ``min_fit_pct`` of them fit.
+
+    Every value is looked at. ``misfits`` counts those that converting the column would turn null.
+    """
+    texts = {name: {"value": F.col(f"`{name}`")} for name, data_type in rows.dtypes if data_type == "string"}
+    own_type = (
+        F.when(~F.col("value").rlike("^[-+ $,.0-9]"), "string")
+        .when(whole_number("value").isNotNull(), "bigint")
+        .when(instant("value").isNotNull(), "timestamp")
+        .when(mixed_format_day("value").isNotNull(), "date")
+        .when(number(without_currency_marks("value")).isNotNull(), "decimal")
+    )
+    cells = unpivot_structs(rows, "column_name", texts).where(is_filled("value"))
+    counts = cells.groupBy("column_name", own_type.alias("type")).count()
+
+    held_by = {"bigint": ["bigint"], "decimal": ["bigint", "decimal"], "date": ["date"], "timestamp": ["timestamp"]}
+    filled = F.sum("count")
+
+    def if_it_fits(name: str, fitting: Column) -> Column:
+        proposal = F.struct(F.lit(name).alias("inferred_type"), (filled - fitting).alias("misfits"))
+        return F.when(fitting * 100 >= filled * min_fit_pct, proposal)
+
+    proposals = [if_it_fits(name, sum_or_zero("count", F.col("type").isin(held))) for name, held in held_by.items()]
+    best = F.coalesce(*proposals, if_it_fits("string", filled)).alias("best")
+    columns = counts.groupBy("column_name").agg(filled.alias("filled_count"), best)
+    return columns.select("column_name", "filled_count", "best.*")
+
+
 def _cell(field: StructField) -> dict[str, Column]:
     value = F.col(f"`{field.name}`")
     if isinstance(field.dataType, StringType):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillproof.functions.times import SECONDS_PER_HOUR, period_number
+from tillproof.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_number
 
 
 def days_between(first: date, last: date) -> Column:
@@ -42,3 +43,17 @@ def silences(rows: DataFrame, key: str, moment: str, hours: int) -> DataFrame:
     micros = F.unix_micros("first_after") - F.unix_micros("last_before")
     micros_per_hour = SECONDS_PER_HOUR * 10**6
     return pairs.where(micros > hours * micros_per_hour).withColumn("silent_hours", micros / micros_per_hour)
+
+
+def with_seconds_since_previous(rows: DataFrame, keys: Sequence[str], second: str, limit: int) -> DataFrame:
+    """Add ``seconds_since_previous`` row of the same keys, or null if that is more than ``limit``.
+
+    The rows must be distinct by keys and ``second``. They are ordered a day at a time, with the end
+    of each day copied to the start of the next, so a window is bounded however busy its key is.
+    """
+    period = max(SECONDS_PER_DAY, limit)
+    own, reached = F.floor(F.col(second) / period), F.floor((F.col(second) + limit) / period)
+    copied = rows.withColumn("_period", F.explode(F.sequence(own, reached)))
+    pause = F.col(second) - F.lag(second).over(Window.partitionBy(*keys, "_period").orderBy(second))
+    spaced = copied.withColumn("seconds_since_previous", F.when(pause <= limit, pause))
+    return spaced.where(F.col("_period") == own).drop("_period")

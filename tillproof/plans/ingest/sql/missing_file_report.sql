@@ -1,11 +1,6 @@
-WITH files AS (
-    SELECT site_id, 'orders' AS feed, file_name FROM order_files
-    UNION ALL SELECT site_id, 'kiosk', file_name FROM kiosk_files
-    UNION ALL SELECT site_id, 'payments', file_name FROM payment_files
-    UNION ALL SELECT site_id, 'swipes', file_name FROM hall_reports
-), owed AS (
+WITH owed AS (
     SELECT *, DATE '2026-02-03' + unnest(range(7))::INT AS file_day
-    FROM (SELECT site_id, unnest(['orders', 'kiosk', 'payments', 'swipes']) AS feed FROM files GROUP BY site_id)
+    FROM (SELECT site_id, unnest(['orders', 'kiosk', 'payments', 'swipes']) AS feed FROM landed_files GROUP BY site_id)
 )
 SELECT
     *,
@@ -13,7 +8,7 @@ SELECT
     (count(*) OVER (PARTITION BY site_id, feed))::INT AS feed_days_missing
 FROM owed
 WHERE NOT EXISTS (
-    SELECT 1 FROM files
+    SELECT 1 FROM landed_files
     WHERE site_id = owed.site_id AND feed = owed.feed
         AND regexp_extract(file_name, '(_[0-9_]{10})\.[^.]+$', 1) = strftime(file_day, '_%Y_%m_%d')
 )

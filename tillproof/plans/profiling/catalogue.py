@@ -11,7 +11,13 @@ from tillproof.feeds import KIOSK, ORDERS, SWIPES, payment_cents, read_payments
 from tillproof.functions.numbers import percent
 from tillproof.functions.text import is_filled
 from tillproof.functions.times import instant
-from tillproof.operators.columns import estimate_cardinalities, profile_columns, profile_shapes
+from tillproof.operators.columns import (
+    blank_patterns,
+    estimate_cardinalities,
+    infer_types,
+    profile_columns,
+    profile_shapes,
+)
 from tillproof.operators.joins import join_lookup
 from tillproof.operators.summaries import stack, union_all, unpivot_structs
 from tillproof.sources.schemas import RAW_TABLES, TABLES
@@ -47,6 +53,16 @@ def approx_column_cardinality(spark: SparkSession, data: Data) -> DataFrame:
     return estimates.withColumn("is_candidate_key", (filled > 0) & (distinct * 10 >= filled * 9))
 
 
+def missing_value_patterns(spark: SparkSession, data: Data) -> DataFrame:
+    """Which columns of a raw row are blank together, to tell optional fields from hollow records."""
+    return _per_raw_table(spark, data, blank_patterns)
+
+
+def inferred_column_types(spark: SparkSession, data: Data, min_fit_pct: float = 95) -> DataFrame:
+    """The type that each raw text column could be given, and how many values would not survive it."""
+    return _per_raw_table(spark, data, lambda rows: infer_types(rows, min_fit_pct))
+
+
 def value_format_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Which formats occur in the id, date and money columns, and how often."""
     shapes = {

@@ -56,9 +56,12 @@ class Settings:
     max_amount: float
     timeliness_penalty_per_day: float
     anomaly_z_score: float
+    drift_index: float
     null_rate_tolerance_pct: float
     silence_hours: int
+    double_charge_seconds: int
     alert_fault_pct: float
+    file_deadline_hours: float
     order_hours_before_payment: int
     order_hours_after_payment: int
     max_files_per_batch: int

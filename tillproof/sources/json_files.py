@@ -19,6 +19,13 @@ def with_json_elements(files: DataFrame, keep_spelling: bool = True) -> DataFram
     return evaluate_once(parsed, elements=json_values.elements("document"))
 
 
+def with_json_keys(files: DataFrame) -> DataFrame:
+    """Add as ``field_names`` the keys that any of a file's records has; null for a broken file."""
+    keys = F.transform(_records(), lambda record: F.map_keys(json_values.members(record)))
+    parsed = with_json_elements(files, keep_spelling=False)
+    return evaluate_once(parsed, field_names=F.array_distinct(F.flatten(keys))).drop("document", "elements")
+
+
 def with_json_records(files: DataFrame, feed: FileFeed) -> DataFrame:
     """Add each file's ``records``, an array of structs under the raw table's declared schema.
 
@@ -38,6 +45,9 @@ def with_json_records(files: DataFrame, feed: FileFeed) -> DataFrame:
     def record(element: Column) -> Column:
         return F.struct(*(value(element, column).alias(column) for column in feed.columns))
 
-    objects = F.coalesce("elements", F.array("document"))
-    records = F.when(F.forall(objects, json_values.is_object), F.transform(objects, record))
+    records = F.when(F.forall(_records(), json_values.is_object), F.transform(_records(), record))
     return evaluate_once(with_json_elements(files), records=records).drop("document", "elements")
+
+
+def _records() -> Column:
+    return F.coalesce("elements", F.array("document"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillproof.functions.text import is_filled
 from tillproof.functions.times import file_day
 from tillproof.operators.joins import broadcast_if_few
+from tillproof.operators.projection import evaluate_once
 from tillproof.settings import FileFeed
-from tillproof.sources.csv_files import with_csv_records
-from tillproof.sources.json_files import with_json_records
+from tillproof.sources.csv_files import csv_header, with_csv_records
+from tillproof.sources.json_files import with_json_keys, with_json_records
 
 
 def with_records(files: DataFrame, feed: FileFeed) -> DataFrame:
@@ -21,6 +22,13 @@ def with_records(files: DataFrame, feed: FileFeed) -> DataFrame:
     return parsed.withColumn("records", F.when(is_filled("content"), F.col("records")))
 
 
+def with_field_names(files: DataFrame, feed: FileFeed) -> DataFrame:
+    """Add each file's own ``field_names``, declared or not: its CSV header or its records' JSON keys."""
+    if feed.format == "json":
+        return with_json_keys(files)
+    return evaluate_once(files, field_names=csv_header(feed.header_line))
+
+
 def record_rows(files: DataFrame) -> DataFrame:
     """One row per record, with its lineage.
 

@@ -21,6 +21,7 @@ _SHARED = (
     "latest_kiosk",
     "venue_locations",
     "feed_readings",
+    "landed_files",
 )
 
 

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.feeds import ORDERS, PAYMENT_SUCCEEDED, PAYMENTS, payment_cents, with_payload_fields
+from tillproof.feeds import (
+    ORDERS,
+    PAYMENT_FAILED,
+    PAYMENT_STAGES,
+    PAYMENT_SUCCEEDED,
+    PAYMENTS,
+    payment_cents,
+    with_payload_fields,
+)
 from tillproof.functions.text import is_filled
 from tillproof.functions.times import SECONDS_PER_HOUR, epoch_instant
 from tillproof.operators.intervals import summarize_arrivals, without_arrival
@@ -17,25 +25,15 @@ from tillproof.storage.scratch import materialized
 from tillproof.storage.warehouse import MARTS, STAGING, Warehouse
 from tillproof.streaming.runtime import keep_current, read_or_empty, run_stream, sightings, stream_table
 
-PAYMENT_FAILED = "payment_intent.payment_failed"
-
-# The stages of a payment. Of two events in the same second, the later stage is the current one.
-PAYMENT_STAGES = (
-    "payment_intent.created",
-    PAYMENT_FAILED,
-    PAYMENT_SUCCEEDED,
-    "charge.succeeded",
-    "charge.refunded",
-)
-
 
 def stream_payment_status(
     spark: SparkSession, data: str, warehouse: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Track each order's current payment state from events that come late, out of order and twice.
 
-    The stream's state has an entry per event rather than a list per order, so a placeholder order
-    id with millions of events is spread like any others.
+    Of two events in the same second, the later stage is the current one. The stream's state has an
+    entry per event rather than a list per order, so a placeholder order id with millions of events
+    is spread like any others.
     """
     events = _usable_events(spark, data, settings, PAYMENT_STAGES)
     # A failure is counted twice over, as an event and as a failed attempt, each once per event id.
