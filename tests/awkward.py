@@ -38,7 +38,8 @@ KIOSK_TIMES = [
 ]
 VENUES = [
     *("Café Mirren @ Oak Hall", "Cafe Mirren@Oak Hall", "CAFÉ MIRREN @ OAK HALL", "Café Mirren @ Oak Hall"),
-    *("Cafe Miren @ Oak Hall", "Cafe Mien @ Oak Hall", "Cafe Mien @ Oak Hal", "Cafe Mien @ Oak Ha", "afe Mien @ Oak Ha"),
+    *("Cafe Miren @ Oak Hall", "Cafe Mien @ Oak Hall", "Cafe Mien @ Oak Hal"),
+    *("Cafe Mien @ Oak Ha", "afe Mien @ Oak Ha"),
     *("Twin Grill", "Twin Gril", "Twin Grill", "Ladle 😀 Corner", "Ladle 😁 Corner", "Ladle Corner", "Ta", "@"),
     *("C-1", "c-2", "C-9", "abcdefghi", "abcdefghij", "abcdefghijk", "long " * 500, "long " * 499 + "lung", *BLANKS),
 ]
@@ -48,8 +49,10 @@ EVENT_TYPES = [
     *["payment_intent.succeeded"] * 4,
     *("Payment_Intent.Succeeded", "é=1", "", None),
 ]
-JSON_AMOUNTS = ["450", "700", "1225", "100", "101", '"450"', '" 7 "', "-700", "12.5", "12.0", '"n/a"', '""', "null", "true"]
-JSON_AMOUNTS += ["[450]", '{"value":9}', "1000000000000"]
+JSON_AMOUNTS = [
+    *("450", "700", "1225", "100", "101", '"450"', '" 7 "', "-700", "12.5", "12.0", '"n/a"', '""', "null", "true"),
+    *("[450]", '{"value":9}', "1000000000000"),
+]
 
 
 @cache
@@ -264,7 +267,8 @@ def _json_files(pick, record) -> list[str | None]:
 
     broken = [array()[:-3], array() + "]", array() + array(), f"{array()},1", f"﻿{array()}", "[{'id': 1}]"]
     broken += ['[{"total": NaN}]', '[{"total": 01.5}]', '[{"id": 1},]', '[{1.5: 2}]', "upstream timeout", *BLANKS]
-    other_json = [f"[{record(pick)}, 3]", f"[null, {record(pick)}]", f"[{array()}]", "[]", " [ ] ", "[{}]", "{}", "4.0", "null"]
+    other_json = [f"[{record(pick)}, 3]", f"[null, {record(pick)}]", f"[{array()}]"]
+    other_json += ["[]", " [ ] ", "[{}]", "{}", "4.0", "null"]
     return [array() for _ in range(45)] + [record(pick) for _ in range(4)] + broken + other_json
 
 
@@ -281,10 +285,12 @@ def _reports(pick) -> list[str | None]:
         lines = [
             {"Plan ID": plan or "", "Plan Name": pick(["Open", "Nine, late", "n/a", ""]), "Swipes": swipes}
             for plan, swipes in [
-                (pick([*PLAN_IDS, "\t", "NA", "TOTAL"]), pick(["5", "5", " 5", "12.0", ""])) for _ in range(pick([0, 2, 5]))
+                (pick([*PLAN_IDS, "\t", "NA", "TOTAL"]), pick(["5", "5", " 5", "12.0", ""]))
+                for _ in range(pick([0, 2, 5]))
             ]
         ]
-        lines += [{"Plan ID": pick(["Total Swipes", "total swipes"]), "Swipes": pick(["10", "0", "x"])}] * pick([0, 1, 1])
+        total_line = {"Plan ID": pick(["Total Swipes", "total swipes"]), "Swipes": pick(["10", "0", "x"])}
+        lines += [total_line] * pick([0, 1, 1])
         records = [[line.get(name, pick([""] * 7 + ["2026-02-01"])) for name in header] for line in lines]
         records = [pick([record] * 7 + [record[:1], []]) for record in records]
         return pick(titles) + pick(["\n\n"] * 4 + ["\r\n\r\n"] * 3 + ["\n", "\n\n\n"]) + _csv(pick, [header, *records])

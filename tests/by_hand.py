@@ -148,7 +148,8 @@ def newest_per_site(files: Iterable[dict]) -> list[dict]:
 
 
 def order_records(file: dict) -> list[dict]:
-    return [{name: record.get(header) for name, header in ORDER_COLUMNS.items()} for record in csv_table(file["content"])[1]]
+    _, records = csv_table(file["content"])
+    return [{name: record.get(header) for name, header in ORDER_COLUMNS.items()} for record in records]
 
 
 def latest_orders(rows: Iterable[dict]) -> dict[str, dict]:

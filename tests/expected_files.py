@@ -59,7 +59,8 @@ def load_standard_feeds(data):
             else:
                 status = "loaded" if file["content"] and records is not None else "rejected"
             rows = len(records) if status == "loaded" else 0
-            yield {"feed": feed, "file_id": file["file_id"], "file_name": file["file_name"], "status": status, "rows_loaded": rows}
+            named = {"feed": feed, "file_id": file["file_id"], "file_name": file["file_name"]}
+            yield named | {"status": status, "rows_loaded": rows}
 
 
 def _plan_line(record: dict) -> dict:
@@ -112,7 +113,8 @@ def _plan_lines(records: list[dict]) -> list[dict]:
 
 
 def replace_hall_days(data):
-    old = grouped(read_rows(data, "hall_swipes"), lambda row: (row["site_id"], by_hand.day(row["report_date"], "%Y-%m-%d")))
+    stored = read_rows(data, "hall_swipes")
+    old = grouped(stored, lambda row: (row["site_id"], by_hand.day(row["report_date"], "%Y-%m-%d")))
     days = {key: (None, [row["swipes"] for row in rows]) for key, rows in old.items()}
     for file in sorted(read_rows(data, "hall_reports"), key=lambda file: file["file_id"]):
         lines = _plan_lines(csv_table(file["content"], skip=2, marks=False)[1])
@@ -226,7 +228,11 @@ def validate_kiosk_files(data):
         return isinstance(element.get("timestamp"), str) and element["timestamp"].endswith("Z")
 
     for file, elements, first in _json_lists(data, "kiosk_files"):
-        checks = {"first_has_id": "transaction_id" in first, "first_has_time": "timestamp" in first, "first_is_utc": is_utc(first)}
+        checks = {
+            "first_has_id": "transaction_id" in first,
+            "first_has_time": "timestamp" in first,
+            "first_is_utc": is_utc(first),
+        }
         empty_venues = sum(element.get("venue_name") in (None, "") for element in elements)
         yield file | {
             "records": len(elements),
@@ -245,7 +251,11 @@ def validate_payment_files(data):
         return isinstance(amount, JsonNumber) and float(amount.text) > 100
 
     for file, elements, first in _json_lists(data, "payment_files"):
-        checks = {"first_has_id": "id" in first, "first_has_type": "type" in first, "first_in_cents": is_in_cents(first)}
+        checks = {
+            "first_has_id": "id" in first,
+            "first_has_type": "type" in first,
+            "first_in_cents": is_in_cents(first),
+        }
         types = Counter("unknown" if element.get("type") is None else scalar(element["type"]) for element in elements)
         yield file | {
             "events": len(elements),
@@ -268,7 +278,8 @@ def landed_file_checks(data):
 
     def flags(rows, count: str, name: str) -> list[dict]:
         return [
-            {name: row[count] > 0} | {key: value for key, value in row.items() if type(value) is bool and key != "passed"}
+            {name: row[count] > 0}
+            | {key: value for key, value in row.items() if type(value) is bool and key != "passed"}
             for row in rows
         ]
 

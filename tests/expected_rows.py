@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from itertools import combinations
+from types import NoneType
 
 from tests import by_hand
 from tests.by_hand import JsonNumber, edit_distance, grouped, venue_key
@@ -56,7 +57,7 @@ def inferred_column_types(data, min_fit_pct=95):
 
 
 def payload_field_inventory(data):
-    type_names = {dict: "object", list: "array", str: "string", JsonNumber: "number", bool: "boolean", type(None): "null"}
+    type_names = {dict: "object", list: "array", str: "string", JsonNumber: "number", bool: "boolean", NoneType: "null"}
 
     def fields(value, path: tuple = ()):
         for key, inner in value.items() if isinstance(value, dict) else ():
@@ -64,7 +65,9 @@ def payload_field_inventory(data):
             yield from fields(inner, (*path, key))
 
     events = read_rows(data, "payment_events")
-    found = [(field, event["created"]) for event in events for field in set(fields(by_hand.parse_json(event["payload"])))]
+    found = [
+        (field, event["created"]) for event in events for field in set(fields(by_hand.parse_json(event["payload"])))
+    ]
     for (path, json_type), having in grouped(found, lambda pair: pair[0]).items():
         seconds = [created for _, created in having if created is not None and 0 <= created < 253402300800]
         days = [(datetime(1970, 1, 1) + timedelta(seconds=created)).date() for created in seconds]
@@ -91,9 +94,14 @@ def venue_alias_suggestions(data):
         key = venue_key(venue)
         codes = [(0, location, "code") for location in locations if venue_key(location) == key]
         # Each letter that only one side has takes an edit of its own.
-        nearby = (location for location, name in names.items() if len(set(key) - set(name)) <= 3 >= abs(len(key) - len(name)))
+        nearby = (
+            location
+            for location, name in names.items()
+            if len(set(key) - set(name)) <= 3 and abs(len(key) - len(name)) <= 3
+        )
         close = [(edit_distance(key, names[location]), location, "name") for location in nearby]
-        distance, location, method = min(codes or [match for match in close if match[0] <= 3], default=(None, None, "none"))
+        matches = codes or [match for match in close if match[0] <= 3]
+        distance, location, method = min(matches, default=(None, None, "none"))
         yield {"venue": venue, "order_count": count, "location_id": location, "method": method, "distance": distance}
 
 
@@ -142,7 +150,8 @@ def clip(values: list[int]) -> tuple[int, list[int], Fraction, Fraction]:
 
 
 def kiosk_normal_amount_ranges(data):
-    sales = [row for row in read_rows(data, "kiosk_txns") if row["kiosk_id"] and by_hand.money(row["total"]) is not None]
+    named = (row for row in read_rows(data, "kiosk_txns") if row["kiosk_id"])
+    sales = [row for row in named if by_hand.money(row["total"]) is not None]
     for kiosk_id, rows in grouped(sales, lambda row: row["kiosk_id"]).items():
         removals, kept, mean, variance = clip([int(by_hand.money(row["total"]) * 100) for row in rows])
         yield {

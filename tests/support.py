@@ -53,7 +53,7 @@ def land_files(folder: Path, name: str, files: Iterable[Mapping]) -> None:
 
 def landed(file_id: int, file_name: str, content: str | None, site_id: int = 1) -> dict:
     arrived_at = datetime(2026, 2, 10, 9)
-    return {"file_id": file_id, "site_id": site_id, "file_name": file_name, "arrived_at": arrived_at, "content": content}
+    return dict(zip(LANDED_FILES.names, (file_id, site_id, file_name, arrived_at, content)))
 
 
 def frames(spark: SparkSession, **tables: Iterable[Mapping]) -> dict[str, DataFrame]:

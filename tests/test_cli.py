@@ -1,6 +1,7 @@
 """The command line, on a folder of real files."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,11 @@ def test_list_names_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_documentation_names_every_job():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| \[(\w+)\]", documented, re.MULTILINE) == list(JOBS)
+
+
 def test_validate_gives_verdicts_and_an_exit_code_and_loads_nothing(landing, tmp_path, capsys):
     assert main(["validate", "--data", str(landing)]) == 0
     assert "|all|4|0|true|" in printed(capsys)
@@ -40,7 +46,8 @@ def test_validate_gives_verdicts_and_an_exit_code_and_loads_nothing(landing, tmp
     land_files(landing, "kiosk_files", [landed(2, "k_2026_02_04.json", "[{")])
     assert main(["validate", "--data", str(landing)]) == 1
     output = printed(capsys)
-    assert "|k_2026_02_04.json|is_list|false|" in output and "|kiosk|2|1|false|" in output and "|orders|1|0|true|" in output
+    for row in ("|k_2026_02_04.json|is_list|false|", "|kiosk|2|1|false|", "|orders|1|0|true|"):
+        assert row in output
     assert list(tmp_path.iterdir()) == [landing]
 
 
@@ -56,6 +63,34 @@ def test_loaded_tables_can_be_profiled_under_other_settings(landing, tmp_path, w
     assert export.read_text().splitlines()[1] == "0,1,1,0,0,0,1,1"
 
 
+def test_sql_reaches_inputs_and_stored_tables(spark, folders, warehouse, capsys):
+    options = ["--data", folders["awkward"], "--warehouse", warehouse]
+    assert main(["run", "stage_payments", *options]) == 0
+    statement = """
+        SELECT count(*) = (SELECT sum(copies) FROM staging_payments) AS all_staged
+        FROM feed_readings WHERE feed = 'payments' AND NOT blank_id
+    """
+    assert main(["sql", statement, *options]) == 0
+    assert "|all_staged|\n+----------+\n|true|" in printed(capsys)
+
+
+def test_reports_load_with_another_number_of_leading_lines_and_leave_unused_folders(spark, tmp_path, warehouse, capsys):
+    land_files(tmp_path, "hall_reports", [landed(1, "s_2026_02_03.csv", f"Confidential\n{REPORT}")])
+    options = ["load-reports", "--by-name", "--replace", "--data", str(tmp_path), "--warehouse", warehouse]
+    assert main(options) == 0
+    assert "|no_lines|0|" in printed(capsys)
+    replaced = {str(folder) for folder in Path(warehouse).glob("raw/hall_swipes/[!_]*")}
+    assert main([*options, "--skip-lines", "3"]) == 0
+    assert "|loaded|2|" in printed(capsys)
+    assert main(["unused-folders", "--warehouse", warehouse]) == 0
+    assert set(capsys.readouterr().out.splitlines()) == replaced
+
+
+def test_load_window_follows_today(landing, warehouse, capsys):
+    assert main(["load", "--data", str(landing), "--warehouse", warehouse, "--today", "2026-02-11"]) == 0
+    assert "|k_2026_02_03.json|ignored|0|" in printed(capsys)
+
+
 def test_daily_routine_starts_an_empty_warehouse(landing, warehouse, capsys):
     assert main(["daily", "--data", str(landing), "--warehouse", warehouse]) == 0
     assert "|kiosk|0|1|1|0|0|true|" in printed(capsys)

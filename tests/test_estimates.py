@@ -38,7 +38,8 @@ def assert_estimates(estimate, values):
 def test_order_quantiles(job_result, folders, name, dataset):
     values = amounts(by_hand.order_total(row["total"]) for row in read_rows(folders[dataset], "order_rows"))
     rows = job_result(name, dataset)
-    assert [(row["percentile"], row["amount_count"]) for row in rows] == [(p, len(values)) for p in (25, 50, 75, 95, 99)]
+    assert [row["percentile"] for row in rows] == [25, 50, 75, 95, 99]
+    assert {row["amount_count"] for row in rows} == {len(values)}
     for row in rows:
         if values:
             assert_is_quantile(row["amount"], values, row["percentile"], 0.001)
@@ -73,7 +74,8 @@ def test_column_cardinalities(job_result, folders, name, dataset):
 
 
 def orders_by_week(orders):
-    in_season = [row for row in orders if date(2025, 8, 25) <= (by_hand.order_day(row["order_date"]) or date.min) <= date(2026, 2, 9)]
+    first, last = date(2025, 8, 25), date(2026, 2, 9)
+    in_season = [row for row in orders if first <= (by_hand.order_day(row["order_date"]) or date.min) <= last]
     return by_hand.grouped(in_season, lambda row: thursday_on_or_before(by_hand.order_day(row["order_date"])))
 
 
@@ -95,10 +97,12 @@ def test_weekly_key_counts(job_result, folders, name, dataset):
 
 def test_weekly_sketches_are_updated_without_the_earlier_rows(spark, folders, warehouse):
     orders = read_rows(folders["typical"], "order_rows")
-    earlier, later = ([row for row in orders if (row["loaded_at"] < datetime(2025, 11, 15)) == side] for side in (True, False))
+    earlier = [row for row in orders if row["loaded_at"] < datetime(2025, 11, 15)]
+    later = [row for row in orders if row["loaded_at"] >= datetime(2025, 11, 15)]
     approx_weekly_key_counts(spark, frames(spark, order_rows=earlier), warehouse)
     for _ in range(2):
-        assert_weekly_counts(rows_of(approx_weekly_key_counts(spark, frames(spark, order_rows=later), warehouse)), orders)
+        updated = approx_weekly_key_counts(spark, frames(spark, order_rows=later), warehouse)
+        assert_weekly_counts(rows_of(updated), orders)
 
     first, last = date(2025, 10, 2), date(2025, 12, 4)
     in_range = [order for week, own in orders_by_week(orders).items() if first <= week <= last for order in own]

@@ -53,7 +53,7 @@ def test_money_rounds_the_digits_and_not_a_double(spark):
 
 
 def test_days_and_instants_are_read_strictly(spark, any_ansi_mode):
-    assert apply(spark, times.mixed_format_day, awkward.ORDER_DATES) == list(map(by_hand.order_day, awkward.ORDER_DATES))
+    assert_reads(spark, times.mixed_format_day, {value: by_hand.order_day(value) for value in awkward.ORDER_DATES})
     assert apply(spark, times.instant, awkward.KIOSK_TIMES) == list(map(by_hand.instant, awkward.KIOSK_TIMES))
 
 
@@ -96,7 +96,8 @@ def test_fingerprints_are_short_and_tell_texts_apart(spark):
 @pytest.mark.parametrize("keep_spelling", [True, False])
 def test_json_must_be_valid_to_its_end(spark, keep_spelling):
     valid = ["{}", " [1.50] \n", '"a"', "-0", "null", '{"a":"\\\\"}']
-    broken = ["{} x", "{}{}", "{}]", "[]]", "{},{}", '{"a":1', '{"a":"1', "{'a':1}", "[01.5]", "[1.]", "[NaN]", "", None]
+    broken = ["{} x", "{}{}", "{}]", "[]]", "{},{}", '{"a":1', '{"a":"1', "{'a':1}"]
+    broken += ["[01.5]", "[1.]", "[NaN]", "", None]
     is_valid = apply(spark, lambda value: parsed(value, keep_spelling).isNotNull(), valid + broken)
     assert is_valid == [True] * len(valid) + [False] * len(broken)
 
@@ -120,7 +121,11 @@ def test_long_values_overflow_no_stack(spark):
 
 
 json_documents = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('a1.e-"\\,:]é😀'),
+    st.none()
+    | st.booleans()
+    | st.integers()
+    | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text('a1.e-"\\,:]é😀'),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('k1."'), inner, max_size=3),
     max_leaves=8,
 )

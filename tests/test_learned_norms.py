@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -27,7 +28,7 @@ def checked_forecast(spark, data):
     learned = Counter(kiosk for kiosk, day in counts.elements() if FIRST_DAY <= day <= LAST_LEARNED_DAY)
     rows = rows_of(kiosk_volume_forecast(spark, data))
     days = [LAST_LEARNED_DAY + timedelta(days=ahead) for ahead in range(1, 8)]
-    assert sorted((row["kiosk_id"], row["forecast_day"]) for row in rows) == [(k, day) for k in sorted(learned) for day in days]
+    assert sorted((row["kiosk_id"], row["forecast_day"]) for row in rows) == sorted(product(learned, days))
     for row in rows:
         assert row["actual"] == counts[row["kiosk_id"], row["forecast_day"]]
         assert 0 <= row["expected"] < math.inf
@@ -60,7 +61,7 @@ def test_forecast_does_not_see_the_week_it_predicts(spark, folders):
 @pytest.mark.parametrize("dataset", ["typical", "awkward", "empty"])
 def test_trade_patterns_are_a_stable_k_means_solution(spark, folders, dataset):
     zone = ZoneInfo("America/Los_Angeles")
-    sales = [(kiosk, moment.replace(tzinfo=UTC).astimezone(zone).hour) for kiosk, moment in timed_sales(folders[dataset])]
+    sales = [(kiosk, time.replace(tzinfo=UTC).astimezone(zone).hour) for kiosk, time in timed_sales(folders[dataset])]
     rows = rows_of(kiosk_trade_patterns(spark, folders[dataset]))
     assert {row["kiosk_id"]: row["transactions"] for row in rows} == Counter(kiosk for kiosk, _ in sales)
 
@@ -125,5 +126,6 @@ def test_planted_errors_are_sent_to_review_and_ordinary_orders_are_not(spark):
 @pytest.mark.parametrize("dataset", ["typical", "awkward", "empty"])
 def test_every_order_gets_a_finite_score(spark, folders, dataset):
     scores = rows_of(suspect_order_scores(spark, folders[dataset]))
-    assert sorted(row["order_id"] for row in scores) == sorted(by_hand.latest_orders(read_rows(folders[dataset], "order_rows")))
+    orders = by_hand.latest_orders(read_rows(folders[dataset], "order_rows"))
+    assert sorted(row["order_id"] for row in scores) == sorted(orders)
     assert all(0 <= row["score"] < math.inf and row["reason"] for row in scores)

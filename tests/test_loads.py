@@ -35,10 +35,13 @@ def stored(spark, warehouse, name, dataset=RAW):
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing zone+1"
-    land_files(folder, "order_files", [landed(1, "o_2026_02_08.csv", "Order ID\nO-0"), landed(2, "o_2026_02_09.csv", EXPORT)])
+    exports = [landed(1, "o_2026_02_08.csv", "Order ID\nO-0"), landed(2, "o_2026_02_09.csv", EXPORT)]
+    land_files(folder, "order_files", exports)
     kiosk = [landed(1, "k_2026_02_03.json", sales("a", "b")), landed(2, "k_2026_02_04.json", sales("c")[:-4])]
-    land_files(folder, "kiosk_files", [*kiosk, landed(3, "k 50%_2026_02_05.json", ""), landed(4, "k_final.json", sales("d"))])
-    land_files(folder, "payment_files", [landed(1, "p_2026_02_03.json", '{"id": "e", "data": {"new": {"deep": 1.50}}}')])
+    kiosk += [landed(3, "k 50%_2026_02_05.json", ""), landed(4, "k_final.json", sales("d"))]
+    land_files(folder, "kiosk_files", kiosk)
+    bare_event = '{"id": "e", "data": {"new": {"deep": 1.50}}}'
+    land_files(folder, "payment_files", [landed(1, "p_2026_02_03.json", bare_event)])
     return folder
 
 
@@ -92,6 +95,14 @@ def test_stopped_append_loads_no_file_twice(spark, landing, warehouse, stop_at_w
     assert column_of(stored(spark, warehouse, "kiosk_files", QUARANTINE), "file_id") == [2, 3]
 
 
+def test_later_load_of_a_large_landing_area_skips_only_what_is_loaded(spark, landing, warehouse, nothing_is_small):
+    loads.load_kiosk_files(spark, str(landing), warehouse)
+    land_files(landing, "kiosk_files", [landed(5, "k_late.json", sales("e")), landed(6, "k_empty.json", "")])
+    for _ in range(2):
+        assert column_of(loads.load_kiosk_files(spark, str(landing), warehouse), "transaction_id") == list("abde")
+    assert column_of(loads.load_report(spark, warehouse), "file_id") == [1, 2, 3, 4, 5, 6]
+
+
 def test_stopped_snapshot_load_leaves_the_old_table_whole(spark, landing, warehouse, stop_at_write):
     loads.load_order_snapshot(spark, str(landing), warehouse)
     land_files(landing, "order_files", [landed(3, "o_2026_02_09.csv", "Order ID\nO-3")])
@@ -104,7 +115,8 @@ def test_stopped_snapshot_load_leaves_the_old_table_whole(spark, landing, wareho
 
 @pytest.mark.parametrize("job", [loads.load_standard_feeds, loads.load_order_snapshot])
 def test_nothing_is_written_without_an_order_export(spark, warehouse, job):
-    data = frames(spark, order_files=[landed(1, "o_final.csv", EXPORT)], kiosk_files=[landed(1, "k_2026_02_03.json", "[]")])
+    undated, dated = landed(1, "o_final.csv", EXPORT), landed(1, "k_2026_02_03.json", "[]")
+    data = frames(spark, order_files=[undated], kiosk_files=[dated])
     with pytest.raises(MissingInput, match="orders"):
         job(spark, data, warehouse)
     assert not Path(warehouse).exists()
@@ -118,7 +130,8 @@ def test_feed_layout_comes_from_the_settings(spark):
 
 
 def test_hall_reports_replace_the_table_and_each_file_is_accounted_for(spark, tmp_path, warehouse, caplog):
-    loads.load_hall_reports(spark, frames(spark, hall_reports=[landed(9, "s.csv", REPORT.format("May 1, 2025"))]), warehouse)
+    stale = frames(spark, hall_reports=[landed(9, "s.csv", REPORT.format("May 1, 2025"))])
+    loads.load_hall_reports(spark, stale, warehouse)
     reports = [
         landed(1, "s_2026_02_04.csv", REPORT.format("February 05, 2026")),
         landed(2, "s_2026_02_06.csv", REPORT.format("draft")),
@@ -129,7 +142,8 @@ def test_hall_reports_replace_the_table_and_each_file_is_accounted_for(spark, tm
     with caplog.at_level(logging.WARNING):
         loads.load_hall_reports(spark, str(tmp_path), warehouse)
     assert column_of(stored(spark, warehouse, "hall_swipes"), "report_date") == ["2026-02-05", "2026-02-06"]
-    outcomes = {row["file_id"]: (row["status"], row["rows_loaded"]) for row in rows_of(loads.load_report(spark, warehouse))}
+    report = rows_of(loads.load_report(spark, warehouse))
+    outcomes = {row["file_id"]: (row["status"], row["rows_loaded"]) for row in report}
     assert outcomes == {1: ("loaded", 1), 2: ("name_dated", 1), 3: ("skipped", 0), 4: ("no_lines", 0)}
     assert "swipes: no file for 2026-02-03" in caplog.text
 
@@ -186,7 +200,8 @@ def test_stopped_or_repeated_merge_gives_the_same_table(spark, folders, warehous
     with pytest.raises(Stopped):
         job(spark, folders["awkward"], warehouse)
     old = rows_of(stored(spark, warehouse, table))
-    assert_same_rows(job(spark, folders["awkward"], warehouse), getattr(expected_files, job.__name__)(folders["awkward"]))
+    expected = getattr(expected_files, job.__name__)(folders["awkward"])
+    assert_same_rows(job(spark, folders["awkward"], warehouse), expected)
     merged = rows_of(stored(spark, warehouse, table))
     assert len(merged) != len(old)
     job(spark, folders["awkward"], warehouse)
@@ -195,6 +210,7 @@ def test_stopped_or_repeated_merge_gives_the_same_table(spark, folders, warehous
 
 def test_payment_merge_keeps_old_rows_and_adds_first_records(spark, warehouse):
     events = [{"id": "old", "data": {"n": 1}}, {"id": "new", "data": {"n": 2}}, {"id": "new", "data": {"n": 3}}]
-    data = frames(spark, payment_events=[{"event_id": "old", "payload": "{}"}] * 2, payment_files=[landed(1, "p", json.dumps(events))])
+    history = [{"event_id": "old", "payload": "{}"}] * 2
+    data = frames(spark, payment_events=history, payment_files=[landed(1, "p", json.dumps(events))])
     merges.merge_payment_files(spark, data, warehouse)
     assert column_of(stored(spark, warehouse, "payment_events"), "payload") == ['{"n":2}', "{}", "{}"]

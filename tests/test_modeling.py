@@ -24,7 +24,9 @@ from tillproof.storage.warehouse import MARTS, QUARANTINE, STAGING, Warehouse
         ("swipes", "hall_swipes", {"blank_plan_id", "total_line", "unreadable_day"}),
     ],
 )
-def test_every_raw_row_is_staged_or_quarantined_once_even_after_a_rerun(spark, folders, warehouse, feed, raw_table, reasons):
+def test_every_raw_row_is_staged_or_quarantined_once_even_after_a_rerun(
+    spark, folders, warehouse, feed, raw_table, reasons
+):
     for _ in range(2):
         JOBS[f"stage_{feed}"](spark, folders["awkward"], warehouse)
     store = Warehouse(spark, warehouse)
@@ -43,7 +45,11 @@ def test_staging_table_with_a_broken_key_is_not_published(spark, warehouse):
 
 def test_models_build_in_the_order_of_their_inputs_and_a_rerun_replaces_them(spark, warehouse):
     models = [
-        Model("halved", "SELECT id div 2 AS half FROM {evens} UNION ALL SELECT NULL", tests={"half": ["not_null", "unique"]}),
+        Model(
+            "halved",
+            "SELECT id div 2 AS half FROM {evens} UNION ALL SELECT NULL",
+            tests={"half": ["not_null", "unique"]},
+        ),
         Model("evens", "SELECT * FROM {numbers} WHERE id % 2 = 0", materialized="table", tests={"id": ["unique"]}),
     ]
     store = Warehouse(spark, warehouse)

@@ -77,7 +77,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 @pytest.mark.parametrize("length", [48, 49, 96, 97, 130])
 def test_one_edit_is_found_anywhere_in_a_long_text_but_two_are_not(spark, length):
     text = "".join(random.Random(length).choices("abcdefg😀", k=length))
-    edited = {text[:at] + new + text[at + gone :] for at in range(length + 1) for new, gone in (("", 1), ("x", 1), ("y", 0))}
+    edits = [("", 1), ("x", 1), ("y", 0)]
+    edited = {text[:at] + new + text[at + gone :] for at in range(length + 1) for new, gone in edits}
     texts = sorted({text, *edited, f"z{text[1:-1]}z", text[:47] + "zz" + text[49:]})
     named = {value if len(value.encode()) < 64 else sha256(value.encode()).hexdigest(): value for value in texts}
     links = [(named[row["a"]], named[row["b"]]) for row in rows_of(one_edit_links(frame(spark, text=texts), "text"))]
@@ -90,7 +91,9 @@ def test_nearest_names_finds_what_all_pairs_would(spark, limit):
     texts, names = words(4, 400, "abc😀", 12), words(5, 25, "abc😀", 12)
     found = nearest_names(frame(spark, text=texts), frame(spark, id=list(range(len(names))), name=names), limit)
     nearest = {text: min((edit_distance(text, name), index) for index, name in enumerate(names)) for text in texts}
-    close = [{"text": text, "id": index, "distance": edits} for text, (edits, index) in nearest.items() if edits <= limit]
+    close = [
+        {"text": text, "id": index, "distance": edits} for text, (edits, index) in nearest.items() if edits <= limit
+    ]
     assert_same_rows(found, close)
 
 

@@ -34,7 +34,9 @@ def test_daily_routine_ends_with_an_error_if_it_cannot_load(spark, folders, ware
         daily_load_and_test(spark, folders["empty"], warehouse)
 
 
-def test_refresh_holds_back_failing_files_resumes_and_scores_what_it_loaded(spark, folders, tmp_path, warehouse, stop_at_write):
+def test_refresh_holds_back_failing_files_resumes_and_scores_what_it_loaded(
+    spark, folders, tmp_path, warehouse, stop_at_write
+):
     data, store = folders["typical"], Warehouse(spark, warehouse)
     stop_at_write(13)
     with pytest.raises(Stopped):
@@ -48,9 +50,11 @@ def test_refresh_holds_back_failing_files_resumes_and_scores_what_it_loaded(spar
     assert {(row["feed"], row["file_id"]) for row in rows_of(store.table(QUARANTINE, "held_files").read())} == failing
     passing = [row for row in expected_files.load_kiosk_files(data) if ("kiosk", row["file_id"]) not in failing]
     assert value["load", "kiosk_txns", "rows"] == len(read_rows(data, "kiosk_txns")) + len(passing)
-    exports = by_hand.newest_per_site(file for file in read_rows(data, "order_files") if ("orders", file["file_id"]) not in failing)
+    sound_exports = (file for file in read_rows(data, "order_files") if ("orders", file["file_id"]) not in failing)
+    exports = by_hand.newest_per_site(sound_exports)
     order_ids = {record["order_id"] for file in exports for record in by_hand.order_records(file)}
-    assert value["stage", "orders", "rows"] == len(order_ids | by_hand.latest_orders(read_rows(data, "order_rows")).keys())
+    order_ids |= by_hand.latest_orders(read_rows(data, "order_rows")).keys()
+    assert value["stage", "orders", "rows"] == len(order_ids)
     assert not any(amount for (step, _, _), amount in value.items() if step == "test")
 
     loaded = write_tables(tmp_path / "loaded", {name: rows_of(store.table(RAW, name).read()) for name in TABLES})
@@ -64,14 +68,16 @@ def test_refresh_holds_back_failing_files_resumes_and_scores_what_it_loaded(spar
 
 def test_report_stores_exports_and_describes_every_section(spark, folders, warehouse):
     data, store = folders["awkward"], Warehouse(spark, warehouse)
-    findings = {(row["table_name"], row["finding"]): row["value"] for row in rows_of(data_profile_report(spark, data, warehouse))}
+    returned = rows_of(data_profile_report(spark, data, warehouse))
+    findings = {(row["table_name"], row["finding"]): row["value"] for row in returned}
     (report,) = Path(warehouse).rglob("report.md")
     for section in (section for chapter in CHAPTERS.values() for section in chapter):
         name = section.job.__name__
         stored = rows_of(store.table(MARTS, name).read())
         if statement_for(section.job):
             assert_same_rows(stored, sql_result(section.job, data))
-        exported = [row for file in (report.parent / name).glob("*.csv") for row in csv.DictReader(by_hand.lines(file.read_text()))]
+        files = (report.parent / name).glob("*.csv")
+        exported = [row for file in files for row in csv.DictReader(by_hand.lines(file.read_text()))]
         assert len(exported) == len(stored)
         assert f"[{name}]({name}/)" in report.read_text()
 

@@ -1,6 +1,7 @@
 """Stored tables change all at once, and scratch space lies in the shared folder."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
@@ -97,6 +98,19 @@ def test_adopted_data_is_neither_copied_nor_changed(table, rows, tmp_path):
     assert sorted((tmp_path / "history").iterdir()) == before
 
 
+def test_table_without_its_unused_folders_is_whole_and_can_be_moved(spark, table, rows, tmp_path):
+    table.replace(rows(a=1))
+    table.replace(rows(a=2, b=3), ledger=rows(file=1))
+    table.upsert(rows(a=4), ["key"])
+    (unused,) = table.unused_folders()
+    shutil.copytree(table.folder.path, tmp_path / "moved", ignore=shutil.ignore_patterns(Path(unused).name))
+    moved = StoredTable(spark, str(tmp_path / "moved"))
+    assert moved.version() == 3
+    assert all("/moved/" in file for file in moved.read().inputFiles())
+    assert column_of(moved.read(), "value") == [3, 4]
+    assert column_of(moved.ledger("value int"), "value") == [1]
+
+
 def test_scratch_rows_lie_in_the_shared_folder_until_the_block_ends(spark, rows):
     with materialized(spark, rows(a=1)) as stored:
         file = Location(spark, stored.inputFiles()[0])
@@ -106,7 +120,8 @@ def test_scratch_rows_lie_in_the_shared_folder_until_the_block_ends(spark, rows)
 
 
 def test_csv_export_reads_back_with_a_standard_reader(spark, tmp_path):
-    export_csv(spark.sql("SELECT ' a,\"b\"\\nc ' AS text, TIMESTAMP '2026-02-03 10:00:00Z' AS moment"), str(tmp_path / "out"))
+    written = spark.sql("SELECT ' a,\"b\"\\nc ' AS text, TIMESTAMP '2026-02-03 10:00:00Z' AS moment")
+    export_csv(written, str(tmp_path / "out"))
     (file,) = (tmp_path / "out").glob("*.csv")
     with file.open(newline="") as lines:
         assert list(csv.DictReader(lines)) == [{"text": ' a,"b"\nc ', "moment": "2026-02-03T10:00:00.000000Z"}]

@@ -13,6 +13,7 @@ from tests import awkward, expected_files
 from tests.support import arrow_table, assert_same_rows, land_files, landed, rows_of, sql_result, write_tables
 from tillproof.jobs import JOBS
 from tillproof.settings import DEFAULTS
+from tillproof.sql_statements import statement_for
 
 INPUTS = {
     "stream_kiosk_landing": ["kiosk_files"],
@@ -43,7 +44,9 @@ def forget_last_commit(warehouse: str) -> None:
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_stream_resumes_after_stops_on_either_side_of_its_write(spark, folders, tmp_path, warehouse, stop_at_write, name):
+def test_stream_resumes_after_stops_on_either_side_of_its_write(
+    spark, folders, tmp_path, warehouse, stop_at_write, name
+):
     job, whole = JOBS[name], folders["awkward"]
     data = write_tables(tmp_path, {"locations": awkward.tables()["locations"]})
     deliver(tmp_path, INPUTS[name], 0, 1)
@@ -54,7 +57,7 @@ def test_stream_resumes_after_stops_on_either_side_of_its_write(spark, folders,
 
     forget_last_commit(warehouse)
     deliver(tmp_path, INPUTS[name], 2)
-    expected = list(expected_files.stream_kiosk_landing(whole)) if name == "stream_kiosk_landing" else sql_result(job, whole)
+    expected = sql_result(job, whole) if statement_for(job) else list(getattr(expected_files, name)(whole))
     assert_same_rows(job(spark, data, warehouse, FILE_BY_FILE), expected)
     assert any(row not in expected for row in partial)
 

@@ -23,10 +23,14 @@ from tillproof.settings import Settings, load_settings
 from tillproof.sources.tables import MissingInput
 from tillproof.storage.scratch import materialized
 from tillproof.storage.warehouse import Warehouse, export_csv
+from tillproof.views import register_views
 
+Parser = argparse.ArgumentParser
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options, Settings], bool]
 
+_FOLDERS = {"--data": "folder of the input tables and landed files", "--warehouse": "folder of the written tables"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
@@ -49,17 +53,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 2
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillproof", description="Load, validate, profile and score dining feeds.")
+def _parser() -> Parser:
+    parser = Parser(prog="tillproof", description="Load, validate, profile and score dining feeds.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the jobs that 'run' can start.").set_defaults(command=None)
 
-    def add(name: str, command: Command, warehouse: str = "required") -> argparse.ArgumentParser:
+    def add(name: str, command: Command, needs: Sequence[str] = tuple(_FOLDERS), takes: Sequence[str] = ()) -> Parser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        added.add_argument("--data", required=True, help="folder of the input tables and landed files")
-        if warehouse != "unused":
-            added.add_argument("--warehouse", required=warehouse == "required", help="folder to write tables to")
+        for folder in (*needs, *takes):
+            added.add_argument(folder, required=folder in needs, help=_FOLDERS[folder])
         added.add_argument("--settings", help="TOML file with the settings that differ from the defaults")
         added.add_argument("--today", type=date.fromisoformat, help="the date to judge by, as YYYY-MM-DD")
         added.add_argument("--master", help="Spark master; by default spark-submit decides")
@@ -67,8 +70,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=40, help="rows of the result to print")
         return added
 
-    add("run", _run, warehouse="optional").add_argument("job", choices=JOBS, metavar="JOB")
-    add("validate", _validate, warehouse="unused")
+    add("run", _run, needs=["--data"], takes=["--warehouse"]).add_argument("job", choices=JOBS, metavar="JOB")
+    add("sql", _sql, needs=["--data"], takes=["--warehouse"]).add_argument("statement")
+    add("validate", _validate, needs=["--data"])
     add("load", _load)
     hall = add("load-reports", _load_reports)
     hall.add_argument("--by-name", action="store_true", help="ignore titles, keep blank lines and append")
@@ -79,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", _daily)
     add("refresh", _refresh).add_argument("--run-id", help="name of the run to start or resume; by default today")
     add("report", _report)
+    add("unused-folders", _unused_folders, needs=["--warehouse"])
     return parser
 
 
@@ -95,6 +100,13 @@ def _run(spark: SparkSession, options: Options, settings: Settings) -> bool:
     return True
 
 
+def _sql(spark: SparkSession, options: Options, settings: Settings) -> bool:
+    """Run a Spark SQL statement over the tables. SHOW VIEWS lists them."""
+    register_views(spark, options.data, options.warehouse)
+    _output(spark.sql(options.statement), options)
+    return True
+
+
 def _validate(spark: SparkSession, options: Options, settings: Settings) -> bool:
     """Check every landed file and give a verdict per feed and overall. Nothing is loaded."""
     with materialized(spark, validation.file_verdicts(spark, options.data, settings)) as verdicts:
@@ -161,6 +173,14 @@ def _report(spark: SparkSession, options: Options, settings: Settings) -> bool:
     return True
 
 
+def _unused_folders(spark: SparkSession, options: Options, settings: Settings) -> bool:
+    """Print the folders that no table needs any more. Nothing is removed."""
+    for table in Warehouse(spark, options.warehouse).tables().values():
+        for folder in table.unused_folders():
+            print(folder)
+    return True
+
+
 def _output(result: DataFrame, options: Options, *order: str) -> None:
     """Export the whole result on request, and print its first rows."""
     if options.csv:

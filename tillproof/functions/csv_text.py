@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillproof.functions.text import ColumnOrName, as_column
+from tillproof.functions.text import ColumnOrName, as_column, is_filled
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -38,6 +38,13 @@ def records(text: ColumnOrName, header_line: int = 1) -> Column:
     return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_RECORD), 0)
 
 
+def header(text: ColumnOrName, header_line: int = 1) -> Column:
+    """The fields of the first of the :func:`records`, without looking at the others."""
+    above = "\ufeff?(?:\r?\n)*+" if header_line == 1 else rf"(?:[^\n]*+\n){{{header_line - 1}}}"
+    first = F.regexp_extract(text, rf"\A(?>{above})({_RECORD})", 1)
+    return F.flatten(F.transform(F.filter(F.array(first), is_filled), fields))
+
+
 def fields(record: ColumnOrName) -> Column:
     """The fields of one record, unquoted but untrimmed."""
     record = as_column(record)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.storage.filesystem import input_bytes
+from tillproof.storage.scratch import materialize
 
 MAX_BROADCAST_FILE_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
@@ -20,13 +21,20 @@ ROWS_PER_SLICE = 100_000
 _SLICED_KEYS = 10_000
 
 
+def has_small_files(rows: DataFrame) -> bool:
+    """True if the rows come from a few files that are small enough to broadcast."""
+    size = input_bytes(rows, max_files=64)
+    return size is not None and size <= MAX_BROADCAST_FILE_BYTES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows, of which one key may hold any share, to a lookup with one row per key.
 
-    The lookup is broadcast if the files it comes from are small. Beyond that the join is salted:
-    adaptive execution can't split a hot key when the other side is an aggregate on the same key.
+    The lookup is broadcast if the files it comes from are small. Beyond that, a job looks for hot
+    keys and the join is salted: adaptive execution can't split a hot key when the other side is an
+    aggregate on the same key.
     """
-    if _has_small_files(lookup):
+    if has_small_files(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return rows.join(lookup, list(keys), how)
@@ -35,7 +43,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Broadcast narrow, fixed-width rows if they are few. Unless their files are small, a job counts them."""
-    return F.broadcast(ids) if _has_small_files(ids) or ids.count() <= MAX_BROADCAST_ROWS else ids
+    return F.broadcast(ids) if has_small_files(ids) or ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
 def same_keys(left_alias: str, right_alias: str, keys: Sequence[str]) -> Column:
@@ -62,16 +70,13 @@ def master_check(rows: DataFrame, column: str, master: DataFrame, master_column:
     return flag_matches(counts, column, master, master_column, "matched")
 
 
-def _has_small_files(rows: DataFrame) -> bool:
-    size = input_bytes(rows, max_files=64)
-    return size is not None and size <= MAX_BROADCAST_FILE_BYTES
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Deal a hot key's rows into slices by their partition, and copy its lookup row to each slice."""
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     sizes = rows.groupBy(digest.alias("_digest")).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-    hot_keys = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), "_digest").limit(_SLICED_KEYS)
+    hot_keys = materialize(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_SLICED_KEYS))
+    if hot_keys.isEmpty():
+        return rows.join(lookup, list(keys), how)
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:

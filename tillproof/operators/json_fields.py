@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillproof.functions import json_values
 from tillproof.operators.projection import evaluate_once, spread_if_small
-from tillproof.operators.summaries import union_all
 from tillproof.storage.scratch import materialize
 
 _SHAPE = ["shape", "documents", "first_seen", "last_seen"]
+_LEVELS_PER_WALK = 5
 
 
 def with_document(rows: DataFrame, text: str, name: str, keep_spelling: bool = True) -> DataFrame:
@@ -23,7 +23,7 @@ def field_inventory(rows: DataFrame, text: str, seen: Column) -> DataFrame:
     """Each ``field_path`` and ``json_type`` in the objects, at any depth but not inside arrays.
 
     Returns how many ``documents`` have it, and the least and greatest ``seen`` value among them.
-    Documents are first reduced to one example per shape, and only those are walked, level by level.
+    Documents are first reduced to one example per shape, and only those are walked.
     """
     parsed = with_document(spread_if_small(rows), text, "_document", keep_spelling=False)
     shapes = parsed.groupBy(F.sha2(F.schema_of_variant("_document"), 256).alias("shape")).agg(
@@ -32,26 +32,31 @@ def field_inventory(rows: DataFrame, text: str, seen: Column) -> DataFrame:
         F.max(seen).alias("last_seen"),
         F.any_value(text).alias("object"),
     )
-    objects = shapes.where(F.col("shape").isNotNull()).withColumn("field_path", F.lit(None).cast("string"))
-    levels = []
-    while not levels or not objects.isEmpty():
-        levels.append(materialize(_members(objects)))
-        objects = levels[-1].where(F.col("object").isNotNull())
+    unnamed = dict.fromkeys(["field_path", "json_type"], F.lit(None).cast("string"))
+    fields = _walk(shapes.where(F.col("shape").isNotNull()).withColumns(unnamed))
+    while not fields.dropna(subset="object").isEmpty():
+        fields = _walk(fields)
 
     # Keys with a dot in them can spell one path twice within a document.
-    fields = union_all(levels).drop("object").distinct()
-    return fields.groupBy("field_path", "json_type").agg(
+    return fields.dropna(subset="field_path").distinct().groupBy("field_path", "json_type").agg(
         F.sum("documents").alias("documents"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
 
 
-def _members(objects: DataFrame) -> DataFrame:
-    entries = F.explode(json_values.members(F.try_parse_json("object"))).alias("key", "value")
-    return objects.select(*_SHAPE, "field_path", entries).select(
-        *_SHAPE,
-        F.concat_ws(".", "field_path", "key").alias("field_path"),
-        json_values.json_type("value").alias("json_type"),
-        F.when(json_values.is_object("value"), F.to_json("value")).alias("object"),
-    )
+def _walk(fields: DataFrame) -> DataFrame:
+    """Add the fields inside each ``object`` that is still to be opened, a few levels deep."""
+
+    def field(entry: Column) -> Column:
+        return F.struct(
+            F.concat_ws(".", "field_path", entry.key).alias("field_path"),
+            json_values.json_type(entry.value).alias("json_type"),
+            F.when(json_values.is_object(entry.value), F.to_json(entry.value)).alias("object"),
+        )
+
+    opened = F.struct("field_path", "json_type", F.lit(None).cast("string").alias("object"))
+    inside = F.transform(F.map_entries(json_values.members(F.try_parse_json("object"))), field)
+    for _ in range(_LEVELS_PER_WALK):
+        fields = fields.select(*_SHAPE, F.inline(F.concat(F.array(opened), F.coalesce(inside, F.array()))))
+    return materialize(fields)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillproof.functions import csv_text
 from tillproof.functions.numbers import whole_number
 from tillproof.functions.text import mentions_total
 from tillproof.functions.times import file_day
@@ -15,7 +16,7 @@ from tillproof.operators.joins import broadcast_if_few
 from tillproof.operators.projection import evaluate_once, spread_if_small
 from tillproof.operators.summaries import stack, unpivot_structs
 from tillproof.settings import DEFAULTS, Settings
-from tillproof.sources.csv_files import csv_header, with_csv_records
+from tillproof.sources.csv_files import with_csv_records
 from tillproof.sources.hall_reports import is_plan_line, with_report_records
 from tillproof.sources.landing import read_for_parsing, read_landed_files
 from tillproof.sources.tables import Data
@@ -91,13 +92,13 @@ def order_snapshot_changes(spark: SparkSession, data: Data, settings: Settings =
     feed = settings.feeds["orders"]
     columns = {name: feed.columns[name] for name in ("order_id", "total")}
     files = read_landed_files(spark, data, feed.files)
-    has_columns = F.size(F.array_except(F.lit(list(columns.values())), csv_header(feed.header_line))) == 0
+    header = csv_text.header("content", feed.header_line)
+    has_columns = F.size(F.array_except(F.lit(list(columns.values())), header)) == 0
     usable = files.withColumn("day", file_day("file_name")).where(F.col("day").isNotNull() & has_columns)
     exports = usable.groupBy("site_id", "day").agg(F.max("file_id").alias("file_id"))
     site = Window.partitionBy("site_id").orderBy("day")
-    schedule = materialize(
-        exports.select("file_id", "day", F.lag("day").over(site).alias("before"), F.lead("day").over(site).alias("after"))
-    )
+    neighbours = {"before": F.lag("day").over(site), "after": F.lead("day").over(site)}
+    schedule = materialize(exports.withColumns(neighbours).drop("site_id"))
 
     scheduled = spread_if_small(files).join(broadcast_if_few(schedule), "file_id")
     records = with_csv_records(scheduled, columns, feed.header_line).select(

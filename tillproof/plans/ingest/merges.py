@@ -98,7 +98,9 @@ def replace_hall_days(
         return rows.withColumn("swipe_day", SWIPES.day())
 
     days = side_by_side(
-        by_day(table.read()).groupBy(*keys).agg(F.count("*").alias("records"), F.sum(SWIPES.value()).alias("total_swipes")),
+        by_day(table.read())
+        .groupBy(*keys)
+        .agg(F.count("*").alias("records"), F.sum(SWIPES.value()).alias("total_swipes")),
         by_day(lines).select(*keys, "file_id"),
         by_day(before.join(lines, SITE_DAY, "left_semi")).select(*keys, F.lit(True).alias("existed")),
         keys=keys,

@@ -17,7 +17,7 @@ from tillproof.operators.joins import broadcast_if_few
 from tillproof.operators.projection import spread_if_small
 from tillproof.plans.ingest.audits import missing_files
 from tillproof.settings import FileFeed, Settings
-from tillproof.sources.records import newest_files, record_rows, with_records
+from tillproof.sources.records import newest_files, record_rows, skipping_earlier_arrivals, with_records
 from tillproof.sources.schemas import LANDED_FILES, with_lineage
 from tillproof.sources.tables import Data, MissingInput, has_table, parquet_path, read_table
 from tillproof.storage.stored_table import StoredTable
@@ -71,7 +71,9 @@ def read_ledger(warehouse: Warehouse, feed: FileFeed) -> DataFrame | None:
 def not_yet_loaded(warehouse: Warehouse, feed: FileFeed, files: DataFrame) -> DataFrame:
     """The files that the raw table's ledger lacks."""
     ledger = read_ledger(warehouse, feed)
-    return files if ledger is None else files.join(broadcast_if_few(ledger.select("file_id")), "file_id", "left_anti")
+    if ledger is None:
+        return files
+    return skipping_earlier_arrivals(files.join(broadcast_if_few(ledger.select("file_id")), "file_id", "left_anti"))
 
 
 def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace: bool) -> DataFrame:

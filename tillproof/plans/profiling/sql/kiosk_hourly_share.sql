@@ -9,6 +9,7 @@ SELECT
     hour_of_day,
     transaction_count,
     (20000 * transaction_count + n) // nullif(2 * n, 0) / 100 AS pct_of_total,
-    coalesce(hour_of_day = (SELECT hour_of_day FROM known ORDER BY transaction_count DESC, 1 LIMIT 1), false) AS is_peak,
+    coalesce(hour_of_day = (SELECT hour_of_day FROM known ORDER BY transaction_count DESC, 1 LIMIT 1), false)
+        AS is_peak,
     coalesce(hour_of_day = (SELECT hour_of_day FROM known ORDER BY transaction_count, 1 LIMIT 1), false) AS is_low
 FROM hours

@@ -4,7 +4,8 @@ FROM (
         CASE WHEN (SELECT count(*) FROM products WHERE product_id = own.product_id) > 1 THEN 'repeated_id' END,
         CASE WHEN coalesce(product_name, '') = '' THEN 'blank_name' END,
         CASE WHEN base_price IS NULL OR base_price < 0 THEN 'bad_price' END,
-        CASE WHEN calories <> '' AND NOT regexp_full_match(calories, ' *(\+?0*[0-9]{1,12}|-0+) *') THEN 'bad_calories' END
+        CASE WHEN calories <> '' AND NOT regexp_full_match(calories, ' *(\+?0*[0-9]{1,12}|-0+) *')
+            THEN 'bad_calories' END
     ]) AS defect
     FROM products AS own
     UNION ALL

@@ -1,4 +1,5 @@
-SELECT 'order_rows' AS table_name, count(*) AS row_count, (SELECT count(*)::INT FROM (DESCRIBE order_rows)) AS column_count
+SELECT
+    'order_rows' AS table_name, count(*) AS row_count, (SELECT count(*)::INT FROM (DESCRIBE order_rows)) AS column_count
 FROM order_rows
 UNION ALL
 SELECT 'kiosk_txns', count(*), (SELECT count(*)::INT FROM (DESCRIBE kiosk_txns))

@@ -15,13 +15,6 @@ from tillproof.plans.quality.reconciliation import payment_reconciliation_rate
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data, read_table
 
-# The share of missing values that the business expects in percent, and whether '' is missing too.
-# Cash orders have no customer, about half of all orders use no plan, and kiosks are anonymous.
-EXPECTED_MISSING = {
-    "order_rows": {"customer_id": (15.0, True), "meal_plan_id": (50.0, True)},
-    "kiosk_txns": {"venue_name": (10.0, True), "payment_method": (100.0, False), "customer_id": (100.0, False)},
-}
-
 CRITICAL_ORDER_FIELDS = ("order_id", "order_date", "venue", "total")
 OPTIONAL_ORDER_FIELDS = ("customer_id", "meal_plan_id")
 
@@ -74,25 +67,24 @@ def null_rate_expectations(spark: SparkSession, data: Data, settings: Settings =
     """The share of missing values in a column against the share that the business expects."""
 
     def measure(table: str) -> DataFrame:
-        columns = EXPECTED_MISSING[table]
+        may_be_blank = settings.expected_blank_pct.get(table, {})
+        expected = {**may_be_blank, **settings.expected_null_pct.get(table, {})}
+        missing = {name: is_blank(name) if name in may_be_blank else F.col(name).isNull() for name in expected}
         counts = read_table(spark, data, table).agg(
-            F.count("*").alias("rows"),
-            *(
-                F.count_if(is_blank(name) if blank_is_missing else F.col(name).isNull()).alias(name)
-                for name, (_, blank_is_missing) in columns.items()
-            ),
+            F.count("*").alias("rows"), *(F.count_if(is_missing).alias(name) for name, is_missing in missing.items())
         )
         cases = {
             name: {
-                "expected_pct": F.lit(expected),
+                "expected_pct": F.lit(float(pct)),
                 "missing_rows": F.col(name),
                 "actual_pct": rounded_percent(name, "rows"),
             }
-            for name, (expected, _) in columns.items()
+            for name, pct in expected.items()
         }
         return unpivot_structs(counts, "column_name", cases)
 
-    rates = stack({table: measure(table) for table in EXPECTED_MISSING}, "table_name")
+    tables = {**settings.expected_blank_pct, **settings.expected_null_pct}
+    rates = stack({table: measure(table) for table in tables}, "table_name")
     distance = F.round(F.abs(F.col("actual_pct") - F.col("expected_pct")), 2)
     return rates.withColumn("status", F.when(distance <= settings.null_rate_tolerance_pct, "PASS").otherwise("FAIL"))
 

@@ -65,6 +65,7 @@ def count_faults(spark: SparkSession, data: Data, settings: Settings) -> DataFra
     day, value = F.col("day"), F.col("value")
     day_is_plausible = day.between(settings.earliest_day, settings.today)
     is_count = F.col("feed").isin([feed.name for feed in FEEDS if not feed.is_money])
+    is_plausible_count = is_count & day_is_plausible & (value >= 0)
     faults = _readings(spark, data).groupBy("feed").agg(
         F.count("*").alias("rows"),
         F.count_if("blank_id").alias("blank_id"),
@@ -74,7 +75,7 @@ def count_faults(spark: SparkSession, data: Data, settings: Settings) -> DataFra
         F.count_if(value < 0).alias("negative_value"),
         F.count_if(~day_is_plausible).alias("implausible_day"),
         F.count_if(day.isNotNull() & value.isNotNull()).alias("readable"),
-        F.count_if(is_plausible(day, value, settings) | (is_count & day_is_plausible & (value >= 0))).alias("plausible"),
+        F.count_if(is_plausible(day, value, settings) | is_plausible_count).alias("plausible"),
         F.max(F.when(day <= settings.today, day)).alias("latest_day"),
     )
 

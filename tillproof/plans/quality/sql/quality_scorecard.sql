@@ -8,7 +8,8 @@ WITH feeds AS (
             100 * count(*) FILTER (day IS NOT NULL AND value IS NOT NULL) / n,
             100 * count(*) FILTER (in_master) / n,
             100 * count(*) FILTER (
-                day BETWEEN DATE '2020-01-01' AND DATE '2026-02-10' AND value >= 0 AND (feed = 'swipes' OR value <= 1000)
+                day BETWEEN DATE '2020-01-01' AND DATE '2026-02-10'
+                AND value >= 0 AND (feed = 'swipes' OR value <= 1000)
             ) / n,
             greatest(0, 100 - 10 * (DATE '2026-02-10' - max(day) FILTER (day <= DATE '2026-02-10')))
         ] AS scores

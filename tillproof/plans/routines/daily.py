@@ -33,14 +33,16 @@ def daily_load_and_test(
     tables = {feed.name: raw_table(spark, data, store, feed.table) for feed in feeds}
 
     def count_rows() -> DataFrame:
-        return stack({name: table.read().agg(F.count("*").alias("rows_before")) for name, table in tables.items()}, "feed")
+        counts = {name: table.read().agg(F.count("*").alias("rows_before")) for name, table in tables.items()}
+        return stack(counts, "feed")
 
     before = run_once(store, f"daily-{settings.today}", "rows_before", count_rows)
     run_concurrently(spark, lambda feed: load_feed(store, feed, files[feed.name]), feeds)
 
     models = {feed.name: Model(f"current_{feed.name}", f"SELECT * FROM {{{feed.table}}}") for feed in feeds}
     built = run_models(spark, store.folder(RAW), store, list(models.values()))
-    tested = stack({name: key_failures(built[model.name], *STAGING_KEYS[name]) for name, model in models.items()}, "feed")
+    failures = {name: key_failures(built[model.name], *STAGING_KEYS[name]) for name, model in models.items()}
+    tested = stack(failures, "feed")
     is_replaced = F.col("feed").isin([feed.name for feed in feeds if feed.cumulative])
     return tested.join(before, "feed").select(
         "feed",

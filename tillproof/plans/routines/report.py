@@ -114,7 +114,8 @@ def _markdown(chapters: Mapping[str, list[_Outcome]], settings: Settings) -> str
             lines += [f"- {label.replace('_', ' ')}: {_cell(value)}" for label, value in outcome.findings.items()]
             if outcome.top_rows:
                 header = [_table_row(outcome.columns), _table_row("---" for _ in outcome.columns)]
-                lines += ["", *header, *(_table_row(_cell(value, _CELL_WIDTH) for value in row) for row in outcome.top_rows)]
+                body = [_table_row(_cell(value, _CELL_WIDTH) for value in row) for row in outcome.top_rows]
+                lines += ["", *header, *body]
     return "\n".join(lines) + "\n"
 
 

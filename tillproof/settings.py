@@ -57,6 +57,8 @@ class Settings:
     timeliness_penalty_per_day: float
     anomaly_z_score: float
     drift_index: float
+    expected_blank_pct: Mapping[str, Mapping[str, float]]
+    expected_null_pct: Mapping[str, Mapping[str, float]]
     null_rate_tolerance_pct: float
     silence_hours: int
     double_charge_seconds: int

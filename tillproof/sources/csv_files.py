@@ -12,12 +12,6 @@ from tillproof.functions.text import missing_to_null
 from tillproof.operators.projection import evaluate_once
 
 
-def csv_header(header_line: int = 1) -> Column:
-    """The header fields of a file's ``content``, without parsing its records."""
-    top = F.regexp_extract("content", rf"\A(?:[^\n]*+\n){{{header_line - 1}}}\ufeff?[\r\n]*+[^\n]*+\n?", 0)
-    return _header(csv_text.records(top, header_line))
-
-
 def with_csv_records(
     files: DataFrame, columns: Mapping[str, str], header_line: int = 1, marks_as_null: bool = True
 ) -> DataFrame:
@@ -26,8 +20,9 @@ def with_csv_records(
     ``columns`` maps the struct's fields to header names. Values stay text. A column that the file
     lacks or a field that a short record lacks is null, and so are missing-value marks on request.
     """
-    split = evaluate_once(files, _records=csv_text.records("content", header_line))
-    split = split.withColumn("header", _header(F.col("_records")))
+    split = files.withColumns(
+        {"header": csv_text.header("content", header_line), "_records": csv_text.records("content", header_line)}
+    )
     positions = [F.array_position("header", name).cast("int") - 1 for name in columns.values()]
     split = evaluate_once(split, _positions=F.array(*positions))
 
@@ -43,7 +38,3 @@ def with_csv_records(
     body = F.slice("_records", 2, F.size("_records"))
     records = F.transform(F.transform(F.transform(body, csv_text.fields), pick), name)
     return evaluate_once(split, records=records).drop("_records", "_positions")
-
-
-def _header(records: Column) -> Column:
-    return F.flatten(F.transform(F.slice(records, 1, 1), csv_text.fields))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.functions import csv_text
 from tillproof.functions.text import is_filled
 from tillproof.functions.times import file_day
-from tillproof.operators.joins import broadcast_if_few
+from tillproof.operators.joins import broadcast_if_few, has_small_files
 from tillproof.operators.projection import evaluate_once
 from tillproof.settings import FileFeed
-from tillproof.sources.csv_files import csv_header, with_csv_records
+from tillproof.sources.csv_files import with_csv_records
 from tillproof.sources.json_files import with_json_keys, with_json_records
 
 
@@ -26,7 +27,7 @@ def with_field_names(files: DataFrame, feed: FileFeed) -> DataFrame:
     """Add each file's own ``field_names``, declared or not: its CSV header or its records' JSON keys."""
     if feed.format == "json":
         return with_json_keys(files)
-    return evaluate_once(files, field_names=csv_header(feed.header_line))
+    return evaluate_once(files, field_names=csv_text.header("content", feed.header_line))
 
 
 def record_rows(files: DataFrame) -> DataFrame:
@@ -50,4 +51,16 @@ def newest_files(files: DataFrame) -> DataFrame:
     """
     dated = files.select("site_id", "file_id", file_day("file_name").alias("day")).dropna(subset="day")
     newest = dated.groupBy("site_id").agg(F.max(F.struct("day", "file_id")).alias("newest")).select("newest.file_id")
-    return files.join(broadcast_if_few(newest), "file_id", "left_semi")
+    return skipping_earlier_arrivals(files.join(broadcast_if_few(newest), "file_id", "left_semi"))
+
+
+def skipping_earlier_arrivals(chosen: DataFrame) -> DataFrame:
+    """The same files, with a bound on their arrival that reaches the scan.
+
+    A join picks its files only after their content has been read. With the bound, a landing area
+    that keeps its history costs a load no more than its recent files.
+    """
+    if has_small_files(chosen):
+        return chosen
+    (earliest,) = chosen.agg(F.min(F.unix_micros("arrived_at"))).first()
+    return chosen.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))

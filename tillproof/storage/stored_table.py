@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -49,12 +50,14 @@ class StoredTable:
         self.folder = Location(spark, folder)
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._manifest_file(1).exists()
 
     def version(self) -> int:
-        """How many writes have been published."""
-        found = (re.fullmatch(r"(\d+)\.json", name) for name in (self.folder / "_manifests").names())
-        return max((int(match[1]) for match in found if match), default=0)
+        """How many writes have been published. A stream makes too many to list them for every batch."""
+        limit = 1
+        while self._manifest_file(limit).exists():
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=lambda version: not self._manifest_file(version).exists())
 
     def tag(self) -> str | None:
         """The tag of the last write."""
@@ -70,7 +73,14 @@ class StoredTable:
     def ledger(self, schema: str) -> DataFrame | None:
         """The ledgers of all writes since the table was last replaced, if any carried one."""
         _, manifest = self._current()
-        return self.spark.read.schema(schema).parquet(*manifest.ledgers) if manifest and manifest.ledgers else None
+        return self._scan(manifest.ledgers, schema) if manifest and manifest.ledgers else None
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and stopped writes. They may be removed while no job uses the table."""
+        _, manifest = self._current()
+        used = {path for paths in (*manifest.layers, manifest.ledgers) for path in paths} if manifest else set()
+        written = (name for name in self.folder.names() if re.fullmatch("[0-9a-f]{32}", name))
+        return sorted(self._resolve(name) for name in written if name not in used)
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from existing Parquet data without copying it. Absent columns are null."""
@@ -113,8 +123,7 @@ class StoredTable:
         self._publish(version, replace(old, layers=[*layers, added], keys=list(keys), tag=tag))
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        layers = [reader.parquet(*paths) for paths in manifest.layers]
+        layers = [self._scan(paths, StructType.fromJson(manifest.schema)) for paths in manifest.layers]
         if len(layers) == 1:
             return layers[0]
         # Structs are equal even where their fields are null.
@@ -128,9 +137,16 @@ class StoredTable:
     def _write(self, rows: DataFrame | None) -> list[str]:
         if rows is None:
             return []
-        path = f"{self.folder.uri()}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return [path]
+        name = uuid.uuid4().hex
+        rows.write.parquet(self._resolve(name))
+        return [name]
+
+    def _scan(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._resolve, paths))
+
+    def _resolve(self, path: str) -> str:
+        """The table's own folders are listed by name, so that it can be moved. Adopted data has a full path."""
+        return path if "/" in path else f"{self.folder.path}/{path}"
 
     def _current(self) -> tuple[int, _Manifest | None]:
         version = self.version()

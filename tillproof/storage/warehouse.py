@@ -15,6 +15,7 @@ RAW = "raw"
 STAGING = "staging"
 QUARANTINE = "quarantine"
 MARTS = "marts"
+DATASETS = (RAW, STAGING, QUARANTINE, MARTS)
 
 
 class Warehouse:
@@ -39,6 +40,12 @@ class Warehouse:
     def table(self, dataset: str, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{dataset}/{name}")
 
+    def tables(self) -> dict[tuple[str, str], StoredTable]:
+        """All published tables, by dataset and name."""
+        folders = {dataset: Location(self.spark, self.folder(dataset)).names() for dataset in DATASETS}
+        found = {(dataset, name): self.table(dataset, name) for dataset in DATASETS for name in folders[dataset]}
+        return {key: table for key, table in found.items() if table.exists()}
+
     def publish(self, dataset: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its stored rows."""
         table = self.table(dataset, name)

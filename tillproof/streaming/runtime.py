@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillproof.operators.joins import same_keys
+from tillproof.session import is_local
 from tillproof.settings import Settings
 from tillproof.sources.landing import BINARY_FILES, describe_files
 from tillproof.sources.schemas import LANDED_FILES, RAW_TABLES
@@ -27,6 +28,7 @@ STATE_OPTIONS = {
     # Counting the state's rows costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LEAST_CLUSTER_PARTITIONS = 200
 _STARTING = threading.Lock()
 
 
@@ -98,7 +100,8 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _options_unless_set(table.spark, STATE_OPTIONS):
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(table.spark))}
+    with _options_unless_set(table.spark, STATE_OPTIONS | partitions):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -122,6 +125,12 @@ def _stream_parquet(spark: SparkSession, data: str, name: str, schema: StructTyp
     return reader.parquet(f"{data}/{{{name}.parquet}}")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. A checkpoint keeps this number for good, so a cluster that is still starting gets more."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def _options_unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's options when it starts, so they needn't stay set."""
