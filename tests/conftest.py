@@ -26,8 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Jobs this small end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # With one class loader, all tests share the code that Spark has generated.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # No result may depend on the session's zone, so it is one with an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",

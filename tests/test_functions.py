@@ -105,7 +105,7 @@ def test_json_must_be_valid_to_its_end(spark, keep_spelling):
 def test_json_scalars_keep_their_spelling(spark):
     def scalar(value):
         source = F.concat(F.lit('{"z": "1.0,", "a": '), value, F.lit("}"))
-        return json_values.scalar_at(parsed(source, keep_spelling=False), "$.a", source)
+        return json_values.scalar(json_values.member(parsed(source, keep_spelling=False), "$.a"), source, "$.a")
 
     as_written = ["12.0", "12.50", "1E+3", "1e400", "-0", "0", "7", "1" * 19, "1" * 45, "true"]
     others = {'"1.50"': "1.50", '"{x"': "{x", '""': "", "null": None, "[1]": None, '{"b":1.0}': None}

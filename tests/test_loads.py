@@ -158,6 +158,7 @@ def test_reports_by_name_are_appended_once_or_replace_on_request(spark, warehous
     assert load(first) == [3, 3]
     assert load(first, second) == [3, 3, 4, 4]
     assert load(second, replace=True) == [4, 4]
+    assert load(replace=True) == [4, 4]
 
 
 def test_masters_are_typed_and_stored_with_all_their_fields(spark, folders, warehouse):

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.jobs import JOB_GROUPS, JOBS
+from tillproof.operators.columns import infer_types, profile_columns
+from tillproof.operators.key_tests import KeyTestFailed
 from tillproof.plans.calling import call_job, writes_to_warehouse
-from tillproof.plans.ingest import loads, validation
+from tillproof.plans.ingest import loads, one_off, validation
 from tillproof.plans.modeling import models
 from tillproof.plans.routines import daily, refresh, report
 from tillproof.session import build_session
 from tillproof.settings import Settings, load_settings
-from tillproof.sources.tables import MissingInput
+from tillproof.sources.tables import MissingInput, read_as_stored
 from tillproof.storage.scratch import materialized
 from tillproof.storage.warehouse import Warehouse, export_csv
 from tillproof.views import register_views
@@ -48,9 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = dataclasses.replace(settings, today=options.today)
     try:
         return 0 if options.command(build_session(options.master), options, settings) else 1
-    except MissingInput as error:
+    except (KeyTestFailed, MissingInput) as error:
         print(f"error: {error}", file=sys.stderr)
-        return 2
+        return 2 if isinstance(error, MissingInput) else 1
 
 
 def _parser() -> Parser:
@@ -78,6 +80,13 @@ def _parser() -> Parser:
     hall.add_argument("--by-name", action="store_true", help="ignore titles, keep blank lines and append")
     hall.add_argument("--replace", action="store_true", help="with --by-name: replace the table instead")
     hall.add_argument("--skip-lines", type=int, help="lines above the header, if not as in the settings")
+    table = add("load-table", _load_table, needs=["--warehouse"])
+    table.add_argument("table")
+    table.add_argument("files", help="a file, folder or pattern")
+    table.add_argument("--format", choices=["csv", "json"], default="csv")
+    table.add_argument("--skip-lines", type=int, default=0, help="lines above a CSV header")
+    table.add_argument("--replace", action="store_true", help="replace the table instead of appending")
+    add("profile-table", _profile_table, needs=["--data"]).add_argument("table")
     for name, command in (("run-models", _run_models), ("test-models", _test_models)):
         add(name, command).add_argument("--project", help="TOML file of models; by default the order models")
     add("daily", _daily)
@@ -139,6 +148,27 @@ def _load_reports(spark: SparkSession, options: Options, settings: Settings) ->
     return True
 
 
+def _load_table(spark: SparkSession, options: Options, settings: Settings) -> bool:
+    """Load CSV or JSON files that belong to no feed into a raw table of their own."""
+    if options.format == "json":
+        rows = one_off.read_json(spark, options.files)
+    else:
+        rows = one_off.read_csv(spark, options.files, options.skip_lines)
+    stored = one_off.load_table(rows, options.warehouse, options.table, options.replace)
+    print(f"{options.table} holds {stored.count()} rows")
+    return True
+
+
+def _profile_table(spark: SparkSession, options: Options, settings: Settings) -> bool:
+    """Profile every column of any table, and propose types for its text columns."""
+    rows = read_as_stored(spark, options.data, options.table)
+    profile = profile_columns(rows)
+    if "string" in dict(rows.dtypes).values():
+        profile = profile.join(infer_types(rows).drop("filled_count"), "column_name", "left")
+    _output(profile, options, "ordinal_position")
+    return True
+
+
 def _run_models(spark: SparkSession, options: Options, settings: Settings) -> bool:
     """Build the models in the order in which they refer to each other."""
     project = models.read_project(options.project)

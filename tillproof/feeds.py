@@ -6,19 +6,18 @@ are written once against those four.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.functions import json_values
 from tillproof.functions.numbers import money, number, whole_number, without_currency_marks
 from tillproof.functions.text import is_blank, is_filled, is_true, venue_key
 from tillproof.functions.times import epoch_instant, instant, iso_day, mixed_format_day, utc_day
 from tillproof.operators.deduplicate import latest_rows
 from tillproof.operators.joins import flag_matches, join_lookup
-from tillproof.operators.json_fields import with_document
+from tillproof.operators.json_fields import with_scalars
 from tillproof.operators.projection import evaluate_once, spread_if_small
 from tillproof.operators.summaries import listed, stack
 from tillproof.settings import Settings
@@ -52,7 +51,7 @@ def order_money() -> Column:
 
 
 def payment_cents() -> Column:
-    """An event's amount, once :func:`with_payload_fields` has been applied."""
+    """An event's amount, from its payload field ``amount_text``."""
     return whole_number("amount_text")
 
 
@@ -61,23 +60,26 @@ def is_plausible(day: Column, amount: Column, settings: Settings) -> Column:
     return is_true(day.between(settings.earliest_day, settings.today) & amount.between(0, settings.max_amount))
 
 
-def with_payload_fields(events: DataFrame) -> DataFrame:
-    """Add the :data:`PAYLOAD_FIELDS` as text, from one parse of each payload.
+def with_payload_fields(events: DataFrame, *names: str) -> DataFrame:
+    """Add the named :data:`PAYLOAD_FIELDS` as text, from one parse of each payload.
 
     A field is null if it is absent, JSON null or nested, or if the payload is not valid JSON.
     Events that already carry the fields are returned as they are.
     """
-    if PAYLOAD_FIELDS.keys() <= set(events.columns):
+    if set(names) <= set(events.columns):
         return events
-    parsed = with_document(spread_if_small(events), "payload", "_document", keep_spelling=False)
-    fields = {name: json_values.scalar_at("_document", path, "payload") for name, path in PAYLOAD_FIELDS.items()}
-    return parsed.withColumns(fields).drop("_document")
+    return with_scalars(spread_if_small(events), "payload", {name: PAYLOAD_FIELDS[name] for name in names})
 
 
-def read_payments(spark: SparkSession, data: Data, *event_types: str) -> DataFrame:
-    """Payment events with their payload fields; only those of the given types, if any are given."""
+def read_payments(spark: SparkSession, data: Data, *fields: str, types: Sequence[str] = ()) -> DataFrame:
+    """Payment events with these payload fields; only events of the given ``types``, if any are given."""
     events = read_table(spark, data, "payment_events")
-    return with_payload_fields(events.where(F.col("event_type").isin(*event_types)) if event_types else events)
+    return with_payload_fields(events.where(F.col("event_type").isin(*types)) if types else events, *fields)
+
+
+def read_successes(spark: SparkSession, data: Data, *fields: str) -> DataFrame:
+    """The successful payments, with these payload fields."""
+    return read_payments(spark, data, *fields, types=[PAYMENT_SUCCEEDED])
 
 
 def with_sale_time(sales: DataFrame) -> DataFrame:
@@ -180,7 +182,7 @@ PAYMENTS = Feed(
     link="location_id",
     master="locations",
     master_key="location_id",
-    prepare=with_payload_fields,
+    prepare=lambda events: with_payload_fields(events, "amount_text", "location_id"),
 )
 SWIPES = Feed(
     name="swipes",

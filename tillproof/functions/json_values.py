@@ -82,16 +82,17 @@ def json_at(value: ColumnOrName, path: str) -> Column:
     return F.when(~is_true(F.is_variant_null(found)), _unmarked(F.to_json(found)))
 
 
-def scalar_at(value: ColumnOrName, path: str, source: ColumnOrName) -> Column:
-    """Like :func:`text_at` but null for an object or array, if parsed without ``keep_spelling``.
+def scalar(found: ColumnOrName, source: ColumnOrName, path: str) -> Column:
+    """A string's text, or a number or boolean as written, if parsed without ``keep_spelling``.
 
-    The rare number that the parser may have respelled is looked up again in the ``source`` text.
+    The rare number that the parser may have respelled is looked up again at ``path`` in the
+    ``source`` text. Every other value is null.
     """
-    found = member(value, path)
-    text, kind = found.try_cast("string"), F.schema_of_variant(found)
-    is_as_written = kind.isin("STRING", "BOOLEAN") | ((kind == "BIGINT") & (text != "0"))
+    text, kind = as_column(found).try_cast("string"), F.schema_of_variant(found)
     spelling = F.get_json_object(F.regexp_replace(source, _NEXT_RESPELLED, '$1"$2"'), path)
-    return F.when(is_as_written, text).when(_is_number(kind), spelling)
+    # The only integer with a second spelling is -0.
+    is_plain_integer = (kind == "BIGINT") & (text != "0")
+    return F.when(kind.isin("STRING", "BOOLEAN") | is_plain_integer, text).when(_is_number(kind), spelling)
 
 
 def string_at(value: ColumnOrName, path: str) -> Column:

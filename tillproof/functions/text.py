@@ -40,6 +40,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with null counted as false."""
     return condition.eqNullSafe(True)

@@ -82,10 +82,10 @@ def _cells(counts: DataFrame, ranges: DataFrame, max_cells: int) -> DataFrame:
 
 def _cell_clipper(sigmas: int) -> Callable[[pa.Table], pa.Table]:
     def clip(group: pa.Table) -> pa.Table:
-        cells = group.sort_by("cell").to_pydict()
-        least, greatest = cells["least"], cells["greatest"]
-        running = [[0, *accumulate(map(int, cells[name]))] for name in ("size", "sum", "squares")]
-        key, total, rounds = (cells[name][0] for name in ("key", "total", "rounds"))
+        cells = group.sort_by("cell")
+        least, greatest = cells["least"].to_pylist(), cells["greatest"].to_pylist()
+        running = [[0, *accumulate(map(int, cells[name].to_pylist()))] for name in ("size", "sum", "squares")]
+        key, total, rounds = (cells[name][0].as_py() for name in ("key", "total", "rounds"))
         first, end = 0, group.num_rows
         while True:
             size, summed, squares = (column[end] - column[first] for column in running)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
 from tillproof.functions.numbers import number, percent, rounded_percent, whole_number, without_currency_marks
-from tillproof.functions.text import fingerprint, is_blank, is_filled, value_shape
+from tillproof.functions.text import fingerprint, is_blank, is_filled, named, value_shape
 from tillproof.functions.times import instant, mixed_format_day
 from tillproof.operators.summaries import row_count, sum_or_zero, unpivot_structs
 
@@ -56,7 +56,7 @@ def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """Each column's exact ``filled_count`` and its ``approx_distinct``. Only sketches are shuffled."""
 
     def estimate(name: str) -> Column:
-        value = F.col(f"`{name}`")
+        value = named(name)
         distinct = F.least(F.hll_sketch_estimate(distinct_sketch(value)), F.count(value))
         return F.struct(
             F.lit(name).alias("column_name"), F.count(value).alias("filled_count"), distinct.alias("approx_distinct")
@@ -79,7 +79,7 @@ def blank_patterns(rows: DataFrame) -> DataFrame:
     """Each combination of ``blank_columns`` that occurs in a row, with its count and share."""
 
     def is_missing(field: StructField) -> Column:
-        value = F.col(f"`{field.name}`")
+        value = named(field.name)
         return is_blank(value) if isinstance(field.dataType, StringType) else value.isNull()
 
     flags = [is_missing(field).alias(f"_{position}") for position, field in enumerate(rows.schema)]
@@ -91,12 +91,12 @@ def blank_patterns(rows: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(rows: DataFrame, min_fit_pct: float) -> DataFrame:
+def infer_types(rows: DataFrame, min_fit_pct: float = 95) -> DataFrame:
     """For each text column with values, the narrowest type that at least ``min_fit_pct`` of them fit.
 
     Every value is looked at. ``misfits`` counts those that converting the column would turn null.
     """
-    texts = {name: {"value": F.col(f"`{name}`")} for name, data_type in rows.dtypes if data_type == "string"}
+    texts = {name: {"value": named(name)} for name, data_type in rows.dtypes if data_type == "string"}
     own_type = (
         F.when(~F.col("value").rlike("^[-+ $,.0-9]"), "string")
         .when(whole_number("value").isNotNull(), "bigint")
@@ -121,7 +121,7 @@ def infer_types(rows: DataFrame, min_fit_pct: float) -> DataFrame:
 
 
 def _cell(field: StructField) -> dict[str, Column]:
-    value = F.col(f"`{field.name}`")
+    value = named(field.name)
     if isinstance(field.dataType, StringType):
         return {"value": fingerprint(value), "length": F.length(value)}
     exact = F.unix_micros(value) if isinstance(field.dataType, TimestampType) else value

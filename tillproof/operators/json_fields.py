@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ def with_document(rows: DataFrame, text: str, name: str, keep_spelling: bool = T
     return evaluate_once(framed, **{name: json_values.document(name)})
 
 
+def with_scalars(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
+    """Add the string, number or boolean at each path as text, from one parse and one lookup each."""
+    framed = rows.withColumn("_document", json_values.parse_framed(text, keep_spelling=False))
+    parsed = framed.withColumn("_document", json_values.document("_document"))
+    found = parsed.withColumns({name: json_values.member("_document", path) for name, path in paths.items()})
+    scalars = {name: json_values.scalar(name, text, path) for name, path in paths.items()}
+    return evaluate_once(found.drop("_document"), **scalars)
+
+
 def field_inventory(rows: DataFrame, text: str, seen: Column) -> DataFrame:
     """Each ``field_path`` and ``json_type`` in the objects, at any depth but not inside arrays.
 

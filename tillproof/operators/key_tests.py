@@ -11,7 +11,7 @@ TESTS = ("not_null", "unique")
 
 
 class KeyTestFailed(Exception):
-    """A column that must be a key holds nulls or repeats."""
+    """A table that must have one row per key holds nulls or repeats, or has lost rows."""
 
 
 def key_failures(rows: DataFrame, *columns: str) -> DataFrame:

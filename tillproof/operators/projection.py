@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.functions.text import named
 from tillproof.storage.filesystem import input_bytes
 
 _SMALL_INPUT_BYTES = 32 * 2**20
@@ -20,7 +21,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     drafts = {f"_draft_{name}": column for name, column in columns.items()}
     generated = F.struct(*(F.col(draft).alias(name) for draft, name in zip(drafts, columns)))
-    kept = [F.col(f"`{name}`") for name in rows.columns if name not in columns]
+    kept = [named(name) for name in rows.columns if name not in columns]
     return rows.withColumns(drafts).select(*kept, F.inline(F.array(generated)))
 
 

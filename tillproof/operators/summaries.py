@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillproof.functions.numbers import rounded_percent
 from tillproof.functions.text import ColumnOrName, as_column
@@ -33,6 +34,11 @@ def listed(spark: SparkSession, values: Column, name: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(values).alias(name))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).drop("id").to(schema.toNullable())
+
+
 def distinct_counts(rows: DataFrame, total: str, **columns: str) -> DataFrame:
     """One row with the ``total`` of rows and each column's exact number of distinct non-null values.
 

@@ -84,7 +84,8 @@ def load_payment_files(
     The result looks two fields up in the stored payloads.
     """
     feed = settings.feeds["payments"]
-    events = with_payload_fields(_load_all_files(spark, data, Warehouse(spark, warehouse), feed))
+    loaded = _load_all_files(spark, data, Warehouse(spark, warehouse), feed)
+    events = with_payload_fields(loaded, "order_id", "amount_text")
     return events.select("file_id", "record_no", *feed.columns, "order_id", payment_cents().alias("amount_cents"))
 
 

@@ -66,8 +66,8 @@ def merge_payment_files(
     order = ["file_id", "record_no", "site_id", "loaded_at", *feed.columns]
     events = materialize(earliest_rows(records, ["event_id"], order))
 
-    # Filtering the history by the batch leaves the history unshuffled whenever the batch is small.
-    known = table.read().select("event_id").join(events, "event_id", "left_semi").distinct()
+    # The optimizer moves the join below the distinct if the batch is small enough to broadcast.
+    known = table.read().select("event_id").distinct().join(events, "event_id", "left_semi")
     known = materialize(known.withColumn("known", F.lit(True)))
     table.append(events.join(known, "event_id", "left_anti"))
     return events.join(known, "event_id", "left").select(
@@ -85,7 +85,7 @@ def replace_hall_days(
 ) -> DataFrame:
     """Let each site's newest report for a day replace that day's swipes, and report every site and day.
 
-    A day is 'replaced', 'added' or 'kept'. Rows of other days are neither read nor rewritten for it.
+    A day is 'replaced', 'added' or 'kept'. Rows of other days are not rewritten.
     """
     feed = settings.feeds["swipes"]
     table = raw_table(spark, data, Warehouse(spark, warehouse), feed.table)
@@ -94,18 +94,17 @@ def replace_hall_days(
 
     keys = ["site_id", "swipe_day"]
 
-    def by_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("swipe_day", SWIPES.day())
+    def per_day(rows: DataFrame, **figures: Column) -> DataFrame:
+        dated = rows.withColumn("swipe_day", SWIPES.day())
+        return dated.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
     days = side_by_side(
-        by_day(table.read())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("records"), F.sum(SWIPES.value()).alias("total_swipes")),
-        by_day(lines).select(*keys, "file_id"),
-        by_day(before.join(lines, SITE_DAY, "left_semi")).select(*keys, F.lit(True).alias("existed")),
+        per_day(before, old_records=F.count("*")),
+        per_day(lines, file_id=F.max("file_id")),
+        per_day(table.read(), records=F.count("*"), total_swipes=F.sum(SWIPES.value())),
         keys=keys,
     )
-    action = F.when(F.col("existed"), "replaced").when(F.col("file_id").isNotNull(), "added").otherwise("kept")
+    action = F.when(F.col("file_id").isNull(), "kept").when(F.col("old_records") > 0, "replaced").otherwise("added")
     return days.select(*keys, action.alias("action"), "file_id", "records", "total_swipes")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillproof.functions.times import file_day
 from tillproof.operators.joins import broadcast_if_few
 from tillproof.operators.projection import spread_if_small
+from tillproof.operators.summaries import no_rows
 from tillproof.plans.ingest.audits import missing_files
 from tillproof.settings import FileFeed, Settings
 from tillproof.sources.records import newest_files, record_rows, skipping_earlier_arrivals, with_records
@@ -38,7 +39,7 @@ def raw_table(spark: SparkSession, data: Data, warehouse: Warehouse, name: str)
         if path := parquet_path(spark, data, name):
             table.adopt(path, schema)
         else:
-            rows = read_table(spark, data, name) if has_table(spark, data, name) else spark.range(0).drop("id")
+            rows = read_table(spark, data, name) if has_table(spark, data, name) else no_rows(spark, schema)
             table.replace(rows.to(schema))
     return table
 
@@ -77,7 +78,10 @@ def not_yet_loaded(warehouse: Warehouse, feed: FileFeed, files: DataFrame) -> Da
 
 
 def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace: bool) -> DataFrame:
-    """Store files that have their ``records`` and a ``status``, and return the table's ledger."""
+    """Store files that have their ``records`` and a ``status``, and return the table's ledger.
+
+    A batch without any file replaces nothing.
+    """
     warehouse.create_datasets(RAW)
     table = warehouse.table(RAW, feed.table)
     is_set_aside = F.col("status").isin(*SET_ASIDE)
@@ -92,8 +96,8 @@ def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace
         if any(status in SET_ASIDE for status, _, _ in outcome):
             set_aside = batch.where(is_set_aside).select(*LANDED_FILES.names, "status")
             warehouse.table(QUARANTINE, feed.files).upsert(set_aside, ["file_id"])
-        if replace or outcome or read_ledger(warehouse, feed) is None:
-            write = table.replace if replace else table.append
+        if outcome or read_ledger(warehouse, feed) is None:
+            write = table.replace if replace and outcome else table.append
             write(record_rows(batch).to(with_lineage(feed.table)), ledger)
     finally:
         batch.unpersist()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillproof.feeds import (
     KIOSK,
     ORDERS,
+    PAYLOAD_FIELDS,
     PAYMENTS,
     SWIPES,
     Feed,
@@ -30,7 +31,7 @@ from tillproof.functions.times import epoch_instant, instant, local_day, local_h
 from tillproof.operators.deduplicate import latest_rows
 from tillproof.operators.joins import join_lookup
 from tillproof.operators.key_tests import require_key
-from tillproof.session import run_concurrently
+from tillproof.session import run_together
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data, read_table
 from tillproof.storage.warehouse import QUARANTINE, STAGING, Warehouse
@@ -90,7 +91,7 @@ def stage_payments(spark: SparkSession, data: Data, warehouse: str | None = None
     """One flat, typed row per payment event. Repeats are removed before their payloads are parsed."""
     raw = PAYMENTS.read(spark, data)
     events = latest_rows(raw.where(is_filled("event_id")), ["event_id"], load_order(PAYMENTS.table))
-    staged = with_payload_fields(events).withColumn("amount_cents", payment_cents()).select(
+    staged = with_payload_fields(events, *PAYLOAD_FIELDS).withColumn("amount_cents", payment_cents()).select(
         "event_id",
         F.coalesce("event_type", F.lit("unknown")).alias("event_type"),
         epoch_instant("created").alias("event_time"),
@@ -136,9 +137,9 @@ def _blank_id(feed: Feed) -> Column:
 def _publish(warehouse: Warehouse, feed: Feed, staged: DataFrame, raw: DataFrame, reason: Column) -> DataFrame:
     table = warehouse.table(STAGING, feed.name)
     set_aside = raw.where(reason.isNotNull()).withColumn("reason", reason)
-    writes = [
+    run_together(
+        warehouse.spark,
         lambda: table.replace_if(staged, lambda written: require_key(written, *STAGING_KEYS[feed.name])),
         lambda: warehouse.table(QUARANTINE, feed.table).replace(set_aside),
-    ]
-    run_concurrently(warehouse.spark, lambda write: write(), writes)
+    )
     return table.read()

@@ -58,9 +58,9 @@ def missing_value_patterns(spark: SparkSession, data: Data) -> DataFrame:
     return _per_raw_table(spark, data, blank_patterns)
 
 
-def inferred_column_types(spark: SparkSession, data: Data, min_fit_pct: float = 95) -> DataFrame:
+def inferred_column_types(spark: SparkSession, data: Data) -> DataFrame:
     """The type that each raw text column could be given, and how many values would not survive it."""
-    return _per_raw_table(spark, data, lambda rows: infer_types(rows, min_fit_pct))
+    return _per_raw_table(spark, data, infer_types)
 
 
 def value_format_profile(spark: SparkSession, data: Data) -> DataFrame:
@@ -83,7 +83,9 @@ def unreadable_value_audit(spark: SparkSession, data: Data) -> DataFrame:
                 KIOSK.read(spark, data),
                 {"kiosk.total": ("total", KIOSK.value()), "kiosk.txn_time": ("txn_time", instant("txn_time"))},
             ),
-            _failed_readings(read_payments(spark, data), {"payments.amount": ("amount_text", payment_cents())}),
+            _failed_readings(
+                read_payments(spark, data, "amount_text"), {"payments.amount": ("amount_text", payment_cents())}
+            ),
             _failed_readings(
                 SWIPES.read(spark, data),
                 {"swipes.swipes": ("swipes", SWIPES.value()), "swipes.report_date": ("report_date", SWIPES.day())},

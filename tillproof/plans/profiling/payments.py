@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.feeds import PAYMENTS, payment_cents, read_payments
+from tillproof.feeds import PAYLOAD_FIELDS, PAYMENTS, payment_cents, read_payments
 from tillproof.functions.numbers import percent
 from tillproof.operators.json_fields import field_inventory
 from tillproof.operators.summaries import (
@@ -20,7 +20,7 @@ from tillproof.sources.tables import Data
 
 def profile_payments(spark: SparkSession, data: Data) -> DataFrame:
     """Key counts, time range, amount statistics and metadata presence of the events, in one row."""
-    events = read_payments(spark, data).withColumn("cents", payment_cents())
+    events = read_payments(spark, data, *PAYLOAD_FIELDS).withColumn("cents", payment_cents())
     statistics = events.agg(
         F.min("created").alias("min_created"),
         F.max("created").alias("max_created"),
@@ -43,7 +43,7 @@ def payment_type_share(spark: SparkSession, data: Data) -> DataFrame:
 
 def orders_with_many_events(spark: SparkSession, data: Data, top: int = 20) -> DataFrame:
     """The orders with the most payment events, and the event types each has seen."""
-    events = read_payments(spark, data).dropna(subset="order_id")
+    events = read_payments(spark, data, "order_id").dropna(subset="order_id")
     types = F.array_sort(F.collect_set("event_type"))
     orders = events.groupBy("order_id").agg(
         F.count("*").alias("event_count"),

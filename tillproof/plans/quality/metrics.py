@@ -46,7 +46,7 @@ def master_match_rates(spark: SparkSession, data: Data) -> DataFrame:
         "order_venue": (orders, "venue", locations, "location_name"),
         "order_plan": (orders, "meal_plan_id", plans, "plan_id"),
         "kiosk_location": (KIOSK.read(spark, data), "kiosk_id", locations, "location_id"),
-        "payment_location": (read_payments(spark, data), "location_id", locations, "location_id"),
+        "payment_location": (read_payments(spark, data, "location_id"), "location_id", locations, "location_id"),
         "swipe_plan": (SWIPES.read(spark, data), "plan_id", plans, "plan_id"),
     }
 

@@ -13,6 +13,7 @@ from tillproof.feeds import (
     latest_orders,
     payment_cents,
     read_payments,
+    read_successes,
     with_location_id,
 )
 from tillproof.functions.text import blank_to_null, is_filled
@@ -32,8 +33,8 @@ def payment_sequence_faults(spark: SparkSession, data: Data) -> DataFrame:
     A payment can't come before its creation, nor a refund before, without or above its payment.
     An event that was delivered twice counts once.
     """
-    events = read_payments(spark, data, PAYMENT_CREATED, PAYMENT_SUCCEEDED, PAYMENT_REFUNDED)
-    events = events.where(is_filled("order_id")).select(
+    types = (PAYMENT_CREATED, PAYMENT_SUCCEEDED, PAYMENT_REFUNDED)
+    events = read_payments(spark, data, "order_id", "amount_text", types=types).where(is_filled("order_id")).select(
         "order_id", "event_id", "event_type", epoch_instant("created").alias("time"), payment_cents().alias("cents")
     )
 
@@ -68,7 +69,7 @@ def order_payment_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     leaves a field blank contradicts nothing.
     """
     stated = [blank_to_null(field).alias(field) for field in SHARED_FIELDS]
-    payments = read_payments(spark, data, PAYMENT_SUCCEEDED).where(is_filled("order_id"))
+    payments = read_successes(spark, data, "order_id", *SHARED_FIELDS).where(is_filled("order_id"))
     claims = materialize(payments.groupBy("order_id", *stated).count())
     orders = with_location_id(latest_orders(ORDERS.read(spark, data)), read_table(spark, data, "locations"))
     paired = join_lookup(claims, orders.select("order_id", F.struct(*stated).alias("ordered")), "order_id", how="inner")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillproof.feeds import (
     KIOSK,
     ORDERS,
-    PAYMENT_SUCCEEDED,
     PAYMENTS,
     latest_orders,
     order_money,
     payment_cents,
     read_payments,
+    read_successes,
 )
 from tillproof.functions.numbers import MONEY_SUM, from_cents, percent, ratio, to_cents
 from tillproof.functions.text import fingerprint, is_filled
@@ -28,27 +28,27 @@ def cross_feed_totals(spark: SparkSession, data: Data) -> DataFrame:
     def totals(rows: DataFrame, key: str, revenue: Column) -> DataFrame:
         return rows.agg(F.count_distinct(key).alias("unique_transactions"), revenue.alias("total_revenue"))
 
+    payments = read_successes(spark, data, "order_id", "amount_text")
     feeds = {
         ORDERS.name: totals(ORDERS.read(spark, data), "order_id", F.sum(ORDERS.value())),
         KIOSK.name: totals(KIOSK.read(spark, data), "transaction_id", F.sum(KIOSK.value())),
-        PAYMENTS.name: totals(read_payments(spark, data, PAYMENT_SUCCEEDED), "order_id", F.sum(payment_cents()) / 100),
+        PAYMENTS.name: totals(payments, "order_id", F.sum(payment_cents()) / 100),
     }
     return stack(feeds, "feed")
 
 
 def payments_without_order(spark: SparkSession, data: Data) -> DataFrame:
     """The order ids that payment events name but the order feed lacks, with their distinct events."""
-    events = read_payments(spark, data).dropna(subset="order_id")
+    events = read_payments(spark, data, "order_id").dropna(subset="order_id")
     named = events.groupBy("order_id").agg(F.count_distinct("event_id").alias("payment_events"))
-    return named.join(_order_ids(spark, data), "order_id", "left_anti")
+    return _with_known(named, ORDERS.read(spark, data)).where(F.col("known").isNull()).drop("known")
 
 
 def payment_reconciliation_rate(spark: SparkSession, data: Data) -> DataFrame:
     """How many of the orders that payments name exist, and how many events an order has."""
-    named = read_payments(spark, data).dropna(subset="order_id").groupBy("order_id").count()
-    known = _order_ids(spark, data).withColumn("known", F.lit(True))
+    named = read_payments(spark, data, "order_id").dropna(subset="order_id").groupBy("order_id").count()
     orders, matched = F.count("*"), F.count("known")
-    return named.join(known, "order_id", "left").agg(
+    return _with_known(named, ORDERS.read(spark, data)).agg(
         orders.alias("named_orders"),
         matched.alias("matched_orders"),
         (orders - matched).alias("unmatched_orders"),
@@ -67,7 +67,7 @@ def order_payment_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     orders = latest_orders(ORDERS.read(spark, data)).select(
         "order_id", to_cents(order_money()).alias("order_cents"), F.lit(True).alias("ordered")
     )
-    events = read_payments(spark, data, PAYMENT_SUCCEEDED).where(is_filled("order_id"))
+    events = read_successes(spark, data, "order_id", "amount_text").where(is_filled("order_id"))
     events = events.select("order_id", "event_id", "created", fingerprint("payload"), payment_cents().alias("cents"))
     paid = events.distinct().groupBy("order_id").agg(F.count("*").alias("payments"), F.sum("cents").alias("paid_cents"))
     status = (
@@ -85,7 +85,7 @@ def order_payment_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
 def daily_revenue_gap(spark: SparkSession, data: Data) -> DataFrame:
     """Order revenue against successful payment revenue per day, to show where they drift apart."""
     orders = evaluate_once(ORDERS.read(spark, data), ordered=order_money()).dropna(subset="ordered")
-    payments = evaluate_once(read_payments(spark, data, PAYMENT_SUCCEEDED), paid=from_cents(payment_cents()))
+    payments = evaluate_once(read_successes(spark, data, "amount_text"), paid=from_cents(payment_cents()))
     amounts = union_all(
         [
             orders.select(ORDERS.day().alias("revenue_day"), "ordered"),
@@ -100,5 +100,10 @@ def daily_revenue_gap(spark: SparkSession, data: Data) -> DataFrame:
     return days.withColumns({"gap": gap, "gap_pct": percent(gap, "order_revenue")})
 
 
-def _order_ids(spark: SparkSession, data: Data) -> DataFrame:
-    return ORDERS.read(spark, data).select("order_id").distinct()
+def _with_known(named: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``known``, which is null unless the order id occurs in the orders.
+
+    This is no anti join, because there the optimizer drops the ``distinct`` and then sends every
+    copy of a hot id to one task.
+    """
+    return named.join(orders.select("order_id").distinct().withColumn("known", F.lit(True)), "order_id", "left")

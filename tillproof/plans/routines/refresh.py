@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.feeds import FEEDS
+from tillproof.feeds import FEEDS, Feed, per_feed
 from tillproof.operators.joins import broadcast_if_few
-from tillproof.operators.key_tests import key_failures
+from tillproof.operators.key_tests import KeyTestFailed, key_failures
 from tillproof.operators.projection import spread_if_small
-from tillproof.operators.summaries import stack, union_all
+from tillproof.operators.summaries import row_count, stack, sum_or_zero, union_all
 from tillproof.plans.ingest.loads import store_masters
 from tillproof.plans.ingest.merges import replace_reported_days
 from tillproof.plans.ingest.raw_tables import files_to_load, load_feed, raw_table
@@ -19,11 +20,12 @@ from tillproof.plans.ingest.validation import file_verdicts
 from tillproof.plans.modeling.staging import STAGING_KEYS, stage_kiosk, stage_orders, stage_payments, stage_swipes
 from tillproof.plans.quality.scorecard import count_faults, list_issues, score_feeds
 from tillproof.plans.routines.steps import run_once
-from tillproof.session import run_concurrently
+from tillproof.session import run_together
 from tillproof.settings import DEFAULTS, FileFeed, Settings
 from tillproof.sources.landing import read_landed_files
 from tillproof.sources.records import record_rows, with_records
-from tillproof.sources.tables import Data
+from tillproof.sources.schemas import MASTER_TABLES, TABLES
+from tillproof.sources.tables import Data, read_table
 from tillproof.storage.scratch import materialize
 from tillproof.storage.warehouse import MARTS, QUARANTINE, RAW, STAGING, Warehouse, export_csv
 
@@ -69,31 +71,32 @@ class _Refresh:
         return _log(self.warehouse.publish(QUARANTINE, "held_files", failing), "feed", held_files=F.count("*"))
 
     def load(self) -> DataFrame:
-        feeds = self.settings.feeds
-        files = {name: files_to_load(self._files(feed, passed=True), feed) for name, feed in feeds.items()}
-        masters = store_masters(self.spark, self.data, self.warehouse)
-        run_concurrently(self.spark, lambda feed: self._load_feed(feed, files[feed.name]), feeds.values())
-        names = [feed.table for feed in feeds.values()] + list(masters)
-        tables = {name: self.warehouse.table(RAW, name) for name in names}
-        return _log_rows({name: table.read() for name, table in tables.items() if table.exists()})
+        feeds = self.settings.feeds.values()
+        loads = [partial(self._load_feed, feed, files_to_load(self._files(feed, passed=True), feed)) for feed in feeds]
+        run_together(self.spark, self._load_masters, *loads)
+        return _log_rows({name: self._raw(name) for name in TABLES})
 
     def stage(self) -> DataFrame:
         arguments = (self.spark, self.warehouse.folder(RAW), self.warehouse.root)
-        jobs = [
-            lambda: stage_orders(*arguments, self.settings),
-            lambda: stage_kiosk(*arguments, self.settings),
-            lambda: stage_payments(*arguments),
-            lambda: stage_swipes(*arguments),
-        ]
-        run_concurrently(self.spark, lambda job: job(), jobs)
+        run_together(
+            self.spark,
+            partial(stage_orders, *arguments, self.settings),
+            partial(stage_kiosk, *arguments, self.settings),
+            partial(stage_payments, *arguments),
+            partial(stage_swipes, *arguments),
+        )
         staged = {feed.name: self.warehouse.table(STAGING, feed.name).read() for feed in FEEDS}
         set_aside = {feed.name: self.warehouse.table(QUARANTINE, feed.table).read() for feed in FEEDS}
         return _log_rows(staged).union(_log_rows(set_aside, "quarantined_rows"))
 
     def test(self) -> DataFrame:
-        staged = {name: self.warehouse.table(STAGING, name).read() for name in STAGING_KEYS}
-        failures = stack({name: key_failures(rows, *STAGING_KEYS[name]) for name, rows in staged.items()}, "feed")
-        return _log(failures, "feed", null_keys=F.sum("not_null"), repeated_keys=F.sum("unique"))
+        """Stop before anything is scored unless every key holds and every raw row is accounted for."""
+        failures = materialize(per_feed(FEEDS, self._failures))
+        if failed := failures.where(F.greatest("not_null", "unique", F.abs("lost_rows")) > 0).collect():
+            raise KeyTestFailed(f"staging tables fail their tests: {failed}")
+        return _log(
+            failures, "feed", null_keys=F.sum("not_null"), repeated_keys=F.sum("unique"), lost_rows=F.sum("lost_rows")
+        )
 
     def score(self) -> DataFrame:
         faults = materialize(count_faults(self.spark, self.warehouse.folder(RAW), self.settings))
@@ -114,6 +117,23 @@ class _Refresh:
         ids = verdicts.where((F.col("feed") == feed.name) & (F.col("passed") == passed)).select("file_id")
         return read_landed_files(self.spark, self.data, feed.files).join(broadcast_if_few(ids), "file_id", "left_semi")
 
+    def _raw(self, name: str) -> DataFrame:
+        return self.warehouse.table(RAW, name).read()
+
+    def _failures(self, feed: Feed) -> DataFrame:
+        staged = self.warehouse.table(STAGING, feed.name).read()
+        set_aside = self.warehouse.table(QUARANTINE, feed.table).read()
+        accounted = staged.agg(sum_or_zero("copies")).scalar() + row_count(set_aside)
+        lost_rows = row_count(self._raw(feed.table)) - accounted
+        return key_failures(staged, *STAGING_KEYS[feed.name]).withColumn("lost_rows", lost_rows)
+
+    def _load_masters(self) -> None:
+        """A master that has neither a file nor a stored edition starts as the input's table."""
+        store_masters(self.spark, self.data, self.warehouse)
+        for name in MASTER_TABLES:
+            if not self.warehouse.table(RAW, name).exists():
+                self.warehouse.publish(RAW, name, read_table(self.spark, self.data, name))
+
     def _load_feed(self, feed: FileFeed, files: DataFrame) -> None:
         """History is kept: exports restate their own orders, reports their own days, and the rest is added."""
         table = raw_table(self.spark, self.data, self.warehouse, feed.table)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
-from tillproof.feeds import FEEDS, PAYMENTS, with_payload_fields
+from tillproof.feeds import FEEDS, PAYLOAD_FIELDS, PAYMENTS, with_payload_fields
 from tillproof.plans.calling import call_job, writes_to_warehouse
 from tillproof.plans.routines.report_sections import CHAPTERS, Section
 from tillproof.session import run_concurrently
@@ -51,7 +51,8 @@ def data_profile_report(
     tables = {name: read_table(spark, data, name) for name in names}
     sections = [section for chapter in CHAPTERS.values() for section in chapter]
 
-    with materialized(spark, with_payload_fields(tables[PAYMENTS.table]).drop("payload")) as payments:
+    flattened = with_payload_fields(tables[PAYMENTS.table], *PAYLOAD_FIELDS).drop("payload")
+    with materialized(spark, flattened) as payments:
         tables[PAYMENTS.table] = payments
 
         def run(section: Section) -> _Outcome:

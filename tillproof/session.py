@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many jobs read a feed the same way, and code that is already compiled runs at full speed at once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,3 +50,8 @@ def run_concurrently(
             return [future.result() for future in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """:func:`run_concurrently` for a few different actions, all at once."""
+    run_concurrently(spark, operator.call, actions, at_once=len(actions))

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions.times import file_day
 from tillproof.operators.projection import spread_if_small
+from tillproof.operators.summaries import no_rows
 from tillproof.sources.schemas import LANDED_FILES
 from tillproof.sources.tables import Data, parquet_path
 from tillproof.storage.filesystem import Location
@@ -30,12 +32,12 @@ _PATH_HASH_BITS = 46
 def read_landed_files(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The files of the folder or table ``name``; none if it is absent."""
     if isinstance(data, Mapping):
-        return data[name] if name in data else spark.createDataFrame([], LANDED_FILES)
+        return data[name] if name in data else no_rows(spark, LANDED_FILES)
     if path := parquet_path(spark, data, name):
         return spark.read.schema(LANDED_FILES).parquet(path)
     folder = Location(spark, f"{data}/{name}")
     if not folder.exists():
-        return spark.createDataFrame([], LANDED_FILES)
+        return no_rows(spark, LANDED_FILES)
     scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
     return describe_files(scanned.unionByName(_empty_files(scanned), allowMissingColumns=True), name)
 
@@ -65,8 +67,8 @@ def _subfolder_number(path: Column, name: str) -> Column:
 
 
 def _empty_files(scanned: DataFrame) -> DataFrame:
-    """Spark lists files of length 0 but doesn't scan them, and they too must be reported."""
-    listed = scanned.sparkSession.createDataFrame([(uri,) for uri in scanned.inputFiles()], "uri string")
+    """Spark lists files of length 0 but doesn't scan them. They too are reported, as arriving now."""
+    listed = scanned.sparkSession.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     listed = listed.select(F.regexp_replace(path, "^([^:/]+):///", "$1:/").alias("path"))
     return listed.join(scanned.select("path"), "path", "left_anti").select(

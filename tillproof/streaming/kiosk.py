@@ -40,10 +40,10 @@ def stream_kiosk_hourly_sales(
     spark: SparkSession, data: str, warehouse: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep sales per kiosk and UTC hour up to date. A reloaded row counts once, a corrected one again."""
-    rows = with_sale_time(stream_table(spark, data, KIOSK.table, settings).where(is_filled("transaction_id")))
+    rows = stream_table(spark, data, KIOSK.table, settings).where(is_filled("transaction_id"))
     new_sales = sightings(rows, ["transaction_id", "txn_time", "kiosk_id", "total"]).where("is_new")
-    increments = new_sales.select(
-        utc_hour_start(instant("txn_time")).alias("hour_start"),
+    increments = with_sale_time(new_sales).select(
+        utc_hour_start("sold_at").alias("hour_start"),
         "kiosk_id",
         F.lit(1).alias("transactions"),
         money("total").alias("revenue"),

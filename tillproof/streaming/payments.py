@@ -83,7 +83,7 @@ def stream_unmatched_payments(
     before, after = (
         hours * SECONDS_PER_HOUR for hours in (settings.order_hours_before_payment, settings.order_hours_after_payment)
     )
-    payments = _usable_events(spark, data, settings, [PAYMENT_SUCCEEDED]).select(
+    payments = _usable_events(spark, data, settings, [PAYMENT_SUCCEEDED], "amount_text").select(
         "event_id", "order_id", F.col("event_time").alias("paid_at"), payment_cents().alias("amount_cents")
     )
     orders = stream_table(spark, data, ORDERS.table, settings).where(is_filled("order_id"))
@@ -99,7 +99,7 @@ def stream_unmatched_payments(
                 arrivals.append(loaded, tag=tag)
             paid = rows.dropna(subset="event_id").select(*payments.columns).distinct()
             # Narrowed to the batch's orders, the stored arrivals are scanned but not shuffled.
-            listed = unsettled(paid, arrivals.read().join(paid.select("order_id"), "order_id", "left_semi"))
+            listed = unsettled(paid, arrivals.read().join(paid.select("order_id").distinct(), "order_id"))
             if unmatched.exists():
                 listed = listed.union(unsettled(unmatched.read(), loaded)).distinct()
             unmatched.replace(listed)
@@ -108,11 +108,11 @@ def stream_unmatched_payments(
     return read_or_empty(unmatched, payments.schema)
 
 
-def _usable_events(spark: SparkSession, data: str, settings: Settings, types: Sequence[str]) -> DataFrame:
-    """Events of these types that have an id, a readable ``event_time`` and an order id."""
+def _usable_events(spark: SparkSession, data: str, settings: Settings, types: Sequence[str], *fields: str) -> DataFrame:
+    """Events of these types that have an id, a readable ``event_time`` and an order id, with more payload fields."""
     events = stream_table(spark, data, PAYMENTS.table, settings).withColumn("event_time", epoch_instant("created"))
     usable = events.where(F.col("event_type").isin(*types) & is_filled("event_id") & F.col("event_time").isNotNull())
-    return with_payload_fields(usable).where(is_filled("order_id"))
+    return with_payload_fields(usable, "order_id", *fields).where(is_filled("order_id"))
 
 
 def _progress(moment: str, event_type: str) -> Column:

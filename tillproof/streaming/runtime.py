@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillproof.operators.joins import same_keys
+from tillproof.operators.summaries import no_rows
 from tillproof.session import is_local
 from tillproof.settings import Settings
 from tillproof.sources.landing import BINARY_FILES, describe_files
@@ -115,7 +116,7 @@ def read_or_empty(
     """The table, or no rows if nothing has arrived yet."""
     if table.exists():
         return table.read()
-    empty = table.spark.createDataFrame([], schema)
+    empty = no_rows(table.spark, schema)
     return finish(empty) if finish else empty
 
 
