@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import awkward
-from tests.support import Stopped, rows_of, write_tables
+from tests.support import Stopped, as_if_large, rows_of, write_tables
 from tillproof.jobs import JOBS
-from tillproof.operators import joins
 from tillproof.session import build_session
 from tillproof.storage.filesystem import Location
 
@@ -26,8 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # With one class loader, all tests share the code that Spark has generated.
-            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # No result may depend on the session's zone, so it is one with an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -59,11 +58,13 @@ def job_result(request, spark, folders):
     """A job's rows on a dataset. Small jobs mostly wait, so those of the module's tests run side by side."""
 
     def run(name: str, dataset: str) -> list[dict]:
-        return rows_of(JOBS[name](spark, folders[dataset]))
+        result = JOBS[name](spark, folders[dataset])
+        assert not re.search("CartesianProduct|NestedLoopJoin", result._jdf.queryExecution().sparkPlan().toString())
+        return rows_of(result)
 
     tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     wanted = [(test.callspec.params.get("name"), test.callspec.params.get("dataset")) for test in tests]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         started = {key: pool.submit(run, *key) for key in dict.fromkeys(wanted) if all(key)}
         yield lambda *key: started[key].result() if key in started else run(*key)
         pool.shutdown(cancel_futures=True)
@@ -75,14 +76,9 @@ def warehouse(tmp_path) -> str:
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    """Make joins go the way they would on large tables: no lookup is broadcast, and hot keys are sliced."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def nothing_is_small(spark):
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillproof.operators import joins
 from tillproof.settings import DEFAULTS
 from tillproof.sources.schemas import LANDED_FILES, TABLES
 from tillproof.sql_statements import statement_for
@@ -31,6 +34,27 @@ class Stopped(Exception):
     """Stands in for a run that is killed."""
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in options:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make joins go the way they would on large tables: no lookup is broadcast, and hot keys are sliced."""
+    with (
+        session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.multiple(joins, MAX_BROADCAST_FILE_BYTES=0, MAX_BROADCAST_ROWS=0, ROWS_PER_SLICE=5),
+    ):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """The rows under the table's schema. Absent columns are null, and times without a zone are UTC."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))

@@ -1,6 +1,7 @@
 """Estimates stay within their stated error of the exact answer."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from tests import by_hand
 from tests.expected_rows import thursday_on_or_before
 from tests.support import frames, read_rows, rows_of
-from tillproof.plans.modeling.marts import approx_weekly_key_counts, estimate_key_counts
+from tillproof.plans.modeling.key_counts import approx_weekly_key_counts, estimate_key_counts
+from tillproof.settings import DEFAULTS
 from tillproof.sources.schemas import RAW_TABLES
 
 on_all_datasets = pytest.mark.parametrize("dataset", ["typical", "awkward", "empty"])
@@ -110,6 +112,13 @@ def test_weekly_sketches_are_updated_without_the_earlier_rows(spark, folders, wa
     assert_estimates(estimate["customers"], [order["customer_id"] or None for order in in_range])
 
 
+def test_orders_dated_ahead_of_a_run_are_counted_once_their_day_has_passed(spark, folders, warehouse):
+    data = folders["awkward"]
+    early = rows_of(approx_weekly_key_counts(spark, data, warehouse, replace(DEFAULTS, today=date(2026, 2, 4))))
+    assert max(row["week_start"] for row in early) == date(2026, 1, 29)
+    assert_weekly_counts(rows_of(approx_weekly_key_counts(spark, data, warehouse)), read_rows(data, "order_rows"))
+
+
 @on_all_datasets
 @job("trial_sample")
 def test_sample_rows_are_table_rows(job_result, folders, name, dataset):

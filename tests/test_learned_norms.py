@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, frames, read_rows, rows_of
+from tests.support import as_if_large, assert_same_rows, frames, read_rows, rows_of
 from tillproof.plans.quality.kiosk_norms import kiosk_trade_patterns, kiosk_volume_forecast
 from tillproof.plans.quality.suspects import suspect_order_scores
 
@@ -129,3 +129,9 @@ def test_every_order_gets_a_finite_score(spark, folders, dataset):
     orders = by_hand.latest_orders(read_rows(folders[dataset], "order_rows"))
     assert sorted(row["order_id"] for row in scores) == sorted(orders)
     assert all(0 <= row["score"] < math.inf and row["reason"] for row in scores)
+
+
+def test_order_scores_are_the_same_when_no_lookup_is_broadcast(spark, folders):
+    broadcast = rows_of(suspect_order_scores(spark, folders["awkward"]))
+    with as_if_large(spark):
+        assert_same_rows(suspect_order_scores(spark, folders["awkward"]), broadcast)

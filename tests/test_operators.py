@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 from hashlib import sha256
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import edit_distance
 from tests.expected_rows import clip, components, one_edit_apart
-from tests.support import assert_same_rows, column_of, rows_of
+from tests.support import assert_same_rows, column_of, rows_of, session_options
 from tillproof.operators import joins
 from tillproof.operators.clipping import sigma_clip
 from tillproof.operators.clustering import cluster_histograms
 from tillproof.operators.components import component_roots
+from tillproof.operators.gaps import missing_number_runs
 from tillproof.operators.intervals import summarize_arrivals, without_arrival
 from tillproof.operators.key_tests import KeyTestFailed, require_key
 from tillproof.operators.ranking import exact_quantiles, number_rows
@@ -37,9 +38,8 @@ def words(seed, count, alphabet="ab😀", longest=7):
 
 @pytest.fixture
 def unmerged_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def test_rows_are_numbered_across_partitions_despite_a_flood_of_ties(spark, unmerged_partitions):
@@ -59,6 +59,14 @@ def test_exact_quantiles_span_blocks_of_values(spark):
     assert rows_of(exact_quantiles(frame(spark, value=[*values, None]), "value", fractions)) == [expected]
 
 
+def test_skipped_numbers_are_found_within_and_between_blocks(spark):
+    numbers = sorted({2**power + offset for power in range(2, 40) for offset in (-3, -1, power % 2, 4)})
+    rows = frame(spark, key=["a"] * len(numbers) * 2 + ["alone"], number=[*numbers, *numbers, 6])
+    runs = [(low + 1, high - 1) for low, high in pairwise(numbers) if high > low + 1]
+    expected = [{"key": "a", "gap_start": start, "gap_end": end} for start, end in runs]
+    assert_same_rows(missing_number_runs(rows, "key", "number"), expected)
+
+
 def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((1500, spoke) for spoke in range(1000, 1200)), (7000, 7000), (9001, 9000)]

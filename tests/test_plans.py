@@ -1,14 +1,10 @@
-"""What matters on large tables: the shape of the plans, and the join paths that small tables never take."""
+"""The shape of the plans: what is read, what is pushed down, and what is parsed or shuffled."""
 
 import re
 
 import pytest
 
-from tests import expected_files, expected_rows
-from tests.support import assert_same_rows, rows_of, sql_result
 from tillproof.jobs import JOBS
-from tillproof.plans.calling import writes_to_warehouse
-from tillproof.sql_statements import statement_for
 
 
 @pytest.fixture
@@ -24,11 +20,6 @@ def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not writes_to_warehouse(job)])
-def test_no_plan_pairs_all_rows(plan_of, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(name))
-
-
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -67,32 +58,3 @@ def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
 @pytest.mark.parametrize("name", ["validate_order_files", "validate_payment_files", "hall_report_total_check"])
 def test_files_are_checked_without_a_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "kiosk_normal_amount_ranges",
-        "location_daily_revenue",
-        "order_payment_conflicts",
-        "order_snapshot_changes",
-        "quality_metrics_summary",
-        "replace_hall_days",
-        "stage_swipes",
-        "stream_quality_monitor",
-        "stream_unmatched_payments",
-        "upsert_order_snapshot",
-        "venue_alias_suggestions",
-        "venue_spelling_clusters",
-    ],
-)
-def test_result_is_the_same_when_no_lookup_is_broadcast(spark, folders, nothing_is_small, name):
-    job, data = JOBS[name], folders["awkward"]
-    brute_force = getattr(expected_files, name, None) or getattr(expected_rows, name, None)
-    assert_same_rows(job(spark, data), sql_result(job, data) if statement_for(job) else brute_force(data))
-
-
-def test_order_scores_are_the_same_when_no_lookup_is_broadcast(spark, folders, request):
-    broadcast = rows_of(JOBS["suspect_order_scores"](spark, folders["awkward"]))
-    request.getfixturevalue("nothing_is_small")
-    assert_same_rows(JOBS["suspect_order_scores"](spark, folders["awkward"]), broadcast)

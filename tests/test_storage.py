@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import Stopped, column_of, rows_of
+from tests.support import Stopped, column_of, rows_of, session_options
 from tillproof.storage import stored_table
 from tillproof.storage.filesystem import Location
 from tillproof.storage.scratch import materialized, shared_folder
@@ -53,6 +53,21 @@ def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(table, rows):
     assert column_of(table.read(), "value") == [2, 5, 7, 8, 9]
 
 
+def test_reading_past_an_upsert_splits_a_hot_key(spark, table, rows, nothing_is_small, capsys):
+    history = spark.range(30_000, numPartitions=8)
+    table.replace(history.selectExpr("if(id % 10 = 0, string(id), 'hot') AS key", "hash(id) AS value"))
+    table.upsert(rows(**{"10": 1}), ["key"])
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_options(spark, small_partitions):
+        stored = table.read()
+        assert len(rows_of(stored)) == 30_000
+        stored.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_many_upserts_are_merged(table, rows, monkeypatch):
     monkeypatch.setattr(stored_table, "_MAX_LAYERS", 3)
     for value in range(6):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillproof.plans.calling import Job
 from tillproof.plans.ingest import audits, deliveries, editions, loads, merges, validation
-from tillproof.plans.modeling import marts, models, staging
+from tillproof.plans.modeling import key_counts, marts, models, staging
 from tillproof.plans.profiling import catalogue, kiosk, masters, orders, payments, swipes, venues
 from tillproof.plans.quality import (
     drift,
@@ -72,6 +72,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         orders.order_date_formats,
         orders.order_amount_quantiles,
         orders.duplicate_orders,
+        orders.order_number_gaps,
         orders.order_business_rules,
         orders.order_amount_rank,
         orders.order_amount_outliers,
@@ -123,7 +124,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         marts.location_daily_revenue,
         marts.plan_tender_violations,
         marts.plan_swipes_by_fiscal_week,
-        marts.approx_weekly_key_counts,
+        key_counts.approx_weekly_key_counts,
         models.build_and_test_models,
         staging.stage_orders,
         staging.stage_kiosk,

@@ -29,6 +29,7 @@ def forecast_counts(history: DataFrame, key: str, learn: tuple[date, date], pred
     if learn[0] > learn[1]:
         raise ValueError("there is no day to learn from")
     learned = history.where(F.col("day").between(*learn))
+    # One total per day of the span leaves the executors.
     totals = dict(learned.groupBy("day").agg(F.sum("count")).collect())
     days = [learn[0] + timedelta(days=offset) for offset in range((learn[1] - learn[0]).days + 1)]
     usual = _usual_weekday_totals({day: totals.get(day, 0) for day in days})

@@ -1,4 +1,4 @@
-"""Days and stretches of time in which nothing was recorded."""
+"""Gaps between neighbouring days, instants and serial numbers."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_number
 
+_BLOCK_BITS = 18
+
 
 def days_between(first: date, last: date) -> Column:
     """An array of all days from ``first`` to ``last``, both included."""
@@ -29,6 +31,23 @@ def missing_day_runs(rows: DataFrame, key: str, day: str, first: date, last: dat
     return runs.where(F.col("gap_start") <= F.col("gap_end"))
 
 
+def missing_number_runs(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Each key's runs of numbers that are skipped between its least and its greatest.
+
+    Returns the key, ``gap_start`` and ``gap_end``. Gaps are looked for within blocks of neighbouring
+    numbers and then between the blocks, so no task orders all numbers of a key.
+    """
+
+    def gaps(spans: DataFrame, first: str, last: str, *group: str) -> DataFrame:
+        next_first = F.lead(first).over(Window.partitionBy(*group).orderBy(first))
+        return spans.select(key, (F.col(last) + 1).alias("gap_start"), (next_first - 1).alias("gap_end"))
+
+    present = rows.select(key, number, F.shiftright(number, _BLOCK_BITS).alias("block")).distinct()
+    blocks = present.groupBy(key, "block").agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    runs = gaps(present, number, number, key, "block").union(gaps(blocks, "first", "last", key))
+    return runs.where(F.col("gap_start") <= F.col("gap_end"))
+
+
 def silences(rows: DataFrame, key: str, moment: str, hours: int) -> DataFrame:
     """Each key's neighbouring instants that lie more than ``hours`` apart.
 

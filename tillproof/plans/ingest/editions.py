@@ -25,7 +25,7 @@ def master_edition_changes(spark: SparkSession, data: Data) -> DataFrame:
         master: _differences(read_table(spark, data, master), parse_master(files, master), *schema.names)
         for master, schema in MASTER_TABLES.items()
     }
-    changes = join_lookup(stack(differences, "table_name"), _references(spark, data), "table_name", "record_id")
+    changes = join_lookup(stack(differences, "table_name"), _feed_rows(spark, data), "table_name", "record_id")
     return changes.fillna(0, "feed_rows")
 
 
@@ -51,7 +51,7 @@ def _differences(current: DataFrame, edition: DataFrame, key: str, *fields: str)
     return compared.select("record_id", change.alias("change"), "changed_fields").dropna(subset="change")
 
 
-def _references(spark: SparkSession, data: Data) -> DataFrame:
+def _feed_rows(spark: SparkSession, data: Data) -> DataFrame:
     """How many feed rows name each location and meal plan."""
     orders = ORDERS.read(spark, data)
     venues = with_location_id(orders.groupBy("venue").count(), read_table(spark, data, "locations"))

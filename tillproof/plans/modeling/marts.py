@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,6 @@ from tillproof.feeds import (
 from tillproof.functions.numbers import money, percent, ratio
 from tillproof.functions.text import blank_to_null, is_filled, is_true
 from tillproof.functions.times import instant, local_day, week_start
-from tillproof.operators.columns import distinct_sketch
 from tillproof.operators.deduplicate import latest_rows
 from tillproof.operators.joins import join_lookup
 from tillproof.operators.projection import evaluate_once
@@ -29,8 +26,6 @@ from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data, read_table
 from tillproof.storage.warehouse import MARTS, Warehouse
 
-WEEKLY_SKETCHES = "weekly_key_sketches"
-
 
 def location_daily_revenue(
     spark: SparkSession, data: Data, warehouse: str | None = None, settings: Settings = DEFAULTS
@@ -127,57 +122,5 @@ def plan_swipes_by_fiscal_week(spark: SparkSession, data: Data, settings: Settin
     )
 
 
-def approx_weekly_key_counts(
-    spark: SparkSession, data: Data, warehouse: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Estimated distinct orders and customers per fiscal week and to date, from stored sketches.
-
-    A later run reads only the orders loaded since the last one and merges them into their weeks'
-    sketches, so it suits an order table that only grows.
-    """
-    table = Warehouse(spark, warehouse).table(MARTS, WEEKLY_SKETCHES)
-    orders = ORDERS.read(spark, data)
-    stored = table.read() if table.exists() else None
-    if stored is not None:
-        last_load = stored.agg(F.max(F.unix_micros("last_loaded_at"))).first()[0]
-        if last_load is not None:
-            orders = orders.where(F.col("loaded_at") > F.timestamp_micros(F.lit(last_load)))
-    in_season = F.col("day").between(*settings.season)
-    weeks = evaluate_once(orders, day=ORDERS.day()).where(in_season).groupBy(_week_of_day(settings)).agg(
-        F.count("*").alias("row_count"),
-        distinct_sketch(blank_to_null("order_id")).alias("orders"),
-        distinct_sketch(blank_to_null("customer_id")).alias("customers"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    if stored is not None:
-        weeks = weeks.union(stored).groupBy("week_start").agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_union_agg("orders").alias("orders"),
-            F.hll_union_agg("customers").alias("customers"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-    table.replace(weeks)
-
-    # The window has a row per week.
-    to_date = Window.orderBy("week_start")
-    return table.read().select(
-        "week_start",
-        "row_count",
-        *(F.hll_sketch_estimate(key).alias(key) for key in ("orders", "customers")),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(key).over(to_date)).alias(f"{key}_to_date")
-            for key in ("orders", "customers")
-        ),
-    )
-
-
-def estimate_key_counts(spark: SparkSession, warehouse: str, first_week: date, last_week: date) -> DataFrame:
-    """Estimated distinct orders and customers of any range of weeks, from the stored sketches alone."""
-    weeks = Warehouse(spark, warehouse).table(MARTS, WEEKLY_SKETCHES).read()
-    return weeks.where(F.col("week_start").between(first_week, last_week)).agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(key)).alias(key) for key in ("orders", "customers"))
-    )
-
-
 def _week_of_day(settings: Settings) -> Column:
     return week_start("day", settings.week_start_day).alias("week_start")

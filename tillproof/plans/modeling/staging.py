@@ -2,6 +2,7 @@
 
 Each job writes its table, tests the written key and only then publishes it, replacing the last
 run's. Rows that can't be staged go to a quarantine table of the raw table's name, with the reason.
+Every file is sorted by time, so that a filter on a few days skips most of its pages.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def stage_orders(
         "copies",
         is_plausible(F.col("order_day"), F.col("amount"), settings).alias("is_valid"),
     )
-    return _publish(Warehouse(spark, warehouse), ORDERS, staged, raw, _blank_id(ORDERS))
+    return _publish(Warehouse(spark, warehouse), ORDERS, staged, "order_day", raw, _blank_id(ORDERS))
 
 
 def stage_kiosk(
@@ -84,7 +85,7 @@ def stage_kiosk(
         F.coalesce(blank_to_null("venue_name"), "location_name").alias("venue_name"),
         "copies",
     )
-    return _publish(Warehouse(spark, warehouse), KIOSK, staged, raw, _blank_id(KIOSK))
+    return _publish(Warehouse(spark, warehouse), KIOSK, staged, "sold_at", raw, _blank_id(KIOSK))
 
 
 def stage_payments(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def stage_payments(spark: SparkSession, data: Data, warehouse: str | None = None
         *(blank_to_null(field).alias(field) for field in ("order_id", "location_id", "customer_id")),
         "copies",
     )
-    return _publish(Warehouse(spark, warehouse), PAYMENTS, staged, raw, _blank_id(PAYMENTS))
+    return _publish(Warehouse(spark, warehouse), PAYMENTS, staged, "event_time", raw, _blank_id(PAYMENTS))
 
 
 def stage_swipes(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
@@ -127,19 +128,22 @@ def stage_swipes(spark: SparkSession, data: Data, warehouse: str | None = None)
         in_master.alias("in_master"),
         "copies",
     )
-    return _publish(Warehouse(spark, warehouse), SWIPES, staged, raw, reason)
+    return _publish(Warehouse(spark, warehouse), SWIPES, staged, "swipe_day", raw, reason)
 
 
 def _blank_id(feed: Feed) -> Column:
     return F.when(feed.has_blank_id(), "blank_id")
 
 
-def _publish(warehouse: Warehouse, feed: Feed, staged: DataFrame, raw: DataFrame, reason: Column) -> DataFrame:
+def _publish(
+    warehouse: Warehouse, feed: Feed, staged: DataFrame, time: str, raw: DataFrame, reason: Column
+) -> DataFrame:
     table = warehouse.table(STAGING, feed.name)
+    in_time_order = staged.sortWithinPartitions(time)
     set_aside = raw.where(reason.isNotNull()).withColumn("reason", reason)
     run_together(
         warehouse.spark,
-        lambda: table.replace_if(staged, lambda written: require_key(written, *STAGING_KEYS[feed.name])),
+        lambda: table.replace_if(in_time_order, lambda written: require_key(written, *STAGING_KEYS[feed.name])),
         lambda: warehouse.table(QUARANTINE, feed.table).replace(set_aside),
     )
     return table.read()

@@ -12,6 +12,7 @@ from tillproof.feeds import ORDERS, order_amount, order_money
 from tillproof.functions.numbers import rounded_percent, to_cents
 from tillproof.functions.text import is_blank
 from tillproof.functions.times import day_format
+from tillproof.operators.gaps import missing_number_runs
 from tillproof.operators.projection import evaluate_once
 from tillproof.operators.ranking import exact_quantiles, number_rows
 from tillproof.operators.summaries import distinct_counts, number_statistics, side_by_side
@@ -89,6 +90,20 @@ def duplicate_orders(spark: SparkSession, data: Data) -> DataFrame:
     return orders.where(F.col("duplicate_count") > 1)
 
 
+def order_number_gaps(spark: SparkSession, data: Data) -> DataFrame:
+    """Serial numbers that no order carries, which point to rows lost before the load.
+
+    An id such as 'ORD-0042' is number 42 of the ``series`` 'ORD-'. Ids of other forms have no number.
+    """
+    form = r"^(\D*+)(\d{1,12})\z"
+    numbered = ORDERS.read(spark, data).where(F.col("order_id").rlike(form)).select(
+        F.regexp_extract("order_id", form, 1).alias("series"),
+        F.regexp_extract("order_id", form, 2).try_cast("bigint").alias("number"),
+    )
+    gaps = missing_number_runs(numbered, "series", "number")
+    return gaps.withColumn("missing_orders", F.col("gap_end") - F.col("gap_start") + 1)
+
+
 def order_business_rules(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """How many orders break each rule on amounts and dates. Unreadable values are counted apart."""
     amount, day = F.col("amount"), F.col("day")

@@ -44,6 +44,7 @@ def payment_type_share(spark: SparkSession, data: Data) -> DataFrame:
 def orders_with_many_events(spark: SparkSession, data: Data, top: int = 20) -> DataFrame:
     """The orders with the most payment events, and the event types each has seen."""
     events = read_payments(spark, data, "order_id").dropna(subset="order_id")
+    # An order's set holds each type once, however many events it has, and shrinks before the shuffle.
     types = F.array_sort(F.collect_set("event_type"))
     orders = events.groupBy("order_id").agg(
         F.count("*").alias("event_count"),

@@ -61,6 +61,7 @@ def swipe_date_completeness(spark: SparkSession, data: Data, settings: Settings
     swipes = SWIPES.read(spark, data).where(F.col("report_date").between(first.isoformat(), last.isoformat()))
     reported = swipes.groupBy(SWIPES.day().alias("expected_day")).agg(F.count_distinct("site_id").alias("sites"))
     days = listed(spark, days_between(first, last), "expected_day").join(reported, "expected_day", "left")
+    # The window has a row per expected day.
     all_days = Window.partitionBy()
     return days.select(
         "expected_day",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillproof.feeds import ORDERS, is_plausible, latest_orders, order_money, with_location_id
@@ -52,11 +52,11 @@ def suspect_order_scores(
             order_money().alias("amount"),
         )
     )
-    scored = _with_surprises(_with_peers(_with_venue_norm(orders)), row_count(orders))
+    checked = orders.withColumn("passes_rules", is_plausible(F.col("order_day"), F.col("amount"), settings))
+    scored = _with_surprises(_with_peers(_with_venue_norm(checked)), row_count(orders))
 
     surprises = {reason: F.round(f"{reason}_surprise", 3) for reason in ("amount", "plan", "date")}
     score = F.greatest(*surprises.values())
-    passes_rules = is_plausible(F.col("order_day"), F.col("amount"), settings)
     return scored.select(
         "order_id",
         "location_id",
@@ -67,8 +67,8 @@ def suspect_order_scores(
         *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()),
         score.alias("score"),
         F.coalesce(*(F.when(surprise == score, reason) for reason, surprise in surprises.items())).alias("reason"),
-        passes_rules.alias("passes_rules"),
-        (passes_rules & is_true(score >= threshold)).alias("needs_review"),
+        "passes_rules",
+        (F.col("passes_rules") & is_true(score >= threshold)).alias("needs_review"),
     )
 
 
@@ -99,17 +99,27 @@ def _with_venue_norm(orders: DataFrame) -> DataFrame:
 
 
 def _with_peers(orders: DataFrame) -> DataFrame:
-    """Add the totals of the orders with the ``same_`` day, plan, delay, customer and habit (customer and plan)."""
+    """Add the totals of the orders with the ``same_`` day, plan, customer and habit (customer and plan).
+
+    ``as_delayed`` counts the orders that pass the rules and were loaded at least as late, or as early.
+    """
     totals = F.struct(F.count("*").alias("orders"), F.count("residual").alias("n"), F.sum("residual").alias("sum"))
-    keys = ["order_day", "plan", "load_delay"]
-    shared = materialize(orders.groupingSets([[key] for key in keys], *keys).agg(totals.alias("totals")))
     habits = materialize(orders.groupBy("customer_id", "plan").agg(totals.alias("same_habit")))
     sums = (F.sum(f"same_habit.{name}").alias(name) for name in ("orders", "n", "sum"))
     customers = habits.groupBy("customer_id").agg(F.struct(*sums).alias("same_customer"))
-
     joined = join_lookup(orders, join_lookup(habits, customers, "customer_id"), "customer_id", "plan")
-    for key in keys:
-        joined = join_lookup(joined, shared.dropna(subset=key).select(key, F.col("totals").alias(f"same_{key}")), key)
+
+    # The windows have a row per day of delay.
+    tails = (F.sum("passing").over(Window.orderBy(order("load_delay"))) for order in (F.asc, F.desc))
+    lookups = {
+        "order_day": F.col("totals").alias("same_order_day"),
+        "plan": F.col("totals").alias("same_plan"),
+        "load_delay": F.least(*tails).alias("as_delayed"),
+    }
+    by_each_key = orders.groupingSets([[key] for key in lookups], *lookups)
+    groups = materialize(by_each_key.agg(totals.alias("totals"), F.count_if("passes_rules").alias("passing")))
+    for key, looked_up in lookups.items():
+        joined = join_lookup(joined, groups.dropna(subset=key).select(key, looked_up), key)
     return joined
 
 
@@ -130,7 +140,7 @@ def _with_surprises(orders: DataFrame, all_orders: Column) -> DataFrame:
         {
             "amount_surprise": deviations**2 / (2 * math.log(10)),
             "plan_surprise": F.abs(F.log10(plan_chance)),
-            # A wrong year, or a swapped day and month, shows as a load delay that few orders share.
-            "date_surprise": F.abs(F.log10(F.col("same_load_delay.orders") / all_orders)),
+            # A wrong year, or a swapped day and month, shows as a load delay that few orders reach.
+            "date_surprise": F.abs(F.log10((F.col("as_delayed") + (~F.col("passes_rules")).cast("int")) / all_orders)),
         }
     )

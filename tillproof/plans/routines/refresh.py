@@ -143,6 +143,9 @@ class _Refresh:
             replace_reported_days(table, spread_if_small(files), feed)
         else:
             load_feed(self.warehouse, feed, files)
+            return
+        # The later steps scan the table several times, so its replaced rows are dropped once here.
+        table.replace(table.read())
 
 
 def _log(rows: DataFrame, subject: str, **measures: Column) -> DataFrame:

@@ -72,10 +72,10 @@ def data_profile_report(
 
 def _summarize(section: Section, rows: DataFrame) -> _Outcome:
     as_text = [_as_text(field) for field in rows.schema]
+    drawn = [F.expr(sql).cast("string").alias(label) for label, sql in section.findings.items()]
     if not section.order_by:
-        return _Outcome(section, rows.select(*as_text).first().asDict(), [], [])
-    aggregates = {"rows": "count(*)", **section.findings}
-    findings = rows.agg(*(F.expr(sql).cast("string").alias(label) for label, sql in aggregates.items())).first()
+        return _Outcome(section, rows.select(*as_text, *drawn).first().asDict(), [], [])
+    findings = rows.agg(F.count("*").cast("string").alias("rows in the result"), *drawn).first()
     top = rows.orderBy(*map(F.expr, section.order_by)).limit(ROWS_SHOWN).select(*as_text)
     return _Outcome(section, findings.asDict(), rows.columns, top.collect())
 

@@ -16,7 +16,8 @@ class Section:
     """A job's result in the report.
 
     ``order_by`` puts the rows worth showing first. ``findings`` maps a label to a SQL aggregate over
-    the whole result. A section without an order has one row, and each of its columns is a finding.
+    the whole result. A section without an order has one row: each of its columns is a finding, and
+    ``findings`` are plain expressions over them.
     """
 
     title: str
@@ -29,6 +30,10 @@ def _share(part: str, condition: str) -> str:
     return f"round(try_divide(100 * coalesce(sum({part}) FILTER (WHERE {condition}), 0), sum({part})), 2)"
 
 
+def _percentages(total: str, *parts: str) -> dict[str, str]:
+    return {f"{part} (%)": f"round(try_divide(100 * {part}, {total}), 2)" for part in parts}
+
+
 def _list(value: str, condition: str) -> str:
     return f"array_join(sort_array(collect_list({value}) FILTER (WHERE {condition})), ', ')"
 
@@ -124,7 +129,11 @@ CHAPTERS = {
         ),
     ],
     "Payments": [
-        Section("Basic statistics", payments.profile_payments),
+        Section(
+            "Basic statistics",
+            payments.profile_payments,
+            findings=_percentages("total_events", "has_order_id", "has_location_id", "has_customer_id"),
+        ),
         Section(
             "Event types",
             payments.payment_type_share,
@@ -141,7 +150,11 @@ CHAPTERS = {
         Section("Reconciliation with orders", reconciliation.payment_reconciliation_rate),
     ],
     "Dining hall swipes": [
-        Section("Basic statistics", swipes.profile_swipes),
+        Section(
+            "Basic statistics",
+            swipes.profile_swipes,
+            findings=_percentages("total_rows", "blank_dates", "blank_plan_ids", "blank_swipes"),
+        ),
         Section(
             "Swipes per plan",
             swipes.swipes_by_plan,
@@ -169,9 +182,7 @@ CHAPTERS = {
         ),
     ],
     "Across feeds": [
-        Section(
-            "Freshness", volumes.feed_freshness, ("feed",), {"most days behind": "max(past_days_behind)"}
-        ),
+        Section("Freshness", volumes.feed_freshness, ("feed",), {"most days behind": "max(past_days_behind)"}),
         Section(
             "Transactions and revenue",
             reconciliation.cross_feed_totals,

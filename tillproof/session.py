@@ -19,8 +19,9 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Many jobs read a feed the same way, and code that is already compiled runs at full speed at once.
+    # Many jobs read a feed the same way. A larger cache and one class loader let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillproof.operators.joins import join_lookup
+from tillproof.operators.joins import same_keys
 from tillproof.storage.filesystem import Location
 
 # After this many upserts the table is rewritten, so that reading it stays cheap.
@@ -37,6 +37,10 @@ class _Manifest:
     ledgers: list[str] = field(default_factory=list)
     tag: str | None = None
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
+
 
 class StoredTable:
     """The table in ``folder``. A DataFrame read from it keeps its rows whatever is written later.
@@ -102,7 +106,7 @@ class StoredTable:
         version, old = self._current()
         if old is None:
             return self.replace(rows, ledger, tag)
-        added = self._write(rows.to(StructType.fromJson(old.schema)))
+        added = self._write(rows.to(old.columns))
         # Rows appended over an upsert must hide nothing, so the layers below are merged first.
         base = old.layers[0] if len(old.layers) == 1 else self._write(self._rows(old))
         ledgers = old.ledgers + self._write(ledger)
@@ -119,20 +123,19 @@ class StoredTable:
         layers = old.layers
         if len(layers) >= _MAX_LAYERS or (len(layers) > 1 and old.keys != list(keys)):
             layers = [self._write(self._rows(old))]
-        added = self._write(rows.to(StructType.fromJson(old.schema)))
+        added = self._write(rows.to(old.columns))
         self._publish(version, replace(old, layers=[*layers, added], keys=list(keys), tag=tag))
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
-        layers = [self._scan(paths, StructType.fromJson(manifest.schema)) for paths in manifest.layers]
+        layers = [self._scan(paths, manifest.columns) for paths in manifest.layers]
         if len(layers) == 1:
             return layers[0]
-        # Structs are equal even where their fields are null.
-        key = F.struct(*manifest.keys)
-        keyed = [rows.withColumns({"_key": key, "_layer": F.lit(number)}) for number, rows in enumerate(layers)]
-        newest = reduce(DataFrame.union, keyed[1:]).groupBy("_key").agg(F.max("_layer").alias("_newest"))
-        older = join_lookup(reduce(DataFrame.union, keyed[:-1]), newest, "_key")
-        is_current = F.col("_layer") >= F.coalesce("_newest", F.lit(0))
-        return older.where(is_current).drop("_key", "_layer", "_newest").unionByName(layers[-1])
+        layers = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
+        newest = reduce(DataFrame.union, layers[1:]).groupBy(*manifest.keys).agg(F.max("_layer").alias("_newest"))
+        # A null-safe join shuffles both of its sides afresh, so adaptive execution can split a hot key.
+        hidden = same_keys("rows", "newest", manifest.keys) & (F.col("_layer") < F.col("_newest"))
+        older = reduce(DataFrame.union, layers[:-1]).alias("rows")
+        return older.join(newest.alias("newest"), hidden, "left_anti").union(layers[-1]).drop("_layer")
 
     def _write(self, rows: DataFrame | None) -> list[str]:
         if rows is None:
