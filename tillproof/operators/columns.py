@@ -65,11 +65,20 @@ def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*map(estimate, rows.columns)).alias("columns")).select(F.inline("columns"))
 
 
-def profile_shapes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each shape of value occurs in each text column, with the least value as example."""
-    cells = unpivot_structs(rows, "column_name", {name: {"value": F.col(name)} for name in columns})
-    shapes = cells.groupBy("column_name", value_shape("value").alias("shape")).agg(
-        F.count("*").alias("row_count"), F.min("value").alias("example")
+def profile_shapes(rows: DataFrame, varied: Sequence[str], repetitive: Sequence[str]) -> DataFrame:
+    """How often each shape of value occurs in each text column, with the least value as example.
+
+    Finding the least text takes a sort, so the values of ``repetitive`` columns are counted first.
+    For ``varied`` columns, such as ids, that would only add a shuffle.
+    """
+
+    def cells(columns: Sequence[str]) -> DataFrame:
+        return rows.unpivot([], list(columns), "column_name", "value")
+
+    counted = cells(repetitive).groupBy("column_name", "value").count()
+    values = cells(varied).withColumn("count", F.lit(1)).union(counted)
+    shapes = values.groupBy("column_name", value_shape("value").alias("shape")).agg(
+        F.sum("count").alias("row_count"), F.min("value").alias("example")
     )
     pct_of_rows = percent("row_count", row_count(rows)).alias("pct_of_rows")
     return shapes.select("column_name", "shape", "row_count", pct_of_rows, "example")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillproof.storage.filesystem import input_bytes
 from tillproof.storage.scratch import materialize
 
-MAX_BROADCAST_FILE_BYTES = 16 * 2**20
+MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
 
 # A key with more rows than this is joined in several slices.

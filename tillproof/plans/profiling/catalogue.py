@@ -25,8 +25,8 @@ from tillproof.sources.tables import Data, MissingInput, has_table, read_as_stor
 from tillproof.storage.scratch import materialize
 
 FORMATTED_COLUMNS = {
-    "order_rows": ("order_id", "order_date", "total"),
-    "kiosk_txns": ("txn_time", "kiosk_id", "total"),
+    "order_rows": {"varied": ["order_id"], "repetitive": ["order_date", "total"]},
+    "kiosk_txns": {"varied": ["txn_time"], "repetitive": ["kiosk_id", "total"]},
 }
 
 
@@ -66,7 +66,7 @@ def inferred_column_types(spark: SparkSession, data: Data) -> DataFrame:
 def value_format_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Which formats occur in the id, date and money columns, and how often."""
     shapes = {
-        table: profile_shapes(read_table(spark, data, table), columns) for table, columns in FORMATTED_COLUMNS.items()
+        table: profile_shapes(read_table(spark, data, table), **columns) for table, columns in FORMATTED_COLUMNS.items()
     }
     return stack(shapes, "table_name")
 
