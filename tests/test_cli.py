@@ -54,7 +54,9 @@ def test_validate_gives_verdicts_and_an_exit_code_and_loads_nothing(landing, tmp
 def test_loaded_tables_can_be_profiled_under_other_settings(landing, tmp_path, warehouse, capsys):
     assert main(["load", "--data", str(landing), "--warehouse", warehouse]) == 0
     assert main(["load-reports", "--data", str(landing), "--warehouse", warehouse]) == 0
-    assert "|swipes|1|1|s_2026_02_03.csv|loaded|1|" in printed(capsys)
+    output = printed(capsys)
+    assert "|swipes|1|1|s_2026_02_03.csv|loaded|1|" in output
+    assert "|swipes|NULL|1|NULL|missing|NULL|2026-02-04|" in output
 
     (tmp_path / "strict.toml").write_text("[rules]\nmax_amount = 30\n")
     options = ["--settings", str(tmp_path / "strict.toml"), "--today", "2026-02-08", "--csv", str(tmp_path / "out")]
@@ -104,6 +106,23 @@ def test_failed_model_test_sets_the_exit_code(spark, folders, warehouse, capsys)
     assert "|keyed_orders|order_id|not_null|view|" in printed(capsys)
 
 
+def test_own_models_are_built_and_reached_by_sql(spark, folders, tmp_path, warehouse, capsys):
+    (tmp_path / "models.toml").write_text('[models.plans]\nsql = "SELECT count(*) AS listed FROM {meal_plans}"\n')
+    options = ["--data", folders["awkward"], "--warehouse", warehouse, "--project", str(tmp_path / "models.toml")]
+    assert main(["run-models", *options]) == 0
+    spark.catalog.dropTempView("plans")
+    assert main(["sql", "SELECT listed FROM plans", *options]) == 0
+    assert "|4|" in printed(capsys)
+
+
+@pytest.mark.parametrize("text", ["[rule]\nmax_amount = 5", "[rules]\nmax_amont = 5", "[calendar]\nload_days = 0"])
+def test_mistaken_settings_are_refused(tmp_path, capsys, text):
+    (tmp_path / "settings.toml").write_text(text)
+    with pytest.raises(SystemExit):
+        main(["validate", "--data", str(tmp_path), "--settings", str(tmp_path / "settings.toml")])
+    assert "unusable settings" in capsys.readouterr().err
+
+
 def test_missing_input_and_missing_warehouse_are_reported(spark, tmp_path, warehouse, capsys):
     assert main(["load", "--data", str(tmp_path), "--warehouse", warehouse]) == 2
     assert "no file of the orders feed" in capsys.readouterr().err

@@ -4,10 +4,12 @@ import json
 import random
 from dataclasses import replace
 from pathlib import Path
+from queue import Queue
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQueryListener
 
 from tests import awkward, expected_files
 from tests.support import arrow_table, assert_same_rows, land_files, landed, rows_of, sql_result, write_tables
@@ -76,3 +78,22 @@ def test_kiosk_files_stream_from_a_folder_and_the_least_file_id_wins(spark, tmp_
     # The second file is cut off on purpose.
     assert run(landed(5, "k.json", sales("a", "b")), landed(6, "k.json", sales("x")[:-1])) == {"a": 5, "b": 5}
     assert run(landed(2, "k.json", sales("b")), landed(9, "k.json", sales("a", "c"))) == {"a": 5, "b": 2, "c": 9}
+
+
+def test_listener_hears_of_the_monitors_alerts(spark, folders):
+    heard = Queue()
+
+    class Listener(StreamingQueryListener):
+        onQueryStarted = onQueryTerminated = staticmethod(lambda event: None)
+
+        def onQueryProgress(self, event):
+            if metrics := event.progress.observedMetrics.get("kiosk_load_quality"):
+                heard.put(metrics.alerts)
+
+    listener = Listener()
+    spark.streams.addListener(listener)
+    try:
+        loads = rows_of(JOBS["stream_quality_monitor"](spark, folders["awkward"]))
+        assert heard.get(timeout=30) == sum(load["alert"] for load in loads) > 0
+    finally:
+        spark.streams.removeListener(listener)

@@ -45,9 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillproof").setLevel(logging.INFO)
-    settings = load_settings(options.settings)
-    if options.today:
-        settings = dataclasses.replace(settings, today=options.today)
+    try:
+        settings = load_settings(options.settings, options.today)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"unusable settings: {error}")
     try:
         return 0 if options.command(build_session(options.master), options, settings) else 1
     except (KeyTestFailed, MissingInput) as error:
@@ -73,7 +74,9 @@ def _parser() -> Parser:
         return added
 
     add("run", _run, needs=["--data"], takes=["--warehouse"]).add_argument("job", choices=JOBS, metavar="JOB")
-    add("sql", _sql, needs=["--data"], takes=["--warehouse"]).add_argument("statement")
+    sql = add("sql", _sql, needs=["--data"], takes=["--warehouse"])
+    sql.add_argument("statement")
+    sql.add_argument("--project", help="TOML file of models to offer as well, as they were last built")
     add("validate", _validate, needs=["--data"])
     add("load", _load)
     hall = add("load-reports", _load_reports)
@@ -112,6 +115,9 @@ def _run(spark: SparkSession, options: Options, settings: Settings) -> bool:
 def _sql(spark: SparkSession, options: Options, settings: Settings) -> bool:
     """Run a Spark SQL statement over the tables. SHOW VIEWS lists them."""
     register_views(spark, options.data, options.warehouse)
+    if options.project:
+        project = models.read_project(options.project)
+        models.run_models(spark, options.data, Warehouse(spark, options.warehouse), project, rebuild=False)
     _output(spark.sql(options.statement), options)
     return True
 
@@ -143,8 +149,8 @@ def _load_reports(spark: SparkSession, options: Options, settings: Settings) ->
         loads.load_hall_reports_by_name(spark, options.data, options.warehouse, settings, options.replace)
     else:
         loads.load_hall_reports(spark, options.data, options.warehouse, settings)
-    files = loads.load_report(spark, options.warehouse, settings).where(F.col("feed") == "swipes")
-    _output(files, options, "status = 'loaded'", "status", "file_id")
+    files = loads.hall_load_report(spark, options.data, options.warehouse, settings)
+    _output(files, options, "status = 'loaded'", "status", "site_id", "file_day")
     return True
 
 

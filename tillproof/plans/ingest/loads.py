@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillproof.feeds import payment_cents, with_payload_fields
 from tillproof.functions.times import file_day
 from tillproof.operators.projection import spread_if_small
-from tillproof.operators.summaries import stack
+from tillproof.operators.summaries import stack, union_all
+from tillproof.plans.ingest.audits import missing_files
 from tillproof.plans.ingest.raw_tables import (
     files_to_load,
     load_feed,
@@ -177,6 +178,15 @@ def load_report(spark: SparkSession, warehouse: str, settings: Settings = DEFAUL
     return stack(ledgers, "feed")
 
 
+def hall_load_report(spark: SparkSession, data: Data, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The :func:`load_report` of the dining halls, with a 'missing' row for each report that a site owes."""
+    feed = settings.feeds["swipes"]
+    loaded = load_report(spark, warehouse, settings).where(F.col("feed") == feed.name)
+    owed = missing_files({feed.name: read_landed_files(spark, data, feed.files)}, settings)
+    missing = owed.select("feed", "site_id", "file_day", F.lit("missing").alias("status"))
+    return union_all([loaded.withColumn("file_day", file_day("file_name")), missing])
+
+
 def _load_all_files(spark: SparkSession, data: Data, warehouse: Warehouse, feed: FileFeed) -> DataFrame:
     load_feed(warehouse, feed, files_to_load(read_landed_files(spark, data, feed.files), feed))
     return _rows_from_files(warehouse, feed)

@@ -88,11 +88,16 @@ class Settings:
         return DayRange(self.today - timedelta(days=self.load_days), self.yesterday)
 
 
-def load_settings(path: str | None = None) -> Settings:
-    """The default settings, overridden by the TOML file at ``path`` if one is given."""
+def load_settings(path: str | None = None, today: date | None = None) -> Settings:
+    """The default settings, overridden by the TOML file at ``path`` and by ``today`` if they are given."""
     values = tomllib.loads(resources.files(__package__).joinpath("defaults.toml").read_text("utf-8"))
     if path is not None:
-        values = _overlay(values, tomllib.loads(Path(path).read_text("utf-8")))
+        changes = tomllib.loads(Path(path).read_text("utf-8"))
+        if unknown := sorted(changes.keys() - values.keys()):
+            raise ValueError(f"{path} has unknown sections: {unknown}")
+        values = _overlay(values, changes)
+    if today is not None:
+        values = _overlay(values, {"calendar": {"today": today}})
     feeds = {name: FileFeed(name, **options) for name, options in values["feeds"].items()}
     return Settings(**values["calendar"], **values["rules"], **values["streams"], feeds=feeds)
 

@@ -64,7 +64,8 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count the faults in each hourly kiosk load as it arrives, with an ``alert`` if there are too many.
 
-    Blank venues are counted but expected, so they don't make a row faulty.
+    Blank venues are counted but expected, so they don't make a row faulty. Each batch reports its
+    ``alerts`` as the observed metric 'kiosk_load_quality', for a streaming query listener to pass on.
     """
     rows = stream_table(spark, data, KIOSK.table, settings)
     rows = flag_matches(rows, "kiosk_id", read_table(spark, data, "locations"), "location_id", "is_mapped")
@@ -82,4 +83,6 @@ def stream_quality_monitor(
         F.count_if(is_faulty).alias("faulty_rows"),
     )
     judged = loads.withColumn("alert", F.col("faulty_rows") * 100 > F.col("row_count") * settings.alert_fault_pct)
-    return keep_current(Warehouse(spark, warehouse).table(MARTS, "kiosk_load_quality"), judged, ["load_hour"], settings)
+    observed = judged.observe("kiosk_load_quality", F.count_if("alert").alias("alerts"))
+    table = Warehouse(spark, warehouse).table(MARTS, "kiosk_load_quality")
+    return keep_current(table, observed, ["load_hour"], settings)

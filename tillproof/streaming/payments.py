@@ -76,7 +76,8 @@ def stream_unmatched_payments(
 
     A stream-stream outer join needs a watermark and would drop late rows. Instead each batch adds
     its orders to a stored summary of arrivals, strikes the listed payments that they settle, and
-    lists its own payments that no arrival settles. Replaying a batch changes nothing.
+    lists its own payments that no arrival settles. So a payment is listed at once, and may still be
+    struck while its order can arrive in time. Replaying a batch changes nothing.
     """
     store = Warehouse(spark, warehouse)
     arrivals, unmatched = store.table(STAGING, "order_arrivals"), store.table(MARTS, "unmatched_payments")
