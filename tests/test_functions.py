@@ -57,6 +57,11 @@ def test_days_and_instants_are_read_strictly(spark, any_ansi_mode):
     assert apply(spark, times.instant, awkward.KIOSK_TIMES) == list(map(by_hand.instant, awkward.KIOSK_TIMES))
 
 
+def test_day_of_an_instant_is_its_utc_date(spark, any_ansi_mode):
+    moments = {value: by_hand.instant(value) for value in awkward.KIOSK_TIMES}
+    assert_reads(spark, times.instant_day, {value: moment and moment.date() for value, moment in moments.items()})
+
+
 def test_time_without_a_zone_is_utc(spark):
     assert_reads(spark, times.instant, {"2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30)})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.numbers import money, number, whole_number, without_currency_marks
 from tillproof.functions.text import is_blank, is_filled, is_true, venue_key
-from tillproof.functions.times import epoch_instant, instant, iso_day, mixed_format_day, utc_day
+from tillproof.functions.times import epoch_instant, instant, instant_day, iso_day, mixed_format_day, utc_day
 from tillproof.operators.deduplicate import latest_rows
 from tillproof.operators.joins import flag_matches, join_lookup
 from tillproof.operators.json_fields import with_scalars
@@ -166,7 +166,7 @@ KIOSK = Feed(
     table="kiosk_txns",
     id=lambda: F.col("transaction_id"),
     has_blank_id=lambda: is_blank("transaction_id"),
-    day=lambda: utc_day(instant("txn_time")),
+    day=lambda: instant_day("txn_time"),
     value=lambda: number("total"),
     link="kiosk_id",
     master="locations",

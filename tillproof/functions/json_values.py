@@ -124,4 +124,5 @@ def _unmarked(text: Column) -> Column:
         restored = F.regexp_replace(marked, f'"?{_MARK}([-+.0-9eE]+)"?', "$1")
         return F.when(marked.contains(_MARK), restored).otherwise(marked)
 
+    # As the argument of a lambda, the text is looked up once although it is used twice.
     return F.transform(F.array(text), restore)[0]

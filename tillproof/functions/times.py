@@ -70,6 +70,13 @@ def instant(text: ColumnOrName) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def instant_day(text: ColumnOrName) -> Column:
+    """The UTC date of an :func:`instant`. The usual spelling gives it away at half the cost."""
+    text = as_column(text)
+    is_plain_utc = text.rlike(rf"{_ISO_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z")
+    return F.when(is_plain_utc, text.try_cast("date")).otherwise(utc_day(instant(text)))
+
+
 def epoch_instant(seconds: ColumnOrName) -> Column:
     """Seconds since 1970 as an instant. Values past the year 9999, such as milliseconds, are null."""
     seconds = as_column(seconds)

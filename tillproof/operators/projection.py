@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillproof.functions.text import named
 from tillproof.storage.filesystem import input_bytes
 
-_SMALL_INPUT_BYTES = 32 * 2**20
+_SMALL_INPUT_BYTES = 16 * 2**20
 _TINY_INPUT_BYTES = 256 * 2**10
 
 

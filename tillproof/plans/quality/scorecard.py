@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillproof.feeds import FEEDS, Feed, feed_names, is_plausible, per_feed
+from tillproof.feeds import FEEDS, Feed, is_plausible, per_feed
 from tillproof.functions.numbers import percent, ratio
 from tillproof.operators.summaries import side_by_side, union_all, unpivot_structs
 from tillproof.settings import DEFAULTS, Settings
@@ -79,13 +79,11 @@ def count_faults(spark: SparkSession, data: Data, settings: Settings) -> DataFra
         F.max(F.when(day <= settings.today, day)).alias("latest_day"),
     )
 
-    def ids(feed: Feed) -> DataFrame:
-        return feed.read(spark, data).select(feed.id().alias("id"), feed.has_blank_id().alias("blank_id"))
+    def distinct_ids(feed: Feed) -> DataFrame:
+        ids = feed.read(spark, data).select(feed.id().alias("id"), feed.has_blank_id().alias("blank_id")).distinct()
+        return ids.agg(F.count("id").alias("distinct_ids"), F.count_if(~F.col("blank_id")).alias("distinct_filled_ids"))
 
-    distinct = per_feed(FEEDS, ids).dropna(subset="id").distinct().groupBy("feed").agg(
-        F.count("*").alias("distinct_ids"), F.count_if(~F.col("blank_id")).alias("distinct_filled_ids")
-    )
-    counts = side_by_side(feed_names(spark), faults, distinct, keys=["feed"]).fillna(0)
+    counts = side_by_side(faults, per_feed(FEEDS, distinct_ids), keys=["feed"]).fillna(0)
     return counts.withColumn("repeated_id", F.col("rows") - F.col("blank_id") - F.col("distinct_filled_ids"))
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
 from tillproof.feeds import FEEDS, PAYLOAD_FIELDS, PAYMENTS, with_payload_fields
-from tillproof.plans.calling import call_job, writes_to_warehouse
+from tillproof.plans.calling import call_job
+from tillproof.plans.quality.scorecard import count_faults, issue_register, list_issues, quality_scorecard, score_feeds
 from tillproof.plans.routines.report_sections import CHAPTERS, Section
 from tillproof.session import run_concurrently
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data, read_table
 from tillproof.storage.filesystem import Location
-from tillproof.storage.scratch import materialized
+from tillproof.storage.scratch import materialize, materialized
 from tillproof.storage.warehouse import MARTS, Warehouse, export_csv
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def data_profile_report(
     """Run every profile, store and export each result, write the report, and return its findings.
 
     The report and the CSV folders land in a new folder under ``exports/data_profile``. The payment
-    payloads, which most sections need, are parsed only once.
+    payloads are parsed only once, and the scorecard and the issues share one count of faults.
     """
     store = Warehouse(spark, warehouse)
     folder = store.new_export_folder("data_profile")
@@ -54,12 +55,14 @@ def data_profile_report(
     flattened = with_payload_fields(tables[PAYMENTS.table], *PAYLOAD_FIELDS).drop("payload")
     with materialized(spark, flattened) as payments:
         tables[PAYMENTS.table] = payments
+        faults = materialize(count_faults(spark, tables, settings))
+        from_faults = {quality_scorecard: score_feeds(faults, settings), issue_register: list_issues(faults)}
 
         def run(section: Section) -> _Outcome:
-            name = section.job.__name__
-            rows = call_job(section.job, spark, tables, store.root, settings)
-            stored = rows if writes_to_warehouse(section.job) else store.publish(MARTS, name, rows)
-            export_csv(stored, f"{folder}/{name}")
+            job = section.job
+            rows = from_faults[job] if job in from_faults else call_job(job, spark, tables, store.root, settings)
+            stored = store.publish(MARTS, job.__name__, rows)
+            export_csv(stored, f"{folder}/{job.__name__}")
             return _summarize(section, stored)
 
         outcomes = iter(run_concurrently(spark, run, sections, at_once=8))
