@@ -2,9 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support import land_files, landed
 from tillproof.jobs import JOBS
+from tillproof.sources.landing import read_landed_files
+from tillproof.sources.records import newest_files
 
 
 @pytest.fixture
@@ -16,6 +20,10 @@ def plan_of(spark, folders, capsys):
     return explain
 
 
+def pushed_filters(plan: str) -> str:
+    return " ".join(re.findall(r"PushedFilters: (.*)", plan))
+
+
 def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -45,7 +53,22 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
     ],
 )
 def test_filters_reach_the_scan(plan_of, name, pushed):
-    assert any(pushed in line for line in plan_of(name).splitlines() if line.startswith("PushedFilters"))
+    assert pushed in pushed_filters(plan_of(name))
+
+
+def test_files_that_arrived_before_the_chosen_ones_are_not_read(spark, folders, tmp_path, nothing_is_small, capsys):
+    land_files(tmp_path, "order_files", [landed(1, "o_2026_02_09.csv", "Order ID")])
+    for data, arrival in ((folders["awkward"], "arrived_at"), (str(tmp_path), "modificationTime")):
+        newest_files(read_landed_files(spark, data, "order_files")).explain("formatted")
+        assert f"GreaterThanOrEqual({arrival}," in pushed_filters(capsys.readouterr().out)
+
+
+def test_staged_files_are_in_time_order_and_have_statistics_to_skip_by(spark, folders):
+    for uri in JOBS["stage_kiosk"](spark, folders["awkward"]).inputFiles():
+        file = pq.ParquetFile(uri.removeprefix("file:"))
+        times = file.read()["sold_at"].drop_null().to_pylist()
+        assert times == sorted(times)
+        assert file.metadata.row_group(0).column(file.schema.names.index("sold_at")).statistics.has_min_max
 
 
 @pytest.mark.parametrize("name", ["profile_payments", "order_payment_reconciliation", "validate_kiosk_files"])

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests import by_hand, expected_files
+from tests import awkward, by_hand, expected_files
 from tests.support import Stopped, assert_same_rows, column_of, read_rows, rows_of, sql_result, write_tables
 from tillproof.jobs import JOBS
+from tillproof.operators.key_tests import KeyTestFailed
+from tillproof.plans.modeling import staging
 from tillproof.plans.routines.daily import daily_load_and_test
 from tillproof.plans.routines.refresh import STEPS, full_refresh_run
 from tillproof.plans.routines.report import data_profile_report
@@ -66,6 +68,19 @@ def test_refresh_holds_back_failing_files_resumes_and_scores_what_it_loaded(
     assert sorted(Path(warehouse).rglob("*.json")) == writes
 
 
+def test_refresh_without_master_files_uses_the_tables_and_scores_nothing_if_rows_are_lost(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    data = write_tables(tmp_path / "data", awkward.tables() | {"master_files": []})
+    latest_sales = staging.latest_sales
+    monkeypatch.setattr(staging, "latest_sales", lambda sales: latest_sales(sales).where("transaction_id != 'T-hot'"))
+    with pytest.raises(KeyTestFailed, match="kiosk"):
+        full_refresh_run(spark, data, warehouse)
+    store = Warehouse(spark, warehouse)
+    assert_same_rows(store.table(RAW, "locations").read(), read_rows(data, "locations"))
+    assert not store.table(MARTS, "quality_scorecard").exists()
+
+
 def test_report_stores_exports_and_describes_every_section(spark, folders, warehouse):
     data, store = folders["awkward"], Warehouse(spark, warehouse)
     returned = rows_of(data_profile_report(spark, data, warehouse))

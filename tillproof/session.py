@@ -19,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default encoding of timestamps has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Many jobs read a feed the same way. A larger cache and one class loader let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
