@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # No result may depend on the session's zone, so it is one with an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # Nor on the JVM's charset, which is ASCII on a machine without a locale.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         },
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:

@@ -24,8 +24,12 @@ def apply(spark, function, values):
     return [row["result"] for row in rows_of(rows.select(function(F.col("value")).alias("result")))]
 
 
-def parsed(value, keep_spelling=True):
-    return json_values.document(json_values.parse_framed(value, keep_spelling))
+def parsed(value):
+    return json_values.document(json_values.parse_framed(value))
+
+
+def json_of_a(value):
+    return json_values.as_json(json_values.record_texts(value, ["a"])[0].a, json_values.member(parsed(value), "$.a"))
 
 
 def assert_reads(spark, function, expected: dict):
@@ -98,29 +102,29 @@ def test_fingerprints_are_short_and_tell_texts_apart(spark):
     assert max(len(value.encode()) for value in prints) == 64
 
 
-@pytest.mark.parametrize("keep_spelling", [True, False])
-def test_json_must_be_valid_to_its_end(spark, keep_spelling):
+def test_json_must_be_valid_to_its_end(spark):
     valid = ["{}", " [1.50] \n", '"a"', "-0", "null", '{"a":"\\\\"}']
     broken = ["{} x", "{}{}", "{}]", "[]]", "{},{}", '{"a":1', '{"a":"1', "{'a':1}"]
     broken += ["[01.5]", "[1.]", "[NaN]", "", None]
-    is_valid = apply(spark, lambda value: parsed(value, keep_spelling).isNotNull(), valid + broken)
+    is_valid = apply(spark, lambda value: parsed(value).isNotNull(), valid + broken)
     assert is_valid == [True] * len(valid) + [False] * len(broken)
 
 
 def test_json_scalars_keep_their_spelling(spark):
     def scalar(value):
         source = F.concat(F.lit('{"z": "1.0,", "a": '), value, F.lit("}"))
-        return json_values.scalar(json_values.member(parsed(source, keep_spelling=False), "$.a"), source, "$.a")
+        return json_values.scalar(json_values.member(parsed(source), "$.a"), source, "$.a")
 
     as_written = ["12.0", "12.50", "1E+3", "1e400", "-0", "0", "7", "1" * 19, "1" * 45, "true"]
     others = {'"1.50"': "1.50", '"{x"': "{x", '""': "", "null": None, "[1]": None, '{"b":1.0}': None}
+    others |= {'"é 😀"': "é 😀", '"\\u00e9"': "é"}
     assert_reads(spark, scalar, dict(zip(as_written, as_written)) | others)
 
 
 def test_long_values_overflow_no_stack(spark):
     long_text = 'a\\"1.5,' * 200_000
     document = f'{{"note": "{long_text}", "list": [{"1.10," * 50_000} 0], "a": 2.50}}'
-    assert apply(spark, lambda value: json_values.text_at(parsed(value), "$.a"), [document]) == ["2.50"]
+    assert apply(spark, json_of_a, [document]) == ["2.50"]
     record = '"' + 'x""\n,' * 200_000 + '",' + "y," * 50_000
     assert apply(spark, lambda value: F.size(csv_text.fields(csv_text.records(value)[0])), [record]) == [50_002]
 
@@ -139,9 +143,9 @@ json_documents = st.recursive(
 @few_large_examples
 @given(st.lists(json_documents, min_size=60, max_size=60), st.sampled_from([None, 2]))
 def test_json_survives_a_round_trip(spark, documents, indent):
-    written = [json.dumps([document], indent=indent) for document in documents]
-    read = apply(spark, lambda value: json_values.json_at(parsed(value), "$"), written)
-    assert list(map(by_hand.parse_json, read)) == list(map(by_hand.parse_json, written))
+    written = [json.dumps({"a": [document]}, indent=indent) for document in documents]
+    read = apply(spark, json_of_a, written)
+    assert list(map(by_hand.parse_json, read)) == [by_hand.parse_json(record)["a"] for record in written]
 
 
 csv_tables = st.lists(st.lists(st.text('a ,"\n\r\\é', max_size=5), min_size=1, max_size=4), max_size=5)

@@ -1,21 +1,27 @@
-"""Strict, lossless access to JSON text through Spark's variant type.
+"""Strict, lossless access to JSON text.
 
 Spark's JSON functions ignore whatever follows the first value and respell numbers ('12.0' turns
-into '12'), which would hide exactly the faults a profile looks for. Both gaps are closed with a
-Unicode noncharacter, a code point that is reserved for a program's own use: it marks the end of the
-text, and it prefixes the numbers that travel through the parser as strings.
+into '12'), which would hide exactly the faults a profile looks for. So a mark is parsed after the
+text, and such numbers travel through the parser as strings.
+
+The variant type tells validity, structure and types. Values that aren't ASCII are never taken from
+it, because it decodes strings in the JVM's default charset, which need not be UTF-8.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tillproof.functions.text import ColumnOrName, as_column, is_true
+from tillproof.functions.text import ColumnOrName, as_column
 
-_MARK = "\ufdd0"
+_END_MARK = "\0end\0"
+# A Unicode noncharacter, reserved for a program's own use.
+_NUMBER_MARK = "\ufdd0"
 
 _EXACT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"
 _ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -26,18 +32,14 @@ _NEXT_RESPELLED = rf'\G((?:[^"0-9-]++|{_STRING}|{_EXACT_INTEGER})*+)({_ANY_NUMBE
 _TYPE_NAMES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
-def parse_framed(text: ColumnOrName, keep_spelling: bool = True) -> Column:
-    """The text, parsed as the first element of an array that ends in the mark.
-
-    Keeping the spelling of numbers costs about as much again as the parse itself.
-    """
-    framed = F.concat(F.lit("["), as_column(text), F.lit(f",{json.dumps(_MARK)}]"))
-    return F.try_parse_json(F.regexp_replace(framed, _NEXT_RESPELLED, f'$1"{_MARK}$2"') if keep_spelling else framed)
+def parse_framed(text: ColumnOrName) -> Column:
+    """The text, parsed as the first element of an array that ends in a mark."""
+    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f",{json.dumps(_END_MARK)}]")))
 
 
 def document(framed: ColumnOrName) -> Column:
     """The variant inside :func:`parse_framed`, or null unless all of the text was valid JSON."""
-    return F.when(F.try_variant_get(framed, "$[1]", "string") == _MARK, member(framed, "$[0]"))
+    return F.when(F.try_variant_get(framed, "$[1]", "string") == _END_MARK, member(framed, "$[0]"))
 
 
 def key_path(*keys: str) -> str:
@@ -65,48 +67,64 @@ def is_object(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "struct<any_key: variant>").isNotNull()
 
 
-def text_at(value: ColumnOrName, path: str) -> Column:
-    """A string's text or any other value as written. Null if absent or JSON null."""
-    return _unmarked(F.try_variant_get(value, path, "string"))
+def has_value(value: ColumnOrName, path: str) -> Column:
+    """True unless the path is absent or holds a JSON null or ''."""
+    return F.coalesce(F.try_variant_get(value, path, "string"), F.lit("")) != ""
+
+
+def string_ends_with(value: ColumnOrName, path: str, ascii_suffix: str) -> Column:
+    """True if the path holds a JSON string with that ending."""
+    ends_with = F.try_variant_get(value, path, "string").endswith(ascii_suffix)
+    return _type_at(value, path).eqNullSafe("STRING") & ends_with
 
 
 def integer_at(value: ColumnOrName, path: str) -> Column:
-    """A JSON number with neither point nor exponent as a bigint, if parsed with ``keep_spelling``."""
-    text = F.try_variant_get(value, path, "string")
-    return F.when((_type_at(value, path) == "BIGINT") | text.startswith(_MARK), _unmarked(text)).try_cast("bigint")
+    """A JSON number with neither point nor exponent, as a bigint."""
+    return F.when(_type_at(value, path) == "BIGINT", F.try_variant_get(value, path, "bigint"))
 
 
-def json_at(value: ColumnOrName, path: str) -> Column:
-    """The value at ``path`` as compact JSON text. Null if absent or JSON null."""
-    found = member(value, path)
-    return F.when(~is_true(F.is_variant_null(found)), _unmarked(F.to_json(found)))
+def number_at(value: ColumnOrName, path: str) -> Column:
+    """A JSON number as a double. Null for every other type, quoted numbers included."""
+    return F.when(_is_number(_type_at(value, path)), F.try_variant_get(value, path, "double"))
 
 
 def scalar(found: ColumnOrName, source: ColumnOrName, path: str) -> Column:
-    """A string's text, or a number or boolean as written, if parsed without ``keep_spelling``.
+    """A string's text, or a number or boolean as written. Every other value is null.
 
-    The rare number that the parser may have respelled is looked up again at ``path`` in the
-    ``source`` text. Every other value is null.
+    The rare value that the variant may have changed is looked up again at ``path`` in the ``source`` text.
     """
     text, kind = as_column(found).try_cast("string"), F.schema_of_variant(found)
-    spelling = F.get_json_object(F.regexp_replace(source, _NEXT_RESPELLED, '$1"$2"'), path)
     # The only integer with a second spelling is -0.
-    is_plain_integer = (kind == "BIGINT") & (text != "0")
-    return F.when(kind.isin("STRING", "BOOLEAN") | is_plain_integer, text).when(_is_number(kind), spelling)
+    is_intact = (F.octet_length(text) == F.length(text)) & (text != "0") & kind.isin("STRING", "BOOLEAN", "BIGINT")
+    from_source = F.get_json_object(F.regexp_replace(source, _NEXT_RESPELLED, '$1"$2"'), path)
+    return F.when(is_intact, text).when((kind == "STRING") | _is_number(kind), from_source)
 
 
-def string_at(value: ColumnOrName, path: str) -> Column:
-    """The text of a JSON string and null for other types, if parsed without ``keep_spelling``."""
-    return F.when(_type_at(value, path) == "STRING", F.try_variant_get(value, path, "string"))
+def element_texts(array: ColumnOrName) -> Column:
+    """The elements of a valid JSON array, where each object is JSON text."""
+    return F.from_json(array, "array<string>")
 
 
-def number_at(value: ColumnOrName, path: str) -> Column:
-    """A JSON number as a double and null for other types, if parsed without ``keep_spelling``."""
-    return F.when(_is_number(_type_at(value, path)), F.try_variant_get(value, path, "double"))
+def record_texts(records: ColumnOrName, keys: Iterable[str]) -> Column:
+    """A valid array of objects, or one object, as structs of values for :func:`as_text` and :func:`as_json`."""
+    fields = StructType([StructField(key, StringType()) for key in dict.fromkeys(keys)])
+    return F.from_json(F.regexp_replace(records, _NEXT_RESPELLED, f'$1"{_NUMBER_MARK}$2"'), ArrayType(fields))
+
+
+def as_text(value: Column) -> Column:
+    """A string's text, or any other value as written. Null if absent or JSON null."""
+    restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}([-+.0-9eE]+)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
+def as_json(value: Column, found: Column) -> Column:
+    """Like :func:`as_text`, but in quotes if its variant ``found`` is a string."""
+    quoted = F.regexp_extract(F.to_json(F.array(value)), r"(?s)\[(.*)\]", 1)
+    return F.when(F.schema_of_variant(found) == "STRING", quoted).otherwise(as_text(value))
 
 
 def json_type(value: ColumnOrName) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null', if parsed without ``keep_spelling``."""
+    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
     names = F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))
     return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
@@ -117,12 +135,3 @@ def _type_at(value: ColumnOrName, path: str) -> Column:
 
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-
-
-def _unmarked(text: Column) -> Column:
-    def restore(marked: Column) -> Column:
-        restored = F.regexp_replace(marked, f'"?{_MARK}([-+.0-9eE]+)"?', "$1")
-        return F.when(marked.contains(_MARK), restored).otherwise(marked)
-
-    # As the argument of a lambda, the text is looked up once although it is used twice.
-    return F.transform(F.array(text), restore)[0]

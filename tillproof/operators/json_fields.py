@@ -15,15 +15,15 @@ _SHAPE = ["shape", "documents", "first_seen", "last_seen"]
 _LEVELS_PER_WALK = 5
 
 
-def with_document(rows: DataFrame, text: str, name: str, keep_spelling: bool = True) -> DataFrame:
+def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the text as the variant ``name``, from one parse. It is null unless all of the text is valid JSON."""
-    framed = rows.withColumn(name, json_values.parse_framed(text, keep_spelling))
+    framed = rows.withColumn(name, json_values.parse_framed(text))
     return evaluate_once(framed, **{name: json_values.document(name)})
 
 
 def with_scalars(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
     """Add the string, number or boolean at each path as text, from one parse and one lookup each."""
-    framed = rows.withColumn("_document", json_values.parse_framed(text, keep_spelling=False))
+    framed = rows.withColumn("_document", json_values.parse_framed(text))
     parsed = framed.withColumn("_document", json_values.document("_document"))
     found = parsed.withColumns({name: json_values.member("_document", path) for name, path in paths.items()})
     scalars = {name: json_values.scalar(name, text, path) for name, path in paths.items()}
@@ -36,7 +36,7 @@ def field_inventory(rows: DataFrame, text: str, seen: Column) -> DataFrame:
     Returns how many ``documents`` have it, and the least and greatest ``seen`` value among them.
     Documents are first reduced to one example per shape, and only those are walked.
     """
-    parsed = with_document(spread_if_small(rows), text, "_document", keep_spelling=False)
+    parsed = with_document(spread_if_small(rows), text, "_document")
     shapes = parsed.groupBy(F.sha2(F.schema_of_variant("_document"), 256).alias("shape")).agg(
         F.count("*").alias("documents"),
         F.min(seen).alias("first_seen"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillproof.functions import csv_text, json_values
 from tillproof.functions.json_values import key_path
 from tillproof.functions.numbers import percent
-from tillproof.functions.text import is_blank, is_true
+from tillproof.functions.text import is_true
 from tillproof.functions.times import mixed_format_day
 from tillproof.operators.projection import evaluate_once
 from tillproof.operators.summaries import listed, stack, union_all
@@ -176,7 +176,7 @@ def _kiosk(files: DataFrame, feed: FileFeed) -> DataFrame:
     )
 
     def is_utc(element: Column) -> Column:
-        return is_true(json_values.string_at(element, time_path).endswith("Z"))
+        return json_values.string_ends_with(element, time_path, "Z")
 
     first = F.get("elements", 0)
     return _json_lists(files).withColumns(
@@ -184,9 +184,9 @@ def _kiosk(files: DataFrame, feed: FileFeed) -> DataFrame:
             "first_has_id": json_values.member(first, id_path).isNotNull(),
             "first_has_time": json_values.member(first, time_path).isNotNull(),
             "first_is_utc": is_utc(first),
-            "no_id_records": _count_elements(lambda element: is_blank(json_values.text_at(element, id_path))),
+            "no_id_records": _count_elements(lambda element: ~json_values.has_value(element, id_path)),
             "not_utc_records": _count_elements(lambda element: ~is_utc(element)),
-            "empty_venues": _count_elements(lambda element: is_blank(json_values.text_at(element, venue_path))),
+            "empty_venues": _count_elements(lambda element: ~json_values.has_value(element, venue_path)),
         }
     )
 
@@ -198,17 +198,18 @@ def _payments(files: DataFrame, feed: FileFeed) -> DataFrame:
     def is_in_cents(element: Column) -> Column:
         return is_true(json_values.number_at(element, amount_path) > _MOST_DOLLARS)
 
-    def event_type(element: Column) -> Column:
-        return F.coalesce(json_values.text_at(element, type_path), F.lit("unknown"))
+    def event_type(element: Column, text: Column) -> Column:
+        return F.coalesce(json_values.scalar(json_values.member(element, type_path), text, type_path), F.lit("unknown"))
 
     first = F.get("elements", 0)
+    texts = F.when(F.col("is_list"), json_values.element_texts("content")).otherwise(F.array())
     return _json_lists(files).withColumns(
         {
             "first_has_id": json_values.member(first, id_path).isNotNull(),
             "first_has_type": json_values.member(first, type_path).isNotNull(),
             "first_in_cents": is_in_cents(first),
             "not_in_cents": _count_elements(lambda element: ~is_in_cents(element)),
-            "types": F.transform("elements", event_type),
+            "types": F.zip_with("elements", texts, event_type),
         }
     )
 
@@ -227,7 +228,7 @@ def _swipes(files: DataFrame, feed: FileFeed) -> DataFrame:
 
 def _json_lists(files: DataFrame) -> DataFrame:
     """Files with their array's ``elements``; none for a file that is no array."""
-    lists = with_json_elements(files, keep_spelling=False).withColumns(
+    lists = with_json_elements(files).withColumns(
         {"is_list": F.col("elements").isNotNull(), "elements": F.coalesce("elements", F.array())}
     )
     return lists.withColumns({"records": F.size("elements").cast("bigint"), "has_records": F.size("elements") > 0})

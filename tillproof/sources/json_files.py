@@ -13,16 +13,17 @@ from tillproof.settings import FileFeed
 from tillproof.sources.schemas import RAW_TABLES
 
 
-def with_json_elements(files: DataFrame, keep_spelling: bool = True) -> DataFrame:
+def with_json_elements(files: DataFrame) -> DataFrame:
     """Add each file's ``document`` (null unless it is valid JSON) and, for an array, its ``elements``."""
-    parsed = with_document(files, "content", "document", keep_spelling)
+    parsed = with_document(files, "content", "document")
     return evaluate_once(parsed, elements=json_values.elements("document"))
 
 
 def with_json_keys(files: DataFrame) -> DataFrame:
     """Add as ``field_names`` the keys that any of a file's records has; null for a broken file."""
-    keys = F.transform(_records(), lambda record: F.map_keys(json_values.members(record)))
-    parsed = with_json_elements(files, keep_spelling=False)
+    as_array = F.when(F.col("elements").isNull(), F.format_string("[%s]", "content")).otherwise(F.col("content"))
+    keys = F.when(_is_loadable(), F.transform(json_values.element_texts(as_array), F.json_object_keys))
+    parsed = with_json_elements(files)
     return evaluate_once(parsed, field_names=F.array_distinct(F.flatten(keys))).drop("document", "elements")
 
 
@@ -34,20 +35,25 @@ def with_json_records(files: DataFrame, feed: FileFeed) -> DataFrame:
     """
     schema = RAW_TABLES[feed.table]
 
-    def value(element: Column, column: str) -> Column:
-        path = json_values.key_path(feed.columns[column])
+    def value(element: Column, texts: Column, column: str) -> Column:
+        key = feed.columns[column]
         if column in feed.nested_columns:
-            return json_values.json_at(element, path)
+            return json_values.as_json(texts[key], json_values.member(element, json_values.key_path(key)))
         if isinstance(schema[column].dataType, LongType):
-            return json_values.integer_at(element, path)
-        return json_values.text_at(element, path)
+            return json_values.integer_at(element, json_values.key_path(key))
+        return json_values.as_text(texts[key])
 
-    def record(element: Column) -> Column:
-        return F.struct(*(value(element, column).alias(column) for column in feed.columns))
+    def record(element: Column, texts: Column) -> Column:
+        return F.struct(*(value(element, texts, column).alias(column) for column in feed.columns))
 
-    records = F.when(F.forall(_records(), json_values.is_object), F.transform(_records(), record))
-    return evaluate_once(with_json_elements(files), records=records).drop("document", "elements")
+    records = F.zip_with(_records(), json_values.record_texts("content", feed.columns.values()), record)
+    parsed = evaluate_once(with_json_elements(files), records=F.when(_is_loadable(), records))
+    return parsed.drop("document", "elements")
 
 
 def _records() -> Column:
     return F.coalesce("elements", F.array("document"))
+
+
+def _is_loadable() -> Column:
+    return F.forall(_records(), json_values.is_object)
