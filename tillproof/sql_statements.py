@@ -28,8 +28,8 @@ _SHARED = (
 def statement_for(job: Job) -> str | None:
     """One self-contained statement over the input tables, or None if the job has none."""
     package = job.__module__.rpartition(".")[0]
-    file = resources.files(package).joinpath("sql", f"{job.__name__}.sql")
-    if not file.is_file():
+    file = resources.files(package).joinpath("sql", f"{job.__name__}.sql") if package else None
+    if file is None or not file.is_file():
         return None
     statement, definitions = file.read_text("utf-8"), []
     for name in reversed(_SHARED):

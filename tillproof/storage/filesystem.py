@@ -51,11 +51,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create the file with all of its text or not at all. An existing file is never replaced."""
+        self.publish_bytes(text.encode("utf-8"))
+
+    def publish_bytes(self, content: bytes) -> None:
+        """Create the file with all of its content or not at all. An existing file is never replaced."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):

@@ -43,6 +43,11 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors free the shuffle files of finished steps, which otherwise wait for a garbage collection."""
+    spark._jvm.System.gc()
+
+
 def _round_trip(spark: SparkSession, rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
