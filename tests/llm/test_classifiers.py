@@ -28,7 +28,8 @@ def labels_of(spark, rows):
 @pytest.mark.parametrize(("query", "label", "folds", "fold"), SCORERS)
 def test_held_out_documents_are_classified_well(spark, test_data, query, label, folds, fold):
     folder = str(test_data / "sf0.1")
-    scores, labels = query(spark, folder).collect(), dict(queries.read(spark, folder, "labels").select("doc_id", label).collect())
+    scores = query(spark, folder).collect()
+    labels = dict(queries.read(spark, folder, "labels").select("doc_id", label).collect())
     assert len(scores) == queries.read(spark, folder, "documents").count()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores)
@@ -62,7 +63,8 @@ def test_insults_are_found_at_the_end_of_a_very_long_text(spark):
 @pytest.mark.parametrize("train", [train_toxicity, train_quality])
 def test_odd_rows_and_labels_give_a_score_for_every_row(spark, train):
     docs = documents(spark, odd_rows())
-    labels = [(1, 0), (2, 0), (3, 1), (5, 1), (5, 1), (6, 0), (6, 1), (7, 1), (8, None), (None, 1), (99, 1), (2**63 - 1, 0)]
+    labels = [(1, 0), (2, 0), (3, 1), (5, 1), (5, 1), (2**63 - 1, 0)]
+    labels += [(6, 0), (6, 1), (7, 1), (8, None), (None, 1), (99, 1)]
     sample = training_texts(docs, labels_of(spark, labels), "toxic", 100, "doc_id", "text")
     assert sorted(row.doc_id for row in sample.collect()) == [1, 2, 3, 5, 2**63 - 1]
     scores = [row[0] for row in docs.select(train(docs, labels_of(spark, labels)).score(spark)).collect()]

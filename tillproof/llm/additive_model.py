@@ -92,7 +92,7 @@ def _strongest_pairs(values: np.ndarray, labels: np.ndarray, logits: np.ndarray,
         shape = (len(first.table), len(second.table))
         sums = _cell_sums(first_bins * shape[1] + second_bins, derivatives, shape)
         pair = Term(first.features + second.features, first.edges + second.edges, np.zeros(shape))
-        gains.append(((sums[0] * _tree(sums, depth=2)).sum(), pair))
+        gains.append(((sums[0] * _tree(sums)).sum(), pair))
     return [pair for _, pair in sorted(gains, key=lambda entry: -entry[0])[: boosting.pairs]]
 
 
@@ -103,7 +103,7 @@ def _boost(
     cells_by_term = [term.cells(values) for term in terms]
     for _ in range(cycles):
         for term, cells in zip(terms, cells_by_term):
-            step = rate * _tree(_cell_sums(cells, _derivatives(labels, logits), term.table.shape), depth=2)
+            step = rate * _tree(_cell_sums(cells, _derivatives(labels, logits), term.table.shape))
             term.table[...] += step
             logits += step.take(cells)
 
@@ -118,20 +118,31 @@ def _cell_sums(cells: np.ndarray, derivatives: Sequence[np.ndarray], shape: tupl
     return np.array([np.bincount(cells, weights, np.prod(shape)).reshape(shape) for weights in derivatives])
 
 
-def _tree(sums: np.ndarray, depth: int) -> np.ndarray:
-    """The value of a greedy tree in each cell, given the cells' slopes ``sums[0]`` and curvatures ``sums[1]``."""
-    total = sums.reshape(2, -1).sum(axis=1)
-    best_gain, best_cut = _gain(total), None
-    for axis in range(1, sums.ndim) if depth else ():
-        if sums.shape[axis] > 1:
-            below = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(axis=2).cumsum(axis=1)[:, :-1]
-            gains = _gain(below) + _gain(total[:, None] - below)
-            if gains.max() > best_gain:
-                best_gain, best_cut = gains.max(), (axis, int(gains.argmax()) + 1)
-    if best_cut is None:
-        return np.full(sums.shape[1:], total[0] / (total[1] + _LEAF_PENALTY))
-    axis, cut = best_cut
-    return np.concatenate([_tree(part, depth - 1) for part in np.split(sums, [cut], axis)], axis - 1)
+def _tree(sums: np.ndarray) -> np.ndarray:
+    """The value of a tree with four leaves in each cell, given the slopes ``sums[0]`` and curvatures ``sums[1]``."""
+    return _intervals(sums, depth=2) if sums.ndim == 2 else _quadrants(sums)
+
+
+def _intervals(sums: np.ndarray, depth: int) -> np.ndarray:
+    if depth == 0 or sums.shape[1] == 1:
+        return _leaf(sums)
+    below = sums.cumsum(axis=1)
+    cut = int((_gain(below) + _gain(below[:, -1:] - below))[:-1].argmax()) + 1
+    return np.concatenate([_intervals(part, depth - 1) for part in np.split(sums, [cut], axis=1)])
+
+
+def _quadrants(sums: np.ndarray) -> np.ndarray:
+    """Both cuts are chosen together, since neither gains anything alone in a pure interaction."""
+    corner = sums.cumsum(axis=1).cumsum(axis=2)
+    top, left, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
+    gains = _gain(corner) + _gain(top - corner) + _gain(left - corner) + _gain(total - top - left + corner)
+    row, column = np.unravel_index(gains.argmax(), gains.shape)
+    halves = np.split(sums, [row + 1], axis=1)
+    return np.block([[_leaf(part) for part in np.split(half, [column + 1], axis=2)] for half in halves])
+
+
+def _leaf(sums: np.ndarray) -> np.ndarray:
+    return np.full(sums.shape[1:], sums[0].sum() / (sums[1].sum() + _LEAF_PENALTY))
 
 
 def _gain(sums: np.ndarray) -> np.ndarray:

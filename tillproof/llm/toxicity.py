@@ -27,9 +27,11 @@ GRAM_SIZES = (3, 4, 5, 6)
 _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # An n-gram must occur this many standard deviations more often in toxic documents than chance explains.
-_MIN_EVIDENCE = 2.0
-_PENALTY = 1.0
-_STEPS = 400
+_MIN_EVIDENCE = 3.0
+# Common n-grams that lean only slightly would add up in a long clean text.
+_MIN_RATIO = 1.5
+_PENALTY = 30.0
+_STEPS, _LONGEST_STEP = 100, 0.02
 
 
 @dataclass(frozen=True)
@@ -103,8 +105,9 @@ def train_toxicity(
             for batch in bounded_batches(batches, BATCH_BYTES):
                 rows, numbers, occurrences = features.find(batch["text"])
                 offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-                described = batch.drop_columns("text").append_column("features", binary_array(numbers.astype("<u2"), offsets))
-                yield described.append_column("values", binary_array(_damped(occurrences).astype("<f4"), offsets))
+                packed = (numbers.astype("<u2"), _damped(occurrences).astype("<f4"))
+                columns = [batch["doc_id"], batch["label"], *(binary_array(each, offsets) for each in packed)]
+                yield pa.record_batch(columns, ["doc_id", "label", "features", "values"])
 
         described = map_batches(sample, describe, "doc_id long, label int, features binary, values binary")
         table = described.toArrow().sort_by("doc_id")
@@ -166,32 +169,37 @@ def _telling_grams(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
     share, holders = toxic / (toxic + clean), F.col("toxic") + F.col("clean")
     evidence = (F.col("toxic") - share * holders) / F.sqrt(share * (1 - share) * holders)
     ratio = F.log((F.col("toxic") + share) / toxic) - F.log((F.col("clean") + 1 - share) / clean)
-    leaning = counts.where(evidence >= _MIN_EVIDENCE)
+    leaning = counts.where((evidence >= _MIN_EVIDENCE) & (ratio >= _MIN_RATIO))
     return leaning.orderBy(evidence.desc(), "gram").select("gram", ratio.alias("ratio"))
 
 
 def _fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int
 ) -> tuple[np.ndarray, float]:
-    """Non-negative coefficients and a bias for a sparse matrix, by Newton steps on one coordinate at a time."""
+    """Non-negative coefficients and a bias for a sparse matrix, by Newton steps on one coordinate at a time.
+
+    Both labels weigh the same in total. Steps are short, so that overlapping n-grams share their weight.
+    """
     order = np.argsort(columns, kind="stable")
     bounds = np.searchsorted(columns[order], np.arange(1, width))
     by_feature = list(zip(np.split(rows[order], bounds), np.split(values[order], bounds)))[:width]
-    coefficients, bias = np.zeros(width), float(np.log(labels.mean() / (1 - labels.mean())))
-    logits = np.full(len(labels), bias)
+    weights = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1.0)
+    coefficients, bias, logits = np.zeros(width), 0.0, np.zeros(len(labels))
+
+    def newton_step(holders: np.ndarray | slice, value: np.ndarray, coefficient: float) -> float:
+        chance, weighted = sigmoid(logits[holders]), value * weights[holders]
+        slope = weighted @ (chance - labels[holders]) + _PENALTY * coefficient
+        return float(-slope / ((weighted * value) @ (chance * (1 - chance)) + _PENALTY))
+
     for _ in range(_STEPS):
-        moved = 0.0
+        moved = min(max(newton_step(slice(None), np.ones(len(labels)), 0.0), -1.0), 1.0)
+        bias, logits = bias + moved, logits + moved
         for feature, (holders, value) in enumerate(by_feature):
-            chance = sigmoid(logits[holders])
-            slope = value @ (chance - labels[holders]) + _PENALTY * coefficients[feature]
-            step = -slope / ((value * value) @ (chance * (1 - chance)) + _PENALTY)
-            step = min(max(step, -coefficients[feature], -0.1), 0.1)
+            step = newton_step(holders, value, coefficients[feature])
+            step = min(max(step, -coefficients[feature], -_LONGEST_STEP), _LONGEST_STEP)
             coefficients[feature] += step
             logits[holders] += step * value
-            moved = max(moved, abs(step))
-        chance = sigmoid(logits)
-        step = float(np.clip((labels - chance).sum() / (chance @ (1 - chance) + _PENALTY), -1, 1))
-        bias, logits = bias + step, logits + step
-        if max(moved, abs(step)) < 0.01:
+            moved = max(abs(moved), abs(step))
+        if abs(moved) < _LONGEST_STEP / 2:
             break
     return coefficients, bias
