@@ -32,6 +32,8 @@ _PILOT_ROWS = 1024
 _LEAST_SHARD_ROWS = 2048
 _TASK_BYTES = 16 * 2**20
 
+# Ids in ascending order, and their vectors as rows of doubles.
+_Matrix = tuple[np.ndarray, np.ndarray]
 # For the queries and the vectors of a task: the rows to score for each query.
 _Finder = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
@@ -55,7 +57,7 @@ class Vectors:
 
 
 def nearest_neighbours(
-    queries: Vectors, vectors: Vectors, k: int, recall: float = 0.97, sample_rows: int = 10_000, seed: int = 0
+    queries: Vectors, vectors: Vectors, k: int, recall: float = 0.98, sample_rows: int = 10_000, seed: int = 0
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -66,15 +68,14 @@ def nearest_neighbours(
     brute force which share of the codes a Hamming radius must cover to reach the ``recall``.
     """
     dimensions = max(queries.dimensions, vectors.dimensions)
-    stride = max(math.ceil(vectors.count / sample_rows), 1)
-    sampled = vectors.rows.where(F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(stride)) == 0)
-    _, sample = _matrix(sampled.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow(), dimensions)
-    quantiser = Quantiser.fit(sample, seed)
-    share = _share_to_cover(quantiser, sample, math.ceil(k / stride), recall)
+    sample, trials = _sample(vectors, sample_rows, dimensions), _sample(queries, _TRIAL_QUERIES, dimensions)
+    quantiser = Quantiser.fit(sample[1], seed)
+    neighbours_in_sample = max(math.ceil(k * len(sample[0]) / max(vectors.count, 1)), 1)
+    share = _share_to_cover(quantiser, trials, sample, neighbours_in_sample, recall)
 
     def probe(block: np.ndarray, shard: np.ndarray) -> Iterator[np.ndarray]:
         index = MultiIndex(quantiser.codes(shard))
-        pilot = np.arange(0, len(shard), max(len(shard) // max(_PILOT_ROWS, k + 1), 1))
+        pilot = np.random.default_rng(seed).permutation(len(shard))[: max(_PILOT_ROWS, k + 1)]
         # One row more than k lies within the radius, since it may be the query's own.
         last_covered = min(max(math.ceil(share * len(pilot)), k + 1), len(pilot)) - 1
         for code in quantiser.query_codes(block):
@@ -132,22 +133,26 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
 
 
-def _share_to_cover(quantiser: Quantiser, sample: np.ndarray, k: int, recall: float) -> float:
-    """The share of codes, nearest first, that holds ``recall`` of the true neighbours within the sample."""
-    if len(sample) <= k + 1:
-        return 1.0
-    index, everyone, shares = MultiIndex(quantiser.codes(sample)), np.arange(len(sample)), []
-    trials = everyone[:: max(len(sample) // _TRIAL_QUERIES, 1)]
-    for row, code in zip(trials, quantiser.query_codes(sample[trials])):
-        others = everyone[everyone != row]
+def _share_to_cover(quantiser: Quantiser, trials: _Matrix, sample: _Matrix, k: int, recall: float) -> float:
+    """The share of the sample's codes, nearest first, that holds ``recall`` of the trial queries' true neighbours."""
+    (query_ids, queries), (ids, vectors) = trials, sample
+    index, shares = MultiIndex(quantiser.codes(vectors)), [1.0]
+    for query_id, query, code in zip(query_ids, queries, quantiser.query_codes(queries)):
+        others = np.flatnonzero(ids != query_id)
         distances = index.distances(code, others)
-        covered = np.cumsum(np.bincount(distances)) / len(others)
-        shares.extend(covered[distances[_best((sample @ sample[row])[others], k)]])
+        covered = np.cumsum(np.bincount(distances)) / max(len(others), 1)
+        shares.extend(covered[distances[_best((vectors @ query)[others], k)]])
     return float(np.quantile(shares, recall, method="higher"))
 
 
-def _matrix(table: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, and their vectors as rows of doubles."""
+def _sample(vectors: Vectors, max_rows: int, dimensions: int) -> _Matrix:
+    """The filter thins the rows where they are read, so that tasks don't each return ``max_rows``."""
+    lot = F.xxhash64(F.lit("sample"), "vec_id")
+    thinned = vectors.rows.where(F.pmod(lot, F.lit(max(vectors.count // max_rows, 1))) == 0)
+    return _matrix(thinned.orderBy(lot).limit(max_rows).toArrow(), dimensions)
+
+
+def _matrix(table: pa.Table, dimensions: int) -> _Matrix:
     table = table.sort_by("vec_id")
     matrix = np.zeros((len(table), dimensions))
     filled = np.arange(dimensions) < pc.list_value_length(table["vector"]).to_numpy()[:, None]
