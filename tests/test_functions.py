@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tests import awkward, by_hand
 from tests.support import rows_of
-from tillproof.functions import csv_text, json_values, numbers, text, times
+from tillproof.functions import csv_text, json_text, json_values, numbers, text, times
+from tillproof.sources.json_files import with_json_elements
 
 few_large_examples = settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
@@ -24,12 +25,8 @@ def apply(spark, function, values):
     return [row["result"] for row in rows_of(rows.select(function(F.col("value")).alias("result")))]
 
 
-def parsed(value):
-    return json_values.document(json_values.parse_framed(value))
-
-
 def json_of_a(value):
-    return json_values.as_json(json_values.record_texts(value, ["a"])[0].a, json_values.member(parsed(value), "$.a"))
+    return json_text.as_json(json_text.member(json_text.members(json_text.marked(value)), "a"))
 
 
 def assert_reads(spark, function, expected: dict):
@@ -105,15 +102,17 @@ def test_fingerprints_are_short_and_tell_texts_apart(spark):
 def test_json_must_be_valid_to_its_end(spark):
     valid = ["{}", " [1.50] \n", '"a"', "-0", "null", '{"a":"\\\\"}']
     broken = ["{} x", "{}{}", "{}]", "[]]", "{},{}", '{"a":1', '{"a":"1', "{'a':1}"]
-    broken += ["[01.5]", "[1.]", "[NaN]", "", None]
-    is_valid = apply(spark, lambda value: parsed(value).isNotNull(), valid + broken)
-    assert is_valid == [True] * len(valid) + [False] * len(broken)
+    broken += ["[01.5]", "[1.]", "[NaN]", "[1],[2]", "[{},]", '[{"a":}]', '[{"a":"\\x"}]', '["\n"]', "", None]
+    expected = [True] * len(valid) + [False] * len(broken)
+    assert apply(spark, lambda value: json_values.is_valid(json_values.parse_framed(value)), valid + broken) == expected
+    files = with_json_elements(spark.createDataFrame(pa.table({"content": valid + broken})))
+    assert [file.elements is not None for file in files.collect()] == expected
 
 
 def test_json_scalars_keep_their_spelling(spark):
     def scalar(value):
         source = F.concat(F.lit('{"z": "1.0,", "a": '), value, F.lit("}"))
-        return json_values.scalar(json_values.member(parsed(source), "$.a"), source, "$.a")
+        return json_values.scalar(json_values.member(json_values.parse_framed(source), "$.a"), source, "$.a")
 
     as_written = ["12.0", "12.50", "1E+3", "1e400", "-0", "0", "7", "1" * 19, "1" * 45, "true"]
     others = {'"1.50"': "1.50", '"{x"': "{x", '""': "", "null": None, "[1]": None, '{"b":1.0}': None}

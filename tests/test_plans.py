@@ -71,10 +71,18 @@ def test_staged_files_are_in_time_order_and_have_statistics_to_skip_by(spark, fo
         assert file.metadata.row_group(0).column(file.schema.names.index("sold_at")).statistics.has_min_max
 
 
-@pytest.mark.parametrize("name", ["profile_payments", "order_payment_reconciliation", "validate_kiosk_files"])
-def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
+@pytest.mark.parametrize(
+    ("name", "parse"),
+    [
+        ("profile_payments", "parseJson"),
+        ("order_payment_reconciliation", "parseJson"),
+        ("validate_kiosk_files", "from_json(ArrayType"),
+        ("validate_kiosk_files", "from_json(MapType"),
+    ],
+)
+def test_json_is_parsed_once_and_in_the_jvm(plan_of, name, parse):
     plan = plan_of(name)
-    assert plan.count("parseJson") == 1
+    assert plan.count(parse) == 1
     assert "Python" not in plan
 
 

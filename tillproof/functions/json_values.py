@@ -1,91 +1,44 @@
-"""Strict, lossless access to JSON text.
+"""Strict, lossless lookups by path in small JSON documents, such as the payload of an event.
 
 Spark's JSON functions ignore whatever follows the first value and respell numbers ('12.0' turns
 into '12'), which would hide exactly the faults a profile looks for. So a mark is parsed after the
-text, and such numbers travel through the parser as strings.
+text, and such numbers are read again from the text.
 
-The variant type tells validity, structure and types. Values that aren't ASCII are never taken from
-it, because it decodes strings in the JVM's default charset, which need not be UTF-8.
+The variant type tells validity and types. Values that aren't ASCII are never taken from it, because
+it decodes strings in the JVM's default charset, which need not be UTF-8. Whole files and unknown
+keys are read with :mod:`tillproof.functions.json_text`.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillproof.functions.text import ColumnOrName, as_column
 
-_END_MARK = "\0end\0"
-# A Unicode noncharacter, reserved for a program's own use.
-_NUMBER_MARK = "\ufdd0"
+END_MARK = "\0end\0"
 
-_EXACT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"
-_ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_RESPELLED = rf'\G((?:[^"0-9-]++|{_STRING}|{_EXACT_INTEGER})*+)({_ANY_NUMBER})(?=\s*+[,\]}}])'
-
-# Spark's names for the variant types that are no numbers, and what JSON calls them.
-_TYPE_NAMES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+EXACT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"
+ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_RESPELLED = rf'\G((?:[^"0-9-]++|{STRING}|{EXACT_INTEGER})*+)({ANY_NUMBER})(?=\s*+[,\]}}])'
 
 
 def parse_framed(text: ColumnOrName) -> Column:
     """The text, parsed as the first element of an array that ends in a mark."""
-    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f",{json.dumps(_END_MARK)}]")))
-
-
-def document(framed: ColumnOrName) -> Column:
-    """The variant inside :func:`parse_framed`, or null unless all of the text was valid JSON."""
-    return F.when(F.try_variant_get(framed, "$[1]", "string") == _END_MARK, member(framed, "$[0]"))
-
-
-def key_path(*keys: str) -> str:
-    """The path that leads through these object keys, whatever characters they hold."""
-    return "$" + "".join(f'["{key}"]' if "'" in key else f"['{key}']" for key in keys)
-
-
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at ``path``. It is null only if the path is absent, not if it holds a JSON null."""
-    return F.try_variant_get(value, path, "variant")
-
-
-def elements(value: ColumnOrName) -> Column:
-    """The elements of a JSON array, or null for anything else."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def members(value: ColumnOrName) -> Column:
-    """The keys and values of a JSON object as a map, or null for anything else."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
-def is_object(value: ColumnOrName) -> Column:
-    """True for a JSON object."""
-    return F.try_variant_get(value, "$", "struct<any_key: variant>").isNotNull()
-
-
-def has_value(value: ColumnOrName, path: str) -> Column:
-    """True unless the path is absent or holds a JSON null or ''."""
-    return F.coalesce(F.try_variant_get(value, path, "string"), F.lit("")) != ""
-
+    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f",{json.dumps(END_MARK)}]")))
 
-def string_ends_with(value: ColumnOrName, path: str, ascii_suffix: str) -> Column:
-    """True if the path holds a JSON string with that ending."""
-    ends_with = F.try_variant_get(value, path, "string").endswith(ascii_suffix)
-    return _type_at(value, path).eqNullSafe("STRING") & ends_with
 
+def is_valid(framed: ColumnOrName) -> Column:
+    """True if all of the text behind :func:`parse_framed` was valid JSON."""
+    return F.try_variant_get(framed, "$[1]", "string").eqNullSafe(END_MARK)
 
-def integer_at(value: ColumnOrName, path: str) -> Column:
-    """A JSON number with neither point nor exponent, as a bigint."""
-    return F.when(_type_at(value, path) == "BIGINT", F.try_variant_get(value, path, "bigint"))
 
-
-def number_at(value: ColumnOrName, path: str) -> Column:
-    """A JSON number as a double. Null for every other type, quoted numbers included."""
-    return F.when(_is_number(_type_at(value, path)), F.try_variant_get(value, path, "double"))
+def member(framed: ColumnOrName, path: str) -> Column:
+    """The variant at ``path`` in a valid document. It is null if the path is absent, not for a JSON null."""
+    return F.when(is_valid(framed), F.try_variant_get(framed, path.replace("$", "$[0]", 1), "variant"))
 
 
 def scalar(found: ColumnOrName, source: ColumnOrName, path: str) -> Column:
@@ -96,42 +49,6 @@ def scalar(found: ColumnOrName, source: ColumnOrName, path: str) -> Column:
     text, kind = as_column(found).try_cast("string"), F.schema_of_variant(found)
     # The only integer with a second spelling is -0.
     is_intact = (F.octet_length(text) == F.length(text)) & (text != "0") & kind.isin("STRING", "BOOLEAN", "BIGINT")
+    is_string_or_number = kind.isin("STRING", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
     from_source = F.get_json_object(F.regexp_replace(source, _NEXT_RESPELLED, '$1"$2"'), path)
-    return F.when(is_intact, text).when((kind == "STRING") | _is_number(kind), from_source)
-
-
-def element_texts(array: ColumnOrName) -> Column:
-    """The elements of a valid JSON array, where each object is JSON text."""
-    return F.from_json(array, "array<string>")
-
-
-def record_texts(records: ColumnOrName, keys: Iterable[str]) -> Column:
-    """A valid array of objects, or one object, as structs of values for :func:`as_text` and :func:`as_json`."""
-    fields = StructType([StructField(key, StringType()) for key in dict.fromkeys(keys)])
-    return F.from_json(F.regexp_replace(records, _NEXT_RESPELLED, f'$1"{_NUMBER_MARK}$2"'), ArrayType(fields))
-
-
-def as_text(value: Column) -> Column:
-    """A string's text, or any other value as written. Null if absent or JSON null."""
-    restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}([-+.0-9eE]+)"?', "$1")
-    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
-
-
-def as_json(value: Column, found: Column) -> Column:
-    """Like :func:`as_text`, but in quotes if its variant ``found`` is a string."""
-    quoted = F.regexp_extract(F.to_json(F.array(value)), r"(?s)\[(.*)\]", 1)
-    return F.when(F.schema_of_variant(found) == "STRING", quoted).otherwise(as_text(value))
-
-
-def json_type(value: ColumnOrName) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    names = F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))
-    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
-
-
-def _type_at(value: ColumnOrName, path: str) -> Column:
-    return F.schema_of_variant(member(value, path))
-
-
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(is_intact, text).when(is_string_or_number, from_source)

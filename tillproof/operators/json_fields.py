@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.functions import json_values
+from tillproof.functions import json_text, json_values
 from tillproof.operators.projection import evaluate_once, spread_if_small
 from tillproof.storage.scratch import materialize
 
@@ -15,17 +15,10 @@ _SHAPE = ["shape", "documents", "first_seen", "last_seen"]
 _LEVELS_PER_WALK = 5
 
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the text as the variant ``name``, from one parse. It is null unless all of the text is valid JSON."""
-    framed = rows.withColumn(name, json_values.parse_framed(text))
-    return evaluate_once(framed, **{name: json_values.document(name)})
-
-
 def with_scalars(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
     """Add the string, number or boolean at each path as text, from one parse and one lookup each."""
     framed = rows.withColumn("_document", json_values.parse_framed(text))
-    parsed = framed.withColumn("_document", json_values.document("_document"))
-    found = parsed.withColumns({name: json_values.member("_document", path) for name, path in paths.items()})
+    found = framed.withColumns({name: json_values.member("_document", path) for name, path in paths.items()})
     scalars = {name: json_values.scalar(name, text, path) for name, path in paths.items()}
     return evaluate_once(found.drop("_document"), **scalars)
 
@@ -34,17 +27,17 @@ def field_inventory(rows: DataFrame, text: str, seen: Column) -> DataFrame:
     """Each ``field_path`` and ``json_type`` in the objects, at any depth but not inside arrays.
 
     Returns how many ``documents`` have it, and the least and greatest ``seen`` value among them.
-    Documents are first reduced to one example per shape, and only those are walked.
+    Documents are first reduced to their keys and types, and only the distinct ones are walked.
     """
-    parsed = with_document(spread_if_small(rows), text, "_document")
-    shapes = parsed.groupBy(F.sha2(F.schema_of_variant("_document"), 256).alias("shape")).agg(
-        F.count("*").alias("documents"),
-        F.min(seen).alias("first_seen"),
-        F.max(seen).alias("last_seen"),
-        F.any_value(text).alias("object"),
+    values = json_text.elements(F.concat(F.lit("["), text, F.lit("]")))
+    is_object = json_text.opens_with(text, "{") & (F.size(values) == 1)
+    parsed = evaluate_once(spread_if_small(rows), _skeleton=F.when(is_object, json_text.skeleton(text)))
+    shapes = parsed.dropna(subset="_skeleton").groupBy("_skeleton").agg(
+        F.count("*").alias("documents"), F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen")
     )
+    unopened = {"shape": F.sha2("_skeleton", 256), "object": json_text.marked(F.ltrim("_skeleton", F.lit(" \t\r\n")))}
     unnamed = dict.fromkeys(["field_path", "json_type"], F.lit(None).cast("string"))
-    fields = _walk(shapes.where(F.col("shape").isNotNull()).withColumns(unnamed))
+    fields = _walk(shapes.withColumns(unopened | unnamed))
     while not fields.dropna(subset="object").isEmpty():
         fields = _walk(fields)
 
@@ -62,12 +55,12 @@ def _walk(fields: DataFrame) -> DataFrame:
     def field(entry: Column) -> Column:
         return F.struct(
             F.concat_ws(".", "field_path", entry.key).alias("field_path"),
-            json_values.json_type(entry.value).alias("json_type"),
-            F.when(json_values.is_object(entry.value), F.to_json(entry.value)).alias("object"),
+            json_text.json_type(entry.value).alias("json_type"),
+            F.when(entry.value.startswith("{"), entry.value).alias("object"),
         )
 
     opened = F.struct("field_path", "json_type", F.lit(None).cast("string").alias("object"))
-    inside = F.transform(F.map_entries(json_values.members(F.try_parse_json("object"))), field)
+    inside = F.transform(F.map_entries(json_text.members(F.col("object"))), field)
     for _ in range(_LEVELS_PER_WALK):
         fields = fields.select(*_SHAPE, F.inline(F.concat(F.array(opened), F.coalesce(inside, F.array()))))
     return materialize(fields)

@@ -10,8 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillproof.functions import csv_text, json_values
-from tillproof.functions.json_values import key_path
+from tillproof.functions import csv_text, json_text
 from tillproof.functions.numbers import percent
 from tillproof.functions.text import is_true
 from tillproof.functions.times import mixed_format_day
@@ -171,45 +170,45 @@ def _orders(files: DataFrame, feed: FileFeed) -> DataFrame:
 
 
 def _kiosk(files: DataFrame, feed: FileFeed) -> DataFrame:
-    id_path, time_path, venue_path = (
-        key_path(feed.columns[name]) for name in ("transaction_id", "txn_time", "venue_name")
-    )
+    id_key, time_key, venue_key = (feed.columns[name] for name in ("transaction_id", "txn_time", "venue_name"))
 
     def is_utc(element: Column) -> Column:
-        return json_values.string_ends_with(element, time_path, "Z")
+        time = json_text.member(element, time_key)
+        return json_text.is_string(time) & time.endswith("Z")
 
     first = F.get("elements", 0)
     return _json_lists(files).withColumns(
         {
-            "first_has_id": json_values.member(first, id_path).isNotNull(),
-            "first_has_time": json_values.member(first, time_path).isNotNull(),
+            "first_has_id": json_text.has_key(first, id_key),
+            "first_has_time": json_text.has_key(first, time_key),
             "first_is_utc": is_utc(first),
-            "no_id_records": _count_elements(lambda element: ~json_values.has_value(element, id_path)),
+            "no_id_records": _count_elements(lambda element: json_text.is_blank(json_text.member(element, id_key))),
             "not_utc_records": _count_elements(lambda element: ~is_utc(element)),
-            "empty_venues": _count_elements(lambda element: ~json_values.has_value(element, venue_path)),
+            "empty_venues": _count_elements(lambda element: json_text.is_blank(json_text.member(element, venue_key))),
         }
     )
 
 
 def _payments(files: DataFrame, feed: FileFeed) -> DataFrame:
-    id_path, type_path = key_path(feed.columns["event_id"]), key_path(feed.columns["event_type"])
-    amount_path = key_path(feed.columns["payload"], "object", "amount")
+    id_key, type_key = feed.columns["event_id"], feed.columns["event_type"]
 
     def is_in_cents(element: Column) -> Column:
-        return is_true(json_values.number_at(element, amount_path) > _MOST_DOLLARS)
+        amount = json_text.member(element, feed.columns["payload"], "object", "amount")
+        return is_true(json_text.as_number(amount) > _MOST_DOLLARS)
 
-    def event_type(element: Column, text: Column) -> Column:
-        return F.coalesce(json_values.scalar(json_values.member(element, type_path), text, type_path), F.lit("unknown"))
+    def event_type(element: Column) -> Column:
+        value = json_text.member(element, type_key)
+        is_scalar = json_text.json_type(value).isin("string", "number", "boolean")
+        return F.when(is_scalar, json_text.as_text(value)).otherwise("unknown")
 
     first = F.get("elements", 0)
-    texts = F.when(F.col("is_list"), json_values.element_texts("content")).otherwise(F.array())
     return _json_lists(files).withColumns(
         {
-            "first_has_id": json_values.member(first, id_path).isNotNull(),
-            "first_has_type": json_values.member(first, type_path).isNotNull(),
+            "first_has_id": json_text.has_key(first, id_key),
+            "first_has_type": json_text.has_key(first, type_key),
             "first_in_cents": is_in_cents(first),
             "not_in_cents": _count_elements(lambda element: ~is_in_cents(element)),
-            "types": F.zip_with("elements", texts, event_type),
+            "types": F.transform("elements", event_type),
         }
     )
 
@@ -228,9 +227,8 @@ def _swipes(files: DataFrame, feed: FileFeed) -> DataFrame:
 
 def _json_lists(files: DataFrame) -> DataFrame:
     """Files with their array's ``elements``; none for a file that is no array."""
-    lists = with_json_elements(files).withColumns(
-        {"is_list": F.col("elements").isNotNull(), "elements": F.coalesce("elements", F.array())}
-    )
+    listed_elements = F.when(F.col("is_list"), F.col("elements")).otherwise(F.array())
+    lists = with_json_elements(files).withColumn("elements", listed_elements)
     return lists.withColumns({"records": F.size("elements").cast("bigint"), "has_records": F.size("elements") > 0})
 
 

@@ -1,4 +1,4 @@
-"""Records of landed JSON files."""
+"""Records of landed JSON files, whatever their size."""
 
 from __future__ import annotations
 
@@ -6,25 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillproof.functions import json_values
-from tillproof.operators.json_fields import with_document
+from tillproof.functions import json_text
 from tillproof.operators.projection import evaluate_once
 from tillproof.settings import FileFeed
 from tillproof.sources.schemas import RAW_TABLES
 
 
 def with_json_elements(files: DataFrame) -> DataFrame:
-    """Add each file's ``document`` (null unless it is valid JSON) and, for an array, its ``elements``."""
-    parsed = with_document(files, "content", "document")
-    return evaluate_once(parsed, elements=json_values.elements("document"))
+    """Add each file's ``elements``, and whether it ``is_list``: all of it one valid JSON array.
+
+    An element is the map of an object's members, or null for any other value. A file that is one
+    value and no array has that as its only element. For a broken file ``elements`` is null.
+    """
+    is_array, text = json_text.opens_with("content", "["), json_text.marked("content")
+    as_array = F.concat(F.when(is_array, "").otherwise("["), text, F.when(is_array, "").otherwise("]"))
+    elements = F.transform(json_text.elements(as_array), json_text.members)
+    parsed, is_list = evaluate_once(files, elements=elements, is_list=is_array), F.col("is_list")
+    is_one_value = is_list | (F.size("elements") == 1)
+    return parsed.withColumns(
+        {"elements": F.when(is_one_value, F.col("elements")), "is_list": is_list & F.col("elements").isNotNull()}
+    )
 
 
 def with_json_keys(files: DataFrame) -> DataFrame:
     """Add as ``field_names`` the keys that any of a file's records has; null for a broken file."""
-    as_array = F.when(F.col("elements").isNull(), F.format_string("[%s]", "content")).otherwise(F.col("content"))
-    keys = F.when(_is_loadable(), F.transform(json_values.element_texts(as_array), F.json_object_keys))
-    parsed = with_json_elements(files)
-    return evaluate_once(parsed, field_names=F.array_distinct(F.flatten(keys))).drop("document", "elements")
+    keys = F.when(_is_loadable(), F.array_distinct(F.flatten(F.transform("elements", F.map_keys))))
+    return evaluate_once(with_json_elements(files), field_names=keys).drop("elements", "is_list")
 
 
 def with_json_records(files: DataFrame, feed: FileFeed) -> DataFrame:
@@ -35,25 +42,19 @@ def with_json_records(files: DataFrame, feed: FileFeed) -> DataFrame:
     """
     schema = RAW_TABLES[feed.table]
 
-    def value(element: Column, texts: Column, column: str) -> Column:
-        key = feed.columns[column]
+    def value(element: Column, column: str) -> Column:
+        found = json_text.member(element, feed.columns[column])
         if column in feed.nested_columns:
-            return json_values.as_json(texts[key], json_values.member(element, json_values.key_path(key)))
-        if isinstance(schema[column].dataType, LongType):
-            return json_values.integer_at(element, json_values.key_path(key))
-        return json_values.as_text(texts[key])
-
-    def record(element: Column, texts: Column) -> Column:
-        return F.struct(*(value(element, texts, column).alias(column) for column in feed.columns))
-
-    records = F.zip_with(_records(), json_values.record_texts("content", feed.columns.values()), record)
-    parsed = evaluate_once(with_json_elements(files), records=F.when(_is_loadable(), records))
-    return parsed.drop("document", "elements")
+            return json_text.as_json(found)
+        is_integer = isinstance(schema[column].dataType, LongType)
+        return json_text.as_integer(found) if is_integer else json_text.as_text(found)
 
+    def record(element: Column) -> Column:
+        return F.struct(*(value(element, column).alias(column) for column in feed.columns))
 
-def _records() -> Column:
-    return F.coalesce("elements", F.array("document"))
+    records = F.when(_is_loadable(), F.transform("elements", record))
+    return evaluate_once(with_json_elements(files), records=records).drop("elements", "is_list")
 
 
 def _is_loadable() -> Column:
-    return F.forall(_records(), json_values.is_object)
+    return F.forall("elements", lambda element: element.isNotNull())
