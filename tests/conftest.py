@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import Stopped, as_if_large, rows_of, write_tables
+from tests.support import Stopped, as_if_large, rows_of, write_partitioned, write_tables
 from tillproof.jobs import JOBS
 from tillproof.session import build_session
 from tillproof.storage.filesystem import Location
@@ -30,8 +30,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # No result may depend on the session's zone, so it is one with an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",
-            # Nor on the JVM's charset, which is ASCII on a machine without a locale.
-            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+            # Nor on the JVM's charset, which is ASCII on a machine without a locale. The jobs here are too
+            # short to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:
@@ -53,6 +55,7 @@ def folders(test_data, tmp_path_factory) -> dict[str, str]:
     return {
         "typical": str(test_data / "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        "partitioned": write_partitioned(tmp_path_factory.mktemp("partitioned"), awkward.tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward.tables()}),
     }
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillproof.operators import joins
 from tillproof.settings import DEFAULTS
-from tillproof.sources.schemas import LANDED_FILES, TABLES
+from tillproof.sources.schemas import LANDED_FILES, RAW_TABLES, TABLES
 from tillproof.sql_statements import statement_for
 
 SCHEMAS = {
@@ -68,6 +68,16 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def write_partitioned(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Like :func:`write_tables`, with the raw tables in partition folders: swipes by site, others by a new column."""
+    write_tables(folder, {name: rows for name, rows in tables.items() if name not in RAW_TABLES})
+    for name in RAW_TABLES:
+        table = arrow_table(name, tables[name])
+        table = table.append_column("day", pa.array(f"2026-02-0{1 + number % 3}" for number in range(len(table))))
+        pq.write_to_dataset(table, folder / f"{name}.parquet", ["day", "site_id"] if name == "hall_swipes" else ["day"])
+    return str(folder)
+
+
 def land_files(folder: Path, name: str, files: Iterable[Mapping]) -> None:
     """Write rows of a table of landed files as real files."""
     for file in files:

@@ -5,11 +5,14 @@ The broken files here are made up for the tests.
 
 import json
 import logging
+import os
 from dataclasses import replace
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests import expected_files
 from tests.support import Stopped, assert_same_rows, column_of, frames, land_files, landed, read_rows, rows_of
@@ -180,6 +183,14 @@ def test_masters_are_typed_and_stored_with_all_their_fields(spark, folders, ware
         assert stored(spark, warehouse, name).drop("record_no").schema == schema
 
 
+def test_broken_master_replaces_none_of_the_others(spark, warehouse):
+    files = {"locations.csv": "location_id\nC-1", "meal_plans.yaml": "meal_plans: [unclosed"}
+    data = frames(spark, master_files=[{"file_name": name, "content": content} for name, content in files.items()])
+    with pytest.raises(PythonException):
+        loads.load_master_files(spark, data, warehouse)
+    assert not Warehouse(spark, warehouse).tables()
+
+
 def test_master_without_a_file_stays_as_it_is(spark, folders, tmp_path, warehouse):
     loads.load_master_files(spark, folders["awkward"], warehouse)
     (tmp_path / "master_files").mkdir()
@@ -215,3 +226,37 @@ def test_payment_merge_keeps_old_rows_and_adds_first_records(spark, warehouse):
     data = frames(spark, payment_events=history, payment_files=[landed(1, "p", json.dumps(events))])
     merges.merge_payment_files(spark, data, warehouse)
     assert column_of(stored(spark, warehouse, "payment_events"), "payload") == ['{"n":2}', "{}", "{}"]
+
+
+def test_files_that_were_merged_are_not_loaded_again(spark, warehouse):
+    data = frames(spark, payment_events=[], payment_files=[landed(1, "p", '[{"id": "e"}]'), landed(2, "q", "[")])
+    merges.merge_payment_files(spark, data, warehouse)
+    assert column_of(loads.load_payment_files(spark, data, warehouse), "event_id") == ["e"]
+    assert column_of(loads.load_report(spark, warehouse), "status") == ["loaded", "rejected"]
+
+
+def test_file_that_left_the_window_is_ignored_although_it_was_loaded(spark, warehouse):
+    exports, kiosk = [landed(1, "o_2026_02_08.csv", EXPORT)], [landed(1, "k_2026_02_02.json", sales("a"))]
+    data = frames(spark, order_files=exports, kiosk_files=kiosk)
+    for today, outcome in ((date(2026, 2, 9), ("loaded", 1)), (date(2026, 2, 10), ("ignored", 0))):
+        report = rows_of(loads.load_standard_feeds(spark, data, warehouse, replace(DEFAULTS, today=today)))
+        assert [(row["status"], row["rows_loaded"]) for row in report if row["feed"] == "kiosk"] == [outcome]
+
+
+def test_neither_a_huge_value_nor_a_repeated_key_costs_a_record(spark):
+    huge = json.dumps([{"transaction_id": "a", "note": "x" * 21_000_000}, {"transaction_id": "b"}])
+    repeated = '[{"transaction_id": "c", "note": 1, "note": 2}, {"transaction_id": "d"}]'
+    data = frames(spark, kiosk_files=[landed(1, "k", huge), landed(2, "k", repeated), landed(3, "k", repeated[:-1])])
+    assert column_of(loads.load_kiosk_files(spark, data), "transaction_id") == list("abcd")
+
+
+def test_files_that_spark_overlooks_count_with_their_real_time_but_markers_do_not(spark, tmp_path):
+    names = {"_k.json": sales("a"), ".k.json": sales("b"), "empty.json": "", "_SUCCESS": "", ".gone.json.crc": "x"}
+    land_files(tmp_path, "kiosk_files", [landed(number, *file) for number, file in enumerate(names.items())])
+    (tmp_path / "kiosk_files" / "_top.json").write_text(sales("c"))
+    for file in (tmp_path / "kiosk_files").rglob("*.json"):
+        os.utime(file, (86_400, 86_400))
+    files = rows_of(read_landed_files(spark, str(tmp_path), "kiosk_files"))
+    assert sorted(file["file_name"] for file in files) == [".k.json", "_k.json", "_top.json", "empty.json"]
+    assert {file["arrived_at"] for file in files} == {datetime(1970, 1, 2)}
+    assert column_of(loads.load_kiosk_files(spark, str(tmp_path)), "transaction_id") == list("abc")

@@ -5,16 +5,21 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import Stopped, column_of, rows_of, session_options
-from tillproof.storage import stored_table
+from tests.support import Stopped, column_of, rows_of
 from tillproof.storage.filesystem import Location
+from tillproof.storage.layouts import Layout
 from tillproof.storage.scratch import materialized, shared_folder
 from tillproof.storage.stored_table import StoredTable
 from tillproof.storage.warehouse import export_csv
 
 
+def by_initial() -> Layout:
+    return Layout("initial", F.ascii("key"))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "a table"))
@@ -46,35 +51,45 @@ def test_append_adds_and_replace_starts_over_while_old_readers_go_on(table, rows
 
 def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(table, rows):
     table.replace(rows(a=1, b=2, none=3).union(rows(a=4)))
-    table.upsert(rows(a=5, none=6), ["key"])
-    table.upsert(rows(c=7, none=8), ["key"])
+    table.upsert(rows(a=5, none=6), ["key"], by_initial())
+    table.upsert(rows(c=7, none=8), ["key"], by_initial())
     assert column_of(table.read(), "value") == [2, 5, 7, 8]
     table.append(rows(a=9))
     assert column_of(table.read(), "value") == [2, 5, 7, 8, 9]
 
 
-def test_reading_past_an_upsert_splits_a_hot_key(spark, table, rows, nothing_is_small, capsys):
-    history = spark.range(30_000, numPartitions=8)
-    table.replace(history.selectExpr("if(id % 10 = 0, string(id), 'hot') AS key", "hash(id) AS value"))
-    table.upsert(rows(**{"10": 1}), ["key"])
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_options(spark, small_partitions):
-        stored = table.read()
-        assert len(rows_of(stored)) == 30_000
-        stored.explain()
-    assert "skew=true" in capsys.readouterr().out
-
-
-def test_many_upserts_are_merged(table, rows, monkeypatch):
-    monkeypatch.setattr(stored_table, "_MAX_LAYERS", 3)
-    for value in range(6):
-        table.upsert(rows(shared=100 + value, **{f"own{value}": value}), ["key"], tag=str(value))
-    assert column_of(table.read(), "value") == [0, 1, 2, 3, 4, 5, 105]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    assert table.tag() == "5"
+def test_small_upserts_neither_read_nor_rewrite_other_partitions(spark, table, rows):
+    table.upsert(rows(old=1), ["key"], by_initial())
+    (untouched,) = Path(table.folder.path).rglob("*.parquet")
+    content, scratch = untouched.read_bytes(), Location(spark, shared_folder(spark))
+    # Garbled on purpose, so that any read of it would fail.
+    untouched.write_bytes(bytes(len(content)))
+    scratch_before = set(scratch.names())
+    for value in range(20):
+        table.upsert(rows(new=100 + value, **{f"n{value}": value}), ["key"], by_initial(), tag=str(value))
+    untouched.write_bytes(content)
+    assert column_of(table.read(), "value") == [0, 1, *range(1, 20), 119]
+    assert len(table.read().inputFiles()) == 2 and any(untouched.name in file for file in table.read().inputFiles())
+    assert set(scratch.names()) == scratch_before
+    assert table.tag() == "19"
+
+
+def test_upsert_takes_in_appended_rows_and_a_new_layout(table, rows):
+    table.upsert(rows(a=1, b=2), ["key"], by_initial())
+    table.append(rows(a=3, bb=4))
+    table.upsert(rows(a=5), ["key"], by_initial())
+    assert column_of(table.read(), "value") == [2, 4, 5]
+    table.upsert(rows(bb=6), ["key"], Layout("length", F.length("key")))
+    assert column_of(table.read(["1"]), "value") == [2, 5]
+    assert column_of(table.read(), "value") == [2, 5, 6]
+
+
+def test_append_that_stops_right_after_publishing_is_completed_by_the_next_reader(table, rows, monkeypatch):
+    table.replace(rows(a=1))
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "move_once", lambda draft, target: None)
+        table.append(rows(a=2))
+    assert column_of(table.read(), "value") == [1, 2]
 
 
 @pytest.mark.parametrize("write", ["replace", "append", "upsert"])
@@ -82,7 +97,7 @@ def test_stopped_write_changes_nothing(table, rows, stop_at_write, write):
     table.replace(rows(a=1), ledger=rows(file=1))
     stop_at_write(1)
     with pytest.raises(Stopped):
-        getattr(table, write)(rows(a=2), ["key"] if write == "upsert" else rows(file=2))
+        getattr(table, write)(rows(a=2), *((["key"], by_initial()) if write == "upsert" else ()), ledger=rows(file=2))
     assert column_of(table.read(), "value") == column_of(table.ledger("value int"), "value") == [1]
 
 
@@ -109,18 +124,24 @@ def test_adopted_data_is_neither_copied_nor_changed(table, rows, tmp_path):
     table.adopt(str(tmp_path / "history"), StructType.fromDDL("key string, value int, file_id bigint"))
     assert not list(Path(table.folder.path).rglob("*.parquet"))
     assert rows_of(table.read()) == [{"key": "a", "value": 1, "file_id": None}]
-    table.upsert(rows(a=2), ["key"])
+    table.upsert(rows(a=2), ["key"], by_initial())
     assert sorted((tmp_path / "history").iterdir()) == before
 
 
 def test_table_without_its_unused_folders_is_whole_and_can_be_moved(spark, table, rows, tmp_path):
     table.replace(rows(a=1))
     table.replace(rows(a=2, b=3), ledger=rows(file=1))
-    table.upsert(rows(a=4), ["key"])
-    (unused,) = table.unused_folders()
-    shutil.copytree(table.folder.path, tmp_path / "moved", ignore=shutil.ignore_patterns(Path(unused).name))
+    table.upsert(rows(a=4), ["key"], by_initial())
+    table.upsert(rows(b=3), ["key"], by_initial())
+    unused = table.unused_folders()
+    assert len(unused) == 3
+
+    def unused_in(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    shutil.copytree(table.folder.path, tmp_path / "moved", ignore=unused_in)
     moved = StoredTable(spark, str(tmp_path / "moved"))
-    assert moved.version() == 3
+    assert moved.version() == 4
     assert all("/moved/" in file for file in moved.read().inputFiles())
     assert column_of(moved.read(), "value") == [3, 4]
     assert column_of(moved.ledger("value int"), "value") == [1]

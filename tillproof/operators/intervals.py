@@ -25,13 +25,18 @@ def summarize_arrivals(arrivals: DataFrame, key: str, moment: str, window_second
     )
 
 
+def opening_period(moment: str, seconds_before: int, seconds_after: int) -> Column:
+    """The period in which the window around a moment opens. Only arrivals of it and the next can fall inside."""
+    return _period(F.unix_micros(moment) - seconds_before * _MICROS, seconds_before + seconds_after)
+
+
 def without_arrival(
     rows: DataFrame, summary: DataFrame, key: str, moment: str, seconds_before: int, seconds_after: int
 ) -> DataFrame:
     """The rows whose key has no arrival in the window around their ``moment``, bounds included."""
     opens = F.unix_micros(moment) - seconds_before * _MICROS
     closes = F.unix_micros(moment) + seconds_after * _MICROS
-    keyed = rows.withColumn("period", _period(opens, seconds_before + seconds_after))
+    keyed = rows.withColumn("period", opening_period(moment, seconds_before, seconds_after))
 
     none = F.lit(None).cast("bigint")
     as_first_period = F.struct("period", "last", none.alias("next_first"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.storage.filesystem import input_bytes
-from tillproof.storage.scratch import materialize
 
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
@@ -19,6 +18,8 @@ MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_SLICE = 100_000
 # The largest keys are sliced, so any other holds less than one in this many rows.
 _SLICED_KEYS = 10_000
+# A stream's hot keys aren't known beforehand, so all its keys are sliced.
+_STREAM_SLICES = 16
 
 
 def has_small_files(rows: DataFrame) -> bool:
@@ -37,7 +38,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left
     if has_small_files(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
+        dealt = rows.withColumn("_slice", F.pmod(F.hash("*"), F.lit(_STREAM_SLICES)))
+        copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SLICES - 1))))
+        return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
     return _salted_join(rows, lookup, keys, how)
 
 
@@ -52,13 +55,15 @@ def same_keys(left_alias: str, right_alias: str, keys: Sequence[str]) -> Column:
     return reduce(operator.and_, equal)
 
 
-def flag_matches(rows: DataFrame, column: str, master: DataFrame, master_column: str, flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, column: str, master: DataFrame, master_column: str, flag: str, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Add ``flag``: whether the column equals some master value exactly. Null matches nothing.
 
-    A value that the master holds twice doesn't multiply rows.
+    A value that the master holds twice doesn't multiply rows. Both sides must agree in ``also_on``.
     """
-    values = master.select(F.col(master_column).alias(column)).distinct().withColumn(flag, F.lit(True))
-    return join_lookup(rows, values, column).withColumn(flag, F.col(flag).isNotNull())
+    values = master.select(F.col(master_column).alias(column), *also_on).distinct().withColumn(flag, F.lit(True))
+    return join_lookup(rows, values, column, *also_on).withColumn(flag, F.col(flag).isNotNull())
 
 
 def master_check(rows: DataFrame, column: str, master: DataFrame, master_column: str) -> DataFrame:
@@ -74,9 +79,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Deal a hot key's rows into slices by their partition, and copy its lookup row to each slice."""
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     sizes = rows.groupBy(digest.alias("_digest")).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-    hot_keys = materialize(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_SLICED_KEYS))
-    if hot_keys.isEmpty():
+    largest = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_SLICED_KEYS).toArrow()
+    if not len(largest):
         return rows.join(lookup, list(keys), how)
+    hot_keys = rows.sparkSession.createDataFrame(largest)
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:

@@ -6,6 +6,8 @@ Every load can be stopped and run again. What became of each file is in the raw
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ from tillproof.plans.ingest.raw_tables import (
 )
 from tillproof.session import run_concurrently
 from tillproof.settings import DEFAULTS, FileFeed, Settings
+from tillproof.sources.editions import editions_table, first_edition, with_edition
 from tillproof.sources.hall_reports import dated_by_name, dated_by_title
 from tillproof.sources.landing import read_landed_files
 from tillproof.sources.masters import FILE_OF_MASTER, parse_master, read_master_files
 from tillproof.sources.tables import Data, MissingInput
+from tillproof.storage.scratch import materialize
 from tillproof.storage.warehouse import RAW, Warehouse
 
 STANDARD_FEEDS = ("orders", "kiosk", "payments")
@@ -53,8 +57,8 @@ def load_standard_feeds(
         return landed[feed.name].join(ledger, "file_id", "left").select(
             "file_id",
             "file_name",
-            F.coalesce("status", F.when(in_window, "superseded"), F.lit("ignored")).alias("status"),
-            F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+            F.when(in_window, F.coalesce("status", F.lit("superseded"))).otherwise("ignored").alias("status"),
+            F.coalesce(F.when(in_window, F.col("rows_loaded")), F.lit(0)).alias("rows_loaded"),
         )
 
     return stack(dict(zip(STANDARD_FEEDS, run_concurrently(spark, load, feeds))), "feed")
@@ -121,12 +125,14 @@ def load_hall_reports_by_name(
     return _rows_from_files(store, feed).select("file_id", "record_no", *feed.columns)
 
 
-def load_master_files(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
+def load_master_files(
+    spark: SparkSession, data: Data, warehouse: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the location, product and meal plan masters with their files, fully typed.
 
     A master whose file is absent stays as it is. The result shows the main fields of all records.
     """
-    stored = store_masters(spark, data, Warehouse(spark, warehouse))
+    stored = store_masters(spark, data, Warehouse(spark, warehouse), settings.today)
     main_fields = {
         "locations": ["location_id", "location_name", "accepts_meal_plan", "seating_capacity"],
         "products": ["product_id", "product_name", "base_price AS price", "dietary_tags", "calories"],
@@ -153,19 +159,31 @@ def load_master_files(spark: SparkSession, data: Data, warehouse: str | None = N
     )
 
 
-def store_masters(spark: SparkSession, data: Data, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace each master that has a file, and return the records of every master's file."""
+def store_masters(spark: SparkSession, data: Data, warehouse: Warehouse, valid_from: date) -> dict[str, DataFrame]:
+    """Replace each master that has a file, and return the records of every master's file.
+
+    All files are parsed first, so a broken one replaces nothing. A master that changes keeps its
+    earlier editions, by which the rows from before ``valid_from`` are still judged.
+    """
     files = read_master_files(spark, data)
     present = files.where(F.col("file_name").isin(*FILE_OF_MASTER.values())).groupBy("file_name").count()
     copies = dict(present.collect())
     if repeated := sorted(name for name, count in copies.items() if count > 1):
         raise ValueError(f"several editions of {', '.join(repeated)}")
 
-    def store(master: str) -> DataFrame:
-        records = parse_master(files, master)
-        return warehouse.publish(RAW, master, records) if FILE_OF_MASTER[master] in copies else records
+    parsed = run_concurrently(spark, lambda master: materialize(parse_master(files, master)), FILE_OF_MASTER)
+    records = dict(zip(FILE_OF_MASTER, parsed))
+
+    def store(master: str) -> None:
+        current, editions = warehouse.table(RAW, master), warehouse.table(RAW, editions_table(master))
+        if current.exists():
+            earlier = editions.read() if editions.exists() else first_edition(current.read())
+            if extended := with_edition(earlier, records[master].drop("record_no"), valid_from):
+                editions.replace(extended)
+        current.replace(records[master])
 
-    return dict(zip(FILE_OF_MASTER, run_concurrently(spark, store, FILE_OF_MASTER)))
+    run_concurrently(spark, store, [master for master, name in FILE_OF_MASTER.items() if name in copies])
+    return records
 
 
 def load_report(spark: SparkSession, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Merges of landed files into stored history. Only what changes is written, and all at once."""
+"""Merges of landed files into stored history. Only the partitions that change are written, and all at once."""
 
 from __future__ import annotations
 
@@ -11,14 +11,14 @@ from tillproof.functions.times import file_day
 from tillproof.operators.deduplicate import earliest_rows, latest_rows
 from tillproof.operators.projection import evaluate_once, spread_if_small
 from tillproof.operators.summaries import side_by_side
-from tillproof.plans.ingest.raw_tables import raw_table
+from tillproof.plans.ingest.raw_tables import ledger_of, load_status, not_yet_loaded, raw_table
 from tillproof.settings import DEFAULTS, FileFeed, Settings
 from tillproof.sources.hall_reports import is_plan_line, with_report_records
 from tillproof.sources.landing import read_for_parsing, read_landed_files
 from tillproof.sources.records import newest_files, record_rows, with_records
 from tillproof.sources.tables import Data
-from tillproof.storage.scratch import materialize
-from tillproof.storage.stored_table import StoredTable
+from tillproof.storage.layouts import Layout, by_days, by_id_range
+from tillproof.storage.scratch import materialize, materialized
 from tillproof.storage.warehouse import RAW, Warehouse
 
 SITE_DAY = ["site_id", "report_date"]
@@ -35,14 +35,15 @@ def upsert_order_snapshot(
     feed = settings.feeds["orders"]
     columns = list(feed.columns)
     history = Warehouse(spark, warehouse).table(RAW, "order_history")
+    layout = by_id_range("order_id", settings.partition_ids)
     if not history.exists():
-        history.replace(latest_orders(ORDERS.read(spark, data)).select(*columns))
+        history.replace_partitions(latest_orders(ORDERS.read(spark, data)).select(*columns), layout, ())
 
     exports = spread_if_small(newest_files(read_landed_files(spark, data, feed.files)))
     records = record_rows(with_records(exports, feed)).dropna(subset="order_id")
     incoming = materialize(latest_rows(records, ["order_id"], ["file_id", "record_no", *columns]).select(*columns))
     known = history.read().join(incoming, "order_id", "left_semi")
-    history.upsert(incoming, ["order_id"])
+    history.upsert(incoming, ["order_id"], layout)
 
     actions = side_by_side(
         incoming.select("order_id", F.lit(True).alias("sent")),
@@ -58,18 +59,20 @@ def merge_payment_files(
 ) -> DataFrame:
     """Add the first record of each unseen event to the raw payment table, and report every event.
 
-    An event is 'known' or 'inserted', so neither a resend nor a rerun makes a duplicate.
+    An event is 'known' or 'inserted', so neither a resend nor a rerun makes a duplicate. The files
+    enter the table's ledger, so a later load skips them.
     """
-    feed = settings.feeds["payments"]
-    table = raw_table(spark, data, Warehouse(spark, warehouse), feed.table)
-    records = record_rows(with_records(read_for_parsing(spark, data, feed.files), feed)).where(is_filled("event_id"))
-    order = ["file_id", "record_no", "site_id", "loaded_at", *feed.columns]
-    events = materialize(earliest_rows(records, ["event_id"], order))
-
-    # The optimizer moves the join below the distinct if the batch is small enough to broadcast.
-    known = table.read().select("event_id").distinct().join(events, "event_id", "left_semi")
-    known = materialize(known.withColumn("known", F.lit(True)))
-    table.append(events.join(known, "event_id", "left_anti"))
+    store, feed = Warehouse(spark, warehouse), settings.feeds["payments"]
+    table = raw_table(spark, data, store, feed.table)
+    with materialized(spark, with_records(read_for_parsing(spark, data, feed.files), feed).drop("content")) as files:
+        order = ["file_id", "record_no", "site_id", "loaded_at", *feed.columns]
+        events = materialize(earliest_rows(record_rows(files).where(is_filled("event_id")), ["event_id"], order))
+
+        # The optimizer moves the join below the distinct if the batch is small enough to broadcast.
+        known = table.read().select("event_id").distinct().join(events, "event_id", "left_semi")
+        known = materialize(known.withColumn("known", F.lit(True)))
+        unseen = events.join(known, "event_id", "left_anti")
+        table.append(unseen, ledger_of(not_yet_loaded(store, feed, files), unseen, load_status()))
     return events.join(known, "event_id", "left").select(
         "event_id",
         "file_id",
@@ -85,12 +88,14 @@ def replace_hall_days(
 ) -> DataFrame:
     """Let each site's newest report for a day replace that day's swipes, and report every site and day.
 
-    A day is 'replaced', 'added' or 'kept'. Rows of other days are not rewritten.
+    A day is 'replaced', 'added' or 'kept'. The first run lays the table out by day; later ones
+    rewrite only the partitions of the reported days.
     """
     feed = settings.feeds["swipes"]
     table = raw_table(spark, data, Warehouse(spark, warehouse), feed.table)
     before = table.read()
-    lines = replace_reported_days(table, read_for_parsing(spark, data, feed.files), feed)
+    lines = reported_days(read_for_parsing(spark, data, feed.files), feed)
+    table.upsert(lines, SITE_DAY, swipe_layout(settings))
 
     keys = ["site_id", "swipe_day"]
 
@@ -108,8 +113,12 @@ def replace_hall_days(
     return days.select(*keys, action.alias("action"), "file_id", "records", "total_swipes")
 
 
-def replace_reported_days(table: StoredTable, files: DataFrame, feed: FileFeed) -> DataFrame:
-    """Upsert the plan lines of the last report per site and file day that has any, and return them."""
+def swipe_layout(settings: Settings) -> Layout:
+    return by_days("report_date", SWIPES.day(), settings.partition_days)
+
+
+def reported_days(files: DataFrame, feed: FileFeed) -> DataFrame:
+    """The plan lines of the last report per site and file day that has any."""
     dated = evaluate_once(files, day=file_day("file_name")).dropna(subset="day")
     reports = with_report_records(dated, feed)
 
@@ -120,6 +129,4 @@ def replace_reported_days(table: StoredTable, files: DataFrame, feed: FileFeed)
         record_rows(reports.withColumn("records", F.transform(F.filter("records", is_plan_line), dated_line)))
     )
     winners = lines.groupBy(*SITE_DAY).agg(F.max("file_id").alias("file_id")).select("file_id")
-    winning_lines = lines.join(winners, "file_id", "left_semi")
-    table.upsert(winning_lines, SITE_DAY)
-    return winning_lines
+    return lines.join(winners, "file_id", "left_semi")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions.times import file_day
@@ -44,6 +44,14 @@ def raw_table(spark: SparkSession, data: Data, warehouse: Warehouse, name: str)
     return table
 
 
+def master_table(spark: SparkSession, data: Data, warehouse: Warehouse, name: str) -> StoredTable:
+    """A master of the warehouse. If it is absent, it starts as a copy of the one that ``data`` holds."""
+    table = warehouse.table(RAW, name)
+    if not table.exists():
+        table.replace(read_table(spark, data, name))
+    return table
+
+
 def files_to_load(files: DataFrame, feed: FileFeed) -> DataFrame:
     """Each site's newest file of a cumulative feed, or all files of any other.
 
@@ -60,8 +68,7 @@ def load_feed(warehouse: Warehouse, feed: FileFeed, files: DataFrame) -> DataFra
     if not feed.cumulative:
         files = not_yet_loaded(warehouse, feed, files)
     parsed = with_records(spread_if_small(files), feed)
-    status = F.when(F.col("records").isNull(), "rejected").otherwise("loaded")
-    return store_files(warehouse, feed, parsed.withColumn("status", status), replace=feed.cumulative)
+    return store_files(warehouse, feed, parsed.withColumn("status", load_status()), replace=feed.cumulative)
 
 
 def read_ledger(warehouse: Warehouse, feed: FileFeed) -> DataFrame | None:
@@ -95,7 +102,7 @@ def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace
             log.log(level, "%s: %d files %s, %d rows", feed.table, files, status, rows)
         if any(status in SET_ASIDE for status, _, _ in outcome):
             set_aside = batch.where(is_set_aside).select(*LANDED_FILES.names, "status")
-            warehouse.table(QUARANTINE, feed.files).upsert(set_aside, ["file_id"])
+            append_unseen(warehouse.table(QUARANTINE, feed.files), set_aside, "file_id")
         if outcome or read_ledger(warehouse, feed) is None:
             write = table.replace if replace and outcome else table.append
             write(record_rows(batch).to(with_lineage(feed.table)), ledger)
@@ -104,6 +111,25 @@ def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace
     return read_ledger(warehouse, feed)
 
 
+def append_unseen(table: StoredTable, rows: DataFrame, *keys: str) -> None:
+    """Append the rows whose keys the table lacks, so that a repeated step adds nothing."""
+    if table.exists():
+        rows = rows.join(broadcast_if_few(table.read().select(*keys)), list(keys), "left_anti")
+    table.append(rows)
+
+
+def ledger_of(files: DataFrame, stored_rows: DataFrame, status: Column) -> DataFrame:
+    """The ledger for a write that stores these rows of these files."""
+    counts = stored_rows.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
+    listed = files.select("file_id", "site_id", "file_name", status.alias("status"))
+    return listed.join(counts, "file_id", "left").fillna(0, "rows_loaded")
+
+
+def load_status() -> Column:
+    """What becomes of a file that has its ``records``."""
+    return F.when(F.col("records").isNull(), "rejected").otherwise("loaded")
+
+
 def warn_of_missing_days(files: Mapping[str, DataFrame], settings: Settings) -> None:
     """Log how many sites lack a file for each feed and day of the load window.
 

@@ -62,10 +62,13 @@ class Settings:
     null_rate_tolerance_pct: float
     silence_hours: int
     double_charge_seconds: int
+    double_charge_chance: float
     alert_fault_pct: float
     file_deadline_hours: float
     order_hours_before_payment: int
     order_hours_after_payment: int
+    partition_days: int
+    partition_ids: int
     max_files_per_batch: int
     poll_seconds: int
     feeds: Mapping[str, FileFeed]
@@ -99,7 +102,7 @@ def load_settings(path: str | None = None, today: date | None = None) -> Setting
     if today is not None:
         values = _overlay(values, {"calendar": {"today": today}})
     feeds = {name: FileFeed(name, **options) for name, options in values["feeds"].items()}
-    return Settings(**values["calendar"], **values["rules"], **values["streams"], feeds=feeds)
+    return Settings(**values["calendar"], **values["rules"], **values["storage"], **values["streams"], feeds=feeds)
 
 
 def _overlay(base: dict, changes: dict) -> dict:

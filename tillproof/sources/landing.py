@@ -11,22 +11,31 @@ A landed file never changes: a correction is a new file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions.times import file_day
 from tillproof.operators.projection import spread_if_small
 from tillproof.operators.summaries import no_rows
+from tillproof.session import is_local
 from tillproof.sources.schemas import LANDED_FILES
 from tillproof.sources.tables import Data, parquet_path
-from tillproof.storage.filesystem import Location
+from tillproof.storage.filesystem import Location, arrow_uri
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 _PATH_HASH_BITS = 46
+_HIDDEN_FROM_SPARK = re.compile(r"/(\.|_[^/=]*(/|$))")
+# What file systems and writers leave beside the files that were sent.
+_BOOKKEEPING = re.compile(
+    r"/(_SUCCESS|_(common_)?metadata|_(started|committed)_[0-9]+|\.DS_Store|\.[^/]*\.crc|[^/]*\._COPYING_)$"
+    r"|/(_temporary|_spark_metadata)/"
+)
 
 
 def read_landed_files(spark: SparkSession, data: Data, name: str) -> DataFrame:
@@ -39,7 +48,7 @@ def read_landed_files(spark: SparkSession, data: Data, name: str) -> DataFrame:
     if not folder.exists():
         return no_rows(spark, LANDED_FILES)
     scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    return describe_files(scanned.unionByName(_empty_files(scanned), allowMissingColumns=True), name)
+    return describe_files(scanned.unionByName(_overlooked_files(folder), allowMissingColumns=True), name)
 
 
 def read_for_parsing(spark: SparkSession, data: Data, name: str) -> DataFrame:
@@ -66,11 +75,31 @@ def _subfolder_number(path: Column, name: str) -> Column:
     return F.regexp_extract(path, f"(?:^|/){name}=([0-9]+)/", 1).try_cast("bigint")
 
 
-def _empty_files(scanned: DataFrame) -> DataFrame:
-    """Spark lists files of length 0 but doesn't scan them. They too are reported, as arriving now."""
-    listed = scanned.sparkSession.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = listed.select(F.regexp_replace(path, "^([^:/]+):///", "$1:/").alias("path"))
-    return listed.join(scanned.select("path"), "path", "left_anti").select(
-        "path", F.current_timestamp().alias("modificationTime"), F.lit(b"").alias("content")
-    )
+def _overlooked_files(folder: Location) -> DataFrame:
+    """The files that Spark's scan leaves out: empty ones, and those whose name starts with '_' or '.'.
+
+    One task lists the folder, and its subfolders are then listed in parallel.
+    """
+    root, bookkeeping, hidden = folder.uri(), _BOOKKEEPING, _HIDDEN_FROM_SPARK
+    uri = arrow_uri(root)
+
+    def subfolders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        found = [entry.path for entry in system.get_file_info(fs.FileSelector(base)) if not entry.is_file]
+        yield pa.record_batch({"folder": [base, *found]})
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        for listed in (path for batch in batches for path in batch["folder"].to_pylist()):
+            for entry in system.get_file_info(fs.FileSelector(listed, allow_not_found=True, recursive=listed != base)):
+                path = entry.path.removeprefix(base)
+                if entry.is_file and (not entry.size or hidden.search(path)) and not bookkeeping.search(path):
+                    with system.open_input_file(entry.path) as source:
+                        content = source.read()
+                    arrived_at = pa.array([entry.mtime_ns // 10**6 * 1000], pa.timestamp("us", "UTC"))
+                    yield pa.record_batch({"path": [root + path], "modificationTime": arrived_at, "content": [content]})
+
+    spark = folder.spark
+    listed = spark.range(1, numPartitions=1).mapInArrow(subfolders, "folder string")
+    spread = listed.repartition(1 if is_local(spark) else spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(files, "path string, modificationTime timestamp, content binary")

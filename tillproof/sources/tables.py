@@ -47,3 +47,13 @@ def read_as_stored(spark: SparkSession, data: Data, name: str) -> DataFrame:
         return data[name]
     path = parquet_path(spark, data, name)
     return spark.read.parquet(path) if path else StoredTable(spark, f"{data}/{name}").read()
+
+
+def file_scans(spark: SparkSession, data: Data, name: str) -> list[DataFrame] | None:
+    """A raw table as direct scans of its files; None if it is given as a DataFrame."""
+    if not has_table(spark, data, name):
+        raise MissingInput(f"table {name} is missing")
+    if isinstance(data, Mapping):
+        return None
+    is_plain = parquet_path(spark, data, name) is not None
+    return [read_table(spark, data, name)] if is_plain else StoredTable(spark, f"{data}/{name}").scans()

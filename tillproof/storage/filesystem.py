@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from contextlib import suppress
+from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,6 +45,16 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._hadoop_path)
 
+    def move_once(self, target: Location) -> None:
+        """Rename this to ``target``, unless another process has done so or is doing so now."""
+        if not self.exists():
+            return
+        self._system.mkdirs(target._hadoop_path.getParent())
+        with suppress(Py4JJavaError):
+            self._system.rename(self._hadoop_path, target._hadoop_path)
+        if not target.exists():
+            raise OSError(f"{self.path} can't be renamed to {target.path}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:
@@ -79,6 +91,11 @@ class ScratchFolder(Location):
         self._system.delete(self._hadoop_path, True)
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI as Hadoop prints it, in the form in which ``pyarrow.fs`` can open it on an executor."""
+    return quote(uri.replace("s3a://", "s3://", 1), safe="/:@")
+
+
 def input_bytes(rows: DataFrame, max_files: int) -> int | None:
     """The size of the files behind a DataFrame; None if it reads no file or more than ``max_files``."""
     files = [] if rows.isStreaming else rows._jdf.inputFiles()

@@ -1,9 +1,11 @@
-"""A Parquet table whose changes become visible all at once.
+"""Parquet folders that change all at once.
 
 Overwriting a Parquet folder in place deletes the old rows before the new ones exist, and an append
 that stops halfway leaves part of its rows behind. So every write goes to a folder of its own, and
 a small numbered manifest, written last, lists the folders that make up the table. A run that stops
 earlier has changed nothing. Nothing is ever deleted, and one run at a time may write to a table.
+
+An update replaces whole partitions, so reading is always a plain scan.
 """
 
 from __future__ import annotations
@@ -12,28 +14,39 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillproof.functions.text import named
 from tillproof.operators.joins import same_keys
+from tillproof.operators.summaries import no_rows
 from tillproof.storage.filesystem import Location
+from tillproof.storage.layouts import Layout
+from tillproof.storage.scratch import materialized
 
-# After this many upserts the table is rewritten, so that reading it stays cheap.
-_MAX_LAYERS = 16
+_PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    """``layers`` lists Parquet paths, oldest first. A layer hides older rows that share its ``keys``."""
+class Manifest:
+    """A table's rows lie in ``adopted`` data, in ``folders`` and in ``partitions``, which are listed by label.
+
+    Own folders are named relative to the table, so that it can be moved. All ``folders`` lie in one
+    ``home``, which a stream can watch. So an append is written elsewhere, as a ``draft``, and moves
+    to its place, the last of the folders, only once it is published.
+    """
 
     schema: dict
-    layers: list[list[str]]
-    keys: list[str] = field(default_factory=list)
+    home: str
+    adopted: str | None = None
+    folders: list[str] = field(default_factory=list)
+    draft: str | None = None
+    layout: str | None = None
+    partitions: dict[str, str] = field(default_factory=dict)
     ledgers: list[str] = field(default_factory=list)
     tag: str | None = None
 
@@ -47,11 +60,13 @@ class StoredTable:
 
     A write may carry a ``ledger`` (which files it loaded) or a ``tag`` (which stream batch it
     holds). Both are published together with the rows, so a restart can tell what is done.
+    ``on_change`` is called after each write.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, on_change: Callable[[], None] = lambda: None) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._on_change = on_change
 
     def exists(self) -> bool:
         return self._manifest_file(1).exists()
@@ -63,16 +78,24 @@ class StoredTable:
             limit *= 2
         return bisect_left(range(1, limit), True, key=lambda version: not self._manifest_file(version).exists())
 
+    def manifest(self) -> Manifest:
+        _, manifest = self._current()
+        if manifest is None:
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        return manifest
+
     def tag(self) -> str | None:
         """The tag of the last write."""
         _, manifest = self._current()
         return manifest.tag if manifest else None
 
-    def read(self) -> DataFrame:
-        _, manifest = self._current()
-        if manifest is None:
-            raise FileNotFoundError(f"no table at {self.folder.path}")
-        return self._rows(manifest)
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """All rows. With ``labels``, other partitions are skipped."""
+        return self._rows(self.manifest(), labels)
+
+    def scans(self) -> list[DataFrame]:
+        """The table as direct file scans, which offer Spark's ``_metadata`` column."""
+        return self._scans(self.manifest())
 
     def ledger(self, schema: str) -> DataFrame | None:
         """The ledgers of all writes since the table was last replaced, if any carried one."""
@@ -82,23 +105,26 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The folders of replaced and stopped writes. They may be removed while no job uses the table."""
         _, manifest = self._current()
-        used = {path for paths in (*manifest.layers, manifest.ledgers) for path in paths} if manifest else set()
-        written = (name for name in self.folder.names() if re.fullmatch("[0-9a-f]{32}", name))
-        return sorted(self._resolve(name) for name in written if name not in used)
+        used = {manifest.home, *manifest.partitions.values(), *manifest.ledgers} if manifest else set()
+        partly_used = {path.partition("/")[0] for path in used if "/" in path}
+        written = {name for name in self.folder.names() if re.fullmatch("[0-9a-f]{32}", name)} - partly_used
+        written |= {path for name in partly_used for path in self._partitions_in(name).values()}
+        return sorted(self.resolve(path) for path in written - used)
+
+    def resolve(self, path: str) -> str:
+        return f"{self.folder.path}/{path}"
 
     def adopt(self, path: str, schema: StructType) -> None:
-        """Start the table from existing Parquet data without copying it. Absent columns are null."""
-        self._publish(0, _Manifest(schema.jsonValue(), [[Location(self.spark, path).uri()]]))
+        """Start the table from existing Parquet data, partitioned or not, without copying. Absent columns are null."""
+        self._publish(0, Manifest(schema.jsonValue(), _new_name(), adopted=Location(self.spark, path).uri()))
 
     def replace(self, rows: DataFrame, ledger: DataFrame | None = None, tag: str | None = None) -> None:
         version = self.version()
-        layers, ledgers = [self._write(rows)], self._write(ledger)
-        self._publish(version, _Manifest(rows.schema.jsonValue(), layers, ledgers=ledgers, tag=tag))
+        self._publish(version, replace(self._write_whole(rows), ledgers=self._write_ledger(ledger), tag=tag))
 
     def replace_if(self, rows: DataFrame, audit: Callable[[DataFrame], None]) -> None:
         """Write the rows, and publish them unless ``audit`` raises on what was written."""
-        version = self.version()
-        manifest = _Manifest(rows.schema.jsonValue(), [self._write(rows)])
+        version, manifest = self.version(), self._write_whole(rows)
         audit(self._rows(manifest))
         self._publish(version, manifest)
 
@@ -106,57 +132,125 @@ class StoredTable:
         version, old = self._current()
         if old is None:
             return self.replace(rows, ledger, tag)
-        added = self._write(rows.to(old.columns))
-        # Rows appended over an upsert must hide nothing, so the layers below are merged first.
-        base = old.layers[0] if len(old.layers) == 1 else self._write(self._rows(old))
-        ledgers = old.ledgers + self._write(ledger)
-        self._publish(version, replace(old, layers=[base + added], keys=[], ledgers=ledgers, tag=tag))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
+        draft = _new_name()
+        rows.to(old.columns).write.parquet(self.resolve(draft))
+        folders, ledgers = [*old.folders, f"{old.home}/{version}"], old.ledgers + self._write_ledger(ledger)
+        self._publish(version, replace(old, folders=folders, draft=draft, ledgers=ledgers, tag=tag))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        layout: Layout,
+        ledger: DataFrame | None = None,
+        tag: str | None = None,
+    ) -> None:
         """Replace all stored rows that share their keys with a new row. Null keys equal each other.
 
-        Only the new rows are written; the ones they replace are left out when the table is read.
+        Rows with the same keys must fall into the same partition.
         """
+
+        def without_replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # A null-safe join shuffles both of its sides afresh, so adaptive execution can split a hot key.
+            kept = stored.alias("stored").join(new.alias("new"), same_keys("stored", "new", keys), "left_anti")
+            return kept.union(new.to(stored.schema))
+
+        self.merge(rows, layout, without_replaced, ledger, tag)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        ledger: DataFrame | None = None,
+        tag: str | None = None,
+    ) -> None:
+        """Replace the partitions that the rows fall into by ``combine(stored, rows)``. Rows are computed once.
+
+        Stored rows that aren't in this layout yet, such as adopted ones, are moved into it on the way.
+        """
+        if not self.exists():
+            return self.replace_partitions(rows, layout, (), ledger, tag)
+        manifest = self.manifest()
+        with materialized(self.spark, rows) as new:
+            if manifest.layout != layout.name:
+                labels = set(manifest.partitions)
+            else:
+                labels = layout.labels(self._rows(manifest, ()).union(new.to(manifest.columns)))
+            self.replace_partitions(combine(self._rows(manifest, labels), new), layout, labels, ledger, tag)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        labels: Collection[str],
+        ledger: DataFrame | None = None,
+        tag: str | None = None,
+    ) -> None:
+        """Let the rows take the place of all that ``read(labels)`` returns. Other partitions stay as they are."""
         version, old = self._current()
-        if old is None:
-            return self.replace(rows, tag=tag)
-        layers = old.layers
-        if len(layers) >= _MAX_LAYERS or (len(layers) > 1 and old.keys != list(keys)):
-            layers = [self._write(self._rows(old))]
-        added = self._write(rows.to(old.columns))
-        self._publish(version, replace(old, layers=[*layers, added], keys=list(keys), tag=tag))
-
-    def _rows(self, manifest: _Manifest) -> DataFrame:
-        layers = [self._scan(paths, manifest.columns) for paths in manifest.layers]
-        if len(layers) == 1:
-            return layers[0]
-        layers = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
-        newest = reduce(DataFrame.union, layers[1:]).groupBy(*manifest.keys).agg(F.max("_layer").alias("_newest"))
-        # A null-safe join shuffles both of its sides afresh, so adaptive execution can split a hot key.
-        hidden = same_keys("rows", "newest", manifest.keys) & (F.col("_layer") < F.col("_newest"))
-        older = reduce(DataFrame.union, layers[:-1]).alias("rows")
-        return older.join(newest.alias("newest"), hidden, "left_anti").union(layers[-1]).drop("_layer")
-
-    def _write(self, rows: DataFrame | None) -> list[str]:
-        if rows is None:
-            return []
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._resolve(name))
-        return [name]
+        old, name = old or Manifest(rows.schema.jsonValue(), _new_name()), _new_name()
+        labelled = rows.to(old.columns).withColumn(_PARTITION, layout.label)
+        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self.resolve(name))
+        kept = {label: path for label, path in old.partitions.items() if label not in labels}
+        written = self._partitions_in(name)
+        if strays := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"rows fall into the partitions {strays}, which were not to be replaced")
+        changed = Manifest(old.schema, _new_name(), layout=layout.name, partitions=kept | written)
+        ledgers = old.ledgers + self._write_ledger(ledger)
+        self._publish(version, replace(changed, ledgers=ledgers, tag=tag))
+
+    def _rows(self, manifest: Manifest, labels: Collection[str] | None = None) -> DataFrame:
+        scans = [scan.select(*map(named, manifest.columns.names)) for scan in self._scans(manifest, labels)]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, manifest.columns)
+
+    def _scans(self, manifest: Manifest, labels: Collection[str] | None = None) -> list[DataFrame]:
+        """Adopted data is scanned by itself, since it may have partition folders of its own."""
+        partitions = [path for label, path in manifest.partitions.items() if labels is None or label in labels]
+        own = manifest.folders + partitions
+        scans = [self.spark.read.schema(manifest.columns).parquet(manifest.adopted)] if manifest.adopted else []
+        return [*scans, self._scan(own, manifest.columns)] if own else scans
 
     def _scan(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._resolve, paths))
+        return self.spark.read.schema(schema).parquet(*map(self.resolve, paths))
 
-    def _resolve(self, path: str) -> str:
-        """The table's own folders are listed by name, so that it can be moved. Adopted data has a full path."""
-        return path if "/" in path else f"{self.folder.path}/{path}"
+    def _write_whole(self, rows: DataFrame) -> Manifest:
+        home = _new_name()
+        rows.write.parquet(self.resolve(f"{home}/0"))
+        return Manifest(rows.schema.jsonValue(), home, folders=[f"{home}/0"])
 
-    def _current(self) -> tuple[int, _Manifest | None]:
+    def _write_ledger(self, ledger: DataFrame | None) -> list[str]:
+        if ledger is None:
+            return []
+        name = _new_name()
+        ledger.write.parquet(self.resolve(name))
+        return [name]
+
+    def _partitions_in(self, name: str) -> dict[str, str]:
+        folders = (folder for folder in (self.folder / name).names() if folder.startswith(f"{_PARTITION}="))
+        return {folder.partition("=")[2]: f"{name}/{folder}" for folder in folders}
+
+    def _current(self) -> tuple[int, Manifest | None]:
         version = self.version()
-        return version, _Manifest(**json.loads(self._manifest_file(version).read_text())) if version else None
+        if not version:
+            return 0, None
+        manifest = Manifest(**json.loads(self._manifest_file(version).read_text()))
+        self._place_draft(manifest)
+        return version, manifest
 
-    def _publish(self, previous_version: int, manifest: _Manifest) -> None:
+    def _publish(self, previous_version: int, manifest: Manifest) -> None:
         self._manifest_file(previous_version + 1).publish_text(json.dumps(asdict(manifest)))
+        self._place_draft(manifest)
+        self._on_change()
+
+    def _place_draft(self, manifest: Manifest) -> None:
+        """If the writer stops just after publishing, whoever opens the table next does this."""
+        if manifest.draft:
+            (self.folder / manifest.draft).move_once(self.folder / manifest.folders[-1])
 
     def _manifest_file(self, version: int) -> Location:
         return self.folder / f"_manifests/{version:010d}.json"
+
+
+def _new_name() -> str:
+    return uuid.uuid4().hex

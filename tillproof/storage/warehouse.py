@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import uuid
 from datetime import UTC, datetime
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillproof.session import run_concurrently
+from tillproof.storage import catalog
 from tillproof.storage.filesystem import Location
 from tillproof.storage.scratch import shared_folder
 from tillproof.storage.stored_table import StoredTable
@@ -17,6 +20,8 @@ QUARANTINE = "quarantine"
 MARTS = "marts"
 DATASETS = (RAW, STAGING, QUARANTINE, MARTS)
 
+_attached_roots = WeakKeyDictionary()
+
 
 class Warehouse:
     """Datasets of tables under one root, plus exports and stream checkpoints.
@@ -38,7 +43,12 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, dataset: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{dataset}/{name}")
+        def renew_name() -> None:
+            if dataset in DATASETS and self._is_attached():
+                catalog.name_table(self.spark, dataset, name, table)
+
+        table = StoredTable(self.spark, f"{self.root}/{dataset}/{name}", on_change=renew_name)
+        return table
 
     def tables(self) -> dict[tuple[str, str], StoredTable]:
         """All published tables, by dataset and name."""
@@ -52,10 +62,46 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def define_view(self, dataset: str, name: str, query: str) -> None:
+        """Keep a Spark SQL query over ``dataset.table`` names as a view. It replaces an earlier definition."""
+        definitions = Location(self.spark, f"{self.root}/views/{dataset}/{name}")
+        if _latest_definition(definitions) != query:
+            (definitions / f"{len(definitions.names()):010d}.sql").publish_text(query)
+        if self._is_attached():
+            catalog.name_views(self.spark, {(dataset, name): query})
+
+    def views(self) -> dict[tuple[str, str], str]:
+        """The queries of all views, by dataset and name."""
+        folders = {dataset: Location(self.spark, f"{self.root}/views/{dataset}") for dataset in DATASETS}
+        names = [(dataset, name) for dataset, folder in folders.items() for name in folder.names()]
+        return {key: query for key in names if (query := _latest_definition(folders[key[0]] / key[1]))}
+
+    def attach(self) -> dict[str, str]:
+        """Let SQL reach every table and view as ``dataset.name``, and return which of the two each name is.
+
+        The names are shared by all sessions of the application, replace those of a warehouse that was
+        attached before, and follow the application's own writes. Attach again to see another process's.
+        """
+        tables = self.tables()
+        catalog.claim_datasets(self.spark, DATASETS, f"{self.root}/catalog")
+        _attached_roots[self.spark.sparkContext] = Location(self.spark, self.root).uri()
+        run_concurrently(self.spark, lambda key: catalog.name_table(self.spark, *key, tables[key]), tables)
+        views = catalog.name_views(self.spark, {key: sql for key, sql in self.views().items() if key not in tables})
+        return {".".join(key): "table" if key in tables else "view" for key in (*tables, *views)}
+
     def new_export_folder(self, name: str) -> str:
         """An unused folder for one export. Those of the same name sort by time."""
         return f"{self.root}/exports/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
+    def _is_attached(self) -> bool:
+        root = _attached_roots.get(self.spark.sparkContext)
+        return root is not None and root == Location(self.spark, self.root).uri()
+
+
+def _latest_definition(definitions: Location) -> str | None:
+    versions = [name for name in definitions.names() if name.endswith(".sql")]
+    return (definitions / max(versions)).read_text() if versions else None
+
 
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write the rows to a new folder as CSV with a header line, doubled quotes and UTC times."""

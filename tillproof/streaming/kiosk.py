@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from tillproof.feeds import KIOSK, with_sale_time
 from tillproof.functions.numbers import MONEY_SUM, money, number
 from tillproof.functions.text import is_blank, is_filled
-from tillproof.functions.times import instant, utc_hour_start
-from tillproof.operators.deduplicate import earliest_rows
+from tillproof.functions.times import instant, utc_day, utc_hour_start
 from tillproof.operators.joins import flag_matches
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.records import record_rows, with_records
 from tillproof.sources.tables import read_table
+from tillproof.storage.layouts import by_days
 from tillproof.storage.warehouse import MARTS, STAGING, Warehouse
 from tillproof.streaming.runtime import keep_current, sightings, stream_landed_files, stream_table
 
+# The monitor has one row per hour however large the feed is.
+_MONITOR_PARTITION_DAYS = 364
+
 
 def stream_kiosk_landing(
     spark: SparkSession, data: str, warehouse: str | None = None, settings: Settings = DEFAULTS
@@ -24,16 +27,22 @@ def stream_kiosk_landing(
     """Ingest kiosk files as they land, keeping each transaction's first record.
 
     First means the least file id, so a file that turns up late can still take a record's place.
-    A broken file gives no records and stops nothing.
+    A broken file gives no records and stops nothing. The stream's state remembers the day on which
+    a transaction first landed, and its row stays in that day's partition.
     """
     store, feed = Warehouse(spark, warehouse), settings.feeds["kiosk"]
     records = record_rows(with_records(stream_landed_files(spark, data, feed.files, settings), feed))
     sales = records.where(is_filled("transaction_id")).withColumns(
         {"sold_at": instant("txn_time"), "amount": money("total")}
     )
-    first = earliest_rows(sales, ["transaction_id"], ["file_id", "record_no", "sold_at", "kiosk_id", "amount"])
+    seen = sales.withColumn("batch", F.current_timestamp()).groupBy("transaction_id").agg(
+        F.min(F.struct("file_id", "record_no", "sold_at", "kiosk_id", "amount")).alias("first"),
+        F.min(F.struct("batch", "loaded_at")).alias("sighting"),
+    )
+    first = seen.select("transaction_id", "first.*", utc_day("sighting.loaded_at").alias("first_seen"))
+    layout = by_days("first_seen", F.col("first_seen"), settings.partition_days)
     table = store.table(STAGING, "kiosk_landing")
-    return keep_current(table, first.drop("record_no", "copies"), ["transaction_id"], settings)
+    return keep_current(table, first.drop("record_no"), ["transaction_id"], layout, settings).drop("first_seen")
 
 
 def stream_kiosk_hourly_sales(
@@ -56,7 +65,8 @@ def stream_kiosk_hourly_sales(
         )
 
     table = Warehouse(spark, warehouse).table(MARTS, "kiosk_hourly_sales")
-    return keep_current(table, increments, keys, settings, combine=add_up)
+    layout = by_days("hour_start", utc_day("hour_start"), settings.partition_days)
+    return keep_current(table, increments, keys, layout, settings, combine=add_up)
 
 
 def stream_quality_monitor(
@@ -85,4 +95,5 @@ def stream_quality_monitor(
     judged = loads.withColumn("alert", F.col("faulty_rows") * 100 > F.col("row_count") * settings.alert_fault_pct)
     observed = judged.observe("kiosk_load_quality", F.count_if("alert").alias("alerts"))
     table = Warehouse(spark, warehouse).table(MARTS, "kiosk_load_quality")
-    return keep_current(table, observed, ["load_hour"], settings)
+    layout = by_days("load_hour", utc_day("load_hour"), _MONITOR_PARTITION_DAYS)
+    return keep_current(table, observed, ["load_hour"], layout, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,11 @@ from tillproof.feeds import (
     with_payload_fields,
 )
 from tillproof.functions.text import is_filled
-from tillproof.functions.times import SECONDS_PER_HOUR, epoch_instant
-from tillproof.operators.intervals import summarize_arrivals, without_arrival
+from tillproof.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_instant
+from tillproof.operators.intervals import opening_period, summarize_arrivals, without_arrival
 from tillproof.operators.summaries import union_all
 from tillproof.settings import DEFAULTS, Settings
+from tillproof.storage.layouts import Layout, by_id_range
 from tillproof.storage.scratch import materialized
 from tillproof.storage.warehouse import MARTS, STAGING, Warehouse
 from tillproof.streaming.runtime import keep_current, read_or_empty, run_stream, sightings, stream_table
@@ -66,7 +68,8 @@ def stream_payment_status(
         )
 
     table = Warehouse(spark, warehouse).table(MARTS, "payment_status")
-    return keep_current(table, increments, ["order_id"], settings, combine=fold)
+    layout = by_id_range("order_id", settings.partition_ids)
+    return keep_current(table, increments, ["order_id"], layout, settings, combine=fold)
 
 
 def stream_unmatched_payments(
@@ -77,7 +80,8 @@ def stream_unmatched_payments(
     A stream-stream outer join needs a watermark and would drop late rows. Instead each batch adds
     its orders to a stored summary of arrivals, strikes the listed payments that they settle, and
     lists its own payments that no arrival settles. So a payment is listed at once, and may still be
-    struck while its order can arrive in time. Replaying a batch changes nothing.
+    struck while its order can arrive in time. Replaying a batch changes nothing. Both tables are
+    partitioned by time, and a batch opens only the partitions within reach of its own rows.
     """
     store = Warehouse(spark, warehouse)
     arrivals, unmatched = store.table(STAGING, "order_arrivals"), store.table(MARTS, "unmatched_payments")
@@ -92,19 +96,34 @@ def stream_unmatched_payments(
     def unsettled(listed: DataFrame, summary: DataFrame) -> DataFrame:
         return without_arrival(listed, summary, "order_id", "paid_at", before, after)
 
+    periods_per_partition = math.ceil(settings.partition_days * SECONDS_PER_DAY / (before + after))
+
+    def layout(period: Column) -> Layout:
+        return Layout(f"{periods_per_partition} periods of {before}+{after} s", F.floor(period / periods_per_partition))
+
+    def partitions(rows: DataFrame, first_period: Column) -> set[str]:
+        both = rows.select(F.explode(F.array(first_period, first_period + 1)).alias("period"))
+        return layout(F.col("period")).labels(both)
+
+    arrival_period, payment_period = F.col("period"), opening_period("paid_at", before, after)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         with materialized(spark, batch) as rows:
             loaded = summarize_arrivals(rows.dropna(subset="loaded_at"), "order_id", "loaded_at", before + after)
             if arrivals.tag() != tag:
-                arrivals.append(loaded, tag=tag)
+                arrivals.merge(loaded, layout(arrival_period), DataFrame.union, tag=tag)
             paid = rows.dropna(subset="event_id").select(*payments.columns).distinct()
-            # Narrowed to the batch's orders, the stored arrivals are scanned but not shuffled.
-            listed = unsettled(paid, arrivals.read().join(paid.select("order_id").distinct(), "order_id"))
+            listed = unsettled(paid, arrivals.read(partitions(paid, payment_period)))
+            touched = set()
             if unmatched.exists():
-                listed = listed.union(unsettled(unmatched.read(), loaded)).distinct()
-            unmatched.replace(listed)
+                touched = partitions(loaded, arrival_period - 1) | layout(payment_period).labels(paid)
+                listed = listed.union(unsettled(unmatched.read(touched), loaded)).distinct()
+            unmatched.replace_partitions(listed, layout(payment_period), touched)
 
+    stored_layouts = {table.manifest().layout for table in (arrivals, unmatched) if table.exists()}
+    if stored_layouts - {layout(arrival_period).name}:
+        raise ValueError("the matching window and partition_days can't change once this stream has started")
     run_stream(unmatched, union_all([payments, orders.select("order_id", "loaded_at")]), apply, settings)
     return read_or_empty(unmatched, payments.schema)
 

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillproof.operators.joins import same_keys
-from tillproof.operators.summaries import no_rows
+from tillproof.operators.summaries import no_rows, union_all
 from tillproof.session import is_local
 from tillproof.settings import Settings
 from tillproof.sources.landing import BINARY_FILES, describe_files
 from tillproof.sources.schemas import LANDED_FILES, RAW_TABLES
 from tillproof.sources.tables import MissingInput, parquet_path
-from tillproof.storage.scratch import materialized
+from tillproof.storage.filesystem import Location
+from tillproof.storage.layouts import Layout
 from tillproof.storage.stored_table import StoredTable
 
 # State grows with the number of keys, so it is kept on disk and checkpointed as changes.
@@ -34,16 +34,30 @@ _STARTING = threading.Lock()
 
 
 def stream_table(spark: SparkSession, data: str, name: str, settings: Settings) -> DataFrame:
-    """The rows of a raw table, as its Parquet files arrive in ``<data>/<name>.parquet``."""
-    if parquet_path(spark, data, name) is None:
-        raise MissingInput(f"{data}/{name}.parquet is missing")
-    return _stream_parquet(spark, data, name, RAW_TABLES[name], settings)
+    """The rows of a raw table from its beginning, as Parquet files arrive in it or as loads append to it."""
+    if path := parquet_path(spark, data, name):
+        return _stream_parquet(spark, path, RAW_TABLES[name], settings)
+    table = StoredTable(spark, f"{data}/{name}")
+    if not table.exists():
+        raise MissingInput(f"table {name} is missing")
+    return follow(table, settings).select(*RAW_TABLES[name].names)
+
+
+def follow(table: StoredTable, settings: Settings) -> DataFrame:
+    """A stored table and all published appends as a stream. If it is replaced, a restart reads the new rows."""
+    manifest = table.manifest()
+    if manifest.layout:
+        raise ValueError(f"{table.folder.path} takes updates, which a stream can't follow")
+    home = table.folder / manifest.home
+    home.make_folder()
+    roots = [root for root in (manifest.adopted, home.path) if root]
+    return union_all(_stream_parquet(table.spark, root, manifest.columns, settings) for root in roots)
 
 
 def stream_landed_files(spark: SparkSession, data: str, name: str, settings: Settings) -> DataFrame:
     """Landed files as they arrive in the folder or Parquet table ``name``."""
-    if parquet_path(spark, data, name):
-        return _stream_parquet(spark, data, name, LANDED_FILES, settings)
+    if path := parquet_path(spark, data, name):
+        return _stream_parquet(spark, path, LANDED_FILES, settings)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
     scanned = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=settings.max_files_per_batch)
     return describe_files(scanned.load(f"{data}/{name}"), name)
@@ -63,13 +77,15 @@ def keep_current(
     table: StoredTable,
     updates: DataFrame,
     keys: Sequence[str],
+    layout: Layout,
     settings: Settings,
     combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Upsert each batch of ``updates`` into the table, and return the table when the stream ends.
 
-    With ``combine``, updates are increments: it folds them and the stored rows of their keys into
-    one row per key. The table remembers its last batch, so a replayed batch is not added twice.
+    A batch reads and rewrites only the partitions that it touches. With ``combine``, updates are
+    increments: it folds them and the stored rows into one row per key. The table remembers its
+    last batch, so a replayed batch is not added twice.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -78,14 +94,9 @@ def keep_current(
             # The state store commits only once the batch has been consumed.
             batch.write.format("noop").mode("append").save()
         elif combine is None:
-            table.upsert(batch, keys, tag)
-        elif not table.exists():
-            table.replace(combine(batch), tag=tag)
+            table.upsert(batch, keys, layout, tag=tag)
         else:
-            with materialized(table.spark, combine(batch)) as increments:
-                same = same_keys("stored", "increments", keys)
-                touched = table.read().alias("stored").join(increments.alias("increments"), same, "left_semi")
-                table.upsert(combine(touched.unionByName(increments)), keys, tag)
+            table.merge(combine(batch), layout, lambda stored, new: combine(stored.unionByName(new)), tag=tag)
 
     run_stream(table, updates, apply, settings)
     return read_or_empty(table, updates.schema, combine)
@@ -120,10 +131,22 @@ def read_or_empty(
     return finish(empty) if finish else empty
 
 
-def _stream_parquet(spark: SparkSession, data: str, name: str, schema: StructType, settings: Settings) -> DataFrame:
-    # A stream takes a plain path for a folder. As a pattern, it also matches a single file.
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", settings.max_files_per_batch)
-    return reader.parquet(f"{data}/{{{name}.parquet}}")
+def _stream_parquet(spark: SparkSession, path: str, schema: StructType, settings: Settings) -> DataFrame:
+    reader, root = spark.readStream.option("maxFilesPerTrigger", settings.max_files_per_batch), Location(spark, path)
+    if not root.is_folder():
+        # A stream takes a plain path for a folder. As a pattern, it also matches a single file.
+        parent, _, name = path.rpartition("/")
+        return reader.schema(schema).parquet(f"{parent}/{{{name}}}")
+    if set(_partition_columns(root)).isdisjoint(schema.names):
+        return reader.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    with_partition_columns = spark.read.schema(schema).parquet(path).schema
+    return reader.schema(with_partition_columns).parquet(path).select(*schema.names)
+
+
+def _partition_columns(folder: Location) -> Iterator[str]:
+    while subfolder := next((name for name in folder.names() if "=" in name and (folder / name).is_folder()), None):
+        yield subfolder.partition("=")[0]
+        folder = folder / subfolder
 
 
 def _state_partitions(spark: SparkSession) -> int:
