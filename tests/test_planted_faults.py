@@ -2,14 +2,17 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from tests.support import frames, landed, rows_of
 from tillproof.plans.ingest.deliveries import file_arrival_delays
 from tillproof.plans.ingest.editions import master_edition_changes
+from tillproof.plans.profiling.payments import payload_field_inventory, profile_payments
 from tillproof.plans.quality.drift import weekly_amount_drift
 from tillproof.plans.quality.payment_checks import payment_sequence_faults
 from tillproof.plans.quality.repeats import kiosk_double_charges
+from tillproof.settings import DEFAULTS
 
 
 def test_only_the_week_in_which_a_kiosk_sends_cents_has_drifted(spark):
@@ -36,13 +39,47 @@ def test_double_charge_is_found_across_midnight_but_a_reload_is_none(spark):
         *((f"flood {number}", "K-2", "2026-02-03T23:59:00Z", "4.50") for number in range(9)),
     ]
     rows = [dict(zip(["transaction_id", "kiosk_id", "txn_time", "total"], sale)) for sale in sales]
-    found = rows_of(kiosk_double_charges(spark, frames(spark, kiosk_txns=rows)))
+    any_repeat = replace(DEFAULTS, double_charge_chance=1)
+    found = rows_of(kiosk_double_charges(spark, frames(spark, kiosk_txns=rows), any_repeat))
     assert sorted((row["transaction_id"], row["repeats"], row["seconds_after"]) for row in found) == [
         ("at the limit", 1, 120),
         ("flood 8", 8, 0),
     ]
 
 
+def test_retries_are_found_while_false_alarms_stay_rare_at_ten_times_the_traffic(spark):
+    chance, opening, rows = random.Random(12), datetime(2026, 2, 3), []
+
+    def sale(transaction_id: str, kiosk: str, second: int, cents: int) -> dict:
+        moment = f"{opening + timedelta(seconds=second)}Z"
+        return {"transaction_id": transaction_id, "kiosk_id": kiosk, "txn_time": moment, "total": f"{cents / 100}"}
+
+    for kiosk, hours in (("quiet", 2000), ("busy", 200)):
+        sales = [(chance.randrange(hours * 3600), chance.randrange(100, 600)) for _ in range(10_000)]
+        rows += [sale(f"{kiosk} {number}", kiosk, *each) for number, each in enumerate(sales)]
+        rows += [sale(f"retry {kiosk} {second}", kiosk, second + 2, cents) for second, cents in sales[:40]]
+    found = rows_of(kiosk_double_charges(spark, frames(spark, kiosk_txns=rows)))
+    for kiosk in ("quiet", "busy"):
+        flagged = [row["transaction_id"].startswith("retry") for row in found if row["kiosk_id"] == kiosk]
+        assert flagged.count(True) >= 38 and flagged.count(False) <= 5
+
+
+def test_payload_keys_that_are_not_ascii_are_told_apart(spark):
+    payloads = ['{"object":{"café":1,"cafè":{"é":"x"},"amount":5}}', ' {"object":{"cafè":[1],"caf\\u00e9":null}}']
+    data = frames(spark, payment_events=[{"payload": payload} for payload in payloads])
+    fields = rows_of(payload_field_inventory(spark, data))
+    assert {(row["field_path"], row["json_type"]): row["events"] for row in fields} == {
+        ("object", "object"): 2,
+        ("object.amount", "number"): 1,
+        ("object.café", "number"): 1,
+        ("object.café", "null"): 1,
+        ("object.cafè", "object"): 1,
+        ("object.cafè", "array"): 1,
+        ("object.cafè.é", "string"): 1,
+    }
+    assert rows_of(profile_payments(spark, data))[0]["max_cents"] == 5
+
+
 def test_each_impossible_payment_story_is_named(spark):
     created, paid, refunded = "payment_intent.created", "payment_intent.succeeded", "charge.refunded"
     stories = {

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.feeds import KIOSK, ORDERS, SWIPES, Feed, latest_sales, load_order, per_feed, with_sale_time
 from tillproof.functions.numbers import money
 from tillproof.functions.text import is_filled
-from tillproof.functions.times import utc_day
+from tillproof.functions.times import SECONDS_PER_HOUR, utc_day
 from tillproof.operators.gaps import with_seconds_since_previous
+from tillproof.operators.joins import join_lookup
 from tillproof.operators.projection import evaluate_once
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data
+from tillproof.storage.scratch import materialize
 
 
 def reload_corrections(spark: SparkSession, data: Data) -> DataFrame:
@@ -46,20 +48,35 @@ def kiosk_double_charges(spark: SparkSession, data: Data, settings: Settings = D
     """Sales that repeat a kiosk's amount within moments under a new id, as a retried payment does.
 
     One row per kiosk, amount and second that holds such ``repeats``, with the greatest of their ids.
-    These are candidates to look into: a busy kiosk also repeats an amount by chance.
+    A busy kiosk also repeats an amount by coincidence. ``chance`` says how likely that is so soon,
+    from the kiosk's other sales in that hour and the amount's share of all its sales. Only unlikely
+    repeats are reported, so the share of ordinary sales that is flagged stays bounded at any traffic.
     """
     sales = with_sale_time(latest_sales(KIOSK.read(spark, data)).where(is_filled("kiosk_id")))
     charged = evaluate_once(sales, amount=money("total")).where(F.col("amount") > 0)
     seconds = charged.groupBy("kiosk_id", "amount", F.unix_seconds("sold_at").alias("second")).agg(
         F.count("*").alias("sales"), F.max("transaction_id").alias("transaction_id")
     )
+    seconds = materialize(seconds.withColumn("hour", F.floor(F.col("second") / SECONDS_PER_HOUR)))
     spaced = with_seconds_since_previous(seconds, ["kiosk_id", "amount"], "second", settings.double_charge_seconds)
-    repeats = F.col("sales") - F.col("seconds_since_previous").isNull().cast("int")
-    return spaced.where(repeats > 0).select(
+    repeats, pause = F.col("repeats"), F.coalesce("seconds_since_previous", F.lit(0))
+    candidates = spaced.withColumn("repeats", F.col("sales") - F.col("seconds_since_previous").isNull().cast("int"))
+    candidates = materialize(candidates.where(repeats > 0))
+    for name, keys in {"in_hour": ["hour"], "of_amount": ["amount"], "in_all": []}.items():
+        totals = seconds.groupBy("kiosk_id", *keys).agg(F.sum("sales").alias(name))
+        candidates = join_lookup(candidates, totals, "kiosk_id", *keys)
+
+    def others(total: str) -> Column:
+        return F.greatest(F.col(total) - repeats, F.lit(1))
+
+    per_second = others("in_hour") / SECONDS_PER_HOUR * others("of_amount") / others("in_all")
+    chance = -F.expm1(-per_second * (pause + 1)) * F.pow(-F.expm1(-per_second), repeats - 1)
+    return candidates.where(chance <= settings.double_charge_chance).select(
         "kiosk_id",
         "amount",
         F.timestamp_seconds("second").alias("sold_at"),
         "transaction_id",
-        repeats.alias("repeats"),
-        F.coalesce("seconds_since_previous", F.lit(0)).alias("seconds_after"),
+        "repeats",
+        pause.alias("seconds_after"),
+        chance.alias("chance"),
     )
