@@ -2,13 +2,15 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
 from tests.expected_rows import thursday_on_or_before
-from tests.support import frames, read_rows, rows_of
+from tests.support import arrow_table, frames, landed, read_rows, rows_of
+from tillproof.plans.ingest.loads import load_order_snapshot
 from tillproof.plans.modeling.key_counts import approx_weekly_key_counts, estimate_key_counts
 from tillproof.settings import DEFAULTS
 from tillproof.sources.schemas import RAW_TABLES
@@ -97,14 +99,15 @@ def test_weekly_key_counts(job_result, folders, name, dataset):
     assert_weekly_counts(job_result(name, dataset), read_rows(folders[dataset], "order_rows"))
 
 
-def test_weekly_sketches_are_updated_without_the_earlier_rows(spark, folders, warehouse):
-    orders = read_rows(folders["typical"], "order_rows")
-    earlier = [row for row in orders if row["loaded_at"] < datetime(2025, 11, 15)]
-    later = [row for row in orders if row["loaded_at"] >= datetime(2025, 11, 15)]
-    approx_weekly_key_counts(spark, frames(spark, order_rows=earlier), warehouse)
-    for _ in range(2):
-        updated = approx_weekly_key_counts(spark, frames(spark, order_rows=later), warehouse)
-        assert_weekly_counts(rows_of(updated), orders)
+def test_weekly_sketches_follow_new_and_changed_files_of_any_load_time(spark, folders, tmp_path, warehouse):
+    everything = read_rows(folders["typical"], "order_rows")
+    (tmp_path / "order_rows.parquet").mkdir()
+    files = {}
+    for name, rows in (("a", everything[::2]), ("b", everything[1::2]), ("a", everything[:3000:2])):
+        files[name] = rows
+        pq.write_table(arrow_table("order_rows", rows), tmp_path / "order_rows.parquet" / f"{name}.parquet")
+        orders = [order for own in files.values() for order in own]
+        assert_weekly_counts(rows_of(approx_weekly_key_counts(spark, str(tmp_path), warehouse)), orders)
 
     first, last = date(2025, 10, 2), date(2025, 12, 4)
     in_range = [order for week, own in orders_by_week(orders).items() if first <= week <= last for order in own]
@@ -112,6 +115,14 @@ def test_weekly_sketches_are_updated_without_the_earlier_rows(spark, folders, wa
     assert_estimates(estimate["customers"], [order["customer_id"] or None for order in in_range])
 
 
+def test_orders_that_a_snapshot_restates_count_once(spark, warehouse):
+    for day, ids in ((8, "ab"), (9, "abc")):
+        export = "Order ID,Order Date\n" + "".join(f"{order_id},2026-02-06\n" for order_id in ids)
+        load_order_snapshot(spark, frames(spark, order_files=[landed(day, f"o_2026_02_0{day}.csv", export)]), warehouse)
+        (week,) = rows_of(approx_weekly_key_counts(spark, f"{warehouse}/raw", warehouse))
+        assert week["row_count"] == week["orders"] == len(ids)
+
+
 def test_orders_dated_ahead_of_a_run_are_counted_once_their_day_has_passed(spark, folders, warehouse):
     data = folders["awkward"]
     early = rows_of(approx_weekly_key_counts(spark, data, warehouse, replace(DEFAULTS, today=date(2026, 2, 4))))

@@ -12,12 +12,15 @@ from tillproof.functions.text import blank_to_null
 from tillproof.functions.times import week_start
 from tillproof.operators.columns import distinct_sketch
 from tillproof.operators.projection import evaluate_once
+from tillproof.operators.summaries import union_all
 from tillproof.settings import DEFAULTS, Settings
-from tillproof.sources.tables import Data
+from tillproof.sources.tables import Data, file_scans
+from tillproof.storage.scratch import materialize
 from tillproof.storage.stored_table import StoredTable
-from tillproof.storage.warehouse import MARTS, Warehouse
+from tillproof.storage.warehouse import MARTS, STAGING, Warehouse
 
 WEEKLY_SKETCHES = "weekly_key_sketches"
+FILE_SKETCHES = "file_key_sketches"
 COUNTED_KEYS = {"orders": "order_id", "customers": "customer_id"}
 
 
@@ -26,16 +29,19 @@ def approx_weekly_key_counts(
 ) -> DataFrame:
     """Estimated distinct orders and customers per fiscal week and to date, from stored sketches.
 
-    A later run reads only the orders loaded since the last one and merges them into their weeks'
-    sketches, so it suits an order table that only grows.
+    A sketch is kept for each input file and week. A later run reads only the files that are new or
+    changed and forgets those that are gone, so it equals a fresh run whatever happened to the table.
+    Orders that are passed as a DataFrame are read anew each time.
     """
-    table = Warehouse(spark, warehouse).table(MARTS, WEEKLY_SKETCHES)
-    orders = ORDERS.read(spark, data)
-    table.replace(_updated(table.read(), orders, settings) if table.exists() else _sketches(orders, settings))
+    store = Warehouse(spark, warehouse)
+    by_file, table = store.table(STAGING, FILE_SKETCHES), store.table(MARTS, WEEKLY_SKETCHES)
+    _update_file_sketches(by_file, data, settings)
+    past_days = by_file.read().where(F.col("week_start").isNotNull() & F.col("pending_day").isNull())
+    table.replace(_merged(past_days, "week_start"))
 
     # The window has a row per week.
     to_date = Window.orderBy("week_start")
-    return _weeks(table).select(
+    return table.read().select(
         "week_start",
         "row_count",
         *(F.hll_sketch_estimate(name).alias(name) for name in COUNTED_KEYS),
@@ -45,38 +51,49 @@ def approx_weekly_key_counts(
 
 def estimate_key_counts(spark: SparkSession, warehouse: str, first_week: date, last_week: date) -> DataFrame:
     """Estimated distinct orders and customers of any range of weeks, from the stored sketches alone."""
-    weeks = _weeks(Warehouse(spark, warehouse).table(MARTS, WEEKLY_SKETCHES))
+    weeks = Warehouse(spark, warehouse).table(MARTS, WEEKLY_SKETCHES).read()
     return weeks.where(F.col("week_start").between(first_week, last_week)).agg(
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COUNTED_KEYS)
     )
 
 
+def _update_file_sketches(table: StoredTable, data: Data, settings: Settings) -> None:
+    """The table's tag holds the calendar that its sketches were made under. Only ``today`` may have moved on."""
+    calendar, today = f"{settings.season_start} {settings.week_start_day}", str(settings.today)
+    made_under, _, made_on = (table.tag() or "").rpartition(" ")
+    identity = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    if scans := file_scans(table.spark, data, ORDERS.table):
+        orders = union_all(scan.withColumn("file", identity) for scan in scans)
+    else:
+        orders = ORDERS.read(table.spark, data).withColumn("file", F.lit(None).cast("bigint"))
+
+    sketches = _sketches(orders, settings)
+    if scans and made_under == calendar and made_on <= today:
+        present = materialize(orders.select("file").distinct())
+        new_files = [file for (file,) in present.join(table.read(), "file", "left_anti").collect()]
+        kept = table.read().join(present, "file", "left_semi")
+        both = kept.unionByName(_sketches(orders.where(F.col("file").isin(new_files)), settings))
+        sketches = _merged(both, "file", "week_start", _if_pending("pending_day", settings))
+    table.replace(sketches, tag=f"{calendar} {today}")
+
+
 def _sketches(orders: DataFrame, settings: Settings) -> DataFrame:
-    dated = evaluate_once(orders, day=ORDERS.day()).where(F.col("day") >= settings.season_start)
+    """Orders from before the season or without a day share a null week, so that every file has a row."""
+    dated = evaluate_once(orders, day=ORDERS.day())
+    in_season = dated.withColumn("day", F.when(F.col("day") >= settings.season_start, F.col("day")))
     week = week_start("day", settings.week_start_day).alias("week_start")
-    return dated.groupBy(week, _if_pending("day", settings)).agg(
+    return in_season.groupBy("file", week, _if_pending("day", settings)).agg(
         F.count("*").alias("row_count"),
         *(distinct_sketch(blank_to_null(key)).alias(name) for name, key in COUNTED_KEYS.items()),
-        F.max("loaded_at").alias("last_loaded_at"),
     )
 
 
-def _updated(stored: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
-    (last_load,) = stored.agg(F.max(F.unix_micros("last_loaded_at"))).first()
-    if last_load is not None:
-        orders = orders.where(F.col("loaded_at") > F.timestamp_micros(F.lit(last_load)))
-    both = stored.unionByName(_sketches(orders, settings))
-    return both.groupBy("week_start", _if_pending("pending_day", settings)).agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.hll_union_agg(name).alias(name) for name in COUNTED_KEYS),
-        F.max("last_loaded_at").alias("last_loaded_at"),
+def _merged(sketches: DataFrame, *keys: Column | str) -> DataFrame:
+    return sketches.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in COUNTED_KEYS)
     )
 
 
 def _if_pending(day: str, settings: Settings) -> Column:
     """An order is read only once, so one dated today or later waits in its day's own sketch."""
     return F.when(F.col(day) >= settings.today, F.col(day)).alias("pending_day")
-
-
-def _weeks(table: StoredTable) -> DataFrame:
-    return table.read().where(F.col("pending_day").isNull())
