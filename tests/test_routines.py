@@ -2,12 +2,13 @@
 
 import csv
 from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests import awkward, by_hand, expected_files
-from tests.support import Stopped, assert_same_rows, column_of, read_rows, rows_of, sql_result, write_tables
+from tests.support import Stopped, assert_same_rows, column_of, landed, read_rows, rows_of, sql_result, write_tables
 from tillproof.jobs import JOBS
 from tillproof.operators.key_tests import KeyTestFailed
 from tillproof.plans.modeling import staging
@@ -15,10 +16,10 @@ from tillproof.plans.routines.daily import daily_load_and_test
 from tillproof.plans.routines.refresh import STEPS, full_refresh_run
 from tillproof.plans.routines.report import data_profile_report
 from tillproof.plans.routines.report_sections import CHAPTERS
-from tillproof.sources.schemas import TABLES
+from tillproof.sources.schemas import MASTER_TABLES, TABLES
 from tillproof.sources.tables import MissingInput
 from tillproof.sql_statements import statement_for
-from tillproof.storage.warehouse import MARTS, QUARANTINE, RAW, Warehouse
+from tillproof.storage.warehouse import MARTS, QUARANTINE, RAW, STAGING, Warehouse
 
 
 def test_daily_routine_reports_the_same_however_often_it_is_stopped(spark, folders, warehouse, stop_at_write):
@@ -59,8 +60,11 @@ def test_refresh_holds_back_failing_files_resumes_and_scores_what_it_loaded(
     assert value["stage", "orders", "rows"] == len(order_ids)
     assert not any(amount for (step, _, _), amount in value.items() if step == "test")
 
-    loaded = write_tables(tmp_path / "loaded", {name: rows_of(store.table(RAW, name).read()) for name in TABLES})
+    # The master files are a later edition than any row, so the rows are still judged by the old masters.
+    tables = {name: rows_of(store.table(RAW, name).read()) for name in TABLES}
+    loaded = write_tables(tmp_path / "loaded", tables | {name: read_rows(data, name) for name in MASTER_TABLES})
     assert_same_rows(store.table(MARTS, "quality_scorecard").read(), sql_result(JOBS["quality_scorecard"], loaded))
+    assert value["score", "orders", "consistency_with_newest_master"] < value["score", "orders", "consistency"]
     assert list(Path(warehouse).glob("exports/quality_scorecard/*/*.csv"))
 
     writes = sorted(Path(warehouse).rglob("*.json"))
@@ -68,6 +72,29 @@ def test_refresh_holds_back_failing_files_resumes_and_scores_what_it_loaded(
     assert sorted(Path(warehouse).rglob("*.json")) == writes
 
 
+def test_later_refresh_takes_only_new_files_and_judges_new_rows_by_the_new_masters(spark, tmp_path, warehouse):
+    def export(file_id: int, day: str, order_id: str, venue: str) -> dict:
+        content = f"Order ID,Order Date,Venue,Total\n{order_id},{day},{venue},1"
+        file = landed(file_id, f"o_{day.replace('-', '_')}.csv", content)
+        return file | {"arrived_at": datetime.fromisoformat(day) + timedelta(days=1)}
+
+    tables = {name: [] for name in awkward.tables()} | {
+        "locations": [{"location_id": "C-1", "location_name": "Old"}],
+        "master_files": [{"file_name": "locations.csv", "content": "location_id,location_name\nC-2,New"}],
+        "order_files": [export(1, "2026-02-09", "O-1", "Old")],
+    }
+    full_refresh_run(spark, write_tables(tmp_path / "first", tables), warehouse)
+    store = Warehouse(spark, warehouse)
+    old_files = store.table(RAW, "order_rows").read().inputFiles()
+
+    tables["order_files"].append(export(2, "2026-02-10", "O-5000000", "New"))
+    log = rows_of(full_refresh_run(spark, write_tables(tmp_path / "second", tables), warehouse))
+    assert [row["value"] for row in log if (row["subject"], row["measure"]) == ("orders", "consistency")] == [100]
+    assert column_of(store.table(STAGING, "orders").read(), "location_id") == ["C-1", "C-2"]
+    assert column_of(store.table(MARTS, "file_verdicts").read(), "file_id") == [1, 2]
+    assert set(old_files) < set(store.table(RAW, "order_rows").read().inputFiles())
+
+
 def test_refresh_without_master_files_uses_the_tables_and_scores_nothing_if_rows_are_lost(
     spark, tmp_path, warehouse, monkeypatch
 ):

@@ -6,7 +6,7 @@ are written once against those four.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from tillproof.operators.json_fields import with_scalars
 from tillproof.operators.projection import evaluate_once, spread_if_small
 from tillproof.operators.summaries import listed, stack
 from tillproof.settings import Settings
+from tillproof.sources.editions import edition_key, read_editions
 from tillproof.sources.schemas import RAW_TABLES
 from tillproof.sources.tables import Data, read_table
 
@@ -106,10 +107,11 @@ def latest_sales(sales: DataFrame) -> DataFrame:
 def with_location_id(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the least ``location_id`` whose name or id has the same venue key as the order's venue."""
     spellings = F.explode(F.array(venue_key("location_name"), venue_key("location_id"))).alias("_venue_key")
-    by_key = locations.select("location_id", spellings).groupBy("_venue_key")
+    edition = edition_key(orders, ORDERS.day(), locations)
+    by_key = locations.select("location_id", spellings, *edition).groupBy("_venue_key", *edition)
     lookup = by_key.agg(F.min("location_id").alias("location_id"))
-    keyed = orders.withColumn("_venue_key", venue_key("venue"))
-    return join_lookup(keyed, lookup, "_venue_key").drop("_venue_key")
+    keyed = orders.withColumns({"_venue_key": venue_key("venue"), **edition})
+    return join_lookup(keyed, lookup, "_venue_key", *edition).drop("_venue_key", *edition)
 
 
 def _swipe_line_id() -> Column:
@@ -137,17 +139,37 @@ class Feed:
         return read_table(spark, data, self.table)
 
     def readings(self, spark: SparkSession, data: Data) -> DataFrame:
-        """Each row as ``feed``, ``id``, ``blank_id``, ``day``, ``value`` and ``in_master``."""
-        rows = self.prepare(self.read(spark, data)).select(
+        """Each row as ``feed``, ``id``, ``blank_id``, ``day``, ``value`` and ``in_master`` of its own edition."""
+        prepared, master = self.prepare(self.read(spark, data)), read_editions(spark, data, self.master)
+        edition = edition_key(prepared, self.day(), master)
+        rows = prepared.withColumns(edition).select(
             F.lit(self.name).alias("feed"),
             self.id().alias("id"),
             self.has_blank_id().alias("blank_id"),
             self.day().alias("day"),
             self.value().cast("double").alias("value"),
             F.col(self.link).alias("link"),
+            *edition,
         )
-        master = read_table(spark, data, self.master)
-        return flag_matches(rows, "link", master, self.master_key, "in_master").drop("link")
+        return flag_matches(rows, "link", master, self.master_key, "in_master", list(edition)).drop("link", *edition)
+
+    def id_counts(self, spark: SparkSession, data: Data) -> DataFrame:
+        """Each distinct ``id``, null included, with whether it is a ``blank_id`` and its ``count`` of rows."""
+        return self._counts(spark, data, "id_counts", self.id().alias("id"), self.has_blank_id().alias("blank_id"))
+
+    def day_counts(self, spark: SparkSession, data: Data) -> DataFrame:
+        """Each ``day``, null for the unreadable ones, with its ``count`` of rows."""
+        return self._counts(spark, data, "day_counts", self.day().alias("day"))
+
+    def shared_counts(self, spark: SparkSession, data: Data) -> dict[str, DataFrame]:
+        """Both counts by name. Jobs use those that their ``data`` holds instead of counting again."""
+        counts = {"id_counts": self.id_counts(spark, data), "day_counts": self.day_counts(spark, data)}
+        return {f"{self.table}.{kind}": rows for kind, rows in counts.items()}
+
+    def _counts(self, spark: SparkSession, data: Data, kind: str, *keys: Column) -> DataFrame:
+        name = f"{self.table}.{kind}"
+        is_shared = isinstance(data, Mapping) and name in data
+        return data[name] if is_shared else self.read(spark, data).groupBy(*keys).count()
 
 
 ORDERS = Feed(

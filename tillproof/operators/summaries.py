@@ -39,14 +39,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).drop("id").to(schema.toNullable())
 
 
-def distinct_counts(rows: DataFrame, total: str, **columns: str) -> DataFrame:
-    """One row with the ``total`` of rows and each column's exact number of distinct non-null values.
+def distinct_counts(rows: DataFrame, **columns: str) -> DataFrame:
+    """One row with each column's exact number of distinct non-null values.
 
     Keep these apart from other aggregates, whose buffers would otherwise ride along with every
     distinct value through the shuffle.
     """
-    counts = rows.agg(*(F.count_distinct(column).alias(name) for name, column in columns.items()))
-    return counts.select(row_count(rows).alias(total), "*")
+    return rows.agg(*(F.count_distinct(column).alias(name) for name, column in columns.items()))
+
+
+def key_totals(id_counts: DataFrame, rows: str, keys: str) -> DataFrame:
+    """From a ``count`` per ``id``: one row with the number of ``rows`` and of distinct non-null ``keys``."""
+    return id_counts.agg(sum_or_zero("count").alias(rows), F.count("id").alias(keys))
 
 
 def number_statistics(value: ColumnOrName, suffix: str) -> list[Column]:

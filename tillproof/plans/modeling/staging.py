@@ -34,7 +34,8 @@ from tillproof.operators.joins import join_lookup
 from tillproof.operators.key_tests import require_key
 from tillproof.session import run_together
 from tillproof.settings import DEFAULTS, Settings
-from tillproof.sources.tables import Data, read_table
+from tillproof.sources.editions import edition_key, read_editions
+from tillproof.sources.tables import Data
 from tillproof.storage.warehouse import QUARANTINE, STAGING, Warehouse
 
 STAGING_KEYS = {
@@ -50,7 +51,7 @@ def stage_orders(
 ) -> DataFrame:
     """The latest row of each order, typed, with its fiscal week and the location its venue names."""
     raw = ORDERS.read(spark, data)
-    orders = with_location_id(latest_orders(raw), read_table(spark, data, "locations"))
+    orders = with_location_id(latest_orders(raw), read_editions(spark, data, "locations"))
     staged = orders.withColumns({"order_day": ORDERS.day(), "amount": order_money()}).select(
         "order_id",
         "order_day",
@@ -70,10 +71,10 @@ def stage_kiosk(
 ) -> DataFrame:
     """The latest row of each kiosk sale, typed, with local time and empty venue names filled in."""
     raw = KIOSK.read(spark, data)
-    kiosks = read_table(spark, data, "locations").select(
-        F.col("location_id").alias("kiosk_id"), "location_id", "location_name"
-    )
-    sales = join_lookup(latest_sales(raw), kiosks, "kiosk_id")
+    locations = read_editions(spark, data, "locations")
+    edition = edition_key(raw, KIOSK.day(), locations)
+    kiosks = locations.select(F.col("location_id").alias("kiosk_id"), "location_id", "location_name", *edition)
+    sales = join_lookup(latest_sales(raw).withColumns(edition), kiosks, "kiosk_id", *edition)
     staged = sales.withColumn("sold_at", instant("txn_time")).select(
         "transaction_id",
         "sold_at",
@@ -114,11 +115,11 @@ def stage_swipes(spark: SparkSession, data: Data, warehouse: str | None = None)
     )
     usable = raw.where(reason.isNull()).withColumn("plan", F.trim("plan_id"))
     lines = latest_rows(usable, ["site_id", "report_date", "plan"], load_order(SWIPES.table))
-    plans = read_table(spark, data, "meal_plans").select(
-        F.col("plan_id").alias("plan"), F.struct("plan_name", "plan_type").alias("listed")
-    )
+    master = read_editions(spark, data, "meal_plans")
+    edition = edition_key(raw, SWIPES.day(), master)
+    plans = master.select(F.col("plan_id").alias("plan"), F.struct("plan_name", "plan_type").alias("listed"), *edition)
     in_master = F.col("listed").isNotNull()
-    staged = join_lookup(lines, plans, "plan").select(
+    staged = join_lookup(lines.withColumns(edition), plans, "plan", *edition).select(
         "site_id",
         SWIPES.day().alias("swipe_day"),
         F.col("plan").alias("plan_id"),

@@ -12,7 +12,7 @@ from tillproof.functions.times import fiscal_week_start, instant, local_hour, ut
 from tillproof.operators.gaps import silences
 from tillproof.operators.joins import master_check
 from tillproof.operators.projection import evaluate_once
-from tillproof.operators.summaries import distinct_counts, number_statistics, side_by_side, value_shares
+from tillproof.operators.summaries import distinct_counts, key_totals, number_statistics, side_by_side, value_shares
 from tillproof.plans.profiling.orders import PERCENTILES
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data, read_table
@@ -35,14 +35,8 @@ def profile_kiosk(spark: SparkSession, data: Data) -> DataFrame:
         *(rows.alias(name) for name, rows in missing.items()),
         *(rounded_percent(rows, F.count("*")).alias(f"pct_{name}") for name, rows in missing.items()),
     )
-    counts = distinct_counts(
-        sales,
-        total="total_rows",
-        unique_transactions="transaction_id",
-        unique_kiosks="kiosk_id",
-        unique_venues="venue_name",
-    )
-    return side_by_side(counts, statistics)
+    ids = key_totals(KIOSK.id_counts(spark, data), rows="total_rows", keys="unique_transactions")
+    return side_by_side(ids, distinct_counts(sales, unique_kiosks="kiosk_id", unique_venues="venue_name"), statistics)
 
 
 def kiosk_daily_activity(spark: SparkSession, data: Data) -> DataFrame:

@@ -15,7 +15,7 @@ from tillproof.functions.times import day_format
 from tillproof.operators.gaps import missing_number_runs
 from tillproof.operators.projection import evaluate_once
 from tillproof.operators.ranking import exact_quantiles, number_rows
-from tillproof.operators.summaries import distinct_counts, number_statistics, side_by_side
+from tillproof.operators.summaries import distinct_counts, key_totals, number_statistics, side_by_side, value_shares
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.schemas import RAW_TABLES
 from tillproof.sources.tables import Data
@@ -41,8 +41,8 @@ def profile_orders(spark: SparkSession, data: Data) -> DataFrame:
         rounded_percent(blank_customers, F.count("*")).alias("pct_blank_customers"),
         rounded_percent(blank_plans, F.count("*")).alias("pct_blank_plans"),
     )
-    counts = distinct_counts(orders, total="total_rows", unique_orders="order_id", unique_venues="venue")
-    return side_by_side(counts, statistics)
+    ids = key_totals(ORDERS.id_counts(spark, data), rows="total_rows", keys="unique_orders")
+    return side_by_side(ids, distinct_counts(orders, unique_venues="venue"), statistics)
 
 
 def order_date_formats(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
@@ -68,6 +68,12 @@ def order_date_formats(spark: SparkSession, data: Data, top: int = 10) -> DataFr
     )
 
 
+def order_date_format_shares(spark: SparkSession, data: Data) -> DataFrame:
+    """How many of all orders write their date in each format."""
+    date_format = F.coalesce(day_format("order_date"), F.lit("UNREADABLE")).alias("date_format")
+    return value_shares(ORDERS.read(spark, data), date_format, "order_count")
+
+
 def order_amount_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Percentiles of the readable order amounts, estimated in one pass to within 0.01% of rank."""
     amounts = ORDERS.read(spark, data).select(order_amount().alias("amount"))

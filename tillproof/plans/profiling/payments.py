@@ -10,6 +10,7 @@ from tillproof.functions.numbers import percent
 from tillproof.operators.json_fields import field_inventory
 from tillproof.operators.summaries import (
     distinct_counts,
+    key_totals,
     number_statistics,
     row_count,
     side_by_side,
@@ -30,10 +31,8 @@ def profile_payments(spark: SparkSession, data: Data) -> DataFrame:
         (F.avg("cents") / 100).alias("avg_dollars"),
         *(F.count(field).alias(f"has_{field}") for field in ("order_id", "location_id", "customer_id")),
     )
-    counts = distinct_counts(
-        PAYMENTS.read(spark, data), total="total_events", unique_event_ids="event_id", unique_event_types="event_type"
-    )
-    return side_by_side(counts, statistics)
+    ids = key_totals(PAYMENTS.id_counts(spark, data), rows="total_events", keys="unique_event_ids")
+    return side_by_side(ids, distinct_counts(PAYMENTS.read(spark, data), unique_event_types="event_type"), statistics)
 
 
 def payment_type_share(spark: SparkSession, data: Data) -> DataFrame:

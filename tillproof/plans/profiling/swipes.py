@@ -28,7 +28,8 @@ def profile_swipes(spark: SparkSession, data: Data) -> DataFrame:
         F.count_if(is_blank("plan_id")).alias("blank_plan_ids"),
         F.count_if(is_blank("swipes")).alias("blank_swipes"),
     )
-    return side_by_side(distinct_counts(swipes, total="total_rows", unique_plans="plan_id"), statistics)
+    total = swipes.agg(F.count("*").alias("total_rows"))
+    return side_by_side(total, distinct_counts(swipes, unique_plans="plan_id"), statistics)
 
 
 def swipes_by_plan(spark: SparkSession, data: Data) -> DataFrame:

@@ -23,7 +23,7 @@ def key_scores(spark: SparkSession, data: Data) -> DataFrame:
     """How complete and how unique each transaction feed's id is, and its duplicate rate."""
 
     def score(feed: Feed) -> DataFrame:
-        ids = feed.read(spark, data).groupBy(feed.id().alias("id")).count()
+        ids = feed.id_counts(spark, data)
         rows, distinct = sum_or_zero("count"), F.count("id")
         keyed_rows = sum_or_zero("count", F.col("id").isNotNull())
         return ids.agg(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.feeds import (
     KIOSK,
     ORDERS,
     PAYMENTS,
+    Feed,
     latest_orders,
     order_money,
     payment_cents,
@@ -18,37 +19,35 @@ from tillproof.feeds import (
 from tillproof.functions.numbers import MONEY_SUM, from_cents, percent, ratio, to_cents
 from tillproof.functions.text import fingerprint, is_filled
 from tillproof.operators.projection import evaluate_once
-from tillproof.operators.summaries import stack, sum_or_zero, union_all
+from tillproof.operators.summaries import side_by_side, stack, sum_or_zero, union_all
 from tillproof.sources.tables import Data
 
 
 def cross_feed_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Distinct transactions and revenue of the orders, the kiosks and the successful payments."""
 
-    def totals(rows: DataFrame, key: str, revenue: Column) -> DataFrame:
-        return rows.agg(F.count_distinct(key).alias("unique_transactions"), revenue.alias("total_revenue"))
+    def totals(feed: Feed) -> DataFrame:
+        ids = feed.id_counts(spark, data).agg(F.count("id").alias("unique_transactions"))
+        return side_by_side(ids, feed.read(spark, data).agg(F.sum(feed.value()).alias("total_revenue")))
 
-    payments = read_successes(spark, data, "order_id", "amount_text")
-    feeds = {
-        ORDERS.name: totals(ORDERS.read(spark, data), "order_id", F.sum(ORDERS.value())),
-        KIOSK.name: totals(KIOSK.read(spark, data), "transaction_id", F.sum(KIOSK.value())),
-        PAYMENTS.name: totals(payments, "order_id", F.sum(payment_cents()) / 100),
-    }
-    return stack(feeds, "feed")
+    payments = read_successes(spark, data, "order_id", "amount_text").agg(
+        F.count_distinct("order_id").alias("unique_transactions"), (F.sum(payment_cents()) / 100).alias("total_revenue")
+    )
+    return stack({ORDERS.name: totals(ORDERS), KIOSK.name: totals(KIOSK), PAYMENTS.name: payments}, "feed")
 
 
 def payments_without_order(spark: SparkSession, data: Data) -> DataFrame:
     """The order ids that payment events name but the order feed lacks, with their distinct events."""
     events = read_payments(spark, data, "order_id").dropna(subset="order_id")
     named = events.groupBy("order_id").agg(F.count_distinct("event_id").alias("payment_events"))
-    return _with_known(named, ORDERS.read(spark, data)).where(F.col("known").isNull()).drop("known")
+    return _with_known(named, ORDERS.id_counts(spark, data)).where(F.col("known").isNull()).drop("known")
 
 
 def payment_reconciliation_rate(spark: SparkSession, data: Data) -> DataFrame:
     """How many of the orders that payments name exist, and how many events an order has."""
     named = read_payments(spark, data, "order_id").dropna(subset="order_id").groupBy("order_id").count()
     orders, matched = F.count("*"), F.count("known")
-    return _with_known(named, ORDERS.read(spark, data)).agg(
+    return _with_known(named, ORDERS.id_counts(spark, data)).agg(
         orders.alias("named_orders"),
         matched.alias("matched_orders"),
         (orders - matched).alias("unmatched_orders"),
@@ -100,10 +99,10 @@ def daily_revenue_gap(spark: SparkSession, data: Data) -> DataFrame:
     return days.withColumns({"gap": gap, "gap_pct": percent(gap, "order_revenue")})
 
 
-def _with_known(named: DataFrame, orders: DataFrame) -> DataFrame:
+def _with_known(named: DataFrame, order_ids: DataFrame) -> DataFrame:
     """Add ``known``, which is null unless the order id occurs in the orders.
 
-    This is no anti join, because there the optimizer drops the ``distinct`` and then sends every
+    This is no anti join, because there the optimizer drops the aggregation and then sends every
     copy of a hot id to one task.
     """
-    return named.join(orders.select("order_id").distinct().withColumn("known", F.lit(True)), "order_id", "left")
+    return named.join(order_ids.select(F.col("id").alias("order_id"), F.lit(True).alias("known")), "order_id", "left")

@@ -80,7 +80,7 @@ def count_faults(spark: SparkSession, data: Data, settings: Settings) -> DataFra
     )
 
     def distinct_ids(feed: Feed) -> DataFrame:
-        ids = feed.read(spark, data).select(feed.id().alias("id"), feed.has_blank_id().alias("blank_id")).distinct()
+        ids = feed.id_counts(spark, data)
         return ids.agg(F.count("id").alias("distinct_ids"), F.count_if(~F.col("blank_id")).alias("distinct_filled_ids"))
 
     counts = side_by_side(faults, per_feed(FEEDS, distinct_ids), keys=["feed"]).fillna(0)

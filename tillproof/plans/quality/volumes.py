@@ -12,7 +12,6 @@ from tillproof.functions.numbers import percent, ratio
 from tillproof.functions.text import is_true
 from tillproof.functions.times import utc_day
 from tillproof.operators.gaps import days_between
-from tillproof.operators.projection import evaluate_once
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data
 
@@ -25,7 +24,7 @@ def feed_freshness(spark: SparkSession, data: Data, settings: Settings = DEFAULT
 
     def latest_days(feed: Feed) -> DataFrame:
         day = F.col("day")
-        days = feed.read(spark, data).select(feed.day().alias("day"))
+        days = feed.day_counts(spark, data)
         return days.agg(F.max(day).alias("latest"), F.max(F.when(day <= settings.today, day)).alias("past"))
 
     return per_feed(FEEDS, latest_days).select(
@@ -52,6 +51,29 @@ def daily_volume_anomalies(spark: SparkSession, data: Data, settings: Settings =
     return scored.withColumn("is_anomaly", is_true(F.abs("z_score") > settings.anomaly_z_score))
 
 
+def daily_volume_trend(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each feed's daily volume is 'rising', 'falling' or 'level' over the season, by a fitted line.
+
+    The slope must be more than twice its standard error to count.
+    """
+    count, day = F.col("daily_count"), F.unix_date("volume_day")
+    lines = daily_volume_anomalies(spark, data, settings).groupBy("feed").agg(
+        F.avg(count).alias("mean_daily_rows"),
+        (7 * F.regr_slope(count, day)).alias("change_per_week"),
+        F.regr_r2(count, day).alias("explained"),
+        F.count("*").alias("days"),
+    )
+    change, explained = F.col("change_per_week"), F.col("explained")
+    is_clear = (change != 0) & (explained * (F.col("days") - 2) > 4 * (1 - explained))
+    return lines.select(
+        "feed",
+        "mean_daily_rows",
+        "change_per_week",
+        percent(change, "mean_daily_rows").alias("change_per_week_pct"),
+        F.when(~is_true(is_clear), "level").when(change > 0, "rising").otherwise("falling").alias("trend"),
+    )
+
+
 def arrival_lag_profile(spark: SparkSession, data: Data) -> DataFrame:
     """How many days after the fact rows are loaded, to judge how long to wait for late data."""
 
@@ -67,5 +89,4 @@ def arrival_lag_profile(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _daily_counts(spark: SparkSession, data: Data, feeds: Iterable[Feed]) -> DataFrame:
-    days = per_feed(feeds, lambda feed: evaluate_once(feed.read(spark, data), volume_day=feed.day()))
-    return days.groupBy("feed", "volume_day").agg(F.count("*").alias("daily_count"))
+    return per_feed(feeds, lambda feed: feed.day_counts(spark, data)).toDF("feed", "volume_day", "daily_count")

@@ -4,32 +4,47 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.feeds import FEEDS, Feed, per_feed
-from tillproof.operators.joins import broadcast_if_few
+from tillproof.functions.numbers import rounded_percent
+from tillproof.functions.times import file_day
+from tillproof.operators.joins import broadcast_if_few, master_check
 from tillproof.operators.key_tests import KeyTestFailed, key_failures
 from tillproof.operators.projection import spread_if_small
 from tillproof.operators.summaries import row_count, stack, sum_or_zero, union_all
 from tillproof.plans.ingest.loads import store_masters
-from tillproof.plans.ingest.merges import replace_reported_days
-from tillproof.plans.ingest.raw_tables import files_to_load, load_feed, raw_table
+from tillproof.plans.ingest.merges import SITE_DAY, reported_days, swipe_layout
+from tillproof.plans.ingest.raw_tables import (
+    files_to_load,
+    ledger_of,
+    load_feed,
+    master_table,
+    not_yet_loaded,
+    raw_table,
+)
 from tillproof.plans.ingest.validation import file_verdicts
 from tillproof.plans.modeling.staging import STAGING_KEYS, stage_kiosk, stage_orders, stage_payments, stage_swipes
 from tillproof.plans.quality.scorecard import count_faults, list_issues, score_feeds
-from tillproof.plans.routines.steps import run_once
+from tillproof.plans.routines.steps import is_done, run_once
 from tillproof.session import run_together
 from tillproof.settings import DEFAULTS, FileFeed, Settings
+from tillproof.sources.editions import editions_table
 from tillproof.sources.landing import read_landed_files
-from tillproof.sources.records import record_rows, with_records
+from tillproof.sources.masters import read_master_files
+from tillproof.sources.records import record_rows, skipping_earlier_arrivals, with_records
 from tillproof.sources.schemas import MASTER_TABLES, TABLES
-from tillproof.sources.tables import Data, read_table
+from tillproof.sources.tables import Data, has_table
+from tillproof.storage.layouts import by_id_range
 from tillproof.storage.scratch import materialize
+from tillproof.storage.stored_table import StoredTable
 from tillproof.storage.warehouse import MARTS, QUARANTINE, RAW, STAGING, Warehouse, export_csv
 
 STEPS = ("validate", "hold_back", "load", "stage", "test", "score", "publish")
+_LOADED_MASTER_FILES = "loaded_master_files"
 
 
 def full_refresh_run(
@@ -41,11 +56,15 @@ def full_refresh_run(
 ) -> DataFrame:
     """Validate, hold back failing files, load feeds and masters, stage, test, score and publish.
 
-    Returns the log of the run: per step, a ``value`` for each ``subject`` and ``measure``. Starting
-    it again under the same ``run_id``, by default today's date, resumes after the last finished step.
+    Returns the log of the run: per step, a ``value`` for each ``subject`` and ``measure``. A stopped
+    run resumes after its last finished step. After a finished one, a new run starts if files have
+    landed since, and otherwise the same log is returned. A ``run_id`` names the run explicitly.
+
+    Only new files are parsed. New master files are valid from today: older rows keep their scores,
+    and the log shows how well they would match the newest edition.
     """
     refresh = _Refresh(spark, data, Warehouse(spark, warehouse), settings)
-    run = f"refresh-{run_id or settings.today}"
+    run = f"refresh-{run_id}" if run_id else refresh.due_run()
     logs = [run_once(refresh.warehouse, run, step, getattr(refresh, step)) for step in STEPS]
     return union_all(
         log.select(F.lit(number).alias("step_no"), F.lit(step).alias("step"), "*")
@@ -62,13 +81,28 @@ class _Refresh:
     warehouse: Warehouse
     settings: Settings
 
+    def due_run(self) -> str:
+        """Today's last run, or the next if that one is finished and there is something new."""
+
+        def has_finished(number: int, step: str) -> bool:
+            return is_done(self.warehouse, f"refresh-{self.settings.today}-{number}", step)
+
+        last = next(number for number in count(1) if not has_finished(number + 1, STEPS[0]))
+        is_outdated = has_finished(last, STEPS[-1]) and self._has_new_files()
+        return f"refresh-{self.settings.today}-{last + 1 if is_outdated else last}"
+
     def validate(self) -> DataFrame:
-        verdicts = self.warehouse.publish(MARTS, "file_verdicts", file_verdicts(self.spark, self.data, self.settings))
-        return _log(verdicts, "feed", files=F.count("*"), failed_files=F.count_if(~F.col("passed")))
+        """A landed file never changes, so it is judged once."""
+        verdicts = self.warehouse.table(MARTS, "file_verdicts")
+        verdicts.append(file_verdicts(self.spark, self._unjudged_files(), self.settings))
+        return _log(verdicts.read(), "feed", files=F.count("*"), failed_files=F.count_if(~F.col("passed")))
 
     def hold_back(self) -> DataFrame:
-        failing = stack({name: self._files(feed, passed=False) for name, feed in self.settings.feeds.items()}, "feed")
-        return _log(self.warehouse.publish(QUARANTINE, "held_files", failing), "feed", held_files=F.count("*"))
+        held = self.warehouse.table(QUARANTINE, "held_files")
+        feeds = self.settings.feeds.values()
+        failing = {feed.name: _absent_from(held, feed, self._files(feed, passed=False)) for feed in feeds}
+        held.append(stack(failing, "feed"))
+        return _log(held.read(), "feed", held_files=F.count("*"))
 
     def load(self) -> DataFrame:
         feeds = self.settings.feeds.values()
@@ -103,7 +137,9 @@ class _Refresh:
         self.warehouse.publish(MARTS, "issue_register", list_issues(faults))
         scorecard = self.warehouse.publish(MARTS, "quality_scorecard", score_feeds(faults, self.settings))
         scores = scorecard.unpivot("dimension", None, "subject", "value")
-        return scores.select("subject", F.col("dimension").alias("measure"), "value")
+        changed = [feed for feed in FEEDS if self.warehouse.table(RAW, editions_table(feed.master)).exists()]
+        logged = scores.select("subject", F.col("dimension").alias("measure"), "value")
+        return union_all([logged, *map(self._match_with_newest_edition, changed)])
 
     def publish(self) -> DataFrame:
         tables = {name: self.warehouse.table(MARTS, name).read() for name in ("quality_scorecard", "issue_register")}
@@ -117,6 +153,25 @@ class _Refresh:
         ids = verdicts.where((F.col("feed") == feed.name) & (F.col("passed") == passed)).select("file_id")
         return read_landed_files(self.spark, self.data, feed.files).join(broadcast_if_few(ids), "file_id", "left_semi")
 
+    def _unjudged_files(self) -> dict[str, DataFrame]:
+        verdicts = self.warehouse.table(MARTS, "file_verdicts")
+        return {
+            feed.files: _absent_from(verdicts, feed, read_landed_files(self.spark, self.data, feed.files))
+            for feed in self.settings.feeds.values()
+        }
+
+    def _has_new_files(self) -> bool:
+        masters = self._master_digests().subtract(self.warehouse.table(STAGING, _LOADED_MASTER_FILES).read())
+        return not all(files.isEmpty() for files in (*self._unjudged_files().values(), masters))
+
+    def _master_digests(self) -> DataFrame:
+        return read_master_files(self.spark, self.data).select("file_name", F.sha2("content", 256).alias("digest"))
+
+    def _match_with_newest_edition(self, feed: Feed) -> DataFrame:
+        values = master_check(feed.prepare(self._raw(feed.table)), feed.link, self._raw(feed.master), feed.master_key)
+        matching = rounded_percent(sum_or_zero("rows", F.col("matched")), F.sum("rows"))
+        return _log(stack({feed.name: values}, "feed"), "feed", consistency_with_newest_master=matching)
+
     def _raw(self, name: str) -> DataFrame:
         return self.warehouse.table(RAW, name).read()
 
@@ -128,24 +183,39 @@ class _Refresh:
         return key_failures(staged, *STAGING_KEYS[feed.name]).withColumn("lost_rows", lost_rows)
 
     def _load_masters(self) -> None:
-        """A master that has neither a file nor a stored edition starts as the input's table."""
-        store_masters(self.spark, self.data, self.warehouse)
+        """The input's own master tables are the first edition."""
         for name in MASTER_TABLES:
-            if not self.warehouse.table(RAW, name).exists():
-                self.warehouse.publish(RAW, name, read_table(self.spark, self.data, name))
+            if has_table(self.spark, self.data, name):
+                master_table(self.spark, self.data, self.warehouse, name)
+        digests = materialize(self._master_digests())
+        store_masters(self.spark, self.data, self.warehouse, self.settings.today)
+        self.warehouse.publish(STAGING, _LOADED_MASTER_FILES, digests)
 
     def _load_feed(self, feed: FileFeed, files: DataFrame) -> None:
         """History is kept: exports restate their own orders, reports their own days, and the rest is added."""
         table = raw_table(self.spark, self.data, self.warehouse, feed.table)
-        if feed.name == "orders":
-            table.upsert(record_rows(with_records(spread_if_small(files), feed)), ["order_id"])
-        elif feed.name == "swipes":
-            replace_reported_days(table, spread_if_small(files), feed)
-        else:
+        if feed.name not in ("orders", "swipes"):
             load_feed(self.warehouse, feed, files)
             return
-        # The later steps scan the table several times, so its replaced rows are dropped once here.
-        table.replace(table.read())
+        new_files = not_yet_loaded(self.warehouse, feed, files)
+        if feed.name == "orders":
+            rows = materialize(record_rows(with_records(spread_if_small(new_files), feed)))
+            keys, layout = ["order_id"], by_id_range("order_id", self.settings.partition_ids)
+        else:
+            # A late report need not be the last of its day, so it is weighed against the others.
+            dated, new_days = (each.withColumn("day", file_day("file_name")) for each in (files, new_files))
+            rivals = dated.join(broadcast_if_few(new_days.select("site_id", "day")), ["site_id", "day"], "left_semi")
+            rows = reported_days(spread_if_small(skipping_earlier_arrivals(rivals)), feed)
+            keys, layout = SITE_DAY, swipe_layout(self.settings)
+        table.upsert(rows, keys, layout, ledger_of(new_files, rows, F.lit("loaded")))
+
+
+def _absent_from(table: StoredTable, feed: FileFeed, files: DataFrame) -> DataFrame:
+    """The feed's files that a table with ``feed`` and ``file_id`` doesn't list yet."""
+    if not table.exists():
+        return files
+    listed = table.read().where(F.col("feed") == feed.name).select("file_id")
+    return skipping_earlier_arrivals(files.join(broadcast_if_few(listed), "file_id", "left_anti"))
 
 
 def _log(rows: DataFrame, subject: str, **measures: Column) -> DataFrame:

@@ -5,21 +5,24 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
-from tillproof.feeds import FEEDS, PAYLOAD_FIELDS, PAYMENTS, with_payload_fields
+from tillproof.feeds import FEEDS, ORDERS, PAYLOAD_FIELDS, PAYMENTS, with_payload_fields
+from tillproof.operators.joins import broadcast_if_few
 from tillproof.plans.calling import call_job
+from tillproof.plans.profiling.orders import duplicate_orders
 from tillproof.plans.quality.scorecard import count_faults, issue_register, list_issues, quality_scorecard, score_feeds
 from tillproof.plans.routines.report_sections import CHAPTERS, Section
 from tillproof.session import run_concurrently
 from tillproof.settings import DEFAULTS, Settings
 from tillproof.sources.tables import Data, read_table
 from tillproof.storage.filesystem import Location
-from tillproof.storage.scratch import materialize, materialized
+from tillproof.storage.scratch import materialized
 from tillproof.storage.warehouse import MARTS, Warehouse, export_csv
 
 log = logging.getLogger(__name__)
@@ -44,7 +47,7 @@ def data_profile_report(
     """Run every profile, store and export each result, write the report, and return its findings.
 
     The report and the CSV folders land in a new folder under ``exports/data_profile``. The payment
-    payloads are parsed only once, and the scorecard and the issues share one count of faults.
+    payloads are parsed once. All sections share one count of each feed's ids, days and faults.
     """
     store = Warehouse(spark, warehouse)
     folder = store.new_export_folder("data_profile")
@@ -53,14 +56,24 @@ def data_profile_report(
     sections = [section for chapter in CHAPTERS.values() for section in chapter]
 
     flattened = with_payload_fields(tables[PAYMENTS.table], *PAYLOAD_FIELDS).drop("payload")
-    with materialized(spark, flattened) as payments:
+    with materialized(spark, flattened) as payments, ExitStack() as scratch:
         tables[PAYMENTS.table] = payments
-        faults = materialize(count_faults(spark, tables, settings))
-        from_faults = {quality_scorecard: score_feeds(faults, settings), issue_register: list_issues(faults)}
+        counts = {name: rows for feed in FEEDS for name, rows in feed.shared_counts(spark, tables).items()}
+        written = run_concurrently(spark, lambda name: scratch.enter_context(materialized(spark, counts[name])), counts)
+        tables |= zip(counts, written)
+        faults = scratch.enter_context(materialized(spark, count_faults(spark, tables, settings)))
+        repeated_ids = ORDERS.id_counts(spark, tables).where("count > 1").select(F.xxhash64("id").alias("repeated"))
+        is_repeated = F.xxhash64("order_id") == F.col("repeated")
+        repeated = tables[ORDERS.table].join(broadcast_if_few(repeated_ids), is_repeated, "left_semi")
+        derived = {
+            quality_scorecard: score_feeds(faults, settings),
+            issue_register: list_issues(faults),
+            duplicate_orders: duplicate_orders(spark, {ORDERS.table: repeated}),
+        }
 
         def run(section: Section) -> _Outcome:
             job = section.job
-            rows = from_faults[job] if job in from_faults else call_job(job, spark, tables, store.root, settings)
+            rows = derived[job] if job in derived else call_job(job, spark, tables, store.root, settings)
             stored = store.publish(MARTS, job.__name__, rows)
             export_csv(stored, f"{folder}/{job.__name__}")
             return _summarize(section, stored)

@@ -68,11 +68,12 @@ CHAPTERS = {
     ],
     "Orders": [
         Section("Basic statistics", orders.profile_orders),
+        Section("Most frequent dates", orders.order_date_formats, ("position",)),
         Section(
-            "Most frequent dates",
-            orders.order_date_formats,
-            ("position",),
-            {"formats found": "array_join(sort_array(collect_set(true_format)), ', ')"},
+            "Date formats",
+            orders.order_date_format_shares,
+            ("-order_count", "date_format"),
+            {"formats found": _list("date_format", "true")},
         ),
         Section(
             "Venue spellings",
@@ -81,6 +82,12 @@ CHAPTERS = {
             {"spellings": "count(venue)", "spellings that share their key": "count_if(variants > 1)"},
         ),
         Section("Amount percentiles", orders.order_amount_quantiles, ("percentile",)),
+        Section(
+            "Outlying amounts",
+            orders.order_amount_outliers,
+            ("-greatest(amount - upper_fence, lower_fence - amount)", "order_id", "venue"),
+            {"too low": "count_if(side = 'low')", "too high": "count_if(side = 'high')"},
+        ),
         Section(
             "Repeated order ids",
             orders.duplicate_orders,
@@ -193,6 +200,12 @@ CHAPTERS = {
             },
         ),
         Section("Daily volume", volumes.daily_volume_by_feed, ("-daily_count", "feed", "volume_day")),
+        Section(
+            "Volume trend",
+            volumes.daily_volume_trend,
+            ("feed",),
+            {f"{trend} feeds": _list("feed", f"trend = '{trend}'") for trend in ("rising", "falling", "level")},
+        ),
         Section(
             "Volume anomalies",
             volumes.daily_volume_anomalies,

@@ -12,6 +12,10 @@ from tillproof.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def is_done(warehouse: Warehouse, run: str, step: str) -> bool:
+    return warehouse.table(f"runs/{run}", step).exists()
+
+
 def run_once(warehouse: Warehouse, run: str, step: str, action: Callable[[], DataFrame]) -> DataFrame:
     """The stored result of a step, which is carried out only if this run has not finished it yet.
 
