@@ -11,6 +11,7 @@ from pathlib import PurePath
 from tests import by_hand
 from tests.by_hand import ORDER_COLUMNS, JsonNumber, at, csv_table, file_day, grouped, json_records, scalar
 from tests.support import read_rows
+from tillproof.sources.schemas import TABLES
 from tillproof.settings import DEFAULTS
 
 FILE_TABLES = {"orders": "order_files", "kiosk": "kiosk_files", "payments": "payment_files", "swipes": "hall_reports"}
@@ -334,6 +335,25 @@ def daily_load_and_test(data):
         }
 
 
+def publish_warehouse(data):
+    before = {f"raw.{name}": [row[schema.names[0]] for row in read_rows(data, name)] for name, schema in TABLES.items()}
+    appended = [row["transaction_id"] for row in load_kiosk_files(data)]
+    after = before | {"raw.kiosk_txns": before["raw.kiosk_txns"] + appended}
+    views = {"staging.keyed_orders": "raw.order_rows", "staging.keyed_kiosk": "raw.kiosk_txns"}
+    for ids in (before, after):
+        ids["staging.base_orders"] = ids["raw.order_rows"]
+        ids |= {view: [value for value in ids[table] if value is not None] for view, table in views.items()}
+    for name, ids in after.items():
+        yield {
+            "object_name": name,
+            "kind": "view" if name in views else "table",
+            "rows_before": len(before[name]),
+            "rows_after": len(ids),
+            "distinct_ids": len(set(ids) - {None}),
+            "streamed_rows": len(ids) if name == "raw.kiosk_txns" else None,
+        }
+
+
 def stream_kiosk_landing(data):
     for transaction_id, (first, *_) in grouped(load_kiosk_files(data), lambda row: row["transaction_id"]).items():
         if transaction_id:

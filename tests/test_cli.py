@@ -69,7 +69,7 @@ def test_sql_reaches_inputs_and_stored_tables(spark, folders, warehouse, capsys)
     options = ["--data", folders["awkward"], "--warehouse", warehouse]
     assert main(["run", "stage_payments", *options]) == 0
     statement = """
-        SELECT count(*) = (SELECT sum(copies) FROM staging_payments) AS all_staged
+        SELECT count(*) = (SELECT sum(copies) FROM staging.payments) AS all_staged
         FROM feed_readings WHERE feed = 'payments' AND NOT blank_id
     """
     assert main(["sql", statement, *options]) == 0

@@ -74,7 +74,7 @@ def _parser() -> Parser:
         return added
 
     add("run", _run, needs=["--data"], takes=["--warehouse"]).add_argument("job", choices=JOBS, metavar="JOB")
-    sql = add("sql", _sql, needs=["--data"], takes=["--warehouse"])
+    sql = add("sql", _sql, needs=[], takes=["--data", "--warehouse"])
     sql.add_argument("statement")
     sql.add_argument("--project", help="TOML file of models to offer as well, as they were last built")
     add("validate", _validate, needs=["--data"])
@@ -93,7 +93,7 @@ def _parser() -> Parser:
     for name, command in (("run-models", _run_models), ("test-models", _test_models)):
         add(name, command).add_argument("--project", help="TOML file of models; by default the order models")
     add("daily", _daily)
-    add("refresh", _refresh).add_argument("--run-id", help="name of the run to start or resume; by default today")
+    add("refresh", _refresh).add_argument("--run-id", help="name of the run to start or resume; by default by date")
     add("report", _report)
     add("unused-folders", _unused_folders, needs=["--warehouse"])
     return parser
@@ -113,11 +113,11 @@ def _run(spark: SparkSession, options: Options, settings: Settings) -> bool:
 
 
 def _sql(spark: SparkSession, options: Options, settings: Settings) -> bool:
-    """Run a Spark SQL statement over the tables. SHOW VIEWS lists them."""
-    register_views(spark, options.data, options.warehouse)
+    """Run a Spark SQL statement over the tables. SHOW VIEWS and SHOW VIEWS IN raw list them."""
+    register_views(spark, options.data or {}, options.warehouse)
     if options.project:
         project = models.read_project(options.project)
-        models.run_models(spark, options.data, Warehouse(spark, options.warehouse), project, rebuild=False)
+        models.run_models(spark, options.data or {}, Warehouse(spark, options.warehouse), project, rebuild=False)
     _output(spark.sql(options.statement), options)
     return True
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillproof.plans.calling import Job
 from tillproof.plans.ingest import audits, deliveries, editions, loads, merges, validation
-from tillproof.plans.modeling import key_counts, marts, models, staging
+from tillproof.plans.modeling import key_counts, marts, models, publishing, staging
 from tillproof.plans.profiling import catalogue, kiosk, masters, orders, payments, swipes, venues
 from tillproof.plans.quality import (
     drift,
@@ -126,6 +126,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         marts.plan_swipes_by_fiscal_week,
         key_counts.approx_weekly_key_counts,
         models.build_and_test_models,
+        publishing.publish_warehouse,
         staging.stage_orders,
         staging.stage_kiosk,
         staging.stage_payments,

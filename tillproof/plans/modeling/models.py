@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillproof.operators.key_tests import TESTS, key_failures
 from tillproof.operators.summaries import union_all
 from tillproof.sources.tables import Data, read_as_stored
-from tillproof.storage.warehouse import STAGING, Warehouse
+from tillproof.storage.warehouse import RAW, STAGING, Warehouse
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,8 @@ def run_models(
 ) -> dict[str, DataFrame]:
     """Build each model after those it refers to, and offer it as a temporary view of its name.
 
-    Tables are replaced in the staging dataset, or taken as last built if ``rebuild`` is false.
+    Tables are replaced in the staging dataset, or taken as last built if ``rebuild`` is false. A view
+    is also kept in the warehouse, where it reads its inputs from the raw and staging datasets.
     """
     by_name = {model.name: model for model in models}
     order = TopologicalSorter({model.name: model.inputs for model in models}).static_order()
@@ -66,6 +67,9 @@ def run_models(
         rows = spark.sql(model.sql, **{source: frames[source] for source in model.inputs})
         if model.materialized == "table":
             rows = warehouse.publish(STAGING, name, rows) if rebuild else warehouse.table(STAGING, name).read()
+        elif rebuild:
+            stored_names = {source: f"{STAGING if source in by_name else RAW}.`{source}`" for source in model.inputs}
+            warehouse.define_view(STAGING, name, model.sql.format(**stored_names))
         rows.createOrReplaceTempView(name)
         frames[name] = rows
     return {name: frames[name] for name in by_name}

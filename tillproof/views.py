@@ -1,4 +1,4 @@
-"""Tables as temporary views, for questions that are asked in Spark SQL rather than by a job."""
+"""Tables by name, for questions that are asked in Spark SQL rather than by a job."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tillproof.storage.warehouse import Warehouse
 def register_views(spark: SparkSession, data: Data, warehouse: str | None = None) -> list[str]:
     """Register the tables that exist, and return the names of their views.
 
-    Input tables keep their names, and those of the warehouse are called ``<dataset>_<table>``.
+    Input tables keep their names, and those of the warehouse are called ``<dataset>.<table>``.
     ``feed_readings`` has every row of every feed with its id, day and value already read.
     """
     views: dict[str, DataFrame] = {
@@ -22,9 +22,6 @@ def register_views(spark: SparkSession, data: Data, warehouse: str | None = None
     }
     if feeds := [feed for feed in FEEDS if feed.table in views and feed.master in views]:
         views["feed_readings"] = union_all(feed.readings(spark, data) for feed in feeds)
-    if warehouse:
-        stored = Warehouse(spark, warehouse).tables()
-        views |= {f"{dataset}_{name}": table.read() for (dataset, name), table in stored.items()}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return list(views)
+    return [*views, *(Warehouse(spark, warehouse).attach() if warehouse else ())]
