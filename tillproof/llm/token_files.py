@@ -20,7 +20,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from tillproof.llm.addressable_codes import WORD, AddressableCodes, Level
 from tillproof.llm.batches import binary_array, ids_and_texts, map_batches, offsets_of
 from tillproof.llm.groups import shuffle_partitions
 from tillproof.llm.tokens import DocumentEncoder
-from tillproof.storage.filesystem import Location
+from tillproof.storage.filesystem import Location, arrow_uri
 from tillproof.storage.scratch import materialized
 
 _MAGIC = b"TOKDAC01"
@@ -174,5 +173,5 @@ def _sections(content: np.ndarray, uri: str) -> list[np.ndarray]:
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of an absolute local path, or of a URI as Hadoop prints it: unescaped."""
-    return fs.FileSystem.from_uri(uri if uri.startswith("/") else quote(uri.replace("s3a://", "s3://", 1), "/:@"))
+    """The file system and path of an absolute local path, or of a URI as Hadoop prints it."""
+    return fs.FileSystem.from_uri(uri if uri.startswith("/") else arrow_uri(uri))

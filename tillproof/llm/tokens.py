@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillproof.llm.batches import bounded_batches, concatenated_ranges, offsets_of
 
@@ -22,9 +23,15 @@ ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
+# Letters that normalising changes only from A-Z to a-z.
+_PLAIN_LETTERS = string.ascii_letters + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_CLOSING_MARKS = '.,;:!?)"#$%&*'
 _SPACING_PROBE = " It's  a\ttest,\r\nof 12 3 spaces . É \u0301x\x0b\x0cend "
 
+# Lists of ids: all their values in a row, and the offsets at which they start and end.
+_Lists = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class DocumentEncoder:
@@ -51,66 +58,104 @@ class _WholeTextEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> _Lists:
         lists = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of([len(ids) for ids in lists])
 
 
 class _WordByWordEncoder:
-    """For vocabularies that drop white space, where a text's ids are those of its words in a row.
+    """For lower-casing vocabularies with word ends, where a text's ids are those of its words in a row.
 
-    The library sees each distinct word once, and a bounded memory of words outlives the task.
+    A plain word is looked up without its capitals and apart from its closing marks. The library
+    sees each distinct part once, and a bounded memory of parts outlives the task.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, word_end: str) -> None:
         self.tokenizer = tokenizer
-        self.words = pa.array([], pa.string())
-        self.ids = np.empty(0, ID_TYPE)
-        self.offsets = np.zeros(1, np.int64)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Plain words need no normalising and no splitting pattern, which take most of the library's time.
+        self.plain_tokenizer = Tokenizer(tokenizer.model)
+        self.plain_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(word_end)]] = True
+        self.parts, self.ids, self.offsets = pa.array([], pa.string()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> _Lists:
         self._forget_if_full()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        entries, occurrences = self._entries(words.dictionary), words.indices.to_numpy()
-        starts = self.offsets[entries]
-        lengths = (self.offsets[entries + 1] - starts)[occurrences]
-        ids = self.ids[concatenated_ranges(starts[occurrences], lengths)]
-        return ids, offsets_of(lengths)[split.offsets.to_numpy()]
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The place of each of these distinct words in the memory, after adding the new ones."""
-        matches = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        ids, offsets = _take(self._encode_words(words.dictionary), words.indices.to_numpy())
+        return ids, offsets[split.offsets.to_numpy()]
+
+    def _encode_words(self, words: pa.Array) -> _Lists:
+        is_plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _PLAIN_LETTERS), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy().reshape(2, -1).T.ravel()]
+        ids, offsets = _take((self.ids, self.offsets), entries)
+        return ids, offsets[::2].copy()
+
+    def _entries(self, parts: pa.Array) -> np.ndarray:
+        """The place of each of these distinct parts in the memory, after adding the new ones."""
+        matches = pc.index_in(self.parts, parts).fill_null(-1).to_numpy()
         known = np.flatnonzero(matches >= 0)
-        entries = np.full(len(words), -1)
+        entries = np.full(len(parts), -1)
         entries[matches[known]] = known
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self.words) + np.arange(len(new))
-        self._learn(words.take(new))
+        is_plain = pc.match_substring_regex(parts.take(new), f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        plain, others = parts.take(new[is_plain]), parts.take(new[~is_plain])
+        entries[np.concatenate((new[is_plain], new[~is_plain]))] = len(self.parts) + np.arange(len(new))
+        learned = [(self.ids, np.diff(self.offsets))]
+        learned += [*map(self._encode_plain, _in_groups(plain)), *map(self._encode_any, _in_groups(others))]
+        ids, lengths = map(np.concatenate, zip(*learned))
+        self.parts, self.ids, self.offsets = pa.concat_arrays([self.parts, plain, others]), ids, offsets_of(lengths)
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self.ids], [np.diff(self.offsets)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        (encoding,) = self.plain_tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        last = self.ends_word[ids]
+        return ids, np.bincount(np.cumsum(last) - last, minlength=len(words))
+
+    def _encode_any(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
 
     def _forget_if_full(self) -> None:
-        """Keep the words that were met first, among which are the frequent ones."""
-        while self.words.nbytes + self.ids.nbytes + self.offsets.nbytes > _REMEMBERED_BYTES:
-            kept = len(self.words) // 2
-            self.words, self.ids, self.offsets = self.words[:kept], self.ids[: self.offsets[kept]], self.offsets[: kept + 1]
+        """Keep the parts that were met first, among which are the frequent ones."""
+        while self.parts.nbytes + self.ids.nbytes + self.offsets.nbytes > _REMEMBERED_BYTES:
+            kept = len(self.parts) // 2
+            self.parts, self.offsets = self.parts[:kept], self.offsets[: kept + 1]
+            self.ids = self.ids[: self.offsets[-1]]
+
+
+def _take(lists: _Lists, numbers: np.ndarray) -> _Lists:
+    (values, offsets), numbers = lists, numbers.astype(np.int64, copy=False)
+    starts = offsets.take(numbers)
+    lengths = offsets[1:].take(numbers) - starts
+    return values.take(concatenated_ranges(starts, lengths)), offsets_of(lengths)
+
+
+def _in_groups(words: pa.Array) -> Iterator[list[str]]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
 
 
 @lru_cache(maxsize=1)
 def _text_encoder(definition: str) -> _WholeTextEncoder | _WordByWordEncoder:
+    """Word by word if that agrees with the library on a text that tries every shortcut."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, by_word, probe = _WholeTextEncoder(tokenizer), _WordByWordEncoder(tokenizer), pa.array([_SPACING_PROBE])
-    spans_words = any(token.content.split() != [token.content] for token in tokenizer.get_added_tokens_decoder().values())
-    return whole if spans_words or not np.array_equal(whole.encode(probe)[0], by_word.encode(probe)[0]) else by_word
+    whole, word_end = _WholeTextEncoder(tokenizer), getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not word_end:
+        return whole
+    added = [f"{token.content} {token.content.upper()}" for token in tokenizer.get_added_tokens_decoder().values()]
+    plain = [f"{letter}ab{letter}{mark}." for letter in _PLAIN_LETTERS for mark in _CLOSING_MARKS]
+    by_word, probe = _WordByWordEncoder(tokenizer, word_end), pa.array([" ".join([_SPACING_PROBE, *added, *plain])])
+    return by_word if np.array_equal(whole.encode(probe)[0], by_word.encode(probe)[0]) else whole
