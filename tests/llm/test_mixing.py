@@ -62,7 +62,8 @@ def test_odd_rows_are_repeated_as_planned(spark):
 def test_the_seed_picks_the_documents_and_unlisted_sources_get_nothing(spark):
     docs = documents(spark, [(number, "one two", "ab"[number % 2]) for number in range(200)])
     weights = frame(spark, [("a", 1.0)], "source string, weight double")
-    picks = [{row.doc_id for row in plan_mix(docs, weights, Mix(0.25, seed=seed)).collect() if row.taken} for seed in (1, 2)]
+    plans = [plan_mix(docs, weights, Mix(share=0.25, seed=seed)).collect() for seed in (1, 2)]
+    picks = [{row.doc_id for row in plan if row.taken} for plan in plans]
     assert picks[0] != picks[1]
     assert all(len(pick) == 50 and all(doc_id % 2 == 0 for doc_id in pick) for pick in picks)
 

@@ -72,14 +72,16 @@ def test_sequences_hold_every_token_of_odd_documents_once(spark):
         assert position == sequence.tokens <= capacity
         assert ids[position:] == ([] if position.bit_count() == 1 else [7] * (capacity - position))
     encoded = [(doc_id, token_ids(text, 1)) for doc_id, text, _ in rows]
-    cut = ((doc_id, at, tuple(ids[at : at + capacity])) for doc_id, ids in encoded for at in range(0, len(ids), capacity))
+    starts = ((doc_id, ids, at) for doc_id, ids in encoded for at in range(0, len(ids), capacity))
+    cut = ((doc_id, at, tuple(ids[at : at + capacity])) for doc_id, ids, at in starts)
     assert found == Counter(cut)
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
     assert sum(sequence.tokens for sequence in sequences) > 0.99 * capacity * len(sequences)
 
 
 def test_a_hot_length_is_placed_alike_on_any_partitioning(spark):
-    pieces = frame(spark, [(n, 0, 3 if n % 3 else 1 + n % 10) for n in range(900)], "doc_id long, start long, length long")
+    rows = [(number, 0, 3 if number % 3 else 1 + number % 10) for number in range(900)]
+    pieces = frame(spark, rows, "doc_id long, start long, length long")
     placed = place_pieces(pieces, 10).collect()
     assert sorted(placed) == sorted(place_pieces(pieces.repartition(5), 10).collect())
     cells = defaultdict(list)

@@ -46,7 +46,7 @@ def test_tangled_and_odd_texts(spark):
     rng = random.Random(10)
     rows = odd_rows() + [(100 + n, "".join(rng.choices(FRAGMENTS, k=rng.randrange(30)))) for n in range(1500)]
     found = find_personal_data(documents(spark, rows), UNMISTAKABLE).collect()
-    spans = Counter((row.doc_id, *((span.kind, span.start, span.end, span.value) for span in row.spans)) for row in found)
+    spans = Counter((doc_id, *((each.kind, each.start, each.end, each.value) for each in own)) for doc_id, own in found)
     assert spans == Counter(
         (doc_id, *((*span, text[span[1] : span[2]]) for span in expected_spans(text))) for doc_id, text, *_ in rows
     )

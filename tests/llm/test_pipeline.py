@@ -47,7 +47,8 @@ def test_only_clean_originals_are_packed_in_the_wanted_proportions(spark, rows,
     assert sum(piece.length for piece in pieces) == sum(len(ids[doc_id]) * times for doc_id, times in copies.items())
     for piece in pieces:
         assert piece.doc_tokens == len(ids[piece.doc_id])
-        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4"))
+        own_ids = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(own_ids, "<u4"))
 
 
 @pytest.mark.parametrize("unusual_rows", [odd_rows(), []], ids=["odd", "empty"])

@@ -62,7 +62,8 @@ def test_frequent_tokens_get_short_codes():
     ids = (49_000 - np.random.default_rng(0).zipf(1.3, 100_000) % 49_000).astype(np.uint32)
     levels = AddressableCodes.encode(ids).levels
     assert len(levels) > 1
-    assert sum(level.chunks.nbytes + level.marks.nbytes + level.marks_before_block.nbytes for level in levels) < len(ids)
+    parts = [part for level in levels for part in (level.chunks, level.marks, level.marks_before_block)]
+    assert sum(part.nbytes for part in parts) < len(ids)
 
 
 def test_odd_documents_come_back_in_order_of_id(spark, encoder, tmp_path):

@@ -41,7 +41,8 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns as they were."""
     verdicts = _verdicts(docs, id_column, text_column, hash_bits=128)
-    return repeat_documents(docs, id_column, F.xxhash64(text_or_empty(text_column)), verdicts, F.col("kept").cast("int"))
+    mark = F.xxhash64(text_or_empty(text_column))
+    return repeat_documents(docs, id_column, mark, verdicts, F.col("kept").cast("int"))
 
 
 def _verdicts(docs: DataFrame, id_column: str, text_column: str, hash_bits: int) -> DataFrame:

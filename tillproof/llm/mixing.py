@@ -71,7 +71,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_column: str =
     sources = docs.select(named(source_column).cast("string").alias("source")).distinct()
     numbered = number_rows(sources, [F.asc_nulls_last("source")], "position", "sources")
     turn = (F.col("position") - 1) % len(cycle)
-    return numbered.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn.cast("int")).alias("weight"))
+    weights = F.lit([float(weight) for weight in cycle])
+    return numbered.select("source", F.get(weights, turn.cast("int")).alias("weight"))
 
 
 def fit_budget(histogram: Mapping[int, int], budget: int, seed: str) -> dict[int, int]:

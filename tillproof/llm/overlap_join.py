@@ -99,7 +99,9 @@ def _costs_by_size(entries: DataFrame) -> tuple[dict[int, float], dict[int, floa
     count, scanning = F.col("count").cast("double"), F.col("scanning")
     per_set = entries.groupBy("size_class", "node").count()
     per_set = per_set.select("size_class", (count * (count - 1) / 2).alias("subsets"), F.lit(0.0).alias("scanned"))
-    per_list = entries.groupBy("key", "size_class").agg(F.count("*").alias("count"), F.count_if("scans").alias("scanning"))
+    per_list = entries.groupBy("key", "size_class").agg(
+        F.count("*").alias("count"), F.count_if("scans").alias("scanning")
+    )
     whole_list = Window.partitionBy("key")
     met = scanning * F.sum(count).over(whole_list) + (count - scanning) * F.sum(scanning).over(whole_list)
     per_list = per_list.select("size_class", F.lit(0.0).alias("subsets"), met.alias("scanned"))

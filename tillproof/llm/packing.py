@@ -47,7 +47,8 @@ def cut_pieces(
             owners = owners_of(pieces)
             starts = concatenated_ranges(np.zeros_like(pieces), pieces) * capacity
             lengths = np.minimum(doc_tokens[owners] - starts, capacity)
-            columns = [doc_ids.take(owners), starts, lengths, binary_array(ids, offsets_of(lengths)), doc_tokens[owners]]
+            packed_ids = binary_array(ids, offsets_of(lengths))
+            columns = [doc_ids.take(owners), starts, lengths, packed_ids, doc_tokens[owners]]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
 
     texts = spread_if_small(ids_and_texts(docs, id_column, text_column))

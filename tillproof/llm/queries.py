@@ -5,6 +5,7 @@ Results hold checksums instead of token ids, so that two builds can be compared
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,12 @@ SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 DECISION_THRESHOLD = 0.7
 # The number of folds, and the one that is never learned from.
 TOXICITY_FOLDS, QUALITY_FOLDS = (3, 1), (4, 2)
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    {"host": "net", "path": "/", "verdict": BLOCK},
+    {"host": "example.net", "path": "/en/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/de/", "verdict": BLOCK},
+    {"host": "org", "path": "/fr/", "verdict": ALLOW},
+)
 QUERY_STRIDE, NEIGHBOURS = 20, 20
 
 
@@ -76,8 +82,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used. One that no rule fits is allowed."""
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
-    return judge_urls(read(spark, folder, "pages"), rules.toDF("host", "path", "verdict"))
+    rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
+    return judge_urls(read(spark, folder, "pages"), rules)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
