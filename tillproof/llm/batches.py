@@ -31,7 +31,7 @@ def supply_library(spark: SparkSession) -> None:
         package, content = Path(__file__).parents[1], io.BytesIO()
         if package.is_dir():
             with zipfile.ZipFile(content, "w") as archive:
-                for module in package.rglob("*.py"):
+                for module in (*package.rglob("*.py"), *package.rglob("*.toml")):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
             file = ScratchFolder(spark, shared_folder(spark)) / f"{package.name}-modules.zip"
             file.publish_bytes(content.getvalue())

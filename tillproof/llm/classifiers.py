@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.text import named
 from tillproof.llm.batches import ids_and_texts, supply_library, text_or_empty, text_runs
+from tillproof.llm.groups import hashed_sample
 from tillproof.storage.scratch import materialize
 
 # A classifier works on so many bytes of text at a time, or on one longer text.
@@ -29,7 +30,7 @@ def training_texts(
     agreed = labels.where(label.isin(0, 1)).groupBy(doc_id).agg(F.avg(label).alias("label")).where("label IN (0, 1)")
     unique = docs.groupBy(doc_id).count().where("count = 1")
     usable = agreed.join(unique, "doc_id").select("doc_id", F.col("label").cast("int"))
-    sample = materialize(usable.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    sample = materialize(hashed_sample(usable, "doc_id", max_rows, min(labels.count(), docs.count())))
     return ids_and_texts(docs, id_column, text_column).join(F.broadcast(sample), "doc_id")
 
 

@@ -59,3 +59,12 @@ def with_random_rank(
         starts = starts.join(per_group, list(keys))
     within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(lot, *identity)) - 1
     return sliced.join(starts, [*keys, SLICE]).withColumn("rank", F.col("rank") + within).drop(SLICE)
+
+
+def hashed_sample(rows: DataFrame, identity: str, max_rows: int, population: int) -> DataFrame:
+    """At most ``max_rows`` rows, chosen by a hash, out of roughly ``population``.
+
+    The rows are thinned where they are read. Otherwise every task would send ``max_rows`` to one task.
+    """
+    lot = F.xxhash64(F.lit("sample"), identity)
+    return rows.where(F.pmod(lot, F.lit(max(population // (2 * max_rows), 1))) == 0).orderBy(lot).limit(max_rows)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.text import named
 from tillproof.llm.batches import supply_library
+from tillproof.llm.groups import hashed_sample
 from tillproof.llm.multi_index import MultiIndex, Quantiser
 from tillproof.storage.scratch import materialize
 
@@ -146,10 +147,7 @@ def _share_to_cover(quantiser: Quantiser, trials: _Matrix, sample: _Matrix, k: i
 
 
 def _sample(vectors: Vectors, max_rows: int, dimensions: int) -> _Matrix:
-    """The filter thins the rows where they are read, so that tasks don't each return ``max_rows``."""
-    lot = F.xxhash64(F.lit("sample"), "vec_id")
-    thinned = vectors.rows.where(F.pmod(lot, F.lit(max(vectors.count // max_rows, 1))) == 0)
-    return _matrix(thinned.orderBy(lot).limit(max_rows).toArrow(), dimensions)
+    return _matrix(hashed_sample(vectors.rows, "vec_id", max_rows, vectors.count).toArrow(), dimensions)
 
 
 def _matrix(table: pa.Table, dimensions: int) -> _Matrix:

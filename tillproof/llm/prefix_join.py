@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillproof.llm.groups import shuffle_partitions
+from tillproof.llm.groups import hashed_sample, shuffle_partitions
 from tillproof.storage.scratch import materialize
 
 # Neither byte occurs in UTF-8, and both sort after any text.
@@ -25,7 +25,7 @@ def with_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Add ``stack`` to each row: the ``value`` of every prefix of its ``key``, shortest first.
 
     ``rows`` has a ``key`` and a unique ``row``; ``prefixes`` has distinct strings ``prefix`` and
-    their ``value``. None of these may be null. Both are read twice.
+    their ``value``. None of these may be null. Both are read more than once.
     """
     start = F.col("prefix").cast("binary")
     end = F.concat(start, F.lit(_END_OF_INTERVAL))
@@ -55,7 +55,7 @@ def with_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _range_bounds(positions: DataFrame) -> list[bytes]:
     """Bounds from a bounded random sample. They decide how work is shared, never a result."""
     wanted = _SAMPLES_PER_RANGE * shuffle_partitions(positions.sparkSession)
-    sample = sorted(bytes(row.at) for row in positions.orderBy(F.xxhash64("at")).limit(wanted).distinct().collect())
+    sample = sorted(bytes(row.at) for row in hashed_sample(positions, "at", wanted, positions.count()).collect())
     return sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
