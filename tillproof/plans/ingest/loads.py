@@ -178,7 +178,8 @@ def store_masters(spark: SparkSession, data: Data, warehouse: Warehouse, valid_f
         current, editions = warehouse.table(RAW, master), warehouse.table(RAW, editions_table(master))
         if current.exists():
             earlier = editions.read() if editions.exists() else first_edition(current.read())
-            if extended := with_edition(earlier, records[master].drop("record_no"), valid_from):
+            extended = with_edition(earlier, records[master].drop("record_no"), valid_from)
+            if extended is not None:
                 editions.replace(extended)
         current.replace(records[master])
 

@@ -114,8 +114,9 @@ def stream_unmatched_payments(
             if arrivals.tag() != tag:
                 arrivals.merge(loaded, layout(arrival_period), DataFrame.union, tag=tag)
             paid = rows.dropna(subset="event_id").select(*payments.columns).distinct()
-            listed = unsettled(paid, arrivals.read(partitions(paid, payment_period)))
-            touched = set()
+            # Narrowed to the batch's orders, the arrivals within reach are scanned but not aggregated.
+            within_reach = arrivals.read(partitions(paid, payment_period))
+            listed, touched = unsettled(paid, within_reach.join(paid.select("order_id").distinct(), "order_id")), set()
             if unmatched.exists():
                 touched = partitions(loaded, arrival_period - 1) | layout(payment_period).labels(paid)
                 listed = listed.union(unsettled(unmatched.read(touched), loaded)).distinct()

@@ -44,7 +44,7 @@ def stream_table(spark: SparkSession, data: str, name: str, settings: Settings)
 
 
 def follow(table: StoredTable, settings: Settings) -> DataFrame:
-    """A stored table and all published appends as a stream. If it is replaced, a restart reads the new rows."""
+    """A stored table and all published appends as a stream. Once it is replaced, start a new stream."""
     manifest = table.manifest()
     if manifest.layout:
         raise ValueError(f"{table.folder.path} takes updates, which a stream can't follow")
