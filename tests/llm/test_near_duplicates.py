@@ -4,12 +4,12 @@ import random
 import string
 from collections import Counter
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
-from tests.llm.corpus import documents, least_id, odd_rows, prose, words_of
-from tillproof.llm import near_duplicates
+from tests.llm.corpus import documents, frame, least_id, odd_rows, prose, words_of
+from tillproof.llm import forests, near_duplicates
 from tillproof.llm.near_duplicates import Similarity, near_duplicate_groups, similar_pairs
 from tillproof.llm.overlap_join import cheapest_boundary
 
@@ -96,6 +96,16 @@ def test_a_crowd_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 3 * len(rows)
 
 
+@pytest.mark.parametrize("links_per_task", [10**6, 30])
+def test_chains_are_followed_within_and_across_tasks(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(forests, "LINKS_PER_TASK", links_per_task)
+    nodes = random.Random(7).sample(range(1000), 60)
+    chains = [nodes[:40], nodes[40:58], nodes[58:]]
+    links = frame(spark, [link for chain in chains for link in pairwise(chain)], "a long, b long")
+    expected = {node: min(chain) for chain in chains for node in chain if node != min(chain)}
+    assert dict(forests.connected_roots(links).collect()) == expected
+
+
 def test_the_boundary_follows_the_costs():
     subsets = {2: 10, 5: 1000, 9: 10**6}
     assert cheapest_boundary(subsets, {2: 5, 5: 50, 9: 500}) <= 4

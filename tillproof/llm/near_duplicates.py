@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.llm.batches import ids_and_texts, text_or_empty
+from tillproof.llm.forests import connected_roots
 from tillproof.llm.groups import SLICE, join_summary, slices_used, with_group_values, with_slice
 from tillproof.llm.overlap_join import candidate_pairs
 from tillproof.llm.selection import repeat_documents, seniority
 from tillproof.llm.shingles import ordered_sets
-from tillproof.operators.components import component_roots
 from tillproof.storage.scratch import materialize
 
 _HUBS_PER_SET = 3
@@ -83,9 +83,9 @@ def similar_pairs(
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Crowds are tied to hubs first. The join then skips pairs that are connected already, and no others."""
     sets, classes = _classes(texts, similarity)
-    crowds = component_roots(_links(_hub_pairs(classes, similarity), classes, similarity))
+    crowds = connected_roots(_links(_hub_pairs(classes, similarity), classes, similarity))
     candidates = candidate_pairs(classes.join(crowds, "node", "left"), similarity.min_percent, similarity.boundary)
-    roots = component_roots(_links(candidates, classes, similarity).select("a", "b").union(crowds))
+    roots = connected_roots(_links(candidates, classes, similarity).select("a", "b").union(crowds))
 
     rooted = classes.join(roots, "node", "left").select(
         "node", "digest", "senior", F.col(SLICE).alias("slices"), F.coalesce("root", "node").alias("root")
