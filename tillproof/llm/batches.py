@@ -19,11 +19,27 @@ from tillproof.functions.text import named
 from tillproof.storage.filesystem import ScratchFolder
 from tillproof.storage.scratch import shared_folder
 
+_TRANSFER_BYTES = 3 * 2**20
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = weakref.WeakSet()
 _supplying = Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the library, and have the session send small Arrow batches unless it has chosen a size itself."""
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _TRANSFER_BYTES)
+
+
+def _release_freed_memory() -> None:
+    """Let Arrow and NumPy share one allocator in this worker, so that neither keeps what the other could use."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Let executors import this library even if only the submitting machine has it installed."""
     with _supplying:
         if spark.sparkContext in _supplied_contexts:
@@ -43,8 +59,14 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_workers(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
+        yield from function(batches)
+        _release_freed_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def text_or_empty(column: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions.text import named
-from tillproof.llm.batches import ids_and_texts, supply_library, text_or_empty, text_runs
+from tillproof.llm.batches import ids_and_texts, prepare_workers, text_or_empty, text_runs
 from tillproof.llm.groups import hashed_sample
 from tillproof.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ def training_texts(
 
 def score_column(spark: SparkSession, score: Callable[[pa.Array], np.ndarray], text_column: str) -> Column:
     """``score`` applied to whole texts, with null as empty. The model travels with the tasks."""
-    supply_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:

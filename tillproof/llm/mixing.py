@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.text import named
-from tillproof.llm.batches import supply_library, text_or_empty
+from tillproof.llm.batches import prepare_workers, text_or_empty
 from tillproof.llm.groups import with_random_rank
 from tillproof.llm.selection import repeat_documents
 from tillproof.llm.subset_sum import closest_sum
@@ -112,7 +112,7 @@ def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         quotas = quotas.append_column("passes", pa.array(passes if size else 0 for size in listed))
         return quotas.append_column("extra", pa.array(extra.get(size, 0) for size in listed))
 
-    supply_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     targeted = histogram.join(_targets(histogram, weights, mix), "source_key")
     quotas = targeted.groupBy("source_key").applyInArrow(quotas_of_source, _QUOTAS)
     ranked = with_random_rank(sizes, ["source_key", "size"], ["doc_id", "mark"], mix.seed, per_group=quotas)

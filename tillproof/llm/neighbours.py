@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillproof.functions.text import named
-from tillproof.llm.batches import supply_library
+from tillproof.llm.batches import prepare_workers
 from tillproof.llm.groups import hashed_sample
 from tillproof.llm.multi_index import MultiIndex, Quantiser
 from tillproof.storage.scratch import materialize
@@ -120,7 +120,7 @@ def _search(queries: Vectors, vectors: Vectors, k: int, find: _Finder) -> DataFr
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    supply_library(spark)
+    prepare_workers(spark)
     asking = dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
     indexed = dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
     found = asking.cogroup(indexed).applyInArrow(search_shard, "query_id long, vec_id long, score double")

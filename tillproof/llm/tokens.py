@@ -21,8 +21,8 @@ from tillproof.llm.batches import bounded_batches, concatenated_ranges, offsets_
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 * 2**20
-_REMEMBERED_BYTES = 48 * 2**20
+_BATCH_BYTES = 2 * 2**20
+_REMEMBERED_BYTES = 20 * 2**20
 _WORDS_PER_CALL = 256
 # Letters that normalising changes only from A-Z to a-z.
 _PLAIN_LETTERS = string.ascii_letters + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
