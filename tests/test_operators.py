@@ -184,6 +184,20 @@ def test_ids_are_not_broadcast_beyond_their_limit(spark, folders, monkeypatch):
     assert joins.broadcast_if_few(master) is master
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (100_000, False)])
+def test_a_lookup_is_judged_by_its_decoded_size(spark, tmp_path, capsys, width, is_broadcast):
+    path = tmp_path / "lookup.parquet"
+    pq.write_table(pa.table({"key": range(400), "name": ["x" * width] * 400}), path, compression="zstd")
+    lookup = spark.read.parquet(str(path))
+    assert joins.has_small_files(lookup)
+    assert (joins.broadcast_if_few(lookup) is not lookup) == is_broadcast
+
+    joined = joins.join_lookup(frame(spark, key=[1, 1, 400]), lookup, "key")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert column_of(joined, "name") == ["x" * width, "x" * width, None]
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, nothing_is_small, unmerged_partitions, how):
     keys = [[None, "hot", "hot", "hot", str(number % 700)][number % 5] for number in range(3000)]

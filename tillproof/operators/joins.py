@@ -8,11 +8,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from tillproof.functions.text import named
 from tillproof.storage.filesystem import input_bytes
 
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
 
 # A key with more rows than this is joined in several slices.
 ROWS_PER_SLICE = 100_000
@@ -23,30 +27,39 @@ _STREAM_SLICES = 16
 
 
 def has_small_files(rows: DataFrame) -> bool:
-    """True if the rows come from a few files that are small enough to broadcast."""
+    """True if the rows come from a few small files, so that reading them once more costs little."""
     size = input_bytes(rows, max_files=64)
     return size is not None and size <= MAX_BROADCAST_FILE_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """True if a job finds the rows few and small. Their files can't tell, since those are compressed."""
+    varying = (named(field.name) for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES))
+    contents = F.concat_ws("", *(column.cast("string") for column in varying))
+    count, content_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(contents))).first()
+    slot_bytes = 8 * (len(rows.columns) + 1) * count
+    return count <= MAX_BROADCAST_ROWS and slot_bytes + (content_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows, of which one key may hold any share, to a lookup with one row per key.
 
-    The lookup is broadcast if the files it comes from are small. Beyond that, a job looks for hot
-    keys and the join is salted: adaptive execution can't split a hot key when the other side is an
-    aggregate on the same key.
+    The lookup is broadcast if both its files and its decoded rows are small. Beyond that, a job looks
+    for hot keys and the join is salted: adaptive execution can't split a hot key when the other side
+    is an aggregate on the same key.
     """
-    if has_small_files(lookup):
+    if has_small_files(lookup) and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         dealt = rows.withColumn("_slice", F.pmod(F.hash("*"), F.lit(_STREAM_SLICES)))
         copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SLICES - 1))))
-        return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+        return dealt.join(_shuffled(copied), [*keys, "_slice"], how).drop("_slice")
     return _salted_join(rows, lookup, keys, how)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Broadcast narrow, fixed-width rows if they are few. Unless their files are small, a job counts them."""
-    return F.broadcast(ids) if has_small_files(ids) or ids.count() <= MAX_BROADCAST_ROWS else ids
+    """Broadcast narrow rows if a job finds that they fit, however large the files are that they come from."""
+    return F.broadcast(ids) if fits_broadcast(ids) else ids
 
 
 def same_keys(left_alias: str, right_alias: str, keys: Sequence[str]) -> Column:
@@ -81,7 +94,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     sizes = rows.groupBy(digest.alias("_digest")).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
     largest = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_SLICED_KEYS).toArrow()
     if not len(largest):
-        return rows.join(lookup, list(keys), how)
+        return rows.join(_shuffled(lookup), list(keys), how)
     hot_keys = rows.sparkSession.createDataFrame(largest)
     slices = F.coalesce("_slices", F.lit(1))
 
@@ -91,4 +104,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     dealt = sliced(rows, F.spark_partition_id() % slices)
     copied = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+    return dealt.join(_shuffled(copied), [*keys, "_slice"], how).drop("_slice")
+
+
+def _shuffled(lookup: DataFrame) -> DataFrame:
+    """Keep the planner, which goes by the size of files, from broadcasting rows that were found too large."""
+    return lookup.hint("merge") if has_small_files(lookup) else lookup
