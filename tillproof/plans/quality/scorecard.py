@@ -60,7 +60,8 @@ def quality_dashboard_daily(spark: SparkSession, data: Data, warehouse: str | No
 def count_faults(spark: SparkSession, data: Data, settings: Settings) -> DataFrame:
     """One row per feed with every count that scores and issues are made of.
 
-    Only the ids are shuffled. Everything else is counted where it is scanned.
+    One scan reads and shuffles only the ids. Another reads the days, values and links, and counts
+    them where they are read.
     """
     day, value = F.col("day"), F.col("value")
     day_is_plausible = day.between(settings.earliest_day, settings.today)
@@ -68,7 +69,6 @@ def count_faults(spark: SparkSession, data: Data, settings: Settings) -> DataFra
     is_plausible_count = is_count & day_is_plausible & (value >= 0)
     faults = _readings(spark, data).groupBy("feed").agg(
         F.count("*").alias("rows"),
-        F.count_if("blank_id").alias("blank_id"),
         F.count_if(day.isNull()).alias("unreadable_day"),
         F.count_if(value.isNull()).alias("unreadable_value"),
         F.count_if(~F.col("in_master")).alias("not_in_master"),
@@ -80,8 +80,11 @@ def count_faults(spark: SparkSession, data: Data, settings: Settings) -> DataFra
     )
 
     def distinct_ids(feed: Feed) -> DataFrame:
-        ids = feed.id_counts(spark, data)
-        return ids.agg(F.count("id").alias("distinct_ids"), F.count_if(~F.col("blank_id")).alias("distinct_filled_ids"))
+        return feed.id_counts(spark, data).agg(
+            F.count("id").alias("distinct_ids"),
+            F.count_if(~F.col("blank_id")).alias("distinct_filled_ids"),
+            F.sum(F.when(F.col("blank_id"), F.col("count"))).alias("blank_id"),
+        )
 
     counts = side_by_side(faults, per_feed(FEEDS, distinct_ids), keys=["feed"]).fillna(0)
     return counts.withColumn("repeated_id", F.col("rows") - F.col("blank_id") - F.col("distinct_filled_ids"))
