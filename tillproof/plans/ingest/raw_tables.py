@@ -18,9 +18,16 @@ from tillproof.operators.projection import spread_if_small
 from tillproof.operators.summaries import no_rows
 from tillproof.plans.ingest.audits import missing_files
 from tillproof.settings import FileFeed, Settings
-from tillproof.sources.records import newest_files, record_rows, skipping_earlier_arrivals, with_records
+from tillproof.sources.records import (
+    explode_records,
+    flatten_records,
+    newest_files,
+    skipping_earlier_arrivals,
+    with_records,
+)
 from tillproof.sources.schemas import LANDED_FILES, with_lineage
 from tillproof.sources.tables import Data, MissingInput, has_table, parquet_path, read_table
+from tillproof.storage.scratch import materialized
 from tillproof.storage.stored_table import StoredTable
 from tillproof.storage.warehouse import QUARANTINE, RAW, Warehouse
 
@@ -87,15 +94,17 @@ def not_yet_loaded(warehouse: Warehouse, feed: FileFeed, files: DataFrame) -> Da
 def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace: bool) -> DataFrame:
     """Store files that have their ``records`` and a ``status``, and return the table's ledger.
 
-    A batch without any file replaces nothing.
+    The files are parsed once, into shared scratch. So rows, ledger and quarantine agree even if an
+    executor is lost or more files land meanwhile. A batch without any file replaces nothing.
     """
     warehouse.create_datasets(RAW)
     table = warehouse.table(RAW, feed.table)
     is_set_aside = F.col("status").isin(*SET_ASIDE)
-    batch = parsed.withColumn("content", F.when(is_set_aside, F.col("content"))).persist()
-    try:
-        rows_loaded = F.when(is_set_aside, 0).otherwise(F.size("records")).cast("bigint").alias("rows_loaded")
-        ledger = batch.select("file_id", "site_id", "file_name", "status", rows_loaded)
+    rows_loaded = F.when(is_set_aside, 0).otherwise(F.size("records")).cast("bigint")
+    counted = parsed.withColumns({"content": F.when(is_set_aside, F.col("content")), "rows_loaded": rows_loaded})
+    with materialized(warehouse.spark, explode_records(counted)) as records:
+        batch = records.where(F.col("position").isNull() | (F.col("position") == 0))
+        ledger = batch.select("file_id", "site_id", "file_name", "status", "rows_loaded")
         outcome = ledger.groupBy("status").agg(F.count("*"), F.sum("rows_loaded")).collect()
         for status, files, rows in sorted(outcome):
             level = logging.WARNING if status in SET_ASIDE else logging.INFO
@@ -105,9 +114,7 @@ def store_files(warehouse: Warehouse, feed: FileFeed, parsed: DataFrame, replace
             append_unseen(warehouse.table(QUARANTINE, feed.files), set_aside, "file_id")
         if outcome or read_ledger(warehouse, feed) is None:
             write = table.replace if replace and outcome else table.append
-            write(record_rows(batch).to(with_lineage(feed.table)), ledger)
-    finally:
-        batch.unpersist()
+            write(flatten_records(records).to(with_lineage(feed.table)), ledger)
     return read_ledger(warehouse, feed)
 
 

@@ -36,9 +36,18 @@ def record_rows(files: DataFrame) -> DataFrame:
     ``record_no`` counts from 1 within the file, unless the records were numbered before some of
     them were dropped.
     """
+    return flatten_records(explode_records(files))
+
+
+def explode_records(files: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``position`` beside its file's columns. Both are null for a file without any."""
+    return files.select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")
+
+
+def flatten_records(exploded: DataFrame) -> DataFrame:
+    """:func:`record_rows` from the result of :func:`explode_records`."""
     lineage = ["site_id", F.col("arrived_at").alias("loaded_at"), "file_id"]
-    rows = files.select(*lineage, F.posexplode_outer("records").alias("position", "record"))
-    rows = rows.dropna(subset="position").select("record.*", "site_id", "loaded_at", "file_id", "position")
+    rows = exploded.dropna(subset="position").select("record.*", *lineage, "position")
     if "record_no" not in rows.columns:
         rows = rows.withColumn("record_no", F.col("position") + 1)
     return rows.drop("position")
