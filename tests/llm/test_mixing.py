@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import documents, frame, odd_rows, words_of
 from tests.support import session_options
 from tillproof.llm.mixing import Mix, cyclic_weights, fit_budget, mix_documents, plan_mix
+from tillproof.operators import joins
 
 
 def skewed_rows() -> list[tuple]:
@@ -59,6 +60,21 @@ def test_odd_rows_are_repeated_as_planned(spark):
     assert Counter((row.doc_id, row.source, len(words_of(row.text))) for row in mixed.collect()) == wanted
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_cutoffs_give_the_planned_copies_even_among_identical_rows(spark, monkeypatch, capsys, broadcast_rows):
+    rows = [(number, "w " * (1 + number % 3), "ab"[number % 2]) for number in range(600)]
+    rows += [(doc_id, "w " * 7, source) for doc_id, source in ((None, "A"), (1, "A"), (2, "A"), (None, None))] * 37
+    docs = documents(spark, rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    wanted = Counter((row.doc_id, row.source, row.size) for row in planned(docs) for _ in range(row.copies))
+    assert {source for (_, source, size), copies in wanted.items() if size == 7 and copies % 37} == {"A", None}
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_documents(docs, cyclic_weights(docs, (1, 2, 3)))
+        mixed.explain()
+        assert Counter((row.doc_id, row.source, len(words_of(row.text))) for row in mixed.collect()) == wanted
+    assert ("SortMergeJoin" in capsys.readouterr().out) == (not broadcast_rows)
+
+
 def test_the_seed_picks_the_documents_and_unlisted_sources_get_nothing(spark):
     docs = documents(spark, [(number, "one two", "ab"[number % 2]) for number in range(200)])
     weights = frame(spark, [("a", 1.0)], "source string, weight double")

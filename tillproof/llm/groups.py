@@ -41,6 +41,11 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, **ag
     return join_summary(sliced, summary, keys)
 
 
+def random_order(identity: Sequence[str], seed: int) -> Column:
+    """A value by which rows compare as :func:`with_random_rank` ranks them."""
+    return F.struct(_lot(identity, seed).alias("lot"), *identity)
+
+
 def with_random_rank(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], seed: int, per_group: DataFrame | None = None
 ) -> DataFrame:
@@ -49,7 +54,7 @@ def with_random_rank(
     A slice is a range of hashes, so the rank doesn't depend on their number. The columns of
     ``per_group``, which has one row per group, are added too.
     """
-    lot = F.xxhash64(F.lit(seed), *identity)
+    lot = _lot(identity, seed)
     bits = shuffle_partitions(rows.sparkSession).bit_length()
     sliced = rows.withColumn(SLICE, F.shiftright(lot, 64 - bits))
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,3 +73,7 @@ def hashed_sample(rows: DataFrame, identity: str, max_rows: int, population: int
     """
     lot = F.xxhash64(F.lit("sample"), identity)
     return rows.where(F.pmod(lot, F.lit(max(population // (2 * max_rows), 1))) == 0).orderBy(lot).limit(max_rows)
+
+
+def _lot(identity: Sequence[str], seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *identity)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.text import named
 from tillproof.llm.batches import prepare_workers, text_or_empty
-from tillproof.llm.groups import with_random_rank
-from tillproof.llm.selection import repeat_documents
+from tillproof.llm.groups import random_order, with_random_rank
+from tillproof.llm.selection import unwrap, unwrap_one_twin
 from tillproof.llm.subset_sum import closest_sum
 from tillproof.llm.words import WORD
+from tillproof.operators.joins import broadcast_if_few
 from tillproof.operators.projection import spread_if_small
 from tillproof.operators.ranking import number_rows
 from tillproof.storage.scratch import materialize
@@ -30,6 +31,7 @@ from tillproof.storage.scratch import materialize
 # So many words of a budget are left to the knapsack. The rest is taken evenly from all lengths.
 _KNAPSACK_WORDS = 2**15
 _QUOTAS = "source_key string, size long, source_size long, target double, passes long, extra long"
+_GROUP, _IDENTITY = ["source_key", "size"], ["doc_id", "mark"]
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,27 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     Null is a source like any other. A null or empty text has size 0 and is never taken. Every row is
     a document, whether its id is null or repeats. An empty table gives no rows.
     """
-    return _plan(docs, weights, mix).drop("mark")
+    copies = F.col("passes") + F.col("drawn").cast("long")
+    taken = (F.col("size") * copies).alias("taken")
+    plan = _draw(docs, weights, mix)
+    return plan.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source")
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Each row with all its columns, as many times as :func:`plan_mix` takes it."""
-    return repeat_documents(docs, mix.id_column, _mark(mix), _plan(docs, weights, mix), F.col("copies"))
+    """Each row with all its columns, as many times as :func:`plan_mix` takes it.
+
+    The plan shrinks to one cut-off in the seeded order per source and length, which each document
+    compares itself with. So no text is shuffled while the cut-offs fit a broadcast, however many
+    documents there are. Rows that agree in id, source and text share their copies.
+    """
+    cutoffs = materialize(_cutoffs(_draw(docs, weights, mix), mix))
+    measured = spread_if_small(docs).select(F.struct("*").alias("document"), *_measures(mix))
+    judged, order = measured.join(broadcast_if_few(cutoffs), _GROUP, "left"), random_order(_IDENTITY, mix.seed)
+    copies = F.coalesce("passes", F.lit(0)) + F.when(order <= F.col("last_drawn"), 1).otherwise(0)
+    if cutoffs.where(F.col("split").isNotNull()).isEmpty():
+        return unwrap(judged, copies)
+    split = judged.where(order == F.col("split.order"))
+    return unwrap(judged, copies).union(unwrap_one_twin(split, F.col("split.drawn")))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
@@ -91,17 +108,21 @@ def fit_budget(histogram: Mapping[int, int], budget: int, seed: str) -> dict[int
     return chosen
 
 
-def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    source = named(mix.source_column).cast("string")
-    sizes = spread_if_small(docs).select(
+def _measures(mix: Mix) -> list[Column]:
+    source, text = named(mix.source_column).cast("string"), text_or_empty(mix.text_column)
+    return [
         named(mix.id_column).cast("long").alias("doc_id"),
-        _mark(mix).alias("mark"),
+        F.xxhash64(_source_key(source), text).alias("mark"),
         source.alias("source"),
         _source_key(source),
-        F.regexp_count(text_or_empty(mix.text_column), F.lit(WORD)).cast("long").alias("size"),
-    )
-    sizes = materialize(sizes)
-    histogram = materialize(sizes.groupBy("source_key", "size").count())
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
+    ]
+
+
+def _draw(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Each document's measures, its source's whole ``passes``, and whether it is ``drawn`` once more."""
+    sizes = materialize(spread_if_small(docs).select(*_measures(mix)))
+    histogram = materialize(sizes.groupBy(*_GROUP).count())
 
     def quotas_of_source(lengths: pa.Table) -> pa.Table:
         first, listed = lengths.slice(0, 1).to_pylist()[0], lengths["size"].to_pylist()
@@ -115,10 +136,23 @@ def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     prepare_workers(docs.sparkSession)
     targeted = histogram.join(_targets(histogram, weights, mix), "source_key")
     quotas = targeted.groupBy("source_key").applyInArrow(quotas_of_source, _QUOTAS)
-    ranked = with_random_rank(sizes, ["source_key", "size"], ["doc_id", "mark"], mix.seed, per_group=quotas)
-    copies = F.col("passes") + (F.col("rank") < F.col("extra")).cast("long")
-    taken = (F.col("size") * copies).alias("taken")
-    return ranked.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source", "mark")
+    ranked = with_random_rank(sizes, _GROUP, _IDENTITY, mix.seed, per_group=quotas)
+    return ranked.withColumn("drawn", F.col("rank") < F.col("extra"))
+
+
+def _cutoffs(plan: DataFrame, mix: Mix) -> DataFrame:
+    """For each source and length of which anything is taken, its ``passes`` and its ``last_drawn`` document.
+
+    Identical rows tie in the order. If only some of them are drawn, ``split`` says which and how many.
+    """
+    twins = plan.groupBy(*_GROUP, "passes", *_IDENTITY).agg(
+        F.count("*").alias("rows"), F.count_if("drawn").alias("drawn")
+    )
+    order, drawn, rows = random_order(_IDENTITY, mix.seed), F.col("drawn"), F.col("rows")
+    return twins.where(F.col("passes") + drawn > 0).groupBy(*_GROUP, "passes").agg(
+        F.max(F.when(drawn == rows, order)).alias("last_drawn"),
+        F.max(F.when(drawn.between(1, rows - 1), F.struct(order.alias("order"), "drawn"))).alias("split"),
+    )
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -142,7 +176,3 @@ def _targets(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 def _source_key(source: Column) -> Column:
     """The source in a form that is never null, and so can be joined on."""
     return F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key")
-
-
-def _mark(mix: Mix) -> Column:
-    return F.xxhash64(_source_key(named(mix.source_column).cast("string")), text_or_empty(mix.text_column))

@@ -32,15 +32,21 @@ def repeat_documents(docs: DataFrame, id_column: str, mark: Column, decisions: D
     )
     same_row = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_mark") == F.col("mark"))
     even_share = F.coalesce(F.expr("copies div rows"), F.lit(1))
-    repeated = _repeat(wrapped.join(broadcast_if_few(changes), same_row, "left"), even_share)
+    repeated = unwrap(wrapped.join(broadcast_if_few(changes), same_row, "left"), even_share)
 
     uneven = changes.withColumn("rest", F.col("copies") % F.col("rows")).where(F.col("rest") > 0)
     if uneven.isEmpty():
         return repeated
-    twins = wrapped.join(broadcast_if_few(uneven), same_row).groupBy("doc_id", "mark", "rest")
+    return repeated.union(unwrap_one_twin(wrapped.join(broadcast_if_few(uneven), same_row), F.col("rest")))
+
+
+def unwrap_one_twin(wrapped: DataFrame, times: Column) -> DataFrame:
+    """:func:`unwrap` for just one of the rows that agree in ``doc_id`` and ``mark``, the same in every run."""
+    twins = wrapped.groupBy("doc_id", "mark", times.alias("times"))
     chosen = twins.agg(F.min_by("document", F.xxhash64(F.col("document").cast("string"))).alias("document"))
-    return repeated.union(_repeat(chosen, F.col("rest")))
+    return unwrap(chosen, F.col("times"))
 
 
-def _repeat(wrapped: DataFrame, times: Column) -> DataFrame:
+def unwrap(wrapped: DataFrame, times: Column) -> DataFrame:
+    """The columns of each row's ``document`` struct, so many times."""
     return wrapped.select("document", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("document.*")
