@@ -33,8 +33,11 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_OPTION, _TRANSFER_BYTES)
 
 
-def _release_freed_memory() -> None:
-    """Let Arrow and NumPy share one allocator in this worker, so that neither keeps what the other could use."""
+def release_freed_memory() -> None:
+    """Hand this worker's free memory back to the system, since the worker outlives its task.
+
+    Arrow and NumPy then share one allocator, so that neither keeps what the other could use.
+    """
     pa.default_memory_pool().release_unused()
     pa.set_memory_pool(pa.system_memory_pool())
 
@@ -62,9 +65,9 @@ def map_batches(
     prepare_workers(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _release_freed_memory()
+        release_freed_memory()
         yield from function(batches)
-        _release_freed_memory()
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions.text import named
-from tillproof.llm.batches import ids_and_texts, prepare_workers, text_or_empty, text_runs
+from tillproof.llm.batches import ids_and_texts, prepare_workers, release_freed_memory, text_or_empty, text_runs
 from tillproof.llm.groups import hashed_sample
 from tillproof.storage.scratch import materialize
 
@@ -40,7 +40,9 @@ def score_column(spark: SparkSession, score: Callable[[pa.Array], np.ndarray], t
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0), *(score(texts[run]) for run in text_runs(texts, BATCH_BYTES))]))
+        scores = np.concatenate([np.empty(0), *(score(texts[run]) for run in text_runs(texts, BATCH_BYTES))])
+        release_freed_memory()
+        return pa.array(scores)
 
     return scored(text_or_empty(text_column))
 

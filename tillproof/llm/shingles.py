@@ -29,6 +29,7 @@ from tillproof.llm.batches import (
     offsets_of,
     owners_of,
     raw_values,
+    release_freed_memory,
 )
 from tillproof.llm.groups import shuffle_partitions
 from tillproof.llm.words import Words, sort_runs, window_hashes
@@ -36,6 +37,7 @@ from tillproof.operators.projection import spread_if_small
 from tillproof.storage.scratch import materialize, materialized, release_shuffles
 
 _CHUNK_BYTES = 4 * 2**20
+_HASHING_BYTES = 2**19
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _SETS = "doc_id long, mark long, size long, digest binary, shared array<long>, uncrowded long"
 
@@ -63,7 +65,9 @@ def ordered_sets(texts: DataFrame, width: int, min_percent: int, crowd: int) ->
 
         def order(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             levels, _ = raw_values(answers.sort_by("bucket")["levels"])
-            return _order_sets(_unpack(chunk["documents"][0]), levels, width, bucket_bits, min_percent, crowd)
+            ordered = _order_sets(_unpack(chunk["documents"][0]), levels, width, bucket_bits, min_percent, crowd)
+            release_freed_memory()
+            return ordered
 
         counts = map_batches(chunks, ask, "bucket long, asker long, keys binary, counts binary")
         answers = counts.groupBy("bucket").applyInArrow(_add_up, "asker long, bucket long, levels binary")
@@ -89,6 +93,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.diff(np.searchsorted(distinct, offsets))
 
 
+def _sets_of_chunk(documents: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingle_sets` in short runs, since hashing needs many times the memory of its text."""
+    shingles, sizes = zip(*(shingle_sets(run["text"], width) for run in bounded_batches([documents], _HASHING_BYTES)))
+    return np.concatenate(shingles), np.concatenate(sizes)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in bounded_batches(batches, _CHUNK_BYTES):
@@ -113,7 +123,7 @@ def _level(documents: np.ndarray | int) -> np.ndarray:
 
 
 def _local_counts(chunk: int, documents: pa.RecordBatch, width: int, bucket_bits: int) -> pa.RecordBatch:
-    shingles, _ = shingle_sets(documents["text"], width)
+    shingles, _ = _sets_of_chunk(documents, width)
     keys, counts = np.unique(_counting_keys(shingles, bucket_bits), return_counts=True)
     buckets = (keys >> 32).astype(np.int64)
     firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
@@ -133,7 +143,7 @@ def _add_up(bucket: pa.Table) -> pa.Table:
 def _order_sets(
     documents: pa.RecordBatch, levels: np.ndarray, width: int, bucket_bits: int, min_percent: int, crowd: int
 ) -> pa.Table:
-    shingles, sizes = shingle_sets(documents["text"], width)
+    shingles, sizes = _sets_of_chunk(documents, width)
     levels = levels[np.unique(_counting_keys(shingles, bucket_bits), return_inverse=True)[1]]
     owners, offsets = owners_of(sizes), offsets_of(sizes)
     shared = np.bincount(owners[levels > 0], minlength=len(sizes))

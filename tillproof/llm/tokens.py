@@ -17,12 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillproof.llm.batches import bounded_batches, concatenated_ranges, offsets_of
+from tillproof.llm.batches import bounded_batches, concatenated_ranges, offsets_of, release_freed_memory
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 2 * 2**20
-_REMEMBERED_BYTES = 20 * 2**20
+_BATCH_BYTES = 2**19
+_REMEMBERED_BYTES = 6 * 2**20
 _WORDS_PER_CALL = 256
 # Letters that normalising changes only from A-Z to a-z.
 _PLAIN_LETTERS = string.ascii_letters + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -49,6 +49,7 @@ class DocumentEncoder:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For runs of rows with ``doc_id`` and ``text``: their doc ids, all their token ids, and how many each has."""
         encoder = _text_encoder(self.definition.value)
+        release_freed_memory()
         for batch in bounded_batches(batches, _BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             yield batch["doc_id"], np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
