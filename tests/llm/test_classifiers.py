@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashing_columns
 from tillproof.llm import queries
 from tillproof.llm.additive_model import AdditiveModel, Boosting
-from tillproof.llm.classifiers import training_texts
+from tillproof.llm.classifiers import distinct_training_texts, training_texts
 from tillproof.llm.quality import train_quality
 from tillproof.llm.text_statistics import FEATURES, text_statistics
 from tillproof.llm.toxicity import train_toxicity
@@ -49,6 +49,42 @@ def test_scores_ignore_held_out_labels_and_other_columns(spark, test_data, tmp_p
     assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, folder).collect())
 
 
+def test_a_toxic_text_copied_to_a_third_of_the_rows_hides_no_other_insults(spark, test_data):
+    folder = str(test_data / "sf0.1")
+    labelled = queries.read(spark, folder, "documents").join(queries.read(spark, folder, "labels"), "doc_id")
+    rows = sorted(map(tuple, labelled.select("doc_id", "text", "toxic").collect()))
+    training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 3 != 1]
+    _, texts, labels = zip(*sorted(set(rows) - set(training)))
+    copied = next(text for doc_id, text, toxic in rows if doc_id == 9112 and toxic)
+    # Copies made up for the test: every other one is exact, and the rest end in a word of their own.
+    training += [(10**9 + n, f"{copied} {n}" if n % 2 else copied, 1) for n in range(len(training) // 2)]
+    table = frame(spark, training, "doc_id long, text string, toxic int")
+    flagged, toxic = train_toxicity(table, table).score_texts(pa.array(texts)) >= 0.7, np.array(labels) == 1
+    assert flagged[toxic].mean() >= 0.88 and flagged[~toxic].mean() <= 0.03
+
+
+def test_copies_take_one_place_in_the_sample_for_each_label(spark):
+    rng = random.Random(3)
+    copied = prose(rng, 80)
+    rows = [(n, prose(rng, 30), n % 2) for n in range(10)]
+    rows += [(n, f"{copied} {n}" if n % 2 else copied, int(n < 190)) for n in range(100, 200)]
+    rows += [(n, (None, "", " ")[n % 3], 0) for n in range(200, 230)]
+    table = with_clashing_columns(frame(spark, rows, "doc_id long, text string, toxic int"))
+    sample = distinct_training_texts(table, table, "toxic", 13, "doc_id", "text")
+    assert sorted(row.doc_id for row in sample.collect()) == [*range(10), 100, 190, 200]
+
+
+def test_every_insult_is_learned_however_many_there_are(spark):
+    rng = random.Random(4)
+    # Insults made up for the test, with thousands of n-grams between them.
+    insults = ["".join(rng.choices("cdfghjpqxyz", k=24)) for _ in range(120)]
+    rows = [(n, f"{prose(rng, 20)} {insults[n // 4 % 120] if n % 4 == 0 else ''}") for n in range(3840)]
+    model = train_toxicity(documents(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n, _ in rows]))
+    assert np.mean(model.score_texts(pa.array([f"{prose(rng, 20)} {insult}" for insult in insults])) >= 0.7) == 1
+    assert model.score_texts(pa.array([prose(rng, 200)]))[0] < 0.7
+    assert len(model.features.grams) > 5000
+
+
 def test_insults_are_found_at_the_end_of_a_very_long_text(spark):
     rng = random.Random(8)
     rows = [(n, f"{prose(rng, 40)} {rng.choice(INSULTS) if n % 4 == 0 else ''} {prose(rng, 9)}") for n in range(400)]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillproof.functions.text import named
 from tillproof.llm.batches import ids_and_texts, prepare_workers, release_freed_memory, text_or_empty, text_runs
 from tillproof.llm.groups import hashed_sample
+from tillproof.llm.near_duplicates import near_duplicate_groups
+from tillproof.operators.joins import broadcast_if_few
 from tillproof.storage.scratch import materialize
 
 # A classifier works on so many bytes of text at a time, or on one longer text.
@@ -26,14 +28,30 @@ def training_texts(
     Labels other than 0 and 1 are ignored. So are ids that are null, that carry both labels, or that
     name more than one row of ``docs``.
     """
-    doc_id, label = named(id_column).cast("long").alias("doc_id"), named(label_column).cast("int")
-    agreed = labels.where(label.isin(0, 1)).groupBy(doc_id).agg(F.avg(label).alias("label")).where("label IN (0, 1)")
-    unique = docs.groupBy(doc_id).count().where("count = 1")
-    usable = agreed.join(unique, "doc_id").select("doc_id", F.col("label").cast("int"))
+    usable = _usable_labels(docs, labels, label_column, id_column)
     sample = materialize(hashed_sample(usable, "doc_id", max_rows, min(labels.count(), docs.count())))
     return ids_and_texts(docs, id_column, text_column).join(F.broadcast(sample), "doc_id")
 
 
+def distinct_training_texts(
+    docs: DataFrame, labels: DataFrame, label_column: str, max_rows: int, id_column: str, text_column: str
+) -> DataFrame:
+    """Like :func:`training_texts`, but each group of exact or near copies counts once, as its smallest id.
+
+    Groups are formed among all labelled documents before any are chosen, so copies don't crowd the
+    sample. Texts without words are one group. A group with both labels keeps a document of each,
+    since the few words in which they differ may be what the label is about.
+    """
+    texts = ids_and_texts(docs, id_column, text_column)
+    usable = materialize(_usable_labels(docs, labels, label_column, id_column))
+    groups = near_duplicate_groups(texts.join(broadcast_if_few(usable.select("doc_id")), "doc_id"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    firsts = groups.join(usable, "doc_id").groupBy(group, "label").agg(F.min("doc_id").alias("doc_id"))
+    firsts = materialize(firsts.select("doc_id", "label"))
+    sample = materialize(hashed_sample(firsts, "doc_id", max_rows, firsts.count()))
+    return texts.join(F.broadcast(sample), "doc_id")
+
+
 def score_column(spark: SparkSession, score: Callable[[pa.Array], np.ndarray], text_column: str) -> Column:
     """``score`` applied to whole texts, with null as empty. The model travels with the tasks."""
     prepare_workers(spark)
@@ -49,3 +67,10 @@ def score_column(spark: SparkSession, score: Callable[[pa.Array], np.ndarray], t
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
+
+
+def _usable_labels(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str) -> DataFrame:
+    doc_id, label = named(id_column).cast("long").alias("doc_id"), named(label_column).cast("int")
+    agreed = labels.where(label.isin(0, 1)).groupBy(doc_id).agg(F.avg(label).alias("label")).where("label IN (0, 1)")
+    unique = docs.groupBy(doc_id).count().where("count = 1")
+    return agreed.join(unique, "doc_id").select("doc_id", F.col("label").cast("int"))

@@ -1,7 +1,7 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-Spark counts in how many toxic and clean training documents each hashed n-gram occurs, and keeps the
-n-grams that speak most clearly for toxicity. Only evidence of toxicity counts, so an insult isn't
+Spark counts in how many toxic and clean training documents each hashed n-gram occurs, and keeps
+every n-gram that speaks clearly for toxicity. Only evidence of toxicity counts, so an insult isn't
 diluted by the clean text around it, however long that is.
 
 The method is from Wang and Manning, "Baselines and Bigrams" (2012).
@@ -9,7 +9,7 @@ The method is from Wang and Manning, "Baselines and Bigrams" (2012).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.llm.batches import binary_array, bounded_batches, map_batches, offsets_of, owners_of, raw_values
-from tillproof.llm.classifiers import BATCH_BYTES, score_column, sigmoid, training_texts
+from tillproof.llm.classifiers import BATCH_BYTES, distinct_training_texts, score_column, sigmoid
 from tillproof.storage.scratch import materialized
 
 GRAM_SIZES = (3, 4, 5, 6)
@@ -31,7 +31,7 @@ _MIN_EVIDENCE = 3.0
 # Common n-grams that lean only slightly would add up in a long clean text.
 _MIN_RATIO = 1.5
 _PENALTY = 30.0
-_STEPS, _LONGEST_STEP = 100, 0.02
+_STEPS, _TOLERANCE = 100, 1e-9
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class GramFeatures:
 
     @cached_property
     def _numbers(self) -> np.ndarray:
-        numbers = np.zeros(2**_HASH_BITS + 1, np.uint16)
+        numbers = np.zeros(2**_HASH_BITS + 1, np.min_scalar_type(len(self.grams)))
         numbers[self.grams] = np.arange(1, len(self.grams) + 1)
         return numbers
 
@@ -53,9 +53,9 @@ class GramFeatures:
         for hashes in hashes_by_size:
             numbers = self._numbers.take(hashes)
             positions = np.flatnonzero(numbers > 0)
-            hits.append((np.searchsorted(offsets, positions, "right") - 1 << 16) + numbers[positions] - 1)
+            hits.append((np.searchsorted(offsets, positions, "right") - 1 << _HASH_BITS) + numbers[positions] - 1)
         pairs, occurrences = np.unique(np.concatenate(hits), return_counts=True)
-        return pairs >> 16, pairs & 0xFFFF, occurrences
+        return pairs >> _HASH_BITS, pairs & (2**_HASH_BITS - 1), occurrences
 
 
 @dataclass(frozen=True)
@@ -80,41 +80,42 @@ def train_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_rows: int = 20_000,
-    max_features: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Fit a model on the whole texts of at most ``max_rows`` labelled documents; nothing else is an input.
 
-    What is collected is bounded by ``max_rows`` times ``max_features``. Without examples of both
-    labels, every text scores the smoothed share of toxic labels: 0.5 if there are none at all.
+    Exact and near copies count once, or the ordinary n-grams of a much copied text would pass for
+    evidence. What is collected is one entry per document and telling n-gram that it holds. Without
+    examples of both labels, every text scores the smoothed share of toxic labels: 0.5 if there are
+    none at all.
     """
-    if not 0 < max_features < 2**16:
-        raise ValueError("max_features must be 1 to 65535")
     spark = docs.sparkSession
-    labelled = training_texts(docs, labels, label_column, max_rows, id_column, text_column)
+    labelled = distinct_training_texts(docs, labels, label_column, max_rows, id_column, text_column)
     with materialized(spark, labelled) as sample:
         documents = dict(sample.groupBy("label").count().collect())
         toxic, clean = documents.get(1, 0), documents.get(0, 0)
         if not toxic or not clean:
             return ToxicityModel(GramFeatures(np.empty(0, int)), np.empty(0), float(np.log((toxic + 1) / (clean + 1))))
-        telling = _telling_grams(sample, toxic, clean).limit(max_features).toArrow()
+        telling = _telling_grams(sample, toxic, clean).toArrow().sort_by("gram")
         features, ratios = GramFeatures(telling["gram"].to_numpy()), telling["ratio"].to_numpy()
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_batches(batches, BATCH_BYTES):
                 rows, numbers, occurrences = features.find(batch["text"])
                 offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-                packed = (numbers.astype("<u2"), _damped(occurrences).astype("<f4"))
+                packed = (numbers.astype("<u4"), _damped(occurrences).astype("<f4"))
                 columns = [batch["doc_id"], batch["label"], *(binary_array(each, offsets) for each in packed)]
                 yield pa.record_batch(columns, ["doc_id", "label", "features", "values"])
 
         described = map_batches(sample, describe, "doc_id long, label int, features binary, values binary")
         table = described.toArrow().sort_by("doc_id")
 
-    (numbers, offsets), (values, _) = raw_values(table["features"], "<u2"), raw_values(table["values"], "<f4")
-    rows = owners_of(np.diff(offsets))
-    coefficients, bias = _fit_logistic(rows, numbers, values * ratios[numbers], table["label"].to_numpy(), len(ratios))
+    (numbers, offsets), (values, _) = raw_values(table["features"], "<u4"), raw_values(table["values"], "<f4")
+    rows, targets = owners_of(np.diff(offsets)), table["label"].to_numpy()
+    # A document is fitted with the ratios that the others give, or its own rare n-grams would explain its label.
+    by_others = np.stack([telling["without_clean"].to_numpy(), telling["without_toxic"].to_numpy()])
+    coefficients, bias = _fit_logistic(rows, numbers, values * by_others[targets[rows], numbers], targets, len(ratios))
     used = coefficients > 0
     return ToxicityModel(GramFeatures(features.grams[used]), (coefficients * ratios)[used], bias)
 
@@ -163,43 +164,73 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_grams(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """N-grams that lean towards toxic documents with their log-count ``ratio``, most telling first."""
+    """All n-grams that lean towards toxic documents, with their log-count ``ratio``.
+
+    ``without_clean`` and ``without_toxic`` are that ratio if one holder with that label isn't counted.
+    """
+
+    def ratio(fewer_toxic: int = 0, fewer_clean: int = 0) -> Column:
+        in_toxic, in_clean = F.col("toxic") - fewer_toxic, F.greatest(F.col("clean") - fewer_clean, F.lit(0))
+        return F.log((in_toxic + share) / toxic) - F.log((in_clean + 1 - share) / clean)
+
     counts = map_batches(sample, _count_grams, "gram long, clean int, toxic int")
     counts = counts.groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share, holders = toxic / (toxic + clean), F.col("toxic") + F.col("clean")
     evidence = (F.col("toxic") - share * holders) / F.sqrt(share * (1 - share) * holders)
-    ratio = F.log((F.col("toxic") + share) / toxic) - F.log((F.col("clean") + 1 - share) / clean)
-    leaning = counts.where((evidence >= _MIN_EVIDENCE) & (ratio >= _MIN_RATIO))
-    return leaning.orderBy(evidence.desc(), "gram").select("gram", ratio.alias("ratio"))
+    return counts.where((evidence >= _MIN_EVIDENCE) & (ratio() >= _MIN_RATIO)).select(
+        "gram",
+        ratio().alias("ratio"),
+        ratio(fewer_clean=1).alias("without_clean"),
+        ratio(fewer_toxic=1).alias("without_toxic"),
+    )
 
 
 def _fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int
 ) -> tuple[np.ndarray, float]:
-    """Non-negative coefficients and a bias for a sparse matrix, by Newton steps on one coordinate at a time.
+    """Non-negative coefficients and a bias for a sparse matrix, by projected Newton steps on all of them at once.
 
-    Both labels weigh the same in total. Steps are short, so that overlapping n-grams share their weight.
+    Both labels weigh the same in total. The penalty makes overlapping n-grams share their weight.
     """
-    order = np.argsort(columns, kind="stable")
-    bounds = np.searchsorted(columns[order], np.arange(1, width))
-    by_feature = list(zip(np.split(rows[order], bounds), np.split(values[order], bounds)))[:width]
     weights = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1.0)
-    coefficients, bias, logits = np.zeros(width), 0.0, np.zeros(len(labels))
+    # The bias is the last parameter, which has neither a penalty nor a floor.
+    penalties, floors = np.append(np.full(width, _PENALTY), 0.0), np.append(np.zeros(width), -np.inf)
+
+    def by_row(parameters: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * parameters[columns], len(labels)) + parameters[-1]
+
+    def by_parameter(amounts: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, values * amounts[rows], width), amounts.sum())
+
+    def loss(parameters: np.ndarray) -> float:
+        misfit = weights * np.logaddexp(0, (1 - 2 * labels) * by_row(parameters))
+        return misfit.sum() + (penalties * parameters**2).sum() / 2
 
-    def newton_step(holders: np.ndarray | slice, value: np.ndarray, coefficient: float) -> float:
-        chance, weighted = sigmoid(logits[holders]), value * weights[holders]
-        slope = weighted @ (chance - labels[holders]) + _PENALTY * coefficient
-        return float(-slope / ((weighted * value) @ (chance * (1 - chance)) + _PENALTY))
+    def newton_step(parameters: np.ndarray) -> np.ndarray:
+        chance = sigmoid(by_row(parameters))
+        slope = by_parameter(weights * (chance - labels)) + penalties * parameters
+        free, curvature = (parameters > floors) | (slope < 0), weights * chance * (1 - chance)
+        return _solve(lambda step: free * (by_parameter(curvature * by_row(step)) + penalties * step), -slope * free)
 
+    parameters = np.zeros(width + 1)
     for _ in range(_STEPS):
-        moved = min(max(newton_step(slice(None), np.ones(len(labels)), 0.0), -1.0), 1.0)
-        bias, logits = bias + moved, logits + moved
-        for feature, (holders, value) in enumerate(by_feature):
-            step = newton_step(holders, value, coefficients[feature])
-            step = min(max(step, -coefficients[feature], -_LONGEST_STEP), _LONGEST_STEP)
-            coefficients[feature] += step
-            logits[holders] += step * value
-            moved = max(abs(moved), abs(step))
-        if abs(moved) < _LONGEST_STEP / 2:
+        step, before = newton_step(parameters), loss(parameters)
+        while (after := loss(moved := np.maximum(parameters + step, floors))) > before:
+            step /= 2
+        parameters = moved
+        if before - after <= _TOLERANCE * before:
             break
-    return coefficients, bias
+    return parameters[:-1], float(parameters[-1])
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """What a positive definite map takes to within a hundredth of ``target``, by conjugate gradients."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    error = first_error = (target**2).sum()
+    while error > first_error / 100**2:
+        image = times(direction)
+        length = error / (direction * image).sum()
+        solution, residual = solution + length * direction, residual - length * image
+        error, previous = (residual**2).sum(), error
+        direction = residual + error / previous * direction
+    return solution
