@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import frame, with_clashing_columns
 from tillproof.llm import neighbours, queries
+from tillproof.llm.groups import hashed_sample
 from tillproof.llm.multi_index import BITS, MultiIndex, Quantiser
 from tillproof.llm.neighbours import Vectors, exact_neighbours, measured_recall, nearest_neighbours
 
@@ -48,6 +49,23 @@ def test_recall_with_unequal_lengths_and_a_hot_vector_over_many_tasks(spark, mon
     assert measured_recall(nearest_neighbours(asking, vectors, 10), exact_neighbours(asking, vectors, 10)) >= 0.93
 
 
+def test_long_vectors_outside_the_sample_cost_no_recall(spark):
+    points = np.random.default_rng(2).standard_normal((12_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    sampled = {row.id for row in hashed_sample(spark.range(len(points)), "id", 10_000, len(points)).collect()}
+    points[sorted(set(range(len(points))) - sampled)[:20]] *= 5
+    rows = list(enumerate(points.tolist()))
+    asking, vectors = vectors_of(spark, rows[-200:]), vectors_of(spark, rows)
+    assert measured_recall(nearest_neighbours(asking, vectors, 20), exact_neighbours(asking, vectors, 20)) >= 0.95
+
+
+def test_a_code_does_not_depend_on_the_vectors_beside_it():
+    points = np.random.default_rng(3).standard_normal((200, 8))
+    points[-1] *= 5
+    quantiser = Quantiser.fit(points)
+    assert np.array_equal(quantiser.codes(points[:100]), quantiser.codes(points)[:100])
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 2.0]), (5, [1.0, 1.0]), (5, [1.0, 1.0]), (3, [1.0, 1.0]), (9, [-2.0]), (None, [9.0, 9.0])]

@@ -9,6 +9,7 @@ Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (2012
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -28,24 +29,30 @@ class Quantiser:
 
     Indexed vectors are centred, which shifts all of a query's products alike, and then given equal
     length by one more component, which queries lack. The order of products is then that of angles.
+    That length is ``longest`` for all of them, so a code doesn't depend on what is coded beside it.
     """
 
     centre: np.ndarray
+    longest: float
     rotation: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, seed: int = 0) -> Quantiser:
-        """Start from a random rotation, and alternate between taking signs and rotating towards them."""
+    def fit(cls, sample: np.ndarray, seed: int = 0, farthest: Callable[[np.ndarray], float] | None = None) -> Quantiser:
+        """Start from a random rotation, and alternate between taking signs and rotating towards them.
+
+        If more than the sample will be coded, ``farthest`` must give the greatest distance of all that from a point.
+        """
         centre = (sample / max(len(sample), 1)).sum(axis=0)
-        points = _on_sphere(sample - centre)
+        longest = farthest(centre) if farthest else float(lengths(sample - centre).max(initial=0))
+        points = _on_sphere(sample - centre, longest)
         rotation = _nearest_rotation(np.random.default_rng(seed).standard_normal((points.shape[1], BITS)))
         for _ in range(_ROTATION_STEPS):
             # The old rotation settles the directions in which the sample doesn't vary.
             rotation = _nearest_rotation(points.T @ np.sign(points @ rotation) + rotation)
-        return cls(centre, rotation)
+        return cls(centre, longest, rotation)
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        return _substrings(_on_sphere(vectors - self.centre) @ self.rotation)
+        return _substrings(_on_sphere(vectors - self.centre, self.longest) @ self.rotation)
 
     def query_codes(self, queries: np.ndarray) -> np.ndarray:
         return _substrings(queries @ self.rotation[:-1])
@@ -74,6 +81,10 @@ class MultiIndex:
         return sum(np.bitwise_count(words.take(rows) ^ word) for words, word in zip(self.words, code.view(np.uint64)))
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 @cache
 def _probes(radius: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots to probe in each table, and for each its table above the bits to flip.
@@ -87,11 +98,11 @@ def _probes(radius: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array([len(each) for each in flips]), np.concatenate(flips)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / (np.abs(vectors).max(initial=0) or 1)
+def _on_sphere(vectors: np.ndarray, longest: float) -> np.ndarray:
+    scaled = vectors / (longest or 1)
     squares = np.einsum("ij,ij->i", scaled, scaled)
-    longest = squares.max(initial=0) or 1
-    return np.column_stack([scaled, np.sqrt(longest - squares)]) / np.sqrt(longest)
+    # Rounding can take the longest vector's square just above 1.
+    return np.column_stack([scaled, np.sqrt(np.maximum(1 - squares, 0))])
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillproof.functions.text import named
 from tillproof.llm.batches import prepare_workers
 from tillproof.llm.groups import hashed_sample
-from tillproof.llm.multi_index import MultiIndex, Quantiser
+from tillproof.llm.multi_index import MultiIndex, Quantiser, lengths
 from tillproof.storage.scratch import materialize
 
 _TRIAL_QUERIES = 256
@@ -66,21 +66,28 @@ def nearest_neighbours(
     never finds its own id, and it gets all candidates if there are no more than ``k``.
 
     Every vector is indexed. A sample of at most ``sample_rows`` fits the rotation, and tells by
-    brute force which share of the codes a Hamming radius must cover to reach the ``recall``.
+    brute force which share of the codes a Hamming radius must cover to reach the ``recall``. The
+    length that scales the codes is taken over all vectors, so that this share holds in every shard.
+    The sample tells nothing about the few vectors that are longer than all of it, so they are always scored.
     """
     dimensions = max(queries.dimensions, vectors.dimensions)
     sample, trials = _sample(vectors, sample_rows, dimensions), _sample(queries, _TRIAL_QUERIES, dimensions)
-    quantiser = Quantiser.fit(sample[1], seed)
+    quantiser = Quantiser.fit(sample[1], seed, lambda centre: _greatest_distance(vectors, centre))
     neighbours_in_sample = max(math.ceil(k * len(sample[0]) / max(vectors.count, 1)), 1)
     share = _share_to_cover(quantiser, trials, sample, neighbours_in_sample, recall)
+    longest_sampled = lengths(sample[1] - quantiser.centre).max(initial=0)
 
     def probe(block: np.ndarray, shard: np.ndarray) -> Iterator[np.ndarray]:
         index = MultiIndex(quantiser.codes(shard))
         pilot = np.random.default_rng(seed).permutation(len(shard))[: max(_PILOT_ROWS, k + 1)]
         # One row more than k lies within the radius, since it may be the query's own.
         last_covered = min(max(math.ceil(share * len(pilot)), k + 1), len(pilot)) - 1
+        beyond_sample = lengths(shard - quantiser.centre) > longest_sampled
         for code in quantiser.query_codes(block):
-            yield index.within(code, int(np.partition(index.distances(code, pilot), last_covered)[last_covered]))
+            radius = int(np.partition(index.distances(code, pilot), last_covered)[last_covered])
+            wanted = beyond_sample.copy()
+            wanted[index.within(code, radius)] = True
+            yield np.flatnonzero(wanted)
 
     return _search(queries, vectors, k, probe)
 
@@ -146,6 +153,13 @@ def _share_to_cover(quantiser: Quantiser, trials: _Matrix, sample: _Matrix, k: i
     return float(np.quantile(shares, recall, method="higher"))
 
 
+def _greatest_distance(vectors: Vectors, centre: np.ndarray) -> float:
+    """How far the farthest vector lies from ``centre``. Unlike a sum of squares, ``hypot`` doesn't overflow."""
+    centred = F.zip_with("vector", F.lit(centre.tolist()), lambda value, mean: F.coalesce(value, F.lit(0.0)) - mean)
+    length = F.aggregate(centred, F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    return vectors.rows.agg(F.max(length)).first()[0] or 0.0
+
+
 def _sample(vectors: Vectors, max_rows: int, dimensions: int) -> _Matrix:
     return _matrix(hashed_sample(vectors.rows, "vec_id", max_rows, vectors.count).toArrow(), dimensions)
 
