@@ -58,12 +58,28 @@ def test_retries_are_found_while_false_alarms_stay_rare_at_ten_times_the_traffic
         sales = [(chance.randrange(hours * 3600), chance.randrange(100, 600)) for _ in range(10_000)]
         rows += [sale(f"{kiosk} {number}", kiosk, *each) for number, each in enumerate(sales)]
         rows += [sale(f"retry {kiosk} {second}", kiosk, second + 2, cents) for second, cents in sales[:40]]
-    found = rows_of(kiosk_double_charges(spark, frames(spark, kiosk_txns=rows)))
+    found = rows_of(kiosk_double_charges(spark, frames(spark, kiosk_txns=rows)).where("suspected"))
     for kiosk in ("quiet", "busy"):
         flagged = [row["transaction_id"].startswith("retry") for row in found if row["kiosk_id"] == kiosk]
         assert flagged.count(True) >= 38 and flagged.count(False) <= 5
 
 
+def test_every_retry_in_the_window_is_listed_however_busy_the_kiosk(spark):
+    opening, pauses, sales = datetime(2026, 2, 3), (2, 30, 120), []
+    for kiosk, spacing in (("busy", 72), ("packed", 4)):
+        sales += [(f"{kiosk} {number}", kiosk, number * spacing, 100 + number % 500) for number in range(2000)]
+        sales += [(f"retry {kiosk} {pause}", kiosk, pause * spacing + pause, 100 + pause) for pause in (*pauses, 121)]
+    rows = [
+        {"transaction_id": key, "kiosk_id": kiosk, "txn_time": f"{opening + timedelta(seconds=at)}Z", "total": f"{due}"}
+        for key, kiosk, at, due in sales
+    ]
+    found = rows_of(kiosk_double_charges(spark, frames(spark, kiosk_txns=rows)))
+    listed = sorted((row["kiosk_id"], row["seconds_after"]) for row in found)
+    assert listed == [(kiosk, pause) for kiosk in ("busy", "packed") for pause in pauses]
+    assert [row["transaction_id"] for row in found if row["suspected"]] == ["retry busy 2"]
+    assert all(row["suspected"] == (row["chance"] <= DEFAULTS.double_charge_chance) for row in found)
+
+
 def test_payload_keys_that_are_not_ascii_are_told_apart(spark):
     payloads = ['{"object":{"café":1,"cafè":{"é":"x"},"amount":5}}', ' {"object":{"cafè":[1],"caf\\u00e9":null}}']
     data = frames(spark, payment_events=[{"payload": payload} for payload in payloads])

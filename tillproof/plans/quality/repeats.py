@@ -49,8 +49,9 @@ def kiosk_double_charges(spark: SparkSession, data: Data, settings: Settings = D
 
     One row per kiosk, amount and second that holds such ``repeats``, with the greatest of their ids.
     A busy kiosk also repeats an amount by coincidence. ``chance`` says how likely that is so soon,
-    from the kiosk's other sales in that hour and the amount's share of all its sales. Only unlikely
-    repeats are reported, so the share of ordinary sales that is flagged stays bounded at any traffic.
+    from the kiosk's other sales in that hour and the amount's share of all its sales. Every repeat
+    is listed, and the unlikely ones are ``suspected``, so the share of ordinary sales that is flagged
+    stays bounded at any traffic. The others may still be retries that heavy trade makes look ordinary.
     """
     sales = with_sale_time(latest_sales(KIOSK.read(spark, data)).where(is_filled("kiosk_id")))
     charged = evaluate_once(sales, amount=money("total")).where(F.col("amount") > 0)
@@ -71,7 +72,7 @@ def kiosk_double_charges(spark: SparkSession, data: Data, settings: Settings = D
 
     per_second = others("in_hour") / SECONDS_PER_HOUR * others("of_amount") / others("in_all")
     chance = -F.expm1(-per_second * (pause + 1)) * F.pow(-F.expm1(-per_second), repeats - 1)
-    return candidates.where(chance <= settings.double_charge_chance).select(
+    return candidates.select(
         "kiosk_id",
         "amount",
         F.timestamp_seconds("second").alias("sold_at"),
@@ -79,4 +80,5 @@ def kiosk_double_charges(spark: SparkSession, data: Data, settings: Settings = D
         "repeats",
         pause.alias("seconds_after"),
         chance.alias("chance"),
+        (chance <= settings.double_charge_chance).alias("suspected"),
     )
