@@ -63,6 +63,17 @@ def test_day_of_an_instant_is_its_utc_date(spark, any_ansi_mode):
     assert_reads(spark, times.instant_day, {value: moment and moment.date() for value, moment in moments.items()})
 
 
+def test_usual_utc_spelling_reads_like_a_zero_offset(spark, any_ansi_mode):
+    days = ["0001-01-01", "1582-10-10", "1969-12-31", "2024-02-29", "2026-02-29", "2026-13-01", "9999-12-31"]
+    clocks = [f"{day}T{clock}" for day in days for clock in ("00:00:00", "09:08:07", "23:59:59", "24:00:00")]
+    usual, offset = ([clock + zone for clock in clocks] for zone in ("Z", "+00:00"))
+
+    def micros(value):
+        return F.unix_micros(times.instant(value))
+
+    assert apply(spark, micros, usual) == apply(spark, micros, offset)
+
+
 def test_time_without_a_zone_is_utc(spark):
     assert_reads(spark, times.instant, {"2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30)})
 

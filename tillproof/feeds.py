@@ -96,12 +96,13 @@ def load_order(table: str) -> list[str]:
 
 def latest_orders(orders: DataFrame) -> DataFrame:
     """The latest row of each non-blank order id, with its number of ``copies``."""
-    return latest_rows(orders.where(is_filled("order_id")), ["order_id"], load_order("order_rows"))
+    return latest_rows(orders.where(is_filled("order_id")), ["order_id"], load_order("order_rows"), stored=True)
 
 
 def latest_sales(sales: DataFrame) -> DataFrame:
     """The latest row of each non-blank kiosk transaction id, with its number of ``copies``."""
-    return latest_rows(sales.where(is_filled("transaction_id")), ["transaction_id"], load_order("kiosk_txns"))
+    identified = sales.where(is_filled("transaction_id"))
+    return latest_rows(identified, ["transaction_id"], load_order("kiosk_txns"), stored=True)
 
 
 def with_location_id(orders: DataFrame, locations: DataFrame) -> DataFrame:

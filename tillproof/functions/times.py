@@ -23,6 +23,7 @@ _ISO_DAY = rf"^{_YEAR}-\d\d-\d\d"
 _MONTH_FIRST_DAY = rf"^\d\d(?:/\d\d/|-\d\d-){_YEAR}\z"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_PLAIN_UTC = rf"{_ISO_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
 
@@ -67,14 +68,17 @@ def instant(text: ColumnOrName) -> Column:
     zoned = F.when(text.rlike(rf"{_ISO_DAY}{_CLOCK}{_ZONE}\z"), text).when(
         text.rlike(rf"{_ISO_DAY}{_CLOCK}\z"), F.concat(text, F.lit("Z"))
     )
-    return zoned.try_cast("timestamp")
+    # The cast looks up a zone for every row, which the usual spelling can do without.
+    hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (12, 15, 18))
+    midnight = F.unix_date(text.try_cast("date")).cast("bigint") * SECONDS_PER_DAY
+    plain = F.timestamp_seconds(midnight + hour * SECONDS_PER_HOUR + minute * 60 + second)
+    return F.when(text.rlike(_PLAIN_UTC), plain).otherwise(zoned.try_cast("timestamp"))
 
 
 def instant_day(text: ColumnOrName) -> Column:
     """The UTC date of an :func:`instant`. The usual spelling gives it away at half the cost."""
     text = as_column(text)
-    is_plain_utc = text.rlike(rf"{_ISO_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z")
-    return F.when(is_plain_utc, text.try_cast("date")).otherwise(utc_day(instant(text)))
+    return F.when(text.rlike(_PLAIN_UTC), text.try_cast("date")).otherwise(utc_day(instant(text)))
 
 
 def epoch_instant(seconds: ColumnOrName) -> Column:

@@ -7,13 +7,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.functions.text import is_true
+from tillproof.operators.hashes import repeated_hashes
+from tillproof.operators.joins import has_small_files
+from tillproof.storage.scratch import materialize
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+# Repeated keys are marked in at most this many words of 64 bits, so the marks always fit a broadcast.
+MARK_WORDS = 2**20
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: bool = False) -> DataFrame:
     """Each key's greatest row by the ``order`` columns (null least), and its number of ``copies``.
 
     The result has the keys and the ``order`` columns, so it never depends on row order.
+
+    ``stored`` rows are cheap to read again. If they are many, a job first finds the keys that may
+    repeat, and the rows of all other keys are neither sorted nor shuffled.
     """
-    return _pick(F.max, rows, keys, order)
+    if not stored or rows.isStreaming or has_small_files(rows):
+        return _pick(F.max, rows, keys, order)
+    single, contested = _split_by_repeats(rows, keys)
+    chosen = _pick(F.max, contested, keys, order)
+    return single.withColumn("copies", F.lit(1).cast("bigint")).select(*chosen.columns).union(chosen)
 
 
 def earliest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,3 +42,20 @@ def _pick(
     row = F.struct(*(name for name in order if name not in keys))
     chosen = rows.groupBy(*keys).agg(choose(row).alias("_row"), F.count("*").alias("copies"))
     return chosen.select(*keys, "_row.*", "copies")
+
+
+def _split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely occurs once, and all others.
+
+    Every hash that occurs twice sets a bit. A single key that shares such a bit is among the others,
+    which costs time but changes no result.
+    """
+    digest = F.col("_digest")
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(MARK_WORDS)), digest.bitwiseAND(63).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    hashed = rows.withColumn("_digest", F.xxhash64(*keys))
+    repeated = repeated_hashes(hashed, digest).toDF("_digest")
+    marks = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks")))
+    marked = hashed.join(F.broadcast(marks), word == F.col("_word"), "left")
+    may_repeat = is_true(F.col("_marks").bitwiseAND(mark) != 0)
+    return marked.where(~may_repeat), marked.where(may_repeat)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.operators.hashes import repeated_hashes
+from tillproof.operators.joins import has_small_files
 from tillproof.operators.summaries import sum_or_zero
 
 TESTS = ("not_null", "unique")
@@ -14,13 +16,19 @@ class KeyTestFailed(Exception):
     """A table that must have one row per key holds nulls or repeats, or has lost rows."""
 
 
-def key_failures(rows: DataFrame, *columns: str) -> DataFrame:
+def key_failures(rows: DataFrame, *columns: str, expect_unique: bool = False) -> DataFrame:
     """One row with the number of ``rows`` and the failures of each test.
 
     ``not_null`` counts rows with a null in the key; '' is not null. ``unique`` counts the other
     keys that occur more than once.
+
+    With ``expect_unique``, a job first compares the hashes of a large table's keys. Distinct hashes
+    prove that each key has one row. If any hash repeats, the keys themselves are counted.
     """
-    counts = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    if expect_unique and not has_small_files(rows) and not repeated_hashes(rows, F.xxhash64(*columns)).count():
+        counts = rows.select(*columns, F.lit(1).alias("_rows"))
+    else:
+        counts = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
     has_null = F.greatest(F.lit(False), *(F.col(name).isNull() for name in columns))
     return counts.agg(
         sum_or_zero("_rows").alias("rows"),
@@ -31,6 +39,6 @@ def key_failures(rows: DataFrame, *columns: str) -> DataFrame:
 
 def require_key(rows: DataFrame, *columns: str) -> None:
     """Raise :class:`KeyTestFailed` unless the columns pass both tests."""
-    failures = key_failures(rows, *columns).first()
+    failures = key_failures(rows, *columns, expect_unique=True).first()
     if failures["not_null"] or failures["unique"]:
         raise KeyTestFailed(f"{columns}: {failures['not_null']} null rows, {failures['unique']} repeated keys")

@@ -122,7 +122,8 @@ def file_verdicts(spark: SparkSession, data: Data, settings: Settings) -> DataFr
 
     def verdicts(feed: FileFeed) -> DataFrame:
         checks = F.map_from_arrays(F.lit(list(CHECKS[feed.name])), F.array(*CHECKS[feed.name]))
-        return _inspect(spark, data, feed).select("site_id", "file_id", "file_name", checks.alias("checks"), "passed")
+        files = _inspect(spark, data, feed, only_checks=True)
+        return files.select("site_id", "file_id", "file_name", checks.alias("checks"), "passed")
 
     return stack({name: verdicts(settings.feeds[name]) for name in CHECKS}, "feed")
 
@@ -142,9 +143,13 @@ def feed_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _inspect(spark: SparkSession, data: Data, feed: FileFeed) -> DataFrame:
+def _inspect(spark: SparkSession, data: Data, feed: FileFeed, only_checks: bool = False) -> DataFrame:
+    """Files with their checks and counts. The checks of a JSON file read the keys of its first record alone."""
     inspect = {"orders": _orders, "kiosk": _kiosk, "payments": _payments, "swipes": _swipes}[feed.name]
-    files = inspect(read_for_parsing(spark, data, feed.files), feed)
+    landed = read_for_parsing(spark, data, feed.files)
+    files = inspect(_json_lists(landed, only_checks) if inspect in (_kiosk, _payments) else landed, feed)
+    if only_checks:
+        files = files.select("site_id", "file_id", "file_name", *CHECKS[feed.name])
     return files.withColumn("passed", F.least(*CHECKS[feed.name]))
 
 
@@ -177,7 +182,7 @@ def _kiosk(files: DataFrame, feed: FileFeed) -> DataFrame:
         return json_text.is_string(time) & time.endswith("Z")
 
     first = F.get("elements", 0)
-    return _json_lists(files).withColumns(
+    return files.withColumns(
         {
             "first_has_id": json_text.has_key(first, id_key),
             "first_has_time": json_text.has_key(first, time_key),
@@ -202,7 +207,7 @@ def _payments(files: DataFrame, feed: FileFeed) -> DataFrame:
         return F.when(is_scalar, json_text.as_text(value)).otherwise("unknown")
 
     first = F.get("elements", 0)
-    return _json_lists(files).withColumns(
+    return files.withColumns(
         {
             "first_has_id": json_text.has_key(first, id_key),
             "first_has_type": json_text.has_key(first, type_key),
@@ -225,10 +230,10 @@ def _swipes(files: DataFrame, feed: FileFeed) -> DataFrame:
     )
 
 
-def _json_lists(files: DataFrame) -> DataFrame:
+def _json_lists(files: DataFrame, only_first: bool) -> DataFrame:
     """Files with their array's ``elements``; none for a file that is no array."""
     listed_elements = F.when(F.col("is_list"), F.col("elements")).otherwise(F.array())
-    lists = with_json_elements(files).withColumn("elements", listed_elements)
+    lists = with_json_elements(files, only_first).withColumn("elements", listed_elements)
     return lists.withColumns({"records": F.size("elements").cast("bigint"), "has_records": F.size("elements") > 0})
 
 

@@ -90,9 +90,14 @@ def stage_kiosk(
 
 
 def stage_payments(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
-    """One flat, typed row per payment event. Repeats are removed before their payloads are parsed."""
+    """One flat, typed row per payment event. Repeats are removed before their payloads are parsed.
+
+    Events that come with their payload fields aren't parsed again.
+    """
     raw = PAYMENTS.read(spark, data)
-    events = latest_rows(raw.where(is_filled("event_id")), ["event_id"], load_order(PAYMENTS.table))
+    parsed = list(PAYLOAD_FIELDS) if set(PAYLOAD_FIELDS) <= set(raw.columns) else []
+    order = [*load_order(PAYMENTS.table), *parsed]
+    events = latest_rows(raw.where(is_filled("event_id")), ["event_id"], order, stored=True)
     staged = with_payload_fields(events, *PAYLOAD_FIELDS).withColumn("amount_cents", payment_cents()).select(
         "event_id",
         F.coalesce("event_type", F.lit("unknown")).alias("event_type"),
@@ -102,7 +107,7 @@ def stage_payments(spark: SparkSession, data: Data, warehouse: str | None = None
         *(blank_to_null(field).alias(field) for field in ("order_id", "location_id", "customer_id")),
         "copies",
     )
-    return _publish(Warehouse(spark, warehouse), PAYMENTS, staged, "event_time", raw, _blank_id(PAYMENTS))
+    return _publish(Warehouse(spark, warehouse), PAYMENTS, staged, "event_time", raw.drop(*parsed), _blank_id(PAYMENTS))
 
 
 def stage_swipes(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
@@ -114,7 +119,7 @@ def stage_swipes(spark: SparkSession, data: Data, warehouse: str | None = None)
         .when(SWIPES.day().isNull(), "unreadable_day")
     )
     usable = raw.where(reason.isNull()).withColumn("plan", F.trim("plan_id"))
-    lines = latest_rows(usable, ["site_id", "report_date", "plan"], load_order(SWIPES.table))
+    lines = latest_rows(usable, ["site_id", "report_date", "plan"], load_order(SWIPES.table), stored=True)
     master = read_editions(spark, data, "meal_plans")
     edition = edition_key(raw, SWIPES.day(), master)
     plans = master.select(F.col("plan_id").alias("plan"), F.struct("plan_name", "plan_type").alias("listed"), *edition)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.feeds import FEEDS, Feed, per_feed
+from tillproof.feeds import FEEDS, KIOSK, ORDERS, PAYLOAD_FIELDS, PAYMENTS, Feed, with_payload_fields
 from tillproof.functions.numbers import rounded_percent
 from tillproof.functions.times import file_day
 from tillproof.operators.joins import broadcast_if_few, master_check
@@ -30,7 +30,7 @@ from tillproof.plans.ingest.validation import file_verdicts
 from tillproof.plans.modeling.staging import STAGING_KEYS, stage_kiosk, stage_orders, stage_payments, stage_swipes
 from tillproof.plans.quality.scorecard import count_faults, list_issues, score_feeds
 from tillproof.plans.routines.steps import is_done, run_once
-from tillproof.session import run_together
+from tillproof.session import run_concurrently, run_together
 from tillproof.settings import DEFAULTS, FileFeed, Settings
 from tillproof.sources.editions import editions_table
 from tillproof.sources.landing import read_landed_files
@@ -74,12 +74,17 @@ def full_refresh_run(
 
 @dataclass(frozen=True)
 class _Refresh:
-    """The steps. They hand results on only through the warehouse, so any of them can be the first."""
+    """The steps. They need nothing but the warehouse, so any of them can be the first.
+
+    Within one call, scoring reuses what staging has parsed and counted of the same version of a raw table.
+    """
 
     spark: SparkSession
     data: Data
     warehouse: Warehouse
     settings: Settings
+    staged_versions: dict[str, int] = field(default_factory=dict)
+    events_by_version: dict[int, DataFrame] = field(default_factory=dict)
 
     def due_run(self) -> str:
         """Today's last run, or the next if that one is finished and there is something new."""
@@ -111,12 +116,13 @@ class _Refresh:
         return _log_rows({name: self._raw(name) for name in TABLES})
 
     def stage(self) -> DataFrame:
+        self.staged_versions.update({feed.table: self.warehouse.table(RAW, feed.table).version() for feed in FEEDS})
         arguments = (self.spark, self.warehouse.folder(RAW), self.warehouse.root)
         run_together(
             self.spark,
             partial(stage_orders, *arguments, self.settings),
             partial(stage_kiosk, *arguments, self.settings),
-            partial(stage_payments, *arguments),
+            lambda: stage_payments(self.spark, {PAYMENTS.table: self._parsed_events()}, self.warehouse.root),
             partial(stage_swipes, *arguments),
         )
         staged = {feed.name: self.warehouse.table(STAGING, feed.name).read() for feed in FEEDS}
@@ -125,7 +131,8 @@ class _Refresh:
 
     def test(self) -> DataFrame:
         """Stop before anything is scored unless every key holds and every raw row is accounted for."""
-        failures = materialize(per_feed(FEEDS, self._failures))
+        tested = run_concurrently(self.spark, self._failures, FEEDS)
+        failures = materialize(stack({feed.name: found for feed, found in zip(FEEDS, tested)}, "feed"))
         if failed := failures.where(F.greatest("not_null", "unique", F.abs("lost_rows")) > 0).collect():
             raise KeyTestFailed(f"staging tables fail their tests: {failed}")
         return _log(
@@ -133,13 +140,14 @@ class _Refresh:
         )
 
     def score(self) -> DataFrame:
-        faults = materialize(count_faults(self.spark, self.warehouse.folder(RAW), self.settings))
+        tables = self._tables_to_score()
+        faults = materialize(count_faults(self.spark, tables, self.settings))
         self.warehouse.publish(MARTS, "issue_register", list_issues(faults))
         scorecard = self.warehouse.publish(MARTS, "quality_scorecard", score_feeds(faults, self.settings))
         scores = scorecard.unpivot("dimension", None, "subject", "value")
         changed = [feed for feed in FEEDS if self.warehouse.table(RAW, editions_table(feed.master)).exists()]
         logged = scores.select("subject", F.col("dimension").alias("measure"), "value")
-        return union_all([logged, *map(self._match_with_newest_edition, changed)])
+        return union_all([logged, *(_match_with_newest_edition(tables, feed) for feed in changed)])
 
     def publish(self) -> DataFrame:
         tables = {name: self.warehouse.table(MARTS, name).read() for name in ("quality_scorecard", "issue_register")}
@@ -167,20 +175,37 @@ class _Refresh:
     def _master_digests(self) -> DataFrame:
         return read_master_files(self.spark, self.data).select("file_name", F.sha2("content", 256).alias("digest"))
 
-    def _match_with_newest_edition(self, feed: Feed) -> DataFrame:
-        values = master_check(feed.prepare(self._raw(feed.table)), feed.link, self._raw(feed.master), feed.master_key)
-        matching = rounded_percent(sum_or_zero("rows", F.col("matched")), F.sum("rows"))
-        return _log(stack({feed.name: values}, "feed"), "feed", consistency_with_newest_master=matching)
-
     def _raw(self, name: str) -> DataFrame:
         return self.warehouse.table(RAW, name).read()
 
+    def _parsed_events(self) -> DataFrame:
+        """The raw payment events with their payload fields."""
+        table = self.warehouse.table(RAW, PAYMENTS.table)
+        version = table.version()
+        if version not in self.events_by_version:
+            self.events_by_version[version] = materialize(with_payload_fields(table.read(), *PAYLOAD_FIELDS))
+        return self.events_by_version[version]
+
+    def _tables_to_score(self) -> dict[str, DataFrame]:
+        """The raw dataset, with the counts of ids that staging has made of the very same rows.
+
+        Swipes are staged by another key than their id, so the scorecard counts those itself.
+        """
+        names = [*TABLES, *map(editions_table, MASTER_TABLES)]
+        tables = {name: self._raw(name) for name in names if self.warehouse.table(RAW, name).exists()}
+        for feed in (ORDERS, KIOSK, PAYMENTS):
+            if self.staged_versions.get(feed.table) == self.warehouse.table(RAW, feed.table).version():
+                staged = self.warehouse.table(STAGING, feed.name).read()
+                blank = feed.id_counts(self.spark, self.warehouse.folder(QUARANTINE))
+                tables[f"{feed.table}.id_counts"] = blank.union(staged.select(feed.id(), F.lit(False), "copies"))
+        return tables | {PAYMENTS.table: self._parsed_events()}
+
     def _failures(self, feed: Feed) -> DataFrame:
         staged = self.warehouse.table(STAGING, feed.name).read()
         set_aside = self.warehouse.table(QUARANTINE, feed.table).read()
         accounted = staged.agg(sum_or_zero("copies")).scalar() + row_count(set_aside)
         lost_rows = row_count(self._raw(feed.table)) - accounted
-        return key_failures(staged, *STAGING_KEYS[feed.name]).withColumn("lost_rows", lost_rows)
+        return key_failures(staged, *STAGING_KEYS[feed.name], expect_unique=True).withColumn("lost_rows", lost_rows)
 
     def _load_masters(self) -> None:
         """The input's own master tables are the first edition."""
@@ -210,6 +235,12 @@ class _Refresh:
         table.upsert(rows, keys, layout, ledger_of(new_files, rows, F.lit("loaded")))
 
 
+def _match_with_newest_edition(tables: dict[str, DataFrame], feed: Feed) -> DataFrame:
+    values = master_check(feed.prepare(tables[feed.table]), feed.link, tables[feed.master], feed.master_key)
+    matching = rounded_percent(sum_or_zero("rows", F.col("matched")), F.sum("rows"))
+    return _log(stack({feed.name: values}, "feed"), "feed", consistency_with_newest_master=matching)
+
+
 def _absent_from(table: StoredTable, feed: FileFeed, files: DataFrame) -> DataFrame:
     """The feed's files that a table with ``feed`` and ``file_id`` doesn't list yet."""
     if not table.exists():

@@ -12,15 +12,20 @@ from tillproof.settings import FileFeed
 from tillproof.sources.schemas import RAW_TABLES
 
 
-def with_json_elements(files: DataFrame) -> DataFrame:
+def with_json_elements(files: DataFrame, only_first: bool = False) -> DataFrame:
     """Add each file's ``elements``, and whether it ``is_list``: all of it one valid JSON array.
 
     An element is the map of an object's members, or null for any other value. A file that is one
     value and no array has that as its only element. For a broken file ``elements`` is null.
+
+    With ``only_first``, an array is still parsed to its end, but no map is built of its later elements.
     """
     is_array, text = json_text.opens_with("content", "["), json_text.marked("content")
     as_array = F.concat(F.when(is_array, "").otherwise("["), text, F.when(is_array, "").otherwise("]"))
-    elements = F.transform(json_text.elements(as_array), json_text.members)
+    texts = json_text.elements(as_array)
+    if only_first:
+        texts = F.transform(texts, lambda element, index: F.when(index == 0, element))
+    elements = F.transform(texts, json_text.members)
     parsed, is_list = evaluate_once(files, elements=elements, is_list=is_array), F.col("is_list")
     is_one_value = is_list | (F.size("elements") == 1)
     return parsed.withColumns(
