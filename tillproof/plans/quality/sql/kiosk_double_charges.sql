@@ -26,6 +26,7 @@ SELECT
     last_id AS transaction_id,
     repeats,
     seconds_after,
-    (1 - exp(-rate * (seconds_after + 1))) * pow(1 - exp(-rate), repeats - 1) AS chance
+    (1 - exp(-rate * (seconds_after + 1))) * pow(1 - exp(-rate), repeats - 1) AS chance,
+    chance <= 0.0002 AS suspected
 FROM candidates
-WHERE repeats > 0 AND chance <= 0.0002
+WHERE repeats > 0
